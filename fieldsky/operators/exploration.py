@@ -72,7 +72,8 @@ def drop_incomplete(rows: DataFrame, required: Sequence[Sequence[str]] = (RAIN_H
     for names in required:
         rows = rows.where(F.coalesce(*map(cell_named, names)).isNotNull())
     named_values = F.filter("cell_values", lambda _, index: headers.is_named(F.get("column_names", index)))
-    return rows.withColumns({"column_names": F.filter("column_names", headers.is_named), "cell_values": named_values})
+    names = F.filter("column_names", headers.is_named)
+    return rows.withColumn("cell_values", named_values).withColumn("column_names", names)
 
 
 def sheet_readings(rows: DataFrame) -> DataFrame:

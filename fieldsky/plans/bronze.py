@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fieldsky.functions.clock import in_zone, timestamp_literal
 from fieldsky.operators import sheets
 from fieldsky.operators.conform import Bronze
-from fieldsky.operators.inventory import STATION_YEAR, due_years
+from fieldsky.operators.inventory import due_years
 from fieldsky.operators.relational import stack
 from fieldsky.plans.lakehouse import Lakehouse
 from fieldsky.session import checkpoint
@@ -107,6 +107,15 @@ def ingest(
     return lake.load_log.read().where(F.col("ingested_at") == ingest_stamp(now))
 
 
+def read_table(lake: Lakehouse, station_id: int, table_name: str) -> DataFrame:
+    """One station's bronze table as its sheet had it: a text column for each cleaned header, then the lineage."""
+    years = [year for year in lake.bronze_rows.partitions() if table_name.startswith(sheets.TABLE_PREFIX + year)]
+    rows = lake.bronze_rows.read(years).where((F.col("station_id") == station_id) & (F.col("table_name") == table_name))
+    header = rows.select(F.map_keys("cells")).first()
+    cells = [F.col("cells")[name].alias(name) for name in (header[0] if header else ())]
+    return rows.select("row_no", *cells, "source_year", "source_url", "ingested_at")
+
+
 def stored_tables(lake: Lakehouse, run_at: datetime | None = None) -> DataFrame:
     """The bronze tables that have rows in storage, with their ``row_count``.
 

@@ -47,12 +47,21 @@ class RunReport:
 
 
 def build_gold(
-    gold: GoldLayer, crops: DataFrame, kinds: Mapping[str, str] | None = None, report: RunReport | None = None
+    gold: GoldLayer,
+    crops: DataFrame | None = None,
+    kinds: Mapping[str, str] | None = None,
+    report: RunReport | None = None,
 ) -> RunReport:
-    """Load the crop dimension and publish all marts. ``kinds`` overrides view or table for some of them."""
+    """Load the crop dimension and publish all marts. ``kinds`` overrides view or table for some of them.
+
+    Without ``crops`` the stored dimension stays, or the built-in one is loaded if there is none yet.
+    """
     report = report or RunReport()
     kinds = {find_mart(name).name: kind for name, kind in (kinds or {}).items()}
-    report.attempt(CROPS, partial(gold.crops.overwrite, crops))
+    if crops is None and not gold.crops.exists():
+        crops = default_crops(gold.spark)
+    if crops is not None:
+        report.attempt(CROPS, partial(gold.crops.overwrite, crops))
     for mart in MARTS:
         report.attempt(mart.name, partial(gold.publish, mart.name, kinds.get(mart.name)), mart.needs)
     return report
@@ -66,10 +75,10 @@ def transform(
     kinds: Mapping[str, str] | None = None,
     strict: bool = False,
 ) -> RunReport:
-    """Rebuild silver and publish gold, by default from the stored bronze layer and the built-in crops."""
+    """Rebuild silver and publish gold, from the given bronze rows or else from the stored ones."""
     report = RunReport()
     report.attempt(SILVER, lambda: silver.rebuild(lake, bronze or lake.bronze(), strict))
-    return build_gold(lake.gold, default_crops(lake.spark) if crops is None else crops, kinds, report)
+    return build_gold(lake.gold, crops, kinds, report)
 
 
 def refresh(

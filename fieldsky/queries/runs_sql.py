@@ -28,7 +28,8 @@ BRONZE_RELOAD_YEAR = f"""{WITH_SHEETS}
 SELECT station_id, table_name, row_count, true AS reloaded FROM loaded WHERE source_year = 2016 AND row_count > 0
 UNION ALL
 SELECT station_id, table_name, row_count, false FROM ({STORED_ROW_COUNTS})
-WHERE source_year <> '2016' OR station_id NOT IN (SELECT station_id FROM loaded WHERE source_year = 2016)"""
+WHERE source_year >= '2003'
+  AND (source_year <> '2016' OR station_id NOT IN (SELECT station_id FROM loaded WHERE source_year = 2016))"""
 
 BRONZE_REJECTS = f"""
 SELECT layout, station_id, source_year, row_no,

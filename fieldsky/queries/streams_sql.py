@@ -6,7 +6,8 @@ from fieldsky.queries.sheets_sql import WITH_SHEETS
 from fieldsky.schema import FEED_MEASURES, VALID_RANGES
 
 _MEASURES = ", ".join(FEED_MEASURES)
-_CHECKED = ", ".join(f"{within(measure, *VALID_RANGES[measure])} AS {measure}" for measure in FEED_MEASURES)
+# Parquet statistics leave NaN out, and DuckDB drops a range check that they seem to settle.
+_CHECKED = ", ".join(f"if(isnan({m}), NULL, {within(m, *VALID_RANGES[m])}) AS {m}" for m in FEED_MEASURES)
 _MESSAGES = f"SELECT DISTINCT message_id, station_id, recorded_at, received_at, {_CHECKED} FROM logger_feed"
 _USABLE = f"FROM ({_MESSAGES}) WHERE station_id IS NOT NULL AND recorded_at <= received_at"
 
@@ -24,10 +25,10 @@ STREAM_FEED_INTAKE = f"""
 SELECT message_id,
        CASE WHEN station_id IS NULL OR recorded_at IS NULL THEN 'invalid' WHEN recorded_at > received_at THEN 'future'
             WHEN received_at > recorded_at + INTERVAL 48 HOUR THEN 'late'
-            WHEN row_number() OVER (PARTITION BY station_id, recorded_at ORDER BY received_at, message_id) = 1
-            THEN 'accepted' ELSE 'resent' END AS status,
+            WHEN row_number() OVER arrivals = 1 THEN 'accepted' ELSE 'resent' END AS status,
        * EXCLUDE (message_id)
-FROM ({_MESSAGES})"""
+FROM ({_MESSAGES})
+WINDOW arrivals AS (PARTITION BY station_id, recorded_at, recorded_at > received_at ORDER BY received_at, message_id)"""
 
 STREAM_DAILY_SUMMARY = daily_summary_of(f"({LAST_CORRECTIONS})")
 

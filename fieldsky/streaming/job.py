@@ -11,6 +11,8 @@ from fieldsky.plans.lakehouse import Lakehouse
 from fieldsky.session import cached
 from fieldsky.sources.table import Batch
 
+_TASKS_PER_CORE = 16
+
 
 class LiveJob(ABC):
     """A stream whose micro-batches keep tables of a lakehouse up to date.
@@ -45,8 +47,10 @@ class LiveJob(ABC):
         return writer.option("checkpointLocation", f"{self.folder}/progress").foreachBatch(self._run_batch).start()
 
     def _run_batch(self, rows: DataFrame, number: int) -> None:
-        query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        with cached(rows):
+        context = rows.sparkSession.sparkContext
+        query_id = context.getLocalProperty("sql.streaming.queryId")
+        # Spark 4.1 cannot cache a batch that is sorted by a dropped column. Coalescing forgets the order.
+        with cached(rows.coalesce(context.defaultParallelism * _TASKS_PER_CORE)) as rows:
             # Counting visits every partition, as stateful operators need in order to commit their state.
             if rows.count():
                 self.store(rows, Batch(query_id, number))
