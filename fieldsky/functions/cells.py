@@ -1,5 +1,7 @@
 """Reading numbers and times from the text cells of a sheet."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -36,9 +38,15 @@ def in_range(value: Column, measure: str) -> Column:
     return value.between(*VALID_RANGES[measure])
 
 
-def valid_value(value: Column, measure: str) -> Column:
-    """The value if it is in the measure's range, else null. Nothing is clamped."""
-    return F.when(in_range(value, measure), value)
+def valid_ranges(measures: Sequence[str]) -> Column:
+    """The ranges of the measures as a constant array of ``(low, high)`` structs."""
+    ranges = ", ".join("struct({}D AS low, {}D AS high)".format(*VALID_RANGES[measure]) for measure in measures)
+    return F.expr(f"array({ranges})")
+
+
+def valid_values(values: Column, measures: Sequence[str]) -> Column:
+    """An array of the measures' values with null for those out of range. Nothing is clamped."""
+    return F.zip_with(values, valid_ranges(measures), lambda x, valid: F.when(x.between(valid.low, valid.high), x))
 
 
 def julian_time(year: Column, day: Column, hhmm: Column) -> Column:

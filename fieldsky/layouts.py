@@ -28,13 +28,15 @@ class Layout:
         """Whether the time stands in one cell and not in a day and an HHMM cell."""
         return len(self.time_cells) == 1
 
+    @property
+    def columns(self) -> tuple[str, ...]:
+        """The columns of this layout's bronze rows: the cells between the row's key and its lineage."""
+        return ("station_id", "row_no", *self.cells, "source_year", "source_url", "ingested_at")
+
     @property
     def schema(self) -> str:
-        """DDL of this layout's bronze rows: text cells between the row's key and its lineage."""
-        return (
-            f"station_id bigint, row_no bigint, {typed(self.cells, 'string')}, "
-            "source_year string, source_url string, ingested_at string"
-        )
+        """DDL of the bronze rows, in which everything but the key is text."""
+        return f"{typed(self.columns[:2], 'bigint')}, {typed(self.columns[2:], 'string')}"
 
 
 _SHARED_UNTIL_2016 = {"tar_avg": "tar", "ur_inst": "ur", "qg_avg": "rad_solar", "par_avg": "par", "rn_avg": "rad_liq"}
@@ -79,9 +81,10 @@ ERA3 = Layout(
 
 LAYOUTS = (ERA1A, ERA1B, ERA2, ERA3)
 EQUIPMENT_ERAS = tuple(layout.equipment_era for layout in LAYOUTS)
+KNOWN_CELLS = tuple(dict.fromkeys(cell for layout in LAYOUTS for cell in layout.cells))
 
-# The layout columns that are not simply named after their lower-cased sheet header.
-HEADER_OF_CELL = {"timestamp_text": "timestamp", "record_no": "record"}
+# The lower-cased sheet header that feeds each layout column. All but two bear its name.
+HEADER_OF_CELL = {cell: cell for cell in KNOWN_CELLS} | {"timestamp_text": "timestamp", "record_no": "record"}
 
 
 @dataclass(frozen=True)

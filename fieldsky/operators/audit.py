@@ -8,11 +8,10 @@ from fieldsky.functions.clock import STATION_ZONE, earliest_instant, local_year,
 from fieldsky.functions.numeric import NOISE
 from fieldsky.layouts import Layout
 from fieldsky.operators.conform import ROW_KEY, Bronze, measure_texts, per_layout, with_wall_time
-from fieldsky.operators.relational import stack
-from fieldsky.operators.sheets import from_layout_columns
-from fieldsky.schema import VALID_RANGES
+from fieldsky.operators.relational import computed_once, stack
 
 RECONCILED_MEASURES = ("tar_avg", "chuva_mm")
+_TIME_ROLES = ("day_text", "hhmm_text", "timestamp_text")
 
 
 def _measure_cells(bronze: Bronze) -> DataFrame:
@@ -21,13 +20,15 @@ def _measure_cells(bronze: Bronze) -> DataFrame:
     def unpivot(rows: DataFrame, layout: Layout) -> DataFrame:
         texts = measure_texts(layout)
         listed = rows.select("station_id", "source_year", F.posexplode(F.array(*texts.values())).alias("index", "text"))
-        low, high = (F.get(F.lit([float(VALID_RANGES[m][end]) for m in texts]), "index") for end in (0, 1))
-        return listed.withColumns({"measure": F.get(F.lit(list(texts)), "index"), "low": low, "high": high})
+        measures = list(texts)
+        return listed.withColumns(
+            {"measure": F.get(F.lit(measures), "index"), "valid": F.get(cells.valid_ranges(measures), "index")}
+        )
 
     return (
         per_layout(bronze, unpivot)
         .withColumn("number", cells.number(F.col("text")))
-        .withColumn("in_range", F.expr("number BETWEEN low AND high"))
+        .withColumn("in_range", F.expr("number BETWEEN valid.low AND valid.high"))
     )
 
 
@@ -73,20 +74,20 @@ def rejected_rows(bronze: Bronze) -> DataFrame:
     """The rows that silver leaves out for lack of a time, with the reason, their cells and their lineage."""
 
     def without_time(rows: DataFrame, layout: Layout) -> DataFrame:
-        roles = ("timestamp_text",) if layout.has_timestamp else ("day_text", "hhmm_text")
+        roles = _TIME_ROLES[2:] if layout.has_timestamp else _TIME_ROLES[:2]
+        time_cells = dict(zip(roles, layout.time_cells))
         missing = F.exists(F.array(*layout.time_cells), cells.is_missing)
-        rejects = (
-            with_wall_time(rows, layout)
-            .where(F.col("wall_time").isNull())
-            .withColumn("reason", F.when(missing, "missing_time").otherwise("bad_time"))
-            .withColumn("time", F.map_from_arrays(F.lit(list(roles)), F.array(*layout.time_cells)))
+        rejects = with_wall_time(rows, layout).where(F.col("wall_time").isNull())
+        return rejects.select(
+            *ROW_KEY,
+            F.when(missing, "missing_time").otherwise("bad_time").alias("reason"),
+            *[F.expr(time_cells.get(role, "string(NULL)")).alias(role) for role in _TIME_ROLES],
+            F.map_from_arrays(F.lit(list(layout.cells)), F.array(*layout.cells)).alias("cells"),
+            "source_url",
+            "ingested_at",
         )
-        return from_layout_columns(rejects, layout).drop("layout")
 
-    time_cells = [F.col("time")[role].alias(role) for role in ("day_text", "hhmm_text", "timestamp_text")]
-    return per_layout(bronze, without_time).select(
-        "layout", *ROW_KEY, "reason", *time_cells, "cells", "source_url", "ingested_at"
-    )
+    return per_layout(bronze, without_time)
 
 
 def localized_times(bronze: Bronze, zone: str = STATION_ZONE) -> DataFrame:
@@ -100,8 +101,8 @@ def clock_change_audit(bronze: Bronze, zone: str = STATION_ZONE) -> DataFrame:
     kind = F.when(to_wall_clock("recorded_at", zone) != F.col("wall_time"), "skipped").when(
         earliest_instant("wall_time", zone) != F.col("recorded_at"), "repeated"
     )
-    audited = localized_times(bronze, zone).select("layout", *ROW_KEY, "wall_time", kind.alias("kind"), "recorded_at")
-    return audited.where(F.col("kind").isNotNull())
+    audited = localized_times(bronze, zone).withColumn("kind", computed_once(kind))
+    return audited.where(F.col("kind").isNotNull()).select("layout", *ROW_KEY, "wall_time", "kind", "recorded_at")
 
 
 def reconcile(conformed: DataFrame, observations: DataFrame, zone: str = STATION_ZONE) -> DataFrame:

@@ -3,7 +3,7 @@
 Every step works on a single row, so the whole conversion runs without a shuffle.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fieldsky.functions import cells
 from fieldsky.functions.clock import STATION_ZONE, to_instant
 from fieldsky.layouts import Layout
-from fieldsky.operators.relational import stack
+from fieldsky.operators.relational import computed_once, stack
 from fieldsky.schema import MEASURES
 
 Bronze = Mapping[Layout, DataFrame]
@@ -34,9 +34,7 @@ def with_wall_time(rows: DataFrame, layout: Layout) -> DataFrame:
         day, hhmm = (cells.number(F.col(cell)) for cell in layout.time_cells)
         parsed = rows.withColumns({"day_no": day, "hhmm": hhmm})
         wall_time = cells.julian_time(F.col("source_year").cast("int"), F.col("day_no"), F.col("hhmm"))
-    # A filter on a plain column would be pushed down with its own copy of the parsing. One on a generated
-    # column stays above it, so the cells are parsed once.
-    return parsed.withColumn("wall_time", F.explode(F.array(wall_time))).drop("day_no", "hhmm")
+    return parsed.withColumn("wall_time", computed_once(wall_time)).drop("day_no", "hhmm")
 
 
 def measure_texts(layout: Layout) -> dict[str, Column]:
@@ -53,14 +51,29 @@ def measure_columns(bronze: Bronze) -> DataFrame:
     return per_layout(bronze, renamed)
 
 
+def _on_measures(rows: DataFrame, convert: Callable[[Column, Sequence[str]], Column]) -> DataFrame:
+    """Convert all the measure columns that ``rows`` has as one array.
+
+    Written out 22 times, a conversion makes a generated method too long for the JVM to compile.
+    """
+    names = [name for name in rows.columns if name in MEASURES]
+    converted = rows.withColumn("converted", convert(F.array(*names), names))
+    return converted.selectExpr(*[f"converted[{names.index(c)}] AS {c}" if c in names else c for c in rows.columns])
+
+
 def parse_numbers(rows: DataFrame) -> DataFrame:
     """Turn the text under the measures' names into numbers. Missing and junk cells become null."""
-    return rows.withColumns({name: cells.number(F.col(name)) for name in rows.columns if name in MEASURES})
+    return _on_measures(rows, lambda texts, _: F.transform(texts, cells.number))
 
 
 def mask_out_of_range(rows: DataFrame) -> DataFrame:
     """Null the measures that are NaN or outside their valid range. The rows stay."""
-    return rows.withColumns({name: cells.valid_value(F.col(name), name) for name in rows.columns if name in MEASURES})
+    return _on_measures(rows, cells.valid_values)
+
+
+def parse_valid_numbers(rows: DataFrame) -> DataFrame:
+    """:func:`parse_numbers` and :func:`mask_out_of_range` in one step."""
+    return _on_measures(rows, lambda texts, names: cells.valid_values(F.transform(texts, cells.number), names))
 
 
 def _failing_on(rows: DataFrame, faults: Mapping[str, Column]) -> DataFrame:
@@ -102,10 +115,7 @@ def conform(bronze: Bronze, zone: str = STATION_ZONE, strict: bool = False) -> D
     A measure is null where the layout lacks it or its cell is missing, junk or out of range. With ``strict``,
     junk cells and impossible dates fail the job instead.
     """
-    texts = stack(_timed_texts(rows, layout, strict) for layout, rows in bronze.items())
-    absent = dict.fromkeys(set(MEASURES) - set(texts.columns), F.lit(None).cast("double"))
-    return (
-        mask_out_of_range(parse_numbers(texts))
-        .withColumns({"recorded_at": to_instant("wall_time", zone), **absent})
-        .select(*ROW_KEY, "recorded_at", "equipment_era", *MEASURES, "source_url")
-    )
+    typed = stack(parse_valid_numbers(_timed_texts(rows, layout, strict)) for layout, rows in bronze.items())
+    absent = dict.fromkeys(set(MEASURES) - set(typed.columns), F.lit(None).cast("double"))
+    localized = typed.withColumns({"recorded_at": to_instant("wall_time", zone), **absent})
+    return localized.select(*ROW_KEY, "recorded_at", "equipment_era", *MEASURES, "source_url")

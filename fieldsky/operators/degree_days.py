@@ -1,14 +1,15 @@
 """Growing degree days: the heat that a day offers each crop."""
 
-import json
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from fieldsky.functions.numeric import at_least_zero
+from fieldsky.operators.relational import join_lookup
 
-# Up to this many crops are written into the plan as one array.
-INLINE_CROPS = 1_000
+# Up to this many crops are written into the plan as constants.
+INLINE_CROPS = 32
 
 
 def midrange_temperature() -> Column:
@@ -16,43 +17,46 @@ def midrange_temperature() -> Column:
     return (F.col("tar_max") + F.col("tar_min")) / 2
 
 
-def degree_days(temperature_c: Column, base_c: Column) -> Column:
+def degree_days(temperature_c: Column, base_c: Column | float) -> Column:
     """The degrees by which a day exceeds a crop's base temperature, with no upper cap."""
     return at_least_zero(temperature_c - base_c)
 
 
-def _for_each_crop(days: DataFrame, crops: DataFrame, inline_crops: int) -> DataFrame:
-    """Give every day a row per crop, after the shuffle that brings a station's year together."""
-    crops = crops.select("crop", "base_temp_c")
-    listed = crops.limit(inline_crops + 1).collect()
-    if len(listed) <= inline_crops:
-        catalogue = F.lit(json.dumps([crop.asDict() for crop in listed]))
-        bundles = days.withColumn("crops", F.from_json(catalogue, f"array<{crops.schema.simpleString()}>"))
-    else:
-        # A longer catalogue is cut into bundles of about that size, which are joined by their number.
-        count = crops.count() // inline_crops + 1
-        bundled = crops.groupBy(F.pmod(F.hash("crop"), F.lit(count)).alias("bundle")).agg(
-            F.collect_list(F.struct("crop", "base_temp_c")).alias("crops")
-        )
-        bundles = days.withColumn("bundle", F.explode(F.sequence(F.lit(0), F.lit(count - 1)))).join(bundled, "bundle")
-    return bundles.repartition("station_id", "obs_year").select(*days.columns, F.inline("crops"))
-
-
-def daily_degree_days(daily: DataFrame, crops: DataFrame, inline_crops: int = INLINE_CROPS) -> DataFrame:
-    """Degree days per station, day and crop. A day without a temperature gives no rows, not zeros."""
-    days = daily.select(
-        "station_id", "obs_date", F.year("obs_date").alias("obs_year"), midrange_temperature().alias("t_mean_c")
-    ).where(F.col("t_mean_c").isNotNull())
-    gdd = degree_days(F.col("t_mean_c"), F.col("base_temp_c"))
-    return _for_each_crop(days, crops, inline_crops).withColumn("gdd_daily", gdd).drop("t_mean_c")
+def _year_to_date(value: Column, *keys: str) -> Column:
+    days = Window.partitionBy("station_id", "obs_year", *keys).orderBy("obs_date")
+    return F.sum(value).over(days.rowsBetween(Window.unboundedPreceding, Window.currentRow))
 
 
-def growing_degree_days(daily: DataFrame, crops: DataFrame, inline_crops: int = INLINE_CROPS) -> DataFrame:
-    """Degree days per station, day and crop, with their running total within the calendar year."""
-    year_to_date = (
-        Window.partitionBy("station_id", "obs_year", "crop")
-        .orderBy("obs_date")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+def _for_few_crops(days: DataFrame, crops: Sequence[Row]) -> DataFrame:
+    """Keep the crops' running totals side by side, so that days are shuffled and sorted before they multiply."""
+    names, bases = map(list, zip(*crops))
+    totals = F.array(*[_year_to_date(degree_days(F.col("t_mean_c"), base)) for base in bases])
+    return (
+        days.withColumn("totals", totals)
+        .select("*", F.posexplode("totals").alias("index", "gdd_cumulative_year"))
+        .withColumns({"crop": F.get(F.lit(names), "index"), "base_temp_c": F.get(F.lit(bases), "index")})
     )
-    per_day = daily_degree_days(daily, crops, inline_crops)
-    return per_day.withColumn("gdd_cumulative_year", F.sum("gdd_daily").over(year_to_date)).drop("obs_year")
+
+
+def _for_many_crops(days: DataFrame, crops: DataFrame) -> DataFrame:
+    """Deal the crops into numbered bundles and join every day to each bundle by its number."""
+    count = crops.count() // INLINE_CROPS + 1
+    dealt = crops.withColumn("bundle", F.pmod(F.hash("crop"), F.lit(count)))
+    offered = days.withColumn("bundle", F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
+    so_far = _year_to_date(degree_days(F.col("t_mean_c"), F.col("base_temp_c")), "crop")
+    return join_lookup(offered, dealt, ["bundle"], "inner").withColumn("gdd_cumulative_year", so_far)
+
+
+def growing_degree_days(daily: DataFrame, crops: DataFrame) -> DataFrame:
+    """Degree days per station, day and crop, with their running total within the calendar year.
+
+    A day without a temperature gives no rows, not zeros.
+    """
+    days = daily.select(
+        "station_id", "obs_date", F.year("obs_date").alias("obs_year"), midrange_temperature().alias("t_mean_c")
+    ).where(F.col("t_mean_c").isNotNull())
+    crops = crops.select("crop", "base_temp_c")
+    listed = crops.limit(INLINE_CROPS + 1).collect()
+    per_crop = _for_few_crops(days, listed) if 0 < len(listed) <= INLINE_CROPS else _for_many_crops(days, crops)
+    gdd = degree_days(F.col("t_mean_c"), F.col("base_temp_c")).alias("gdd_daily")
+    return per_crop.select("station_id", "obs_date", "crop", "base_temp_c", gdd, "gdd_cumulative_year")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldsky.functions.numeric import first_match
-from fieldsky.layouts import FIRST_YEAR, LAYOUT_ERA_LABELS
+from fieldsky.layouts import FIRST_YEAR, LAYOUT_ERA_LABELS, Layout
 from fieldsky.operators.conform import Bronze, per_layout
 from fieldsky.operators.sheets import TABLE_PREFIX, table_of, tables_of
 
@@ -56,9 +56,11 @@ def pending_sources(
 
 def stored_row_counts(bronze: Bronze) -> DataFrame:
     """The number of rows in each station's bronze tables that have any."""
-    counts = per_layout(bronze, lambda rows, _: rows.select(*STATION_YEAR)).groupBy("layout", *STATION_YEAR).count()
-    table_name = table_of(F.col("source_year").cast("int"), F.col("layout"))
-    return counts.groupBy("station_id", table_name.alias("table_name")).agg(F.sum("count").alias("row_count"))
+
+    def tables(rows: DataFrame, layout: Layout) -> DataFrame:
+        return rows.select("station_id", table_of(F.col("source_year").cast("int"), layout).alias("table_name"))
+
+    return per_layout(bronze, tables).groupBy("station_id", "table_name").agg(F.count("*").alias("row_count"))
 
 
 def table_row_counts(catalog: DataFrame, bronze: Bronze) -> DataFrame:

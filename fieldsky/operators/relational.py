@@ -24,6 +24,14 @@ def rows_of(records: Iterable[Mapping[str, object]]) -> Column:
     return F.inline(F.array(*[F.struct(*[F.lit(v).alias(k) for k, v in record.items()]) for record in records]))
 
 
+def computed_once(value: Column) -> Column:
+    """The value as a generated column, for costly expressions that are filtered on.
+
+    A filter on a plain column is pushed down with its own copy of the whole expression; here it stays above.
+    """
+    return F.explode(F.array(value))
+
+
 def _bytes_in(value: Column, data_type: DataType) -> Column:
     if isinstance(data_type, (StringType, BinaryType)):
         return F.coalesce(F.octet_length(value), F.lit(0)) + 8

@@ -4,12 +4,14 @@ A file is one row until its data rows are exploded. Finding its headers, judging
 therefore need no shuffle, and one bad sheet cannot touch another.
 """
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldsky.functions import headers
 from fieldsky.functions.numeric import first_match
-from fieldsky.layouts import HEADER_OF_CELL, SECTIONS_UNTIL, Layout, Section
+from fieldsky.layouts import HEADER_OF_CELL, KNOWN_CELLS, LAYOUTS, SECTIONS_UNTIL, Layout, Section
 from fieldsky.operators.relational import broadcast_if_small, rows_of
 from fieldsky.sources.sheets import SEMICOLON_TEXT, SheetFormat
 
@@ -22,6 +24,11 @@ PUSHED_FILE_IDS = 10_000
 _ALL_ROWS = 1 << 30
 
 
+def _by_year(year: Column, describe: Callable[[Sequence[Section]], Column]) -> Column:
+    past = [(year <= until, describe(sections)) for until, sections in SECTIONS_UNTIL.items() if until is not None]
+    return first_match(past, describe(SECTIONS_UNTIL[None]))
+
+
 def sections_of(year: Column) -> Column:
     """The sections that a sheet of this year should have, as an array of structs."""
 
@@ -32,9 +39,7 @@ def sections_of(year: Column) -> Column:
             f"{section.header_row} AS header_row, {section.first_row} AS first_row, {max_rows} AS max_rows)"
         )
 
-    arrays = {until: F.expr(f"array({', '.join(map(described, found))})") for until, found in SECTIONS_UNTIL.items()}
-    present = arrays.pop(None)
-    return first_match(((year <= until, sections) for until, sections in arrays.items()), present)
+    return _by_year(year, lambda sections: F.expr(f"array({', '.join(map(described, sections))})"))
 
 
 def tables_of(year: Column) -> Column:
@@ -42,10 +47,10 @@ def tables_of(year: Column) -> Column:
     return F.transform(sections_of(year), lambda section: F.concat(F.lit(TABLE_PREFIX), year, section["suffix"]))
 
 
-def table_of(year: Column, layout: Column) -> Column:
-    """The name of the bronze table that holds a year's rows of the named layout."""
-    section = F.get(F.filter(sections_of(year), lambda candidate: candidate["layout"] == layout), 0)
-    return F.concat_ws("", F.lit(TABLE_PREFIX), year, section["suffix"])
+def table_of(year: Column, layout: Layout) -> Column:
+    """The name of the bronze table that holds a year's rows of one layout."""
+    suffix = _by_year(year, lambda sections: F.lit("".join(s.table_suffix for s in sections if s.layout is layout)))
+    return F.concat(F.lit(TABLE_PREFIX), year, suffix)
 
 
 def latest_downloads(files: DataFrame) -> DataFrame:
@@ -138,52 +143,60 @@ def section_rows(sections: DataFrame, sheet_format: SheetFormat = SEMICOLON_TEXT
     return rows.withColumn("cells", sheet_format.cells(F.col("line"))).drop("data_lines", "line")
 
 
+def _cell_value(cell: Column) -> Column:
+    return F.when(~cell.isin("", "nan"), cell)
+
+
+def _with_lineage(rows: DataFrame, ingested_at: str, *cells: Column | str) -> DataFrame:
+    key = ["station_id", "table_name", "layout", F.col("row_no").cast("long")]
+    lineage = [F.col("source_year").cast("string"), "source_url", F.lit(ingested_at).alias("ingested_at")]
+    return rows.select(*key, *cells, *lineage)
+
+
 def to_bronze(sections: DataFrame, ingested_at: str, sheet_format: SheetFormat = SEMICOLON_TEXT) -> DataFrame:
     """The data rows of the loaded sections, with one text value per column name and their lineage as text.
 
     Empty and "nan" cells, and those that a short row lacks, are null. Cells beyond the header are dropped.
     """
     under_header = F.slice("cells", 1, F.size("column_names"))
-    values = F.zip_with("column_names", under_header, lambda _, cell: F.when(~cell.isin("", "nan"), cell))
-    return section_rows(sections.where(F.col("status") == LOADED), sheet_format).select(
-        "station_id",
-        "table_name",
-        "layout",
-        F.col("row_no").cast("long"),
-        "column_names",
-        values.alias("cell_values"),
-        F.col("source_year").cast("string"),
-        "source_url",
-        F.lit(ingested_at).alias("ingested_at"),
-    )
+    values = F.zip_with("column_names", under_header, lambda _, cell: _cell_value(cell))
+    rows = section_rows(sections.where(F.col("status") == LOADED), sheet_format)
+    return _with_lineage(rows, ingested_at, "column_names", values.alias("cell_values"))
 
 
-def cell_named(name: str) -> Column:
-    """The value under the first of a bronze row's ``column_names`` that equals ``name``; null if none does."""
-    return F.get("cell_values", (F.array_position("column_names", name) - 1).cast("int"))
+def to_bronze_columns(sections: DataFrame, ingested_at: str, sheet_format: SheetFormat = SEMICOLON_TEXT) -> DataFrame:
+    """The rows of :func:`to_bronze` in the shape in which they are stored, with every cell under its name.
 
+    A cell that the section's layout knows gets the column of its lower-cased name; the leftmost of several
+    wins. All others go into the map ``other_cells``. Names are looked up once per section, not per row.
+    """
+    wanted = first_match(
+        (F.col("layout") == layout.name, ",".join(HEADER_OF_CELL[c] if c in layout.cells else "" for c in KNOWN_CELLS))
+        for layout in LAYOUTS
+    )
+    known = F.transform(F.split(wanted, ","), lambda name: F.array_position("lower_names", name).cast("int") - 1)
+    resolved = (
+        sections.where(F.col("status") == LOADED)
+        .withColumn("lower_names", F.transform("column_names", F.lower))
+        .withColumn("known", known)
+        .withColumn("others", F.array_except(F.sequence(F.lit(0), F.size("column_names") - 1), "known"))
+        .withColumn("other_names", F.transform("others", lambda position: F.get("column_names", position)))
+    )
 
-def to_layout_columns(rows: DataFrame, layout: Layout) -> DataFrame:
-    """Spread the ``cells`` map of stored bronze rows over the layout's columns.
+    def values_at(positions: str) -> Column:
+        return F.transform(positions, lambda position: _cell_value(F.get("cells", position)))
 
-    Names match in any case, the leftmost of several wins, and absent columns are null.
-    """
-    lower_names = F.split(F.lower(F.array_join(F.map_keys("cells"), ",")), ",")
-    named = rows.withColumns({"column_names": lower_names, "cell_values": F.map_values("cells")})
-    cells = [cell_named(HEADER_OF_CELL.get(cell, cell)).alias(cell) for cell in layout.cells]
-    return named.select("station_id", "row_no", *cells, "source_year", "source_url", "ingested_at")
-
-
-def from_layout_columns(rows: DataFrame, layout: Layout) -> DataFrame:
-    """The inverse of :func:`to_layout_columns`: rows of one layout in the shape of stored bronze."""
-    names = F.lit([HEADER_OF_CELL.get(cell, cell) for cell in layout.cells])
-    return rows.withColumns(
-        {
-            "table_name": table_of(F.col("source_year").cast("int"), F.lit(layout.name)),
-            "layout": F.lit(layout.name),
-            "cells": F.map_from_arrays(names, F.array(*layout.cells)),
-        }
-    ).drop(*layout.cells)
+    return _with_lineage(
+        section_rows(resolved, sheet_format).withColumn("known_values", values_at("known")),
+        ingested_at,
+        *[F.expr(f"known_values[{index}] AS {cell}") for index, cell in enumerate(KNOWN_CELLS)],
+        F.map_from_arrays("other_names", values_at("others")).alias("other_cells"),
+    )
+
+
+def cell_named(name: str) -> Column:
+    """The value that a row of :func:`to_bronze` has under this exact column name; null if there is none."""
+    return F.get("cell_values", (F.array_position("column_names", name) - 1).cast("int"))
 
 
 def schema_drift(sections: DataFrame) -> DataFrame:

@@ -7,14 +7,14 @@ stops in between loads those sheets again, which replaces their rows and never d
 from collections.abc import Iterator
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldsky.functions.clock import in_zone, timestamp_literal
+from fieldsky.layouts import HEADER_OF_CELL, Layout
 from fieldsky.operators import sheets
-from fieldsky.operators.conform import Bronze
+from fieldsky.operators.conform import Bronze, per_layout
 from fieldsky.operators.inventory import due_years
-from fieldsky.operators.relational import stack
 from fieldsky.plans.lakehouse import Lakehouse
 from fieldsky.session import checkpoint
 from fieldsky.sources.sheets import SEMICOLON_TEXT, SheetFormat
@@ -31,7 +31,11 @@ def ingest_stamp(now: datetime) -> str:
 
 def import_rows(lake: Lakehouse, bronze: Bronze) -> None:
     """Take over bronze rows that were loaded elsewhere, in place of the stored ones."""
-    lake.bronze_rows.overwrite(stack(sheets.from_layout_columns(rows, layout) for layout, rows in bronze.items()))
+
+    def named(rows: DataFrame, layout: Layout) -> DataFrame:
+        return rows.withColumn("table_name", sheets.table_of(F.col("source_year").cast("int"), layout))
+
+    lake.bronze_rows.overwrite(per_layout(bronze, named))
 
 
 def import_catalog(lake: Lakehouse, catalog: DataFrame) -> None:
@@ -40,8 +44,9 @@ def import_catalog(lake: Lakehouse, catalog: DataFrame) -> None:
 
 
 def judge_sheets(files: DataFrame, sheet_format: SheetFormat = SEMICOLON_TEXT) -> DataFrame:
-    """Each file's verdict: the status and row count of every table that it should give."""
-    return sheets.sheet_sections(files, sheet_format).select(*sheets.FILE_COLUMNS, "table_name", "status", "row_count")
+    """Each file's verdict: the status, row count and column names of every table that it should give."""
+    sections = sheets.sheet_sections(files, sheet_format)
+    return sections.select(*sheets.FILE_COLUMNS, "table_name", "status", "row_count", "column_names")
 
 
 def store_sheets(
@@ -49,9 +54,8 @@ def store_sheets(
 ) -> None:
     """Replace the station-years of the files that load, at most one each, with all their sections in one commit."""
     loaded = verdicts.where(F.col("status") == sheets.LOADED)
-    rows = sheets.to_bronze(sheets.sheet_sections(files, sheet_format), ingest_stamp(now), sheet_format)
     lake.bronze_rows.replace_matching(
-        rows.withColumn("cells", F.map_from_arrays("column_names", "cell_values")),
+        sheets.to_bronze_columns(sheets.sheet_sections(files, sheet_format), ingest_stamp(now), sheet_format),
         keys=loaded.select("station_id", F.col("source_year").cast("string")),
     )
     lake.catalog.replace_matching(loaded.withColumn("created_at", timestamp_literal(now)), keys=loaded.select(*_TABLE))
@@ -108,12 +112,26 @@ def ingest(
 
 
 def read_table(lake: Lakehouse, station_id: int, table_name: str) -> DataFrame:
-    """One station's bronze table as its sheet had it: a text column for each cleaned header, then the lineage."""
+    """One station's bronze table as its sheet had it: a text column for each cleaned header, then the lineage.
+
+    An imported table, whose header is not on record, comes with all the known columns.
+    """
+    chosen = (F.col("station_id") == station_id) & (F.col("table_name") == table_name)
+    listed = lake.catalog.read().where(chosen).first()
+    if listed is None:
+        raise LookupError(f"Station {station_id} has no bronze table {table_name!r}")
     years = [year for year in lake.bronze_rows.partitions() if table_name.startswith(sheets.TABLE_PREFIX + year)]
-    rows = lake.bronze_rows.read(years).where((F.col("station_id") == station_id) & (F.col("table_name") == table_name))
-    header = rows.select(F.map_keys("cells")).first()
-    cells = [F.col("cells")[name].alias(name) for name in (header[0] if header else ())]
-    return rows.select("row_no", *cells, "source_year", "source_url", "ingested_at")
+    rows = lake.bronze_rows.read(years).where(chosen)
+    if listed.column_names is None:
+        return rows.drop(*_TABLE, "layout", "other_cells")
+
+    cell_of_header = {header: cell for cell, header in HEADER_OF_CELL.items()}
+
+    def cell(name: str) -> Column:
+        unknown = F.when(F.map_contains_key("other_cells", name), F.col("other_cells")[name])
+        return unknown.otherwise(F.expr(cell_of_header.get(name.lower(), "NULL"))).alias(name)
+
+    return rows.select("row_no", *map(cell, listed.column_names), "source_year", "source_url", "ingested_at")
 
 
 def stored_tables(lake: Lakehouse, run_at: datetime | None = None) -> DataFrame:

@@ -4,20 +4,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldsky.functions.clock import STATION_ZONE
-from fieldsky.layouts import LAYOUTS, Layout, layouts_of_year
-from fieldsky.operators.sheets import to_layout_columns
+from fieldsky.layouts import KNOWN_CELLS, LAYOUTS, Layout, layouts_of_year
 from fieldsky.plans.marts import SILVER, GoldLayer
-from fieldsky.schema import BRONZE_CATALOG, OBSERVATIONS
+from fieldsky.schema import BRONZE_CATALOG, OBSERVATIONS, typed
 from fieldsky.session import scratch_folder
 from fieldsky.sources.table import Table
 
 ENVIRONMENTS = ("dev", "prod")
 
 _LINEAGE = "source_year string, source_url string, ingested_at string"
-# Sheets differ in their columns, so a row's cells are a map from cleaned column name to text. One physical
-# table holds the bronze tables of all stations, told apart by station_id and table_name.
-_BRONZE_ROWS = f"station_id bigint, table_name string, layout string, row_no bigint, cells map<string,string>, {_LINEAGE}"
-_CATALOG = f"{BRONZE_CATALOG}, source_year int, file_id bigint, fetched_at timestamp_ntz, row_count bigint"
+# One physical table holds the bronze tables of all stations and layouts, told apart by station_id and
+# table_name. The columns of other layouts are null and cost next to nothing in Parquet.
+_BRONZE_ROWS = (
+    f"station_id bigint, table_name string, layout string, row_no bigint, {typed(KNOWN_CELLS, 'string')}, "
+    f"other_cells map<string,string>, {_LINEAGE}"
+)
+_CATALOG = (
+    f"{BRONZE_CATALOG}, source_year int, file_id bigint, fetched_at timestamp_ntz, row_count bigint, "
+    "column_names array<string>"
+)
 _LOAD_LOG = (
     "station_id bigint, table_name string, file_id bigint, status string, row_count bigint, source_year int, "
     "source_url string, fetched_at timestamp_ntz, ingested_at string"
@@ -68,6 +73,6 @@ class Lakehouse:
 
         def rows_in(layout: Layout) -> DataFrame:
             stored = self.bronze_rows.read(year for year in years if layout in layouts_of_year(int(year)))
-            return to_layout_columns(stored.where(F.col("layout") == layout.name), layout)
+            return stored.where(F.col("layout") == layout.name).select(*layout.columns)
 
         return {layout: rows_in(layout) for layout in layouts or LAYOUTS}

@@ -2,7 +2,7 @@
 
 from itertools import product
 
-from fieldsky.layouts import LAYOUTS
+from fieldsky.layouts import KNOWN_CELLS, LAYOUTS
 from fieldsky.operators.exploration import PROFILE_FIGURES, PROFILED_HEADERS
 from fieldsky.queries.conform_sql import iso_time, number, wall_time
 from fieldsky.queries.marts_sql import LOCAL_DATE
@@ -10,7 +10,7 @@ from fieldsky.queries.sheets_sql import TO_BRONZE
 from fieldsky.schema import MEASURES
 
 _KEY = "layout, station_id, source_year, row_no"
-_ALL_CELLS = ", ".join(dict.fromkeys(cell for layout in LAYOUTS for cell in layout.cells))
+_ALL_CELLS = ", ".join(KNOWN_CELLS)
 
 TIMED_BRONZE_ROWS = " UNION ALL BY NAME ".join(
     f"SELECT '{layout.name}' AS layout, *, {wall_time(layout)} AS wall_time FROM bronze_{layout.name}"

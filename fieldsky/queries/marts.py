@@ -58,7 +58,7 @@ def driest_month(spark: SparkSession, folder: str) -> DataFrame:
 
 def gdd_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Each day's degree days per station and crop."""
-    return degree_days.daily_degree_days(daily_summary(spark, folder), Dataset(spark, folder).crops()).drop("obs_year")
+    return growing_degree_days(spark, folder).drop("gdd_cumulative_year")
 
 
 def growing_degree_days(spark: SparkSession, folder: str) -> DataFrame:

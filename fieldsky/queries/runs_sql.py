@@ -93,7 +93,7 @@ TRANSFORM_RUN = f"WITH observations AS MATERIALIZED ({CONFORMED}) FROM ({_CONTRO
 
 def _loaded_in(layout: Layout) -> str:
     position = "list_position(list_transform(column_names, lambda name: lower(name)), '{}')"
-    cells = ", ".join(f"cell_values[{position.format(HEADER_OF_CELL.get(c, c))}] AS {c}" for c in layout.cells)
+    cells = ", ".join(f"cell_values[{position.format(HEADER_OF_CELL[c])}] AS {c}" for c in layout.cells)
     return f"""
 SELECT station_id, row_no, {cells}, source_year, source_url, ingested_at
 FROM loaded_rows WHERE layout = '{layout.name}'"""
