@@ -10,7 +10,7 @@ from itertools import combinations_with_replacement
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldsky.operators.relational import join_lookup
@@ -28,10 +28,14 @@ SENSOR_TOLERANCES = {
     "painelt": 0.2,
 }
 SENSORS = tuple(SENSOR_TOLERANCES)
-MIN_READINGS = 50
-SUSPECT_SCORE = 6.0
+MIN_READINGS = 100
+# Scores in standard deviations, from which a reading is left out of the second fit, and is reported.
+DOUBTFUL_SCORE, SUSPECT_SCORE = 4.0, 6.0
 
-_MODEL = "station_id bigint, sensor_set int, means array<double>, precision array<double>"
+# Every sensor and a constant 1, multiplied pairwise: their sums hold the count, the totals and the products.
+_TERMS = [f"{a} * {b}" for a, b in combinations_with_replacement((*SENSORS, "1D"), 2)]
+_MOMENTS = [f"moment_{index}" for index in range(len(_TERMS))]
+_MODEL = "station_id bigint, sensor_set int, weights array<array<double>>"
 
 
 def _with_sensor_set(observations: DataFrame) -> DataFrame:
@@ -40,82 +44,80 @@ def _with_sensor_set(observations: DataFrame) -> DataFrame:
     return observations.selectExpr("station_id", "recorded_at", *SENSORS, f"{bits} AS sensor_set")
 
 
-def fit_sensor_models(observations: DataFrame, min_readings: int = MIN_READINGS) -> DataFrame:
-    """The means and the flattened precision matrix per station and set of at least two sensors.
+def _fit(readings: DataFrame, trusted: Column, min_readings: int) -> DataFrame:
+    """Per station and set of sensors, a row of ``weights`` for each sensor, learnt from the trusted readings.
 
-    Spark reduces the readings to sums and cross-products per set. Only those, at most 256 rows for a
-    station, go to NumPy for the matrix inversion.
+    A row times the reading's values and a final 1 is that sensor's departure in standard deviations. Spark
+    reduces the readings to moments per set; only those, at most 256 rows, go to NumPy. A station with too
+    few readings of a set borrows the moments of the whole network.
     """
+    sums = [F.expr(f"nvl(sum({term}) FILTER (WHERE trusted), 0D) AS {name}") for term, name in zip(_TERMS, _MOMENTS)]
+    moments = checkpoint(readings.withColumn("trusted", trusted).groupBy("station_id", "sensor_set").agg(*sums))
+    network = moments.groupBy("sensor_set").agg(*[F.sum(name).alias(name) for name in _MOMENTS]).toPandas()
     size, tolerances = len(SENSORS), np.array(list(SENSOR_TOLERANCES.values()))
-    upper = np.triu_indices(size)
-
-    def invert(moments: pd.DataFrame) -> pd.DataFrame:
-        sets, counts = moments["sensor_set"].to_numpy(), moments["n"].to_numpy()
-        sums, products = np.stack(moments["sums"]), np.stack(moments["products"])
-        models = []
-        for sensor_set in sets:
-            present, pooled = (sensor_set >> np.arange(size)) & 1 == 1, sets & sensor_set == sensor_set
-            n = counts[pooled].sum()
-            if n < min_readings or present.sum() < 2:
-                continue
-            means, second = sums[pooled].sum(axis=0) / n, np.zeros((size, size))
-            second[upper] = second[upper[::-1]] = products[pooled].sum(axis=0) / n
-            covariance = second - np.outer(means, means) + np.diag(tolerances**2)
-            precision, block = np.zeros((size, size)), np.ix_(present, present)
-            precision[block] = np.linalg.inv(covariance[block])
-            models.append((moments["station_id"].iloc[0], sensor_set, means, precision.ravel()))
-        return pd.DataFrame(models, columns=["station_id", "sensor_set", "means", "precision"])
-
-    def sums_of(terms: list[str]) -> str:
-        return f"array({', '.join(f'nvl(sum({term}), 0D)' for term in terms)})"
-
-    moments = (
-        _with_sensor_set(observations)
-        .groupBy("station_id", "sensor_set")
-        .agg(
-            F.count("*").alias("n"),
-            F.expr(sums_of(list(SENSORS))).alias("sums"),
-            F.expr(sums_of([f"{a} * {b}" for a, b in combinations_with_replacement(SENSORS, 2)])).alias("products"),
-        )
+    upper = np.triu_indices(size + 1)
+
+    def weights_for(sensor_set: int, sets: np.ndarray, totals: np.ndarray) -> list | None:
+        present, pooled = (sensor_set >> np.arange(size)) & 1 == 1, totals[sets & sensor_set == sensor_set].sum(axis=0)
+        if pooled[-1] < min_readings or present.sum() < 2:
+            return None
+        second = np.zeros((size + 1, size + 1))
+        second[upper] = second[upper[::-1]] = pooled / pooled[-1]
+        means, block = second[size, :size], np.ix_(present, present)
+        precision = np.linalg.inv((second[:size, :size] - np.outer(means, means) + np.diag(tolerances**2))[block])
+        slopes = np.zeros((size, size))
+        slopes[block] = precision / np.sqrt(np.diag(precision))[:, None]
+        return np.column_stack([slopes, -slopes @ means]).tolist()
+
+    def solve(station: pd.DataFrame) -> pd.DataFrame:
+        own, shared = ((rows["sensor_set"].to_numpy(), rows[_MOMENTS].to_numpy()) for rows in (station, network))
+        weights = [weights_for(sensor_set, *own) or weights_for(sensor_set, *shared) for sensor_set in own[0]]
+        return station[["station_id", "sensor_set"]].assign(weights=weights)
+
+    return checkpoint(moments.groupBy("station_id").applyInPandas(solve, _MODEL))
+
+
+def _with_departures(readings: DataFrame, models: DataFrame) -> DataFrame:
+    weighted = " + ".join(f"row[{index}] * nvl({value}, 0D)" for index, value in enumerate((*SENSORS, "1D")))
+    return (
+        join_lookup(readings, models, ["station_id", "sensor_set"])
+        .withColumn("departures", F.expr(f"transform(weights, row -> {weighted})"))
+        .withColumn("fault_score", F.greatest(F.array_max("departures"), -F.array_min("departures")))
     )
-    return moments.groupBy("station_id").applyInPandas(invert, _MODEL)
+
+
+def fit_sensor_models(observations: DataFrame, min_readings: int = MIN_READINGS) -> DataFrame:
+    """The stations' models. Faults blur a fit and hide in it, so it is repeated without the doubtful readings."""
+    readings = _with_sensor_set(observations)
+    first_look = _with_departures(readings, _fit(readings, F.lit(True), min_readings))
+    return _fit(first_look, F.col("fault_score") < DOUBTFUL_SCORE, min_readings)
 
 
 def score_readings(observations: DataFrame, models: DataFrame, suspect_score: float = SUSPECT_SCORE) -> DataFrame:
     """For every reading, the sensor that disagrees most with the others, and by how many standard deviations.
 
-    A reading for which there is no model has no score and is not suspect.
+    A reading for which there is no model, such as one with a single sensor, has no score and is not suspect.
     """
-    size = len(SENSORS)
-    offsets = {f"offset_{i}": F.expr(f"nvl({sensor} - means[{i}], 0D)") for i, sensor in enumerate(SENSORS)}
-    pulls = {
-        f"pull_{i}": F.expr(" + ".join(f"precision[{i * size + j}] * offset_{j}" for j in range(size)))
-        for i in range(size)
-    }
-
-    def verdict(i: int) -> str:
-        weight = f"precision[{i * size + i}]"
-        fields = f"abs(pull_{i}) / sqrt({weight}) score, {i} sensor, {SENSORS[i]} observed, pull_{i} / {weight} excess"
-        return f"CASE WHEN {weight} > 0 THEN struct({fields}) END"
-
-    judged = (
-        join_lookup(_with_sensor_set(observations), models, ["station_id", "sensor_set"])
-        .withColumns(offsets)
-        .withColumns(pulls)
-        .withColumn("worst", F.greatest(*[F.expr(verdict(i)) for i in range(size)]))
-    )
-    return judged.select(
-        "station_id",
-        "recorded_at",
-        F.bit_count("sensor_set").alias("n_sensors"),
-        F.col("worst.score").alias("fault_score"),
-        F.coalesce(F.col("worst.score") >= suspect_score, F.lit(False)).alias("is_suspect"),
-        F.get(F.lit(list(SENSORS)), F.col("worst.sensor")).alias("worst_measure"),
-        F.col("worst.observed").alias("observed_value"),
-        (F.col("worst.observed") - F.col("worst.excess")).alias("expected_value"),
+    score, worst = F.col("fault_score"), F.col("worst")
+    observed = F.get(F.array(*SENSORS), worst)
+    excess = F.try_divide(F.get("departures", worst), F.get(F.get("weights", worst), worst))
+    candidates = F.zip_with("departures", F.array(*SENSORS), lambda size, value: F.when(value.isNotNull(), F.abs(size)))
+    return (
+        _with_departures(_with_sensor_set(observations), models)
+        .withColumn("worst", F.array_position(candidates, score).cast("int") - 1)
+        .select(
+            "station_id",
+            "recorded_at",
+            F.bit_count("sensor_set").alias("n_sensors"),
+            score,
+            F.coalesce(score >= suspect_score, F.lit(False)).alias("is_suspect"),
+            F.get(F.lit(list(SENSORS)), worst).alias("worst_measure"),
+            observed.alias("observed_value"),
+            (observed - excess).alias("expected_value"),
+        )
     )
 
 
 def sensor_fault_scores(observations: DataFrame) -> DataFrame:
     """Fit the stations' models to the archive and score all its readings with them."""
-    return score_readings(observations, checkpoint(fit_sensor_models(observations)))
+    return score_readings(observations, fit_sensor_models(observations))

@@ -1,8 +1,9 @@
 """Finding and removing the steps that new sensors and station moves leave in a temperature record.
 
 Weather and climate are shared with the neighbours, so the difference to a neighbour is level unless one
-of the two stations changed. A step is blamed on the station that shows it against most of its neighbours
-(the pairwise idea of Menne and Williams 2009). A real trend is common to all and stays.
+of the two stations changed. A step between two stations is blamed on the one that shows it against more of
+its other neighbours (the pairwise idea of Menne and Williams 2009); with no third station, on neither. A
+real trend is common to all and stays.
 """
 
 import math
@@ -11,7 +12,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldsky.functions.clock import month_number
 from fieldsky.operators.neighbours import with_nearest_donors
 from fieldsky.operators.relational import stack
 from fieldsky.session import checkpoint
@@ -23,16 +23,18 @@ _SENSOR_NOISE_C = 0.02
 
 @dataclass(frozen=True)
 class StepRules:
-    """How neighbours are chosen and what counts as a step. Steps closer than the window count as one."""
+    """How neighbours are chosen and what counts as a step. Months are those with data.
+
+    Steps that lie closer together than the window count as one.
+    """
 
     neighbours: int = 5
     max_km: float = 100.0
-    min_days_per_month: int = 3
+    min_days_per_month: int = 2
     window_months: int = 24
     min_months: int = 12
     min_step_c: float = 0.3
-    min_score: float = 4.5
-    min_witnesses: int = 2
+    min_score: float = 6.0
 
 
 def _monthly_differences(daily: DataFrame, stations: DataFrame, rules: StepRules) -> DataFrame:
@@ -48,46 +50,75 @@ def _monthly_differences(daily: DataFrame, stations: DataFrame, rules: StepRules
 
 
 def _pair_shifts(differences: DataFrame, rules: StepRules) -> DataFrame:
-    """For each month of a pair, how far the mean difference moves there, also in units of its standard error."""
+    """How far a pair's difference moves at each month, from the window before it to the window from it on.
+
+    ``shift`` compares medians, which a few bad months do not move. ``score`` compares means, in units of
+    their standard error, and peaks sharply at the month of a step.
+    """
     pair = Window.partitionBy("station_id", "donor_id")
     in_time = pair.orderBy("break_month")
     before, after = in_time.rowsBetween(-rules.window_months, -1), in_time.rowsBetween(0, rules.window_months - 1)
+    mean, median = F.avg("difference"), F.percentile("difference", 0.5)
     sigma = F.greatest(F.median("change").over(pair) * _MEDIAN_CHANGE_TO_SIGMA, F.lit(_SENSOR_NOISE_C))
     return (
         differences.withColumns(
             {
                 "change": F.abs(F.col("difference") - F.lag("difference").over(in_time)),
-                "shift": F.avg("difference").over(after) - F.avg("difference").over(before),
+                "shift": median.over(after) - median.over(before),
+                "mean_shift": mean.over(after) - mean.over(before),
                 "n_before": F.count("*").over(before),
                 "n_after": F.count("*").over(after),
             }
         )
         .withColumn("sigma", sigma)
         .where(F.least("n_before", "n_after") >= rules.min_months)
-        .withColumn("score", F.expr("shift / (sigma * sqrt(1 / n_before + 1 / n_after))"))
+        .withColumn("score", F.expr("mean_shift / (sigma * sqrt(1 / n_before + 1 / n_after))"))
+    )
+
+
+def _testimony(shifts: DataFrame, rules: StepRules) -> DataFrame:
+    """Mark the pairs that are ``steady``, and those in which the neighbour is a ``witness`` against the station.
+
+    A neighbour is one if the pair has a clear step, and a larger share of the station's pairs has one than
+    of the neighbour's own.
+    """
+    same_month = Window.partitionBy("station_id", "break_month")
+    steady, clear = F.abs("shift") < rules.min_step_c, F.col("clear")
+    pairs = checkpoint(
+        shifts.withColumns({"steady": steady, "clear": ~steady & (F.abs("score") >= rules.min_score)}).withColumn(
+            "guilt", F.array(F.avg(clear.cast("int")).over(same_month), F.count_if(clear).over(same_month))
+        )
+    )
+    accused = pairs.where(clear).selectExpr("station_id AS donor_id", "break_month", "guilt AS donor_guilt").distinct()
+    return pairs.join(accused, ["donor_id", "break_month"], "left").withColumn(
+        "witness", clear & F.coalesce(F.col("guilt") > F.col("donor_guilt"), F.lit(True))
     )
 
 
 def temperature_breaks(daily: DataFrame, stations: DataFrame, rules: StepRules = StepRules()) -> DataFrame:
     """One row per step: the first month at the new level, its size, and how many neighbours bear it out."""
-    # One shuffle by station serves every window from here on.
-    shifts = _pair_shifts(_monthly_differences(daily, stations, rules).repartition("station_id"), rules)
-    clear = (F.abs("score") >= rules.min_score) & (F.abs("shift") >= rules.min_step_c)
-    upward = F.col("shift") > 0
-    agreed = (
-        shifts.groupBy("station_id", "break_month")
+    differences = _monthly_differences(daily, stations, rules).repartition("station_id")
+    witness, upward = F.col("witness"), F.col("shift") > 0
+    by_station = Window.partitionBy("station_id")
+    blamed = (
+        _testimony(_pair_shifts(differences, rules), rules)
+        .groupBy("station_id", "break_month")
         .agg(
-            F.median("shift").alias("step_c"),
-            F.abs(F.median("score")).alias("score"),
-            F.greatest(F.count_if(clear & upward), F.count_if(clear & ~upward)).alias("n_witnesses"),
+            F.median(F.when(witness, F.col("shift"))).alias("step_c"),
+            F.abs(F.median(F.when(witness, F.col("score")))).alias("score"),
+            F.abs(F.median("mean_shift")).alias("sharpness"),
+            F.greatest(F.count_if(witness & upward), F.count_if(witness & ~upward)).alias("n_witnesses"),
+            F.count_if("steady").alias("n_steady"),
             F.count("*").alias("n_neighbours"),
         )
-        .where((F.col("n_witnesses") >= rules.min_witnesses) & (F.col("n_witnesses") * 2 > F.col("n_neighbours")))
+        .withColumn("month_no", F.row_number().over(by_station.orderBy("break_month")))
+        .where(F.col("n_witnesses") > F.col("n_steady"))
     )
     reach = rules.window_months - 1
-    around = Window.partitionBy("station_id").orderBy(month_number("break_month")).rangeBetween(-reach, reach)
-    clearest = F.max(F.struct("score", "break_month")).over(around)["break_month"]
-    return agreed.withColumn("is_peak", F.col("break_month") == clearest).where("is_peak").drop("is_peak")
+    around = by_station.orderBy("month_no").rangeBetween(-reach, reach)
+    clearest = F.max(F.struct("sharpness", "break_month")).over(around)["break_month"]
+    peaks = blamed.withColumn("is_peak", F.col("break_month") == clearest).where("is_peak")
+    return peaks.select("station_id", "break_month", "step_c", "score", "n_witnesses", "n_neighbours")
 
 
 def homogenize_temperature(daily: DataFrame, stations: DataFrame, rules: StepRules = StepRules()) -> DataFrame:
@@ -97,7 +128,7 @@ def homogenize_temperature(daily: DataFrame, stations: DataFrame, rules: StepRul
     has one segment and is left as it is.
     """
     days = checkpoint(daily.select("station_id", "obs_date", "tar_avg"))
-    steps = temperature_breaks(days, stations, rules).select("station_id", F.col("break_month").alias("obs_date"), "step_c")
+    steps = temperature_breaks(days, stations, rules).selectExpr("station_id", "break_month AS obs_date", "step_c")
     in_time = Window.partitionBy("station_id").orderBy("obs_date", F.col("step_c").isNull())
     so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     overall = in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

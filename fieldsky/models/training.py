@@ -44,7 +44,14 @@ def fit_and_save(estimator: Estimator, training: DataFrame, folder: str) -> Mode
 
 
 def evaluate(
-    predictions: DataFrame, test: DataFrame, *, actual: Column, model: Column, baseline: Column, metric: str, folder: str
+    predictions: DataFrame,
+    test: DataFrame,
+    *,
+    actual: Column,
+    model: Column,
+    baseline: Column,
+    metric: str,
+    folder: str,
 ) -> Backtest:
     """Measure ``rmse`` or ``brier`` on the test rows, log it and keep it in the manifest of the model's folder."""
 

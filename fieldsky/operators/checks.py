@@ -100,7 +100,8 @@ def run_checks(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> Data
         .groupBy("check_no", "finding")
         .count()
     )
-    declared = findings.sparkSession.range(len(checks), numPartitions=1).selectExpr("int(id) AS check_no", "0L AS count")
+    # A row without occurrences for every test, so that those with no findings are reported too.
+    declared = findings.sparkSession.range(len(checks), numPartitions=1).selectExpr("int(id) check_no", "0L count")
     failures = first_match((F.col("check_no") == n, check.failures(F.col("count"))) for n, check in enumerate(checks))
 
     def of_check(values: list[str]) -> Column:

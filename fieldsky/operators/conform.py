@@ -76,11 +76,11 @@ def parse_valid_numbers(rows: DataFrame) -> DataFrame:
     return _on_measures(rows, lambda texts, names: cells.valid_values(F.transform(texts, cells.number), names))
 
 
-def _failing_on(rows: DataFrame, faults: Mapping[str, Column]) -> DataFrame:
-    """Fail on the first row in which a named cell has its fault. As a filter, this cannot be pruned away."""
+def _or_fail(keep: Column, faults: Mapping[str, Column]) -> Column:
+    """A row filter that raises where a named cell has its fault. Unlike a column, it cannot be pruned away."""
     fault = F.coalesce(*[F.when(found, F.format_string(f"{cell} is '%s'", cell)) for cell, found in faults.items()])
     message = F.format_string("Unreadable cell at station %s, year %s, row %s: %s", *ROW_KEY, fault)
-    return rows.where(F.assert_true(fault.isNull(), message).isNull())
+    return F.when(fault.isNull(), keep).otherwise(F.raise_error(message))
 
 
 def _strict_faults(layout: Layout, texts: Mapping[str, Column]) -> dict[str, Column]:
@@ -97,10 +97,10 @@ def _timed_texts(rows: DataFrame, layout: Layout, strict: bool) -> DataFrame:
     source_year = F.col("source_year").cast("int")
     for measure, first_year in layout.installed_in.items():
         texts[measure] = F.when(source_year >= first_year, texts[measure])
-    timed = with_wall_time(rows, layout)
-    if strict:
-        timed = _failing_on(timed, _strict_faults(layout, texts))
-    return timed.where(F.col("wall_time").isNotNull()).select(
+    has_time = F.col("wall_time").isNotNull()
+    keep = _or_fail(has_time, _strict_faults(layout, texts)) if strict else has_time
+    timed = with_wall_time(rows, layout).where(keep)
+    return timed.select(
         *ROW_KEY,
         "wall_time",
         F.lit(layout.equipment_era).alias("equipment_era"),

@@ -81,9 +81,8 @@ def sheet_readings(rows: DataFrame) -> DataFrame:
 
     Ranges are not checked, so sentinels show up in the profile.
     """
-    distinct = (
-        drop_incomplete(rows, [["Chuva_mm"]]).select("station_id", "table_name", "column_names", "cell_values").distinct()
-    )
+    with_rain = drop_incomplete(rows, [["Chuva_mm"]])
+    distinct = with_rain.select("station_id", "table_name", "column_names", "cell_values").distinct()
     return distinct.select(
         "station_id",
         cells.iso_time(cell_named("TIMESTAMP")).cast("date").alias("obs_date"),

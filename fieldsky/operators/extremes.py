@@ -1,6 +1,6 @@
 """Each station's record days, months and readings."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +11,8 @@ from fieldsky.functions.numeric import first_match, settled
 from fieldsky.operators.relational import first_rows, join_lookup, rows_of, stack
 from fieldsky.session import checkpoint
 
+HIGHEST, LOWEST = 1, -1
+
 
 @dataclass(frozen=True)
 class Category:
@@ -23,38 +25,50 @@ class Category:
     period: str
     figure: str
     unit: str
-    lowest: bool = False
+    sign: int = HIGHEST
 
 
 HOTTEST_DAY = Category("hottest_day", "day", "tar_max", "C")
-COLDEST_DAY = Category("coldest_day", "day", "tar_min", "C", lowest=True)
+COLDEST_DAY = Category("coldest_day", "day", "tar_min", "C", LOWEST)
 WETTEST_DAY = Category("wettest_day", "day", "chuva_mm_sum", "mm")
 # Despite their names, these two rank single readings, whatever the logging interval.
 WETTEST_HOUR = Category("wettest_hour", "reading", "chuva_mm", "mm")
 WINDIEST_HOUR = Category("windiest_hour", "reading", "vvento_ms_avg", "m/s")
-DRIEST_MONTH = Category("driest_month", "month", "chuva_mm_sum", "mm", lowest=True)
+DRIEST_MONTH = Category("driest_month", "month", "chuva_mm_sum", "mm", LOWEST)
 
 CATEGORIES = (HOTTEST_DAY, COLDEST_DAY, WETTEST_DAY, WETTEST_HOUR, WINDIEST_HOUR, DRIEST_MONTH)
 
 
-def _reading_candidates(observations: DataFrame, kinds: Mapping[int, Category]) -> DataFrame:
-    values = rows_of({"kind": kind, "value": F.col(category.figure)} for kind, category in kinds.items())
-    return observations.select("station_id", F.col("recorded_at").alias("event_at"), values)
+def _ranked(candidates: DataFrame, keys: Sequence[str], merit: Column, top: int) -> DataFrame:
+    return first_rows(candidates, keys, [settled(merit).desc_nulls_last(), "event_at"], top)
+
+
+def _top_readings(observations: DataFrame, category: Category, top: int) -> DataFrame:
+    """A pass of its own over three narrow columns, which sorts faster than all categories unpivoted."""
+    candidates = observations.selectExpr("station_id", "recorded_at AS event_at", f"{category.figure} AS value")
+    ranked = _ranked(candidates, ["station_id"], F.col("value") * category.sign, top)
+    return ranked.withColumns({"category": F.lit(category.name), "unit": F.lit(category.unit)})
 
 
-def _calendar_candidates(daily: DataFrame, kinds: Mapping[int, Category], zone: str) -> DataFrame:
+def _top_periods(daily: DataFrame, categories: Sequence[Category], zone: str, top: int) -> DataFrame:
     """Days and months from a single pass over the daily summary, which may be a view over all of silver."""
     first_day = {"day": F.col("obs_date"), "month": F.trunc("obs_date", "month")}
     values = rows_of(
-        {"kind": kind, "first_day": first_day[category.period], "value": F.col(category.figure)}
-        for kind, category in kinds.items()
+        {"kind": kind, "event_at": first_day[category.period], "value": F.col(category.figure)}
+        for kind, category in enumerate(categories)
     )
-    return (
+    candidates = (
         daily.repartition("station_id")
         .select("station_id", values)
-        .groupBy("station_id", "kind", "first_day")
+        .groupBy("station_id", "kind", "event_at")
         .agg(F.sum("value").alias("value"))
-        .select("station_id", start_of_day("first_day", zone).alias("event_at"), "kind", "value")
+    )
+
+    def of_kind(attribute: str) -> Column:
+        return F.get(F.lit([getattr(category, attribute) for category in categories]), "kind")
+
+    return _ranked(candidates, ["station_id", "kind"], F.col("value") * of_kind("sign"), top).withColumns(
+        {"category": of_kind("name"), "unit": of_kind("unit"), "event_at": start_of_day("event_at", zone)}
     )
 
 
@@ -70,27 +84,10 @@ def extreme_events(
     Values that agree to six decimals tie, and the earlier event wins. Candidates without a value rank last
     but are kept. ``event_at`` is the reading's instant or the first instant of the local day or month.
     """
-    # Categories travel as their positions, since every reading is sorted once for each of them.
-    kinds = dict(enumerate(categories))
-    candidates = []
-    if by_reading := {kind: c for kind, c in kinds.items() if c.period == "reading"}:
-        candidates.append(_reading_candidates(observations, by_reading))
-    if by_calendar := {kind: c for kind, c in kinds.items() if c.period != "reading"}:
-        candidates.append(_calendar_candidates(daily, by_calendar, zone))
-
-    def of_kind(values: Sequence[object]) -> Column:
-        return F.get(F.lit(list(values)), "kind")
-
-    merit = settled(F.col("value")) * of_kind([-1.0 if c.lowest else 1.0 for c in categories])
-    ranked = first_rows(stack(candidates), ["station_id", "kind"], [merit.desc_nulls_last(), "event_at"], top)
-    return ranked.select(
-        "station_id",
-        of_kind([c.name for c in categories]).alias("category"),
-        "rank",
-        "event_at",
-        "value",
-        of_kind([c.unit for c in categories]).alias("unit"),
-    )
+    records = [_top_readings(observations, c, top) for c in categories if c.period == "reading"]
+    if by_calendar := [c for c in categories if c.period != "reading"]:
+        records.append(_top_periods(daily, by_calendar, zone, top))
+    return stack(rows.select("station_id", "category", "rank", "event_at", "value", "unit") for rows in records)
 
 
 def extremes_by_era(events: DataFrame, observations: DataFrame, zone: str = STATION_ZONE) -> DataFrame:
@@ -104,18 +101,23 @@ def extremes_by_era(events: DataFrame, observations: DataFrame, zone: str = STAT
             "station_id", "category", "rank", "event_at", period.alias("period")
         )
     )
+    labels = observations.where(F.col("equipment_era").isNotNull())
+    is_reading = F.col("period") == "reading"
+    at_instant = join_lookup(
+        labels.select("station_id", F.col("recorded_at").alias("event_at"), "equipment_era"),
+        records.where(is_reading),
+        ["station_id", "event_at"],
+        "inner",
+    )
+
     first_day = local_date("event_at", zone)
     last_day = F.when(F.col("period") == "month", F.last_day(first_day)).otherwise(first_day)
-    record_days = records.withColumn("obs_date", F.explode(F.sequence(first_day, last_day)))
+    record_days = records.where(~is_reading).withColumn("obs_date", F.explode(F.sequence(first_day, last_day)))
+    day_labels = labels.select("station_id", local_date("recorded_at", zone).alias("obs_date"), "equipment_era")
+    on_days = day_labels.distinct().join(record_days, ["station_id", "obs_date"])
 
-    labels = observations.where(F.col("equipment_era").isNotNull()).select(
-        "station_id", "recorded_at", "equipment_era", local_date("recorded_at", zone).alias("obs_date")
-    )
-    labelled = join_lookup(labels, record_days, ["station_id", "obs_date"], "inner").where(
-        (F.col("period") != "reading") | (F.col("recorded_at") == F.col("event_at"))
-    )
     eras = (
-        stack([labelled, records])
+        stack([at_instant, on_days, records])
         .groupBy("station_id", "category", "rank")
         .agg(F.coalesce(F.min("equipment_era"), F.lit("unknown")).alias("equipment_era"))
     )

@@ -40,10 +40,21 @@ def _seek(rows: DataFrame, leading: str, offset: int, deep_offset: int) -> tuple
         before = near.where(key < low).count()
         if not 0 < before <= offset - skipped:
             break
-        rows, near, skipped = rows.where((key >= low) | key.isNull()), near.where(key.between(low, high)), skipped + before
+        rows, near = rows.where((key >= low) | key.isNull()), near.where(key.between(low, high))
+        skipped += before
     return rows, skipped
 
 
+def _among_first(rows: DataFrame, leading: str, count: int) -> DataFrame:
+    """The rows that can be among the first ``count``, found by their leading sort column alone.
+
+    The filter reaches the scan, so most of a wide table is never read in full.
+    """
+    first = rows.select(leading).orderBy(F.asc_nulls_last(leading)).limit(count)
+    last = first.agg(F.when(F.count(leading) == count, F.max(leading)).cast("string")).first()[0]
+    return rows if last is None else rows.where(F.col(leading) <= F.lit(last).cast(rows.schema[leading].dataType))
+
+
 def page(
     rows: DataFrame, order_by: Sequence[str], limit: int = 100, offset: int = 0, deep_offset: int = DEEP_OFFSET
 ) -> DataFrame:
@@ -54,7 +65,8 @@ def page(
     _require_page(limit, offset)
     order = _total_order(rows, order_by)
     remaining, skipped = _seek(rows, order_by[0], offset, deep_offset)
-    on_page = remaining.orderBy(*order).offset(offset - skipped).limit(limit)
+    candidates = _among_first(remaining, order_by[0], offset - skipped + limit)
+    on_page = candidates.orderBy(*order).offset(offset - skipped).limit(limit)
     position = F.row_number().over(Window.orderBy(*order)).cast("long") + offset
     return on_page.select(position.alias("row_position"), "*")
 

@@ -77,7 +77,9 @@ def _water_needs(sown: DataFrame, balance: DataFrame) -> DataFrame:
     known = balance.select("station_id", "obs_date", "et0_mm_day", "precip_mm").dropna()
     quarters, length = F.col("day_no").cast("long") * 4, F.col("season_days").cast("long")
     coefficient = (
-        F.when(quarters < length, F.col("kc_ini")).when(quarters >= length * 3, F.col("kc_end")).otherwise(F.col("kc_mid"))
+        F.when(quarters < length, F.col("kc_ini"))
+        .when(quarters >= length * 3, F.col("kc_end"))
+        .otherwise(F.col("kc_mid"))
     )
     return (
         _season_days(sown, known, "kc_ini", "kc_mid", "kc_end")

@@ -11,7 +11,7 @@ from fieldsky.functions.numeric import total
 
 BROADCAST_LIMIT_SETTING = "spark.fieldsky.broadcastLimitBytes"
 _DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
-_SALTS = 32
+_SALTS = 8
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:

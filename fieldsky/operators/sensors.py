@@ -7,39 +7,47 @@ from pyspark.sql import functions as F
 
 from fieldsky.functions.clock import STATION_ZONE, epoch_micros, local_date
 from fieldsky.functions.numeric import settled, total
-from fieldsky.operators.relational import stack
 from fieldsky.operators.slices import SLICE_SECONDS, overlapping_slices, slice_number
 from fieldsky.operators.stations import with_interval
 from fieldsky.schema import MEASURES
 
 STICKY_MEASURES = ("tar_avg", "ur_inst", "vvento_ms_avg")
-_MINUTE_MICROS = 60_000_000
 
 
 def observation_gaps(observations: DataFrame, stations: DataFrame, slice_seconds: int = SLICE_SECONDS) -> DataFrame:
-    """Successive instants of a station that are more than two logging intervals apart, and the readings lost."""
-    instants = observations.select("station_id", "recorded_at", slice_number(slice_seconds).alias("slice"))
-    in_slice = Window.partitionBy("station_id", "slice").orderBy("recorded_at")
-    within_slices = instants.distinct().select(
-        "station_id", F.lag("recorded_at").over(in_slice).alias("gap_start"), F.col("recorded_at").alias("gap_end")
+    """Successive instants of a station that are more than two logging intervals apart, and the readings lost.
+
+    No gap fits inside a slot of two intervals, so only each slot's first and last instant are shuffled. Gaps
+    are found per slice, and then between the slots at the slices' edges.
+    """
+    interval_seconds = F.col("interval_minutes").cast("long") * 60
+    slots = (
+        with_interval(observations.select("station_id", "recorded_at"), stations)
+        .groupBy("station_id", "interval_minutes", slice_number(2 * interval_seconds))
+        .agg(F.min("recorded_at").alias("recorded_at"), F.max("recorded_at").alias("last_at"))
+        .withColumn("slice", slice_number(slice_seconds))
     )
-    previous_slice_end = F.lag("last_at").over(Window.partitionBy("station_id").orderBy("slice"))
-    between_slices = (
-        instants.groupBy("station_id", "slice")
-        .agg(F.min("recorded_at").alias("gap_end"), F.max("recorded_at").alias("last_at"))
-        .select("station_id", previous_slice_end.alias("gap_start"), "gap_end")
+    elapsed = F.col("recorded_at") - F.col("gap_start")
+    interval = F.expr("INTERVAL 1 SECOND") * interval_seconds
+
+    in_slice = Window.partitionBy("station_id", "slice").orderBy("recorded_at")
+    at_edge = F.col("gap_start").isNull() | F.col("next_at").isNull()
+    candidates = (
+        slots.withColumns({"gap_start": F.lag("last_at").over(in_slice), "next_at": F.lead("last_at").over(in_slice)})
+        .where(at_edge | (elapsed > interval * 2))
+        .withColumn("inside_of", F.when(~at_edge, F.col("slice")))
     )
-    elapsed = epoch_micros("gap_end") - epoch_micros("gap_start")
-    intervals = elapsed / (F.col("interval_minutes").cast("long") * _MINUTE_MICROS)
+    along_edges = Window.partitionBy("station_id", "inside_of").orderBy("recorded_at")
     return (
-        with_interval(stack([within_slices, between_slices]), stations)
-        .where(intervals > 2)
+        candidates.withColumn("gap_start", F.coalesce("gap_start", F.lag("last_at").over(along_edges)))
+        .where(elapsed > interval * 2)
+        .withColumn("micros", epoch_micros("recorded_at") - epoch_micros("gap_start"))
         .select(
             "station_id",
             "gap_start",
-            "gap_end",
-            (elapsed / _MINUTE_MICROS).alias("gap_minutes"),
-            (F.ceil(intervals) - 1).alias("missing_readings"),
+            F.col("recorded_at").alias("gap_end"),
+            (F.col("micros") / 60_000_000).alias("gap_minutes"),
+            (F.ceil(F.col("micros") / (interval_seconds * 1_000_000)) - 1).alias("missing_readings"),
         )
     )
 
@@ -88,18 +96,34 @@ def _highest_per_instant(observations: DataFrame, measures: Sequence[str]) -> Da
     return observations.groupBy("station_id", "recorded_at").agg(*[F.max(m).alias(m) for m in measures])
 
 
-def _runs_within_slices(points: DataFrame) -> DataFrame:
-    """Runs of equal values inside each slice, marked where they touch its start or its end."""
+def _run_ends(instants: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """The first and last points of each measure's runs inside a slice, numbered among that measure's points.
+
+    One sort serves all measures. Most readings differ from both neighbours and are dropped right after it.
+    """
+    in_slice = Window.partitionBy("station_id", "slice").orderBy("recorded_at")
+
+    def point(measure: str) -> Column:
+        return F.struct(
+            F.lit(measure).alias("measure"),
+            F.col(measure).alias("stuck_value"),
+            F.count(measure).over(in_slice.rowsBetween(Window.unboundedPreceding, 0)).alias("point_no"),
+            F.expr(f"lag({measure}) IGNORE NULLS").over(in_slice).alias("before"),
+            F.expr(f"lead({measure}) IGNORE NULLS").over(in_slice).alias("after"),
+        )
+
+    points = instants.withColumn("points", F.array(*map(point, measures))).select(
+        "station_id", "slice", "recorded_at", F.inline("points")
+    )
+    value = F.col("stuck_value")
+    lone_or_midway = (value == F.col("before")) == (value == F.col("after"))
+    return points.where(value.isNotNull() & ~lone_or_midway.eqNullSafe(True))
+
+
+def _runs_within_slices(ends: DataFrame) -> DataFrame:
+    """One row per run inside a slice, marked where it touches the slice's start or end."""
     in_slice = Window.partitionBy("station_id", "slice", "measure").orderBy("recorded_at")
     value, before, after = F.col("stuck_value"), F.col("before"), F.col("after")
-    # Only the first and the last point of a run matter once its points are numbered.
-    ends = points.withColumns(
-        {
-            "point_no": F.row_number().over(in_slice),
-            "before": F.lag(value).over(in_slice),
-            "after": F.lead(value).over(in_slice),
-        }
-    ).where(~value.eqNullSafe(before) | ~value.eqNullSafe(after))
 
     def at_run_start(name: str) -> Column:
         return F.when(value == before, F.lag(name).over(in_slice)).otherwise(F.col(name))
@@ -132,17 +156,10 @@ def stuck_sensor_runs(
     Nulls and gaps do not end a run, and an instant with several values counts with its highest. Runs are found
     per slice; only the two at each slice's edges are then brought together by station and joined up.
     """
-    points = (
-        _highest_per_instant(observations, measures)
-        .withColumn("slice", slice_number(slice_seconds))
-        .repartition("station_id", "slice")
-        .select("*", F.explode(F.create_map(*[c for m in measures for c in (F.lit(m), F.col(m))])))
-        .select("station_id", "slice", "recorded_at", F.col("key").alias("measure"), F.col("value").alias("stuck_value"))
-        .where(F.col("stuck_value").isNotNull())
-    )
+    instants = _highest_per_instant(observations, measures).withColumn("slice", slice_number(slice_seconds))
     at_edge = F.col("opens_slice") | F.col("closes_slice")
     pieces = (
-        _runs_within_slices(points)
+        _runs_within_slices(_run_ends(instants, measures))
         .where(at_edge | (F.col("n_points") >= min_points))
         .withColumn("inside_of", F.when(~at_edge, F.col("slice")))
     )

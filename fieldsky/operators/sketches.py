@@ -1,64 +1,54 @@
 """Profiles of the whole archive from mergeable sketches, whose size does not grow with the rows behind them."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldsky.functions.clock import STATION_ZONE, local_date
 from fieldsky.operators.climatology import NORMAL_FIGURES, NORMAL_LEVELS
-from fieldsky.operators.relational import rows_of
 from fieldsky.operators.stations import with_region
 from fieldsky.schema import MEASURES
 
 PROFILE_LEVELS = {"p01": 0.01, "p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
-def _quantiles(name: str, levels: Mapping[str, float], rank_error: float) -> Column:
-    return F.percentile_approx(name, list(levels.values()), round(1 / rank_error))
-
-
-def _quantile_columns(levels: Mapping[str, float]) -> list[Column]:
-    return [F.get("quantiles", index).alias(name) for index, name in enumerate(levels)]
+def _distributions(
+    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], levels: Mapping[str, float], sketch_size: int
+) -> DataFrame:
+    """Per key and column ``name`` with values: their exact count, range and mean, and quantiles from a KLL sketch.
 
+    The rank error stays below ``3 / sketch_size`` in 99 of 100 cases.
+    """
 
-def measure_quantiles(observations: DataFrame, rank_error: float = 0.001, zone: str = STATION_ZONE) -> DataFrame:
-    """The count, range and approximate quantiles of every measure per calendar month, over all stations."""
-    profiles = [
-        F.struct(
-            F.lit(measure).alias("measure"),
-            F.count(measure).alias("n_values"),
-            F.min(measure).alias("min_value"),
-            F.max(measure).alias("max_value"),
-            _quantiles(measure, PROFILE_LEVELS, rank_error).alias("quantiles"),
+    def described(name: str) -> Column:
+        return F.expr(
+            f"struct('{name}' AS name, count({name}) AS n_values, min({name}) AS min_value, max({name}) AS max_value, "
+            f"avg({name}) AS mean_value, kll_sketch_agg_double({name}, {sketch_size:d}) AS sketch)"
         )
-        for measure in MEASURES
-    ]
+
     return (
-        observations.groupBy(F.month(local_date("recorded_at", zone)).alias("month_no"))
-        .agg(F.array(*profiles).alias("profiles"))
-        .select("month_no", F.inline("profiles"))
+        rows.groupBy(*keys)
+        .agg(F.array(*map(described, columns)).alias("columns"))
+        .select(*keys, F.inline("columns"))
         .where(F.col("n_values") > 0)
-        .select("measure", "month_no", "n_values", "min_value", "max_value", *_quantile_columns(PROFILE_LEVELS))
+        .withColumns({name: F.kll_sketch_get_quantile_double("sketch", F.lit(p)) for name, p in levels.items()})
     )
 
 
-def regional_climatology(daily: DataFrame, stations: DataFrame, rank_error: float = 0.002) -> DataFrame:
-    """Day-of-year normals per region, pooling its station-days: exact means and approximate percentiles."""
-    values = with_region(daily, stations).select(
-        "region_name",
-        F.dayofyear("obs_date").cast("short").alias("doy"),
-        rows_of({"figure": figure, "value": F.col(figure)} for figure in NORMAL_FIGURES),
+def measure_quantiles(observations: DataFrame, sketch_size: int = 2048, zone: str = STATION_ZONE) -> DataFrame:
+    """The count, range and approximate quantiles of every measure per calendar month, over all stations."""
+    by_month = observations.withColumn("month_no", F.month(local_date("recorded_at", zone)))
+    return _distributions(by_month, ["month_no"], MEASURES, PROFILE_LEVELS, sketch_size).select(
+        F.col("name").alias("measure"), "month_no", "n_values", "min_value", "max_value", *PROFILE_LEVELS
     )
-    return (
-        values.where(F.col("value").isNotNull())
-        .groupBy("region_name", "doy", "figure")
-        .agg(
-            F.count("*").alias("n_values"),
-            F.avg("value").alias("mean_value"),
-            _quantiles("value", NORMAL_LEVELS, rank_error).alias("quantiles"),
-        )
-        .select("region_name", "doy", "figure", "n_values", "mean_value", *_quantile_columns(NORMAL_LEVELS))
+
+
+def regional_climatology(daily: DataFrame, stations: DataFrame, sketch_size: int = 1024) -> DataFrame:
+    """Day-of-year normals per region, pooling its station-days: exact means and approximate percentiles."""
+    days = with_region(daily, stations).withColumn("doy", F.dayofyear("obs_date").cast("short"))
+    return _distributions(days, ["region_name", "doy"], NORMAL_FIGURES, NORMAL_LEVELS, sketch_size).select(
+        "region_name", "doy", F.col("name").alias("figure"), "n_values", "mean_value", *NORMAL_LEVELS
     )
 
 

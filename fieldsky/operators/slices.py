@@ -13,7 +13,7 @@ from fieldsky.functions.clock import DAY_SECONDS, epoch_seconds
 SLICE_SECONDS = 7 * DAY_SECONDS
 
 
-def slice_number(slice_seconds: int, shift: int = 0) -> Column:
+def slice_number(slice_seconds: Column | int, shift: int = 0) -> Column:
     """The number of the slice that holds ``recorded_at`` plus ``shift`` seconds."""
     return F.floor((epoch_seconds("recorded_at") + shift) / slice_seconds)
 

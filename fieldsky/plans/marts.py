@@ -52,7 +52,9 @@ MARTS = (
         "gdd_cumulative_year",
     ),
     Mart("reference_et", (DAILY,), lambda m: reference_et(m[DAILY]), ("obs_date",), "et0_mm_day"),
-    Mart("drought_index", (DAILY,), lambda m: drought_index(m[DAILY]), ("obs_month", "window_months"), "precip_window_mm"),
+    Mart(
+        "drought_index", (DAILY,), lambda m: drought_index(m[DAILY]), ("obs_month", "window_months"), "precip_window_mm"
+    ),
 )
 MART_NAMES = tuple(mart.name for mart in MARTS)
 
@@ -104,7 +106,9 @@ class GoldLayer:
         sql_prefix: str = "gold_",
     ) -> None:
         self.spark, self.path, self.zone, self.sql_prefix = spark, path, zone, sql_prefix
-        self.crops = Table(spark, f"{path}/{CROPS}", CROP_SEED, required=("crop", "base_temp_c"), on_change=self.refresh)
+        self.crops = Table(
+            spark, f"{path}/{CROPS}", CROP_SEED, required=("crop", "base_temp_c"), on_change=self.refresh
+        )
         self._read_silver = read_silver
         self._manifest = Manifest(spark, path)
         self._attached = False

@@ -51,7 +51,8 @@ SELECT source_year, layout_era, count(DISTINCT station_id) AS n_stations, count(
 FROM ({TABLE_ROW_COUNTS}) JOIN ({LABEL_LAYOUT_ERA}) USING (station_id, table_name) GROUP BY 1, 2"""
 
 BRONZE_PREVIEW = """
-FROM bronze_era3 WHERE source_year = '2025' QUALIFY row_number() OVER (PARTITION BY station_id ORDER BY row_no) <= 500"""
+FROM bronze_era3 WHERE source_year = '2025'
+QUALIFY row_number() OVER (PARTITION BY station_id ORDER BY row_no) <= 500"""
 
 SILVER_PAGE = f"""
 SELECT row_number() OVER (ORDER BY recorded_at, station_id, equipment_era, {", ".join(MEASURES)}, source_url)

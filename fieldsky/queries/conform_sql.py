@@ -10,7 +10,8 @@ _KEY = "station_id, source_year, row_no"
 
 def number(cell: str) -> str:
     """SQL for the number in a text cell."""
-    return rf"if(regexp_full_match({cell}, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *'), try_cast({cell} AS DOUBLE), NULL)"
+    pattern = r" *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *"
+    return f"if(regexp_full_match({cell}, '{pattern}'), try_cast({cell} AS DOUBLE), NULL)"
 
 
 def within(value: str, low: float, high: float) -> str:

@@ -64,7 +64,7 @@ def _correlations_of(profile: str) -> str:
     pairs = ", ".join(f"{{col_a: '{a}', col_b: '{b}', x: {a}, y: {b}}}" for a, b in product(PROFILE_FIGURES, repeat=2))
     return f"""
 SELECT station_id, col_a, col_b, count(a) AS n_days,
-       if(max(a) - min(a) > 1e-9 AND max(b) - min(b) > 1e-9, corr(a, b), NULL) AS corr
+       if(max(a) - min(a) > 1e-9 AND max(b) - min(b) > 1e-9, nullif(corr(a, b), 'NaN'), NULL) AS corr
 FROM (SELECT *, x + 0 * y AS a, y + 0 * x AS b
       FROM (SELECT station_id, unnest([{pairs}], recursive := true) FROM ({profile})))
 GROUP BY 1, 2, 3"""

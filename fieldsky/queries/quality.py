@@ -14,8 +14,8 @@ from fieldsky.sources.dataset import Dataset
 
 def _all_marts(spark: SparkSession, folder: str) -> Marts:
     """The marts over the archive, sharing one computation of the daily summary."""
-    data = Dataset(spark, folder)
-    return Marts({SILVER: data.observations, CROPS: data.crops, DAILY: lambda: checkpoint(daily_summary(spark, folder))})
+    data, daily = Dataset(spark, folder), checkpoint(daily_summary(spark, folder))
+    return Marts({SILVER: data.observations, CROPS: data.crops, DAILY: lambda: daily})
 
 
 def schema_tests(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,6 +21,8 @@ from fieldsky.session import cached
 from fieldsky.sources.table import Batch
 from fieldsky.streaming.job import LiveJob
 
+_SPAN = "station_id bigint, window_start timestamp_ntz, window_end timestamp_ntz, rain_mm double, n_readings bigint"
+
 
 def new_rain_readings(stream: DataFrame) -> DataFrame:
     """In update mode: the valid rain of each station and instant's first timely message, in its batch only.
@@ -54,9 +56,8 @@ class RainAlerts(LiveJob):
     def __init__(self, lake: Lakehouse, span_hours: int = 3, threshold_mm: float = 10.0) -> None:
         super().__init__(lake)
         self.span_hours, self.threshold_mm = span_hours, threshold_mm
-        span = "station_id bigint, window_start timestamp_ntz, window_end timestamp_ntz, rain_mm double, n_readings bigint"
-        self.open_spans = lake.table(f"streams/{self.name}/open_spans", span)
-        self.alerts = lake.table("gold/rain_alerts", f"{span}, start_date date", partition_by="start_date")
+        self.open_spans = lake.table(f"streams/{self.name}/open_spans", _SPAN)
+        self.alerts = lake.table("gold/rain_alerts", f"{_SPAN}, start_date date", partition_by="start_date")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return new_rain_readings(stream)

@@ -1,20 +1,31 @@
-"""Helpers for comparing Spark's results with DuckDB's."""
+"""Helpers for comparing results and for stopping a job half-way."""
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from fieldsky.sources.table import Manifest
 
-def duckdb_over(folder: Path | str) -> duckdb.DuckDBPyConnection:
-    """An in-process connection with a view for each Parquet table of a folder."""
-    connection = duckdb.connect()
-    for path in Path(folder).glob("*.parquet"):
-        files = path / "*.parquet" if path.is_dir() else path
-        connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
-    return connection
+
+def run_sql(sql: str, folder: Path | str) -> pa.Table:
+    """Run SQL in an in-process DuckDB that has a view for each Parquet table of a folder."""
+    with duckdb.connect() as connection:
+        for path in Path(folder).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
+        return connection.sql(sql).to_arrow_table()
+
+
+def tuples(table: pa.Table) -> list[tuple]:
+    """The rows of an Arrow table."""
+    return list(zip(*[column.to_pylist() for column in table.columns]))
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
@@ -32,7 +43,7 @@ def _sorted_rows(table: pa.Table) -> list[tuple]:
     def key(row: tuple) -> tuple:
         return repr([row[i] for i in exact]), [math.inf if row[i] is None else round(row[i], 6) for i in inexact]
 
-    return sorted(zip(*[column.to_pylist() for column in table.columns]), key=key)
+    return sorted(tuples(table), key=key)
 
 
 def _agree(ours: object, theirs: object) -> bool:
@@ -52,5 +63,22 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 
 def assert_matches_sql(actual: DataFrame | pa.Table, sql: str, folder: Path | str) -> None:
     """The rows are those that the SQL gives over the tables of the folder."""
-    with duckdb_over(folder) as connection:
-        assert_same_rows(actual, connection.sql(sql).to_arrow_table())
+    assert_same_rows(actual, run_sql(sql, folder))
+
+
+class Interrupted(Exception):
+    """Stands for a job that is killed."""
+
+
+@contextmanager
+def interrupted_at_commit(number: int) -> Iterator[None]:
+    """Kill the job once, when the files of its ``number``-th write are complete but not yet published."""
+    commits, update = count(1), Manifest.update
+
+    def update_or_die(manifest: Manifest, loaded: dict, **changes: object) -> None:
+        if next(commits) == number:
+            raise Interrupted
+        update(manifest, loaded, **changes)
+
+    with mock.patch.object(Manifest, "update", update_or_die):
+        yield
