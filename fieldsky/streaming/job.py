@@ -1,6 +1,7 @@
 """What the live jobs have in common, and replaying a recorded table through one of them."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -40,36 +41,57 @@ class LiveJob(ABC):
     def result(self) -> DataFrame:
         """What the job has stored so far."""
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+    def start(
+        self, stream: DataFrame, every: str | None = None, after_batch: Callable[[], None] | None = None
+    ) -> StreamingQuery:
         """Start or resume the job. It runs a batch ``every`` interval, or else stops once it has caught up."""
+
+        def run_batch(rows: DataFrame, number: int) -> None:
+            self._store_once(rows, number)
+            if after_batch:
+                after_batch()
+
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode).trigger(**trigger)
-        return writer.option("checkpointLocation", f"{self.folder}/progress").foreachBatch(self._run_batch).start()
+        return writer.option("checkpointLocation", f"{self.folder}/progress").foreachBatch(run_batch).start()
 
-    def _run_batch(self, rows: DataFrame, number: int) -> None:
+    def _store_once(self, rows: DataFrame, number: int) -> None:
         context = rows.sparkSession.sparkContext
-        query_id = context.getLocalProperty("sql.streaming.queryId")
+        batch = Batch(context.getLocalProperty("sql.streaming.queryId"), number)
         # Spark 4.1 cannot cache a batch that is sorted by a dropped column. Coalescing forgets the order.
-        with cached(rows.coalesce(context.defaultParallelism * _TASKS_PER_CORE)) as rows:
+        with cached(rows.coalesce(context.defaultParallelism * _TASKS_PER_CORE)) as kept:
             # Counting visits every partition, as stateful operators need in order to commit their state.
-            if rows.count():
-                self.store(rows, Batch(query_id, number))
+            if kept.count():
+                self.store(kept, batch)
 
 
-def replay(job: LiveJob, recorded: DataFrame, arrival: Column, deliveries: int = 3) -> DataFrame:
-    """Run a new job over recorded rows in the order of their ``arrival`` time, and return its result.
-
-    The rows reach an inbox folder in several deliveries of similar size, and the job catches up after each.
-    Rows that arrived at the same time stay together, and those without a time come first.
-    """
-    spark, inbox = recorded.sparkSession, f"{job.folder}/inbox"
-    levels = [step / deliveries for step in range(deliveries)]
+def _deliveries(recorded: DataFrame, arrival: Column, count: int) -> Iterator[DataFrame]:
+    """Parts of similar size in order of arrival. Equal times stay together, and rows without one come first."""
+    levels = [step / count for step in range(count)]
     quantiles = recorded.agg(F.percentile_approx(arrival, levels).cast("array<string>")).first()[0] or []
     cuts = [F.lit(cut).cast("timestamp_ntz") for cut in dict.fromkeys(quantiles[1:])]
-
     for after, until in pairwise([None, *cuts, None]):
         due = F.lit(True) if until is None else arrival <= until
-        due = due | arrival.isNull() if after is None else due & (arrival > after)
-        recorded.where(due).write.mode("append").parquet(inbox)
-        job.start(spark.readStream.schema(recorded.schema).parquet(inbox)).awaitTermination()
+        yield recorded.where(due | arrival.isNull() if after is None else due & (arrival > after))
+
+
+def replay(job: LiveJob, recorded: DataFrame, arrival: Column, deliveries: int = 3) -> DataFrame:
+    """Run a new job over recorded rows in the order of their ``arrival`` time, and return its result.
+
+    The rows reach the job's inbox folder in several deliveries. Each is written at the end of the batch
+    before it, when the stream is not looking, so that no batch sees only some of its files.
+    """
+    inbox, pending = f"{job.folder}/inbox", _deliveries(recorded, arrival, deliveries)
+
+    def deliver_next() -> None:
+        if (rows := next(pending, None)) is not None:
+            rows.write.mode("append").parquet(inbox)
+
+    deliver_next()
+    stream = recorded.sparkSession.readStream.schema(recorded.schema).parquet(inbox)
+    query = job.start(stream, every="0 seconds", after_batch=deliver_next)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
     return job.result()

@@ -179,13 +179,16 @@ def test_a_planted_fault_is_scored_and_blamed_on_its_sensor(spark):
         air = {"tar_avg": 15 + sun / 100 + dice.gauss(0, 2), "ur_inst": dice.choice([None, dice.uniform(40, 90)])}
         rows.append({"recorded_at": at("2020-01-01") + timedelta(hours=hour), **radiation_sensors, **air})
     rows[700] |= {"qg_avg": 800.0, "par_avg": 300.0, "rn_avg": 510.0, "tar_avg": 23.0}
-    unmodelled = [{"recorded_at": at("2021-01-01")}, {**rows[0], "station_id": 2}]
-
-    scores = faults.sensor_fault_scores(observations(spark, rows + unmodelled)).collect()
-    (suspect,) = [row for row in scores if row.is_suspect]
-    assert (suspect.recorded_at, suspect.worst_measure) == (rows[700]["recorded_at"], "par_avg")
-    assert (suspect.observed_value, suspect.expected_value) == (300.0, approx(1_600, abs=30))
-    assert (len(scores), sum(row.fault_score is None for row in scores)) == (1_502, 2)
+    without_sensors, at_new_station = {"recorded_at": at("2021-01-01")}, {**rows[700], "station_id": 2}
+
+    scores = faults.sensor_fault_scores(observations(spark, [*rows, without_sensors, at_new_station])).collect()
+    suspects = [row for row in scores if row.is_suspect]
+    assert sorted(suspect.station_id for suspect in suspects) == [1, 2]
+    for suspect in suspects:
+        assert (suspect.recorded_at, suspect.worst_measure) == (rows[700]["recorded_at"], "par_avg")
+        assert (suspect.observed_value, suspect.expected_value) == (300.0, approx(1_600, abs=30))
+    assert len(scores) == 1_502
+    assert [row.recorded_at for row in scores if row.fault_score is None] == [without_sensors["recorded_at"]]
 
 
 def test_most_temperature_spikes_and_few_other_readings_of_the_archive_are_suspect(spark, folder):
