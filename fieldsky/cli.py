@@ -110,10 +110,11 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _test(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run the declared data tests on silver and the marts. The exit status is 1 if any fails."""
-    outcomes = checks.run_checks(_lake(spark, args).gold.current(), verify.DECLARED_TESTS).collect()
+    tables = _lake(spark, args).gold.current().with_days_computed_once()
+    outcomes = checks.run_checks(tables, verify.DECLARED_TESTS).collect()
     for test in sorted(outcomes):
-        verdict = "passed" if test.passed else f"{test.failures} failures"
-        print(f"{test.table_name}.{test.column_name} {test.check_name}: {verdict}")
+        outcome = "passed" if test.passed else f"{test.failures} failures"
+        print(f"{test.table_name}.{test.column_name} {test.check_name}: {outcome}")
     return 0 if all(test.passed for test in outcomes) else 1
 
 

@@ -1,4 +1,4 @@
-"""Training a model on the earlier years, saving it, and judging the saved model on the later years."""
+"""Training a model on the earlier years, saving it, and testing the saved model on the later years."""
 
 import logging
 from collections.abc import Sequence

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fieldsky.functions.clock import STATION_ZONE, local_date, start_of_day
 from fieldsky.functions.numeric import first_match, settled
-from fieldsky.operators.relational import first_rows, join_lookup, rows_of, stack
+from fieldsky.operators.relational import first_rows, join_lookup, rows_of, shuffled, stack
 from fieldsky.session import checkpoint
 
 HIGHEST, LOWEST = 1, -1
@@ -114,7 +114,7 @@ def extremes_by_era(events: DataFrame, observations: DataFrame, zone: str = STAT
     last_day = F.when(F.col("period") == "month", F.last_day(first_day)).otherwise(first_day)
     record_days = records.where(~is_reading).withColumn("obs_date", F.explode(F.sequence(first_day, last_day)))
     day_labels = labels.select("station_id", local_date("recorded_at", zone).alias("obs_date"), "equipment_era")
-    on_days = day_labels.distinct().join(record_days, ["station_id", "obs_date"])
+    on_days = day_labels.distinct().join(shuffled(record_days), ["station_id", "obs_date"])
 
     eras = (
         stack([at_instant, on_days, records])

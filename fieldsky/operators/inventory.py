@@ -34,8 +34,8 @@ def due_years(station_years: DataFrame, catalog: DataFrame, current_year: int, f
         .when(listed < F.size(tables_of(year)), "incomplete")
         .when(F.lit(force), "forced")
     )
-    judged = station_years.join(finished_tables, STATION_YEAR, "left").withColumn("reason", reason)
-    return judged.where(F.col("reason").isNotNull()).drop("listed")
+    classified = station_years.join(finished_tables, STATION_YEAR, "left").withColumn("reason", reason)
+    return classified.where(F.col("reason").isNotNull()).drop("listed")
 
 
 def pending_sources(

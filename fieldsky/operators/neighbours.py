@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fieldsky.functions import geo
 from fieldsky.functions.numeric import settled
-from fieldsky.operators.relational import first_rows, stack
+from fieldsky.operators.relational import first_rows, shuffled, stack
 from fieldsky.operators.stations import located
 from fieldsky.session import checkpoint
 
@@ -35,7 +35,8 @@ def _nearest_within(seekers: DataFrame, donors: DataFrame, sites: DataFrame, rad
     """Join seekers to the donors of the same period in the occupied grid cells around them."""
     here, side_km = F.col("position"), 2 * radius_km
     occupied = sites.select(geo.grid_cell(here, side_km).alias("cell")).distinct()
-    reach = sites.withColumn("cell", F.explode(geo.cells_in_reach(here, side_km, radius_km))).join(occupied, "cell")
+    around = sites.withColumn("cell", F.explode(geo.cells_in_reach(here, side_km, radius_km)))
+    reach = shuffled(around).join(occupied, "cell")
     offers = donors.select(
         "period",
         geo.grid_cell(here, side_km).alias("cell"),

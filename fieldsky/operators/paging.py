@@ -71,6 +71,11 @@ def page(
     return on_page.select(position.alias("row_position"), "*")
 
 
+def observations_page(observations: DataFrame, limit: int = 100, offset: int = 0) -> DataFrame:
+    """One page of the silver table, in order of time and station."""
+    return page(observations, ["recorded_at", "station_id"], limit, offset)
+
+
 def page_per_station(rows: DataFrame, order_by: Sequence[str], limit: int = 100, offset: int = 0) -> DataFrame:
     """The same page of every station's rows. ``page_count`` is the size of the page, not of the table."""
     _require_page(limit, offset)

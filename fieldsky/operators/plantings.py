@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fieldsky.functions.clock import month_number
 from fieldsky.functions.numeric import at_least_zero, settled
 from fieldsky.operators.degree_days import degree_days, midrange_temperature
-from fieldsky.operators.relational import join_salted
+from fieldsky.operators.relational import join_salted, shuffled
 
 _SEASON = ["station_id", "crop", "planted_on"]
 
@@ -36,7 +36,8 @@ def _season_days(sown: DataFrame, days: DataFrame, *crop_columns: str) -> DataFr
         .withColumn("month_no", F.explode(F.sequence(month_number("planted_on"), month_number(last_day))))
     )
     return (
-        season_months.join(days.withColumn("month_no", month_number("obs_date")), ["station_id", "month_no"])
+        shuffled(season_months)
+        .join(days.withColumn("month_no", month_number("obs_date")), ["station_id", "month_no"])
         .where(F.col("obs_date").between(F.col("planted_on"), last_day))
         .withColumn("day_no", F.datediff("obs_date", "planted_on"))
     )

@@ -52,6 +52,14 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
+def shuffled(rows: DataFrame) -> DataFrame:
+    """``rows`` with a hint that rules out a broadcast join.
+
+    Spark's size estimates ignore how far an explode multiplies rows, so it could broadcast a huge side.
+    """
+    return rows.hint("merge")
+
+
 def join_salted(
     facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left", salts: int = _SALTS
 ) -> DataFrame:
@@ -61,7 +69,7 @@ def join_salted(
     """
     salted = facts.withColumn("salt", F.spark_partition_id() % salts)
     copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return salted.join(copies, [*on, "salt"], how).drop("salt")
+    return salted.join(shuffled(copies), [*on, "salt"], how).drop("salt")
 
 
 def join_lookup(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:

@@ -1,6 +1,6 @@
 """Cutting downloaded sheets into sections, and their rows into named text cells.
 
-A file is one row until its data rows are exploded. Finding its headers, judging it and naming its cells
+A file is one row until its data rows are exploded. Finding its headers, checking them and naming its cells
 therefore need no shuffle, and one bad sheet cannot touch another.
 """
 

@@ -12,13 +12,15 @@ from fieldsky.functions import geo
 from fieldsky.functions.numeric import settled
 from fieldsky.operators.components import connected_components
 from fieldsky.operators.neighbours import NEIGHBOUR_KM
-from fieldsky.operators.relational import stack, with_run_id
+from fieldsky.operators.relational import shuffled, stack, with_run_id
 from fieldsky.operators.stations import located
 from fieldsky.session import checkpoint
 
 STORM_DAY_MM = 10.0
 # A cube's diagonal is 1.73 sides long; the rest allows for the curve of the Earth.
 _SIDES_PER_LINK = 1.8
+# Places are looked up by blocks of cubes, of which a station reaches at most eight.
+_SIDES_PER_BLOCK = 4
 
 
 def _station_places(stations: DataFrame, link_km: float) -> DataFrame:
@@ -28,7 +30,7 @@ def _station_places(stations: DataFrame, link_km: float) -> DataFrame:
     ``link_km``, a few dozen at most, each with the station's distance from the middle of that box.
     """
     here, side_km = F.col("position"), link_km / _SIDES_PER_LINK
-    sites = located(stations)
+    sites, block_km = located(stations), side_km * _SIDES_PER_BLOCK
     places = sites.groupBy(geo.grid_cell(here, side_km).alias("cell")).agg(
         F.min("station_id").alias("other"),
         geo.per_axis(lambda axis: F.min(here[axis])).alias("low"),
@@ -38,8 +40,8 @@ def _station_places(stations: DataFrame, link_km: float) -> DataFrame:
     from_middle = geo.straight_km(here, geo.per_axis(lambda axis: (low[axis] + high[axis]) / 2))
     is_home = F.col("cell") == geo.grid_cell(here, side_km)
     return (
-        sites.withColumn("cell", F.explode(geo.cells_in_reach(here, side_km, link_km)))
-        .join(places, "cell")
+        shuffled(sites.withColumn("block", F.explode(geo.cells_in_reach(here, block_km, link_km))))
+        .join(places.withColumn("block", geo.grid_cell(low, block_km)), "block")
         .where(geo.km_to_box(here, low, high) <= link_km)
         .groupBy("station_id", "position")
         .agg(

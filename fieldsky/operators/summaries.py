@@ -73,7 +73,7 @@ def monthly_precip(daily: DataFrame) -> DataFrame:
 
 
 def annual_climate_indices(daily: DataFrame) -> DataFrame:
-    """Counts of frost, heat and rain days per station and year, beside the days that could be judged."""
+    """Counts of frost, heat and rain days per station and year, beside the days that have values."""
     lowest, highest, rain = F.col("tar_min"), F.col("tar_max"), F.col("chuva_mm_sum")
     return daily.groupBy("station_id", F.year("obs_date").alias("obs_year")).agg(
         F.count(lowest).alias("temp_days"),

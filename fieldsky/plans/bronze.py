@@ -43,17 +43,17 @@ def import_catalog(lake: Lakehouse, catalog: DataFrame) -> None:
     lake.catalog.overwrite(catalog)
 
 
-def judge_sheets(files: DataFrame, sheet_format: SheetFormat = SEMICOLON_TEXT) -> DataFrame:
-    """Each file's verdict: the status, row count and column names of every table that it should give."""
+def inspect_sheets(files: DataFrame, sheet_format: SheetFormat = SEMICOLON_TEXT) -> DataFrame:
+    """Each file's outcome: the status, row count and column names of every table that it should give."""
     sections = sheets.sheet_sections(files, sheet_format)
     return sections.select(*sheets.FILE_COLUMNS, "table_name", "status", "row_count", "column_names")
 
 
 def store_sheets(
-    lake: Lakehouse, files: DataFrame, verdicts: DataFrame, now: datetime, sheet_format: SheetFormat = SEMICOLON_TEXT
+    lake: Lakehouse, files: DataFrame, outcomes: DataFrame, now: datetime, sheet_format: SheetFormat = SEMICOLON_TEXT
 ) -> None:
     """Replace the station-years of the files that load, at most one each, with all their sections in one commit."""
-    loaded = verdicts.where(F.col("status") == sheets.LOADED)
+    loaded = outcomes.where(F.col("status") == sheets.LOADED)
     lake.bronze_rows.replace_matching(
         sheets.to_bronze_columns(sheets.sheet_sections(files, sheet_format), ingest_stamp(now), sheet_format),
         keys=loaded.select("station_id", F.col("source_year").cast("string")),
@@ -61,9 +61,9 @@ def store_sheets(
     lake.catalog.replace_matching(loaded.withColumn("created_at", timestamp_literal(now)), keys=loaded.select(*_TABLE))
 
 
-def log_verdicts(lake: Lakehouse, verdicts: DataFrame, now: datetime, batch: Batch | None = None) -> None:
+def log_outcomes(lake: Lakehouse, outcomes: DataFrame, now: datetime, batch: Batch | None = None) -> None:
     """Add the outcome of every tried sheet, good or bad, to the load log."""
-    lake.load_log.append(verdicts.withColumn("ingested_at", F.lit(ingest_stamp(now))), batch)
+    lake.load_log.append(outcomes.withColumn("ingested_at", F.lit(ingest_stamp(now))), batch)
 
 
 def _commit_groups(due: DataFrame, sheets_per_commit: int) -> Iterator[list[int]]:
@@ -105,9 +105,9 @@ def ingest(
     for years in _commit_groups(due, sheets_per_commit):
         in_group = F.col("source_year").isin(years)
         chosen = sheets.only_files(files.where(in_group), due.where(in_group))
-        verdicts = checkpoint(judge_sheets(chosen, sheet_format))
-        store_sheets(lake, chosen, verdicts, now, sheet_format)
-        log_verdicts(lake, verdicts, now)
+        outcomes = checkpoint(inspect_sheets(chosen, sheet_format))
+        store_sheets(lake, chosen, outcomes, now, sheet_format)
+        log_outcomes(lake, outcomes, now)
     return lake.load_log.read().where(F.col("ingested_at") == ingest_stamp(now))
 
 

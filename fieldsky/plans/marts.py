@@ -14,6 +14,7 @@ from fieldsky.operators.evapotranspiration import reference_et
 from fieldsky.operators.extremes import extreme_events
 from fieldsky.operators.summaries import daily_summary
 from fieldsky.schema import CROP_SEED
+from fieldsky.session import checkpoint
 from fieldsky.sources.table import Manifest, Table
 
 SILVER, CROPS, DAILY = "weather_data", "crops", "daily_summary"
@@ -88,6 +89,13 @@ class Marts(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(MART_NAMES) + 2
 
+    def with_days_computed_once(self) -> "Marts":
+        """The same tables for reading them all: the daily summary is computed now, not once for each view."""
+        if DAILY in self._readers:
+            return self
+        days = checkpoint(self[DAILY])
+        return Marts({**self._readers, DAILY: lambda: days}, self.zone)
+
 
 class GoldLayer:
     """The published marts over a silver table.

@@ -67,10 +67,11 @@ def merge_feed(lake: Lakehouse, feed: DataFrame) -> DataFrame:
     """
     corrections = checkpoint(with_obs_year(feed_observations(feed), lake.zone))
     keys = corrections.select(*INSTANT, "obs_year")
-    before = lake.silver.read(row.obs_year for row in keys.select("obs_year").distinct().collect())
+    years = [row.obs_year for row in keys.select("obs_year").distinct().collect()]
+    before = lake.silver.read(years)
     lake.silver.replace_matching(corrections, keys)
     if lake.gold.published().get(DAILY) == TABLE:
-        refresh_days(lake.gold, lake.silver.read(), corrections)
+        refresh_days(lake.gold, lake.silver.read(years), corrections)
 
     known = before.join(broadcast_if_small(keys), INSTANT, "left_semi").select(*INSTANT).distinct()
     actions = keys.join(known.withColumn("merge_action", F.lit("updated")), INSTANT, "left")

@@ -49,7 +49,7 @@ def control_totals(tables: Mapping[str, DataFrame], names: Sequence[str] = (SILV
 
 
 def spot_checks(marts: Mapping[str, DataFrame]) -> DataFrame:
-    """A few figures from each mart per station, for a person to judge whether a build is plausible."""
+    """A few figures from each mart per station, for a person to see whether a build is plausible."""
 
     def check(name: str, rows: DataFrame, item: Column | str, value: str) -> DataFrame:
         items = rows.select("station_id", item, value).toDF("station_id", "item", "value")

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from fieldsky.layouts import layouts_of_year
 from fieldsky.operators import inventory, paging
+from fieldsky.operators.conform import per_layout
 from fieldsky.operators.relational import stack
 from fieldsky.plans.marts import CROPS, SILVER, Marts, find_mart
+from fieldsky.session import checkpoint
 from fieldsky.sources.dataset import Dataset
 
 # The year whose sheets are still growing, unless a caller names another. The command line uses the clock.
@@ -53,14 +55,30 @@ def bronze_preview(spark: SparkSession, folder: str, year: int = CURRENT_YEAR, l
     return stack(paging.preview(rows.where(F.col("source_year") == str(year)), limit) for rows in sections)
 
 
-def silver_page(spark: SparkSession, folder: str, limit: int = 100, offset: int = 2000) -> DataFrame:
-    """One page of the whole archive, in order of time and station."""
-    return paging.page(Dataset(spark, folder).observations(), ["recorded_at", "station_id"], limit, offset)
+def preview_rows(spark: SparkSession, folder: str, limit: int = 500) -> DataFrame:
+    """The first raw rows of every bronze table, of all years and layouts."""
+    return per_layout(Dataset(spark, folder).bronze(), lambda rows, _: paging.preview(rows, limit))
+
+
+def silver_page(spark: SparkSession, folder: str) -> DataFrame:
+    """The archive's twenty-first page of a hundred rows."""
+    return paging.observations_page(Dataset(spark, folder).observations(), offset=2000)
+
+
+def _mart(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    data = Dataset(spark, folder)
+    return Marts({SILVER: data.observations, CROPS: data.crops})[find_mart(name).name]
+
+
+def page_rows(
+    spark: SparkSession, folder: str, mart: str = "drought_index", limit: int = 100, offset: int = 0
+) -> DataFrame:
+    """One page of a whole mart, in order of station and the mart's key."""
+    return paging.page(checkpoint(_mart(spark, folder, mart)), ["station_id", *find_mart(mart).key], limit, offset)
 
 
 def gold_page(
     spark: SparkSession, folder: str, mart: str = "daily_summary", limit: int = 200, offset: int = 0
 ) -> DataFrame:
     """One page of a mart for every station."""
-    data, key = Dataset(spark, folder), find_mart(mart).key
-    return paging.page_per_station(Marts({SILVER: data.observations, CROPS: data.crops})[mart], key, limit, offset)
+    return paging.page_per_station(_mart(spark, folder, mart), find_mart(mart).key, limit, offset)

@@ -1,21 +1,21 @@
 """The results of :mod:`fieldsky.queries.browse` in DuckDB's SQL."""
 
 from fieldsky.queries.exploration_sql import TIMED_BRONZE_ROWS
-from fieldsky.queries.marts_sql import DAILY_SUMMARY
+from fieldsky.queries.marts_sql import DAILY_SUMMARY, DROUGHT_INDEX
 from fieldsky.schema import MEASURES
 
 PENDING_SOURCES = """
 WITH wanted AS (
     SELECT *, unnest(if(source_year = 2016, ['raw_2016_s1', 'raw_2016_s2'], ['raw_' || source_year])) AS table_name
     FROM (SELECT station_id, unnest(range(1997, 2026))::INT AS source_year FROM stations)),
-judged AS (
+classified AS (
     SELECT station_id, source_year,
            CASE WHEN source_year = 2025 THEN 'current_year' WHEN count(c.table_name) = 0 THEN 'missing'
                 WHEN count(c.table_name) < count(*) THEN 'incomplete' END AS reason
     FROM wanted LEFT JOIN bronze_catalog c USING (station_id, table_name) GROUP BY 1, 2)
 SELECT *, EXISTS (FROM sheet_files f WHERE f.station_id = j.station_id AND f.source_year = j.source_year)
               AS file_available
-FROM judged j WHERE reason IS NOT NULL"""
+FROM classified j WHERE reason IS NOT NULL"""
 
 STORED_ROW_COUNTS = f"""
 SELECT station_id, source_year,
@@ -54,6 +54,14 @@ BRONZE_PREVIEW = """
 FROM bronze_era3 WHERE source_year = '2025'
 QUALIFY row_number() OVER (PARTITION BY station_id ORDER BY row_no) <= 500"""
 
+PREVIEW_ROWS = f"""
+SELECT * EXCLUDE (wall_time) FROM ({TIMED_BRONZE_ROWS})
+QUALIFY row_number() OVER (PARTITION BY layout, station_id, source_year ORDER BY row_no) <= 500"""
+
+PAGE_ROWS = f"""
+SELECT row_number() OVER (ORDER BY station_id, obs_month, window_months) AS row_position, *
+FROM ({DROUGHT_INDEX}) QUALIFY row_position <= 100"""
+
 SILVER_PAGE = f"""
 SELECT row_number() OVER (ORDER BY recorded_at, station_id, equipment_era, {", ".join(MEASURES)}, source_url)
            AS row_position, *

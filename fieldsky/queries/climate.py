@@ -16,6 +16,7 @@ from fieldsky.operators import (
     summaries,
 )
 from fieldsky.queries import marts
+from fieldsky.queries.common import station_days
 from fieldsky.sources.dataset import Dataset
 
 
@@ -31,12 +32,12 @@ def hourly_et0(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """Each day's temperature and rain against its station's normals."""
-    return climatology.daily_anomalies(marts.daily_summary(spark, folder))
+    return climatology.daily_anomalies(station_days(spark, folder))
 
 
 def annual_climate_indices(spark: SparkSession, folder: str) -> DataFrame:
     """Yearly counts of frost, heat and heavy rain per station."""
-    return summaries.annual_climate_indices(marts.daily_summary(spark, folder))
+    return summaries.annual_climate_indices(station_days(spark, folder))
 
 
 def wind_rose(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,7 +47,8 @@ def wind_rose(spark: SparkSession, folder: str) -> DataFrame:
 
 def extremes_by_era(spark: SparkSession, folder: str) -> DataFrame:
     """The stations' records counted by category and equipment era."""
-    return extremes.extremes_by_era(marts.extreme_events(spark, folder), Dataset(spark, folder).observations())
+    observations = Dataset(spark, folder).observations()
+    return extremes.extremes_by_era(extremes.extreme_events(observations, station_days(spark, folder)), observations)
 
 
 def rain_intensity_maxima(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,27 +58,28 @@ def rain_intensity_maxima(spark: SparkSession, folder: str) -> DataFrame:
 
 def dry_spells(spark: SparkSession, folder: str) -> DataFrame:
     """Runs of five or more dry days."""
-    return spells.dry_spells(marts.daily_summary(spark, folder))
+    return spells.dry_spells(station_days(spark, folder))
 
 
 def heat_waves(spark: SparkSession, folder: str) -> DataFrame:
     """Runs of three or more days that are unusually hot for the station and month."""
-    return spells.heat_waves(marts.daily_summary(spark, folder))
+    return spells.heat_waves(station_days(spark, folder))
 
 
 def storm_systems(spark: SparkSession, folder: str) -> DataFrame:
     """Heavy-rain days joined across neighbouring stations and successive dates."""
-    return storms.storm_systems(marts.daily_summary(spark, folder), Dataset(spark, folder).stations())
+    return storms.storm_systems(station_days(spark, folder), Dataset(spark, folder).stations())
 
 
 def drought_episodes(spark: SparkSession, folder: str) -> DataFrame:
     """Runs of drought months with their length and severity."""
-    return drought.drought_episodes(marts.drought_index(spark, folder))
+    return drought.drought_episodes(drought.drought_index(station_days(spark, folder)))
 
 
 def regional_drought_share(spark: SparkSession, folder: str) -> DataFrame:
     """The share of each region's stations that is in drought, month by month."""
-    return drought.regional_drought_share(marts.drought_index(spark, folder), Dataset(spark, folder).stations())
+    index = drought.drought_index(station_days(spark, folder))
+    return drought.regional_drought_share(index, Dataset(spark, folder).stations())
 
 
 def spi_gamma(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,7 +95,7 @@ def soil_water_bucket(spark: SparkSession, folder: str) -> DataFrame:
 def gdd_since_planting(spark: SparkSession, folder: str) -> DataFrame:
     """Each planting's degree days and date of maturity."""
     data = Dataset(spark, folder)
-    return plantings.gdd_since_planting(data.plantings(), data.crops(), marts.daily_summary(spark, folder))
+    return plantings.gdd_since_planting(data.plantings(), data.crops(), station_days(spark, folder))
 
 
 def crop_water_requirement(spark: SparkSession, folder: str) -> DataFrame:
@@ -114,7 +117,7 @@ def approx_measure_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_regional_climatology(spark: SparkSession, folder: str) -> DataFrame:
     """Day-of-year normals of whole regions."""
-    return sketches.regional_climatology(marts.daily_summary(spark, folder), Dataset(spark, folder).stations())
+    return sketches.regional_climatology(station_days(spark, folder), Dataset(spark, folder).stations())
 
 
 def approx_coverage_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -59,6 +59,11 @@ def conform_era3(spark: SparkSession, folder: str, strict: bool = False) -> Data
     return conform.conform(Dataset(spark, folder).bronze(ERA3), strict=strict)
 
 
+def conform_era3_partial(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
+    """The second part of 2016, when the present logger had only nine of its sensors, in the silver schema."""
+    return conform_era3(spark, folder, strict).where("source_year = '2016'")
+
+
 def bronze_cell_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Missing, junk, out-of-range and valid cells per station, year and measure."""
     return audit.cell_profile(Dataset(spark, folder).bronze())

@@ -71,6 +71,7 @@ CONFORM_ERA1B = f"FROM ({CONFORMED}) WHERE equipment_era = 'Era 1b'"
 CONFORM_ERA1 = f"FROM ({CONFORMED}) WHERE equipment_era IN ('Era 1a', 'Era 1b')"
 CONFORM_ERA2 = f"FROM ({CONFORMED}) WHERE equipment_era = 'Era 2'"
 CONFORM_ERA3 = f"FROM ({CONFORMED}) WHERE equipment_era = 'Era 3'"
+CONFORM_ERA3_PARTIAL = f"FROM ({CONFORM_ERA3}) WHERE source_year = '2016'"
 
 _MEASURE_CELLS = " UNION ALL ".join(
     f"SELECT '{layout.name}' AS layout, station_id, source_year, '{measure}' AS measure, {cell} AS cell, "
@@ -78,18 +79,19 @@ _MEASURE_CELLS = " UNION ALL ".join(
     for layout in LAYOUTS
     for measure, cell in layout.measure_cells.items()
 )
-_JUDGED_CELLS = f"SELECT *, {number('cell')} AS x, if(x BETWEEN low AND high, x, NULL) AS good FROM ({_MEASURE_CELLS})"
+_CLASSIFIED_CELLS = f"""
+SELECT *, {number("cell")} AS x, if(x BETWEEN low AND high, x, NULL) AS good FROM ({_MEASURE_CELLS})"""
 
 BRONZE_CELL_PROFILE = f"""
 SELECT layout, station_id, source_year, measure, count(*) FILTER ({missing("cell")}) AS n_missing,
        count(*) - count(x) - n_missing AS n_junk, count(x) - count(good) AS n_out_of_range, count(good) AS n_valid,
        min(good) AS min_valid, avg(good) AS mean_valid, max(good) AS max_valid
-FROM ({_JUDGED_CELLS}) GROUP BY 1, 2, 3, 4"""
+FROM ({_CLASSIFIED_CELLS}) GROUP BY 1, 2, 3, 4"""
 
 FREQUENT_BAD_CELLS = f"""
 SELECT layout, trim(cell, ' ') AS cell_text, count(*) AS approx_count,
        (sum(count(*)) OVER (PARTITION BY layout))::BIGINT AS n_bad_cells
-FROM ({_JUDGED_CELLS}) WHERE cell IS NOT NULL AND good IS NULL
+FROM ({_CLASSIFIED_CELLS}) WHERE cell IS NOT NULL AND good IS NULL
 GROUP BY 1, 2 QUALIFY approx_count >= 0.0075 * n_bad_cells"""
 
 CLOCK_CHANGE_AUDIT = f"""

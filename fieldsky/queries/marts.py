@@ -1,29 +1,50 @@
-"""The gold marts and the steps that lead to them, computed straight from the archive."""
+"""The gold marts over an archive, and the steps that lead to them."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldsky.operators import climatology, degree_days, drought, evapotranspiration, extremes, summaries
+from fieldsky.operators import degree_days, drought, evapotranspiration, extremes, summaries
+from fieldsky.plans.marts import CROPS, DAILY, TABLE, GoldLayer, find_mart
+from fieldsky.queries.common import station_days
+from fieldsky.session import scratch_folder
 from fieldsky.sources.dataset import Dataset
 
 
+def _published(spark: SparkSession, folder: str, name: str, kind: str | None = None) -> DataFrame:
+    """Publish a mart in a new gold layer over the archive, and read it by its SQL name ``gold_<name>``."""
+    data, needs = Dataset(spark, folder), find_mart(name).needs
+    gold = GoldLayer(spark, scratch_folder(spark, "gold"), data.observations)
+    if CROPS in needs:
+        gold.crops.overwrite(data.crops())
+    if DAILY in needs:
+        gold.publish(DAILY)
+    gold.publish(name, kind)
+    gold.attach()
+    return spark.table(gold.sql_prefix + name)
+
+
+def publish(spark: SparkSession, folder: str, mart: str = DAILY, kind: str = TABLE) -> DataFrame:
+    """Any mart published as a view or a table; by default the daily summary, stored by year."""
+    return _published(spark, folder, mart, kind)
+
+
 def daily_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Each station's local day: temperature, humidity, wind, radiation, rain and pressure."""
-    return summaries.daily_summary(Dataset(spark, folder).observations())
+    return _published(spark, folder, DAILY)
 
 
 def daily_climatology(spark: SparkSession, folder: str) -> DataFrame:
     """Normals of six daily figures per station and day of the year."""
-    return climatology.daily_climatology(daily_summary(spark, folder))
+    return _published(spark, folder, "daily_climatology")
 
 
-def _records(spark: SparkSession, folder: str, *categories: extremes.Category) -> DataFrame:
-    observations = Dataset(spark, folder).observations()
-    return extremes.extreme_events(observations, summaries.daily_summary(observations), categories=categories)
+def extreme_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Each station's ten records in all six categories, stored as a table."""
+    return _published(spark, folder, "extreme_events")
 
 
-def extreme_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Each station's ten records in all six categories."""
-    return _records(spark, folder, *extremes.CATEGORIES)
+def _records(spark: SparkSession, folder: str, category: extremes.Category) -> DataFrame:
+    data = Dataset(spark, folder)
+    return extremes.extreme_events(data.observations(), station_days(spark, folder), categories=[category])
 
 
 def hottest_day(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,27 +79,28 @@ def driest_month(spark: SparkSession, folder: str) -> DataFrame:
 
 def gdd_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Each day's degree days per station and crop."""
-    return growing_degree_days(spark, folder).drop("gdd_cumulative_year")
+    per_crop = degree_days.growing_degree_days(station_days(spark, folder), Dataset(spark, folder).crops())
+    return per_crop.drop("gdd_cumulative_year")
 
 
 def growing_degree_days(spark: SparkSession, folder: str) -> DataFrame:
     """Degree days per station, day and crop, with their running total in the calendar year."""
-    return degree_days.growing_degree_days(daily_summary(spark, folder), Dataset(spark, folder).crops())
+    return _published(spark, folder, "growing_degree_days")
 
 
 def et_inputs(spark: SparkSession, folder: str) -> DataFrame:
     """Each day's inputs to evapotranspiration and the water balance."""
-    return evapotranspiration.et_inputs(daily_summary(spark, folder))
+    return evapotranspiration.et_inputs(station_days(spark, folder))
 
 
 def psychrometrics(spark: SparkSession, folder: str) -> DataFrame:
     """Each day's evaporation inputs and vapour-pressure terms."""
-    return evapotranspiration.psychrometrics(daily_summary(spark, folder))
+    return evapotranspiration.psychrometrics(station_days(spark, folder))
 
 
 def water_balance(spark: SparkSession, folder: str) -> DataFrame:
     """Each day's rain less its reference evapotranspiration."""
-    return evapotranspiration.water_balance(daily_summary(spark, folder))
+    return evapotranspiration.water_balance(station_days(spark, folder))
 
 
 def et0(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,12 +110,12 @@ def et0(spark: SparkSession, folder: str) -> DataFrame:
 
 def reference_et(spark: SparkSession, folder: str) -> DataFrame:
     """Reference evapotranspiration with the daily and the rolling 30-day water balance."""
-    return evapotranspiration.reference_et(daily_summary(spark, folder))
+    return _published(spark, folder, "reference_et")
 
 
 def monthly_precip(spark: SparkSession, folder: str) -> DataFrame:
     """Rain per station and month, with the days behind each total."""
-    return summaries.monthly_precip(daily_summary(spark, folder))
+    return summaries.monthly_precip(station_days(spark, folder))
 
 
 def trailing_precip(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,4 +130,4 @@ def seasonal_zscore(spark: SparkSession, folder: str) -> DataFrame:
 
 def drought_index(spark: SparkSession, folder: str) -> DataFrame:
     """The trailing rain totals with their z-scores and drought classes."""
-    return drought.drought_index(daily_summary(spark, folder))
+    return _published(spark, folder, "drought_index")

@@ -29,6 +29,7 @@ FROM {readings} r GROUP BY 1, 2"""
 
 
 DAILY_SUMMARY = daily_summary_of("observations")
+PUBLISH = DAILY_SUMMARY
 
 _NORMALS = ", ".join(
     f"avg({figure}) AS {figure}_mean, "

@@ -3,24 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldsky.models import faults, forecast, homogenize, radiation, trend, zones
-from fieldsky.queries.marts import daily_summary
+from fieldsky.queries.common import station_days
 from fieldsky.session import scratch_folder
 from fieldsky.sources.dataset import Dataset
 
 
 def temperature_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Each station's warming trend and yearly temperature cycle."""
-    return trend.temperature_trend(daily_summary(spark, folder))
+    return trend.temperature_trend(station_days(spark, folder))
 
 
 def temperature_breaks(spark: SparkSession, folder: str) -> DataFrame:
     """The steps in each station's temperature record that its neighbours do not share."""
-    return homogenize.temperature_breaks(daily_summary(spark, folder), Dataset(spark, folder).stations())
+    return homogenize.temperature_breaks(station_days(spark, folder), Dataset(spark, folder).stations())
 
 
 def homogenize_temperature(spark: SparkSession, folder: str) -> DataFrame:
     """Daily mean temperatures with the steps of equipment changes and station moves removed."""
-    return homogenize.homogenize_temperature(daily_summary(spark, folder), Dataset(spark, folder).stations())
+    return homogenize.homogenize_temperature(station_days(spark, folder), Dataset(spark, folder).stations())
 
 
 def net_radiation_model(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,17 +31,17 @@ def net_radiation_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def temperature_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Next-day temperature forecasts for the years that the model has not seen."""
-    return forecast.backtest_temperature(daily_summary(spark, folder), scratch_folder(spark, "temperature")).predictions
+    return forecast.backtest_temperature(station_days(spark, folder), scratch_folder(spark, "temperature")).predictions
 
 
 def rain_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Next-day chances of rain for the years that the model has not seen."""
-    return forecast.backtest_rain(daily_summary(spark, folder), scratch_folder(spark, "rain")).predictions
+    return forecast.backtest_rain(station_days(spark, folder), scratch_folder(spark, "rain")).predictions
 
 
 def climate_zones(spark: SparkSession, folder: str) -> DataFrame:
     """The stations in four zones of similar climate."""
-    return zones.climate_zones(daily_summary(spark, folder))
+    return zones.climate_zones(station_days(spark, folder))
 
 
 def sensor_fault_scores(spark: SparkSession, folder: str) -> DataFrame:

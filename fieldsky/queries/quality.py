@@ -5,17 +5,15 @@ from pyspark.sql import DataFrame, SparkSession
 from fieldsky.layouts import EQUIPMENT_ERAS
 from fieldsky.operators import checks, neighbours, sensors
 from fieldsky.plans import verify
-from fieldsky.plans.marts import CROPS, DAILY, SILVER, Marts
-from fieldsky.queries.marts import daily_summary
+from fieldsky.plans.marts import CROPS, SILVER, Marts
+from fieldsky.queries.common import station_days
 from fieldsky.schema import MEASURES
-from fieldsky.session import checkpoint
 from fieldsky.sources.dataset import Dataset
 
 
 def _all_marts(spark: SparkSession, folder: str) -> Marts:
-    """The marts over the archive, sharing one computation of the daily summary."""
-    data, daily = Dataset(spark, folder), checkpoint(daily_summary(spark, folder))
-    return Marts({SILVER: data.observations, CROPS: data.crops, DAILY: lambda: daily})
+    data = Dataset(spark, folder)
+    return Marts({SILVER: data.observations, CROPS: data.crops}).with_days_computed_once()
 
 
 def schema_tests(spark: SparkSession, folder: str) -> DataFrame:
@@ -24,7 +22,7 @@ def schema_tests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mart_spot_checks(spark: SparkSession, folder: str) -> DataFrame:
-    """A few figures from every mart per station, to judge a build by eye."""
+    """A few figures from every mart per station, to check a build by eye."""
     return verify.spot_checks(_all_marts(spark, folder))
 
 
@@ -68,4 +66,4 @@ def temperature_spikes(spark: SparkSession, folder: str) -> DataFrame:
 
 def neighbor_gap_fill(spark: SparkSession, folder: str) -> DataFrame:
     """Each day's mean temperature checked against, and filled from, the nearest stations."""
-    return neighbours.neighbor_gap_fill(daily_summary(spark, folder), Dataset(spark, folder).stations())
+    return neighbours.neighbor_gap_fill(station_days(spark, folder), Dataset(spark, folder).stations())

@@ -1,6 +1,6 @@
 """Whole runs that write to a lakehouse and report what storage holds afterwards."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,10 +10,10 @@ from fieldsky.layouts import layouts_of_year
 from fieldsky.operators.feed import INSTANT, feed_observations, overlay
 from fieldsky.plans import bronze, silver, transform, verify
 from fieldsky.plans.lakehouse import Lakehouse
-from fieldsky.plans.marts import DAILY, MART_NAMES, SILVER, TABLE, GoldLayer
+from fieldsky.plans.marts import DAILY, MART_NAMES, TABLE, GoldLayer
 from fieldsky.queries.browse import CURRENT_YEAR
 from fieldsky.schema import OBSERVATION_COLUMNS
-from fieldsky.session import cached, checkpoint, scratch_folder
+from fieldsky.session import checkpoint, scratch_folder
 from fieldsky.sources.dataset import Dataset
 
 
@@ -23,6 +23,13 @@ def bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return bronze.verified_outcomes(lake, bronze.ingest(lake, Dataset(spark, folder).sheet_files()))
 
 
+def write_bronze(spark: SparkSession, folder: str) -> DataFrame:
+    """Load every station's newest sheets into empty bronze, and return the stored catalog of its tables."""
+    lake = Lakehouse.scratch(spark)
+    bronze.ingest(lake, Dataset(spark, folder).sheet_files())
+    return lake.catalog.read().select("station_id", "table_name", "file_id", "row_count", "column_names")
+
+
 def bronze_ingest_incremental(spark: SparkSession, folder: str, current_year: int = CURRENT_YEAR) -> DataFrame:
     """Run the daily load against the existing catalog, and report what it did to each table."""
     data, lake = Dataset(spark, folder), Lakehouse.scratch(spark)
@@ -119,27 +126,20 @@ def daily_summary_incremental(spark: SparkSession, folder: str) -> DataFrame:
     return marked.fillna({"refreshed": False})
 
 
-def _control_totals(gold: GoldLayer, names: Sequence[str]) -> DataFrame:
-    """Total the published tables. The views all start from the daily summary, which is cached meanwhile."""
-    tables = gold.current()
-    with cached(tables[DAILY]):
-        return checkpoint(verify.control_totals(tables, names))
-
-
 def gold_build(spark: SparkSession, folder: str, kinds: Mapping[str, str] | None = None) -> DataFrame:
     """Publish the six marts over the archive, also as ``gold_<mart>`` in Spark SQL, and report control totals."""
     data = Dataset(spark, folder)
     gold = GoldLayer(spark, scratch_folder(spark, "gold"), data.observations)
     transform.build_gold(gold, data.crops(), kinds).raise_on_failure()
     gold.attach()
-    return _control_totals(gold, MART_NAMES).drop("layer")
+    return verify.control_totals(gold.current().with_days_computed_once(), MART_NAMES).drop("layer")
 
 
 def transform_run(spark: SparkSession, folder: str) -> DataFrame:
     """Build silver and gold from the bronze tables, and report control totals."""
     data, lake = Dataset(spark, folder), Lakehouse.scratch(spark)
     transform.transform(lake, bronze=data.bronze(), crops=data.crops()).raise_on_failure()
-    return _control_totals(lake.gold, (SILVER, *MART_NAMES))
+    return verify.control_totals(lake.gold.current().with_days_computed_once())
 
 
 def initial_backfill(spark: SparkSession, folder: str) -> DataFrame:

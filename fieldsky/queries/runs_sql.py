@@ -9,11 +9,12 @@ from fieldsky.queries.quality_sql import WITH_MARTS
 from fieldsky.queries.sheets_sql import WITH_SHEETS
 from fieldsky.queries.streams_sql import LAST_CORRECTIONS
 
-BRONZE_INGEST = WITH_SHEETS + "SELECT station_id, table_name, file_id, status, row_count FROM verdicts WHERE newest"
+BRONZE_INGEST = WITH_SHEETS + "SELECT station_id, table_name, file_id, status, row_count FROM outcomes WHERE newest"
+WRITE_BRONZE = WITH_SHEETS + "SELECT station_id, table_name, file_id, row_count, column_names FROM loaded"
 
 _TRIED = """
 tried AS (
-    SELECT v.* FROM verdicts v LEFT JOIN bronze_catalog c USING (station_id, table_name) WHERE newest
+    SELECT v.* FROM outcomes v LEFT JOIN bronze_catalog c USING (station_id, table_name) WHERE newest
     QUALIFY source_year >= 2025 OR bool_or(c.table_name IS NULL) OVER (PARTITION BY file_id))"""
 
 BRONZE_INGEST_INCREMENTAL = f"""{WITH_SHEETS}, {_TRIED}

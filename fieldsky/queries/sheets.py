@@ -20,7 +20,7 @@ def _all_sections(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def split_sections(spark: SparkSession, folder: str) -> DataFrame:
-    """The tables that every download splits into, each with its layout, column names, verdict and size."""
+    """The tables that every download splits into, each with its layout, column names, status and size."""
     return _all_sections(spark, folder).select("file_id", "table_name", "layout", "column_names", "status", "row_count")
 
 

@@ -53,14 +53,14 @@ headers AS MATERIALIZED (
 named AS (
     SELECT file_id, table_name, list(column_name ORDER BY pos) AS names, count(DISTINCT column_name) = count(*) AS fit
     FROM headers GROUP BY 1, 2),
-verdicts AS MATERIALIZED (
+outcomes AS MATERIALIZED (
     SELECT s.*, coalesce(names, []) AS column_names,
            CASE WHEN unreadable THEN 'unreadable' WHEN bool_and(fit IS TRUE) OVER (PARTITION BY file_id) THEN 'loaded'
                 ELSE 'failed' END AS status,
            if(status = 'loaded', coalesce(n, 0), NULL) AS row_count
     FROM sections s LEFT JOIN named USING (file_id, table_name)
     LEFT JOIN (SELECT file_id, table_name, count(*) AS n FROM section_rows GROUP BY 1, 2) USING (file_id, table_name)),
-loaded AS (FROM verdicts WHERE newest AND status = 'loaded'),
+loaded AS (FROM outcomes WHERE newest AND status = 'loaded'),
 loaded_rows AS MATERIALIZED (
     SELECT station_id, table_name, layout, row_no::BIGINT AS row_no, column_names,
            list_transform(column_names, lambda name, i: nullif(nullif(cells[i], ''), 'nan')) AS cell_values,
@@ -68,7 +68,7 @@ loaded_rows AS MATERIALIZED (
     FROM loaded JOIN section_rows USING (file_id, table_name))
 """
 
-SPLIT_SECTIONS = WITH_SHEETS + "SELECT file_id, table_name, layout, column_names, status, row_count FROM verdicts"
+SPLIT_SECTIONS = WITH_SHEETS + "SELECT file_id, table_name, layout, column_names, status, row_count FROM outcomes"
 SLICE_SECTIONS = WITH_SHEETS + "FROM section_rows"
 SHEET_HEADERS = WITH_SHEETS + "FROM headers"
 NORMALIZE_HEADERS = WITH_SHEETS + "SELECT raw_header, clean_name, count(*) AS n_cells FROM headers GROUP BY 1, 2"

@@ -17,7 +17,7 @@ FROM ({_USABLE}) ORDER BY received_at DESC, message_id DESC"""
 
 STREAM_SHEET_INGEST = f"""{WITH_SHEETS}
 SELECT DISTINCT ON (station_id, table_name) station_id, table_name, file_id, row_count
-FROM verdicts WHERE status = 'loaded' ORDER BY fetched_at DESC, file_id DESC"""
+FROM outcomes WHERE status = 'loaded' ORDER BY fetched_at DESC, file_id DESC"""
 
 STREAM_BRONZE_TO_SILVER = f"SELECT *, year({LOCAL_DATE})::INT AS obs_year FROM ({CONFORM_ERA3})"
 

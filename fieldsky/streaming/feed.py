@@ -12,7 +12,7 @@ from fieldsky.operators.relational import rows_of, stack
 from fieldsky.operators.summaries import daily_summary
 from fieldsky.plans.lakehouse import Lakehouse
 from fieldsky.schema import FEED_MEASURES, LOGGER_FEED
-from fieldsky.session import cached
+from fieldsky.session import checkpoint
 from fieldsky.sources.table import Batch
 from fieldsky.streaming.job import LiveJob
 
@@ -52,12 +52,13 @@ class FeedIntake(LiveJob):
             stack([recent, rows.where(F.col("fault").isNull())])
             .groupBy(*INSTANT)
             .agg(F.min(F.struct("received_at", "message_id")).alias("first"))
-            .select("first.message_id", F.lit(ACCEPTED).alias("verdict"))
+            .select("first.message_id", F.lit(ACCEPTED).alias("as_first"))
         )
-        status = F.coalesce("fault", "verdict", F.lit(RESENT))
-        with cached(rows.join(firsts, "message_id", "left").withColumn("status", status)) as judged:
-            self.accepted.append(judged.where(F.col("status") == ACCEPTED).hint("rebalance", "received_on"), batch)
-            self.quarantine.append(judged.where(F.col("status") != ACCEPTED).hint("rebalance", "received_on"), batch)
+        status = F.coalesce("fault", "as_first", F.lit(RESENT))
+        classified = rows.join(firsts, "message_id", "left").withColumn("status", status)
+        classified = checkpoint(classified.hint("rebalance", "received_on"))
+        self.accepted.append(classified.where(F.col("status") == ACCEPTED), batch)
+        self.quarantine.append(classified.where(F.col("status") != ACCEPTED), batch)
 
     def result(self) -> DataFrame:
         messages = stack([self.accepted.read(), self.quarantine.read()])

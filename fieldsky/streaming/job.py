@@ -1,10 +1,12 @@
 """What the live jobs have in common, and replaying a recorded table through one of them."""
 
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,9 +14,36 @@ from fieldsky.plans.lakehouse import Lakehouse
 from fieldsky.session import cached
 from fieldsky.sources.table import Batch
 
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 _TASKS_PER_CORE = 16
 
 
+@contextmanager
+def _state_partitions_for_cluster(spark: SparkSession) -> Iterator[None]:
+    """Start a stream with one state store per core, unless the session names its number of partitions.
+
+    The number is fixed for the stream's life, and every store costs a task and a file in every batch.
+    """
+    unset = spark.conf.get(_PARTITIONS_SETTING, None) is None
+    if unset:
+        spark.conf.set(_PARTITIONS_SETTING, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        if unset:
+            spark.conf.unset(_PARTITIONS_SETTING)
+
+
+def _handed_to(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """The same rows in another session. A stateful stream's own has no adaptive execution to split skewed joins."""
+    name = f"batch_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(name)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        spark.catalog.dropGlobalTempView(name)
+
+
 class LiveJob(ABC):
     """A stream whose micro-batches keep tables of a lakehouse up to date.
 
@@ -53,13 +82,15 @@ class LiveJob(ABC):
 
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode).trigger(**trigger)
-        return writer.option("checkpointLocation", f"{self.folder}/progress").foreachBatch(run_batch).start()
+        with _state_partitions_for_cluster(stream.sparkSession):
+            return writer.option("checkpointLocation", f"{self.folder}/progress").foreachBatch(run_batch).start()
 
     def _store_once(self, rows: DataFrame, number: int) -> None:
         context = rows.sparkSession.sparkContext
         batch = Batch(context.getLocalProperty("sql.streaming.queryId"), number)
         # Spark 4.1 cannot cache a batch that is sorted by a dropped column. Coalescing forgets the order.
-        with cached(rows.coalesce(context.defaultParallelism * _TASKS_PER_CORE)) as kept:
+        unordered = rows.coalesce(context.defaultParallelism * _TASKS_PER_CORE)
+        with cached(_handed_to(self.lake.spark, unordered)) as kept:
             # Counting visits every partition, as stateful operators need in order to commit their state.
             if kept.count():
                 self.store(kept, batch)

@@ -14,7 +14,7 @@ from fieldsky.plans import bronze
 from fieldsky.plans.lakehouse import Lakehouse
 from fieldsky.plans.silver import with_obs_year
 from fieldsky.schema import OBSERVATION_COLUMNS
-from fieldsky.session import cached
+from fieldsky.session import checkpoint
 from fieldsky.sources.sheets import SEMICOLON_TEXT, SheetFormat
 from fieldsky.sources.table import Batch
 from fieldsky.streaming.job import LiveJob
@@ -33,15 +33,13 @@ class SheetIngest(LiveJob):
         self.sheet_format = sheet_format
 
     def store(self, rows: DataFrame, batch: Batch) -> None:
-        now = datetime.now(UTC)
-        with cached(bronze.judge_sheets(rows, self.sheet_format)) as verdicts:
-            good = verdicts.where(F.col("status") == sheets.LOADED)
-            version = [*STATION_YEAR, "fetched_at", "file_id"]
-            newest = sheets.latest_downloads(good.select(*version).union(self.lake.catalog.read().select(*version)))
-            with cached(good.join(newest, version, "left_semi").distinct()) as winners:
-                files = sheets.only_files(rows, winners)
-                bronze.store_sheets(self.lake, files, winners, now, self.sheet_format)
-            bronze.log_verdicts(self.lake, verdicts, now, batch)
+        now, version = datetime.now(UTC), [*STATION_YEAR, "fetched_at", "file_id"]
+        outcomes = checkpoint(bronze.inspect_sheets(rows, self.sheet_format))
+        good = outcomes.where(F.col("status") == sheets.LOADED)
+        newest = sheets.latest_downloads(good.select(*version).union(self.lake.catalog.read().select(*version)))
+        winners = checkpoint(good.join(newest, version, "left_semi"))
+        bronze.store_sheets(self.lake, sheets.only_files(rows, winners), winners, now, self.sheet_format)
+        bronze.log_outcomes(self.lake, outcomes, now, batch)
 
     def result(self) -> DataFrame:
         return self.lake.catalog.read().select("station_id", "table_name", "file_id", "row_count")

@@ -17,7 +17,7 @@ from fieldsky.operators.feed import INSTANT, LATE_AFTER_HOURS, message_fault
 from fieldsky.operators.relational import stack
 from fieldsky.operators.slices import slice_number
 from fieldsky.plans.lakehouse import Lakehouse
-from fieldsky.session import cached
+from fieldsky.session import checkpoint
 from fieldsky.sources.table import Batch
 from fieldsky.streaming.job import LiveJob
 
@@ -68,14 +68,15 @@ class RainAlerts(LiveJob):
         earliest, clock = rows.agg(F.min("recorded_at"), F.max("received_at")).first()
         first_date = (earliest - timedelta(hours=self.span_hours)).date()
         dates = [day for day in self.alerts.partitions() if day >= first_date.isoformat()]
-        with cached(self._totals(rows)) as spans:
-            raised = spans.withColumn("start_date", F.col("window_start").cast("date")).where(
-                (settled(F.col("rain_mm")) >= self.threshold_mm) & (F.col("start_date") >= first_date)
-            )
-            others = self.alerts.read(dates).join(raised, ["station_id", "window_start"], "left_anti")
-            self.alerts.replace_partitions(stack([raised, others]).hint("rebalance", "start_date"), dates, batch)
-            horizon = timestamp_literal(clock - timedelta(hours=LATE_AFTER_HOURS))
-            self.open_spans.overwrite(spans.where(F.col("window_end") > horizon), batch)
+        spans = checkpoint(self._totals(rows))
+        raised = spans.withColumn("start_date", F.col("window_start").cast("date")).where(
+            (settled(F.col("rain_mm")) >= self.threshold_mm) & (F.col("start_date") >= first_date)
+        )
+        others = self.alerts.read(dates).join(raised, ["station_id", "window_start"], "left_anti")
+        self.alerts.replace_partitions(stack([raised, others]).hint("rebalance", "start_date"), dates, batch)
+        # The totals are committed last, so a batch that is run again starts from the same ones.
+        horizon = timestamp_literal(clock - timedelta(hours=LATE_AFTER_HOURS))
+        self.open_spans.overwrite(spans.where(F.col("window_end") > horizon), batch)
 
     def _totals(self, readings: DataFrame) -> DataFrame:
         last_start = hour_start("recorded_at")

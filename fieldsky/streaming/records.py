@@ -54,7 +54,7 @@ def broken_records(messages: DataFrame, records: DataFrame) -> DataFrame:
 class RecordAlerts(LiveJob):
     """Appends an alert for each message and category that sets a record.
 
-    The records start from the archive as it was when the job was first set up. The alerts themselves hold
+    The records start from the archive as it was when the job first started. The alerts themselves hold
     every record since, so a restart needs no other state.
     """
 
@@ -68,10 +68,11 @@ class RecordAlerts(LiveJob):
             "previous_record double",
         )
         self.opening_records = lake.table(f"streams/{self.name}/opening_records")
-        if not self.opening_records.exists():
-            self.opening_records.overwrite(standing_records(lake.silver.read() if archive is None else archive))
+        self.archive = lake.silver.read() if archive is None else archive
 
     def prepare(self, stream: DataFrame) -> DataFrame:
+        if not self.opening_records.exists():
+            self.opening_records.overwrite(standing_records(self.archive))
         return usable_messages(stream)
 
     def store(self, rows: DataFrame, batch: Batch) -> None:

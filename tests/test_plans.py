@@ -5,7 +5,10 @@ import re
 import pytest
 
 from fieldsky.cli import QUERIES
+from fieldsky.operators.extremes import extreme_events
 from fieldsky.operators.relational import BROADCAST_LIMIT_SETTING, join_lookup
+from fieldsky.operators.summaries import daily_summary
+from fieldsky.sources.dataset import Dataset
 
 
 @pytest.fixture
@@ -36,7 +39,8 @@ def query(spark, data_root):
         ("heat_waves", 2),
         ("drought_index", 3),
         ("spi_gamma", 3),
-        ("extreme_events", 4),
+        ("wettest_hour", 1),
+        ("driest_month", 2),
     ],
 )
 def test_core_jobs_stay_in_the_jvm_with_few_shuffles_and_no_joins(plan_of, query, name, shuffles):
@@ -45,6 +49,13 @@ def test_core_jobs_stay_in_the_jvm_with_few_shuffles_and_no_joins(plan_of, query
     assert not re.search("Python|Pandas|Join|Cartesian|SinglePartition", plan)
 
 
+def test_all_records_take_one_daily_summary_and_two_narrow_passes(spark, data_root, plan_of):
+    observations = Dataset(spark, str(data_root / "sf0.001")).observations()
+    plan = plan_of(extreme_events(observations, daily_summary(observations)))
+    assert (plan.count("FileScan"), plan.count("Exchange")) == (3, 4)
+    assert not re.search("Python|Pandas|Join|Cartesian|SinglePartition", plan)
+
+
 def test_sheets_are_named_without_a_shuffle_and_with_one_call_to_python(plan_of, query):
     plan = plan_of(query("to_bronze"))
     assert (plan.count("Exchange"), plan.count("EvalPython")) == (0, 1)
