@@ -19,7 +19,7 @@ from fieldsky.plans.marts import CROPS, MART_NAMES, SILVER, TABLE, VIEW, find_ma
 from fieldsky.queries import browse, climate, conform, exploration, marts, models, quality, runs, sheets, streams
 from fieldsky.session import build_session
 from fieldsky.sources.seeds import read_crop_seed
-from fieldsky.sources.sheets import delimited_text, read_sheet_folder
+from fieldsky.sources.sheets import delimited_text, excel_workbooks, read_sheet_folder
 from fieldsky.streaming.feed import FeedIntake, LatestConditions, LiveDailySummary
 from fieldsky.streaming.layers import BronzeToSilver, SheetIngest
 from fieldsky.streaming.rain import RainAlerts, RainEvents
@@ -60,7 +60,7 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> int:
         current_year=args.current_year,
         year=args.year,
         force=args.force,
-        sheet_format=delimited_text(args.delimiter),
+        sheet_format=excel_workbooks() if args.excel else delimited_text(args.delimiter),
     )
     _show(outcomes.groupBy("status").agg(F.count("*").alias("tables"), F.sum("row_count").alias("rows")))
     _show(outcomes.where(F.col("status") != LOADED).select("station_id", "table_name", "status", "source_url"))
@@ -177,6 +177,7 @@ def _ingest_options() -> argparse.ArgumentParser:
     source.add_argument("--sheet-table", help="a Parquet table of downloads")
     options.add_argument("--station", type=int, help="take all files of the folder as this station's")
     options.add_argument("--delimiter", default=";", help="what separates the cells of a line")
+    options.add_argument("--excel", action="store_true", help="the sheets are Excel workbooks, not text")
     options.add_argument("--year", type=int, help="load this year only")
     options.add_argument("--current-year", type=int, help="the year that is always reloaded (default: by the clock)")
     options.add_argument("--force", action="store_true", help="reload finished years too")

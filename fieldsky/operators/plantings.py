@@ -67,7 +67,8 @@ def gdd_since_planting(plantings: DataFrame, crops: DataFrame, daily: DataFrame)
 
 
 def _per_planting(sown: DataFrame, seasons: DataFrame, how: str) -> DataFrame:
-    return join_salted(sown.select("planting_id", *_SEASON, "area_ha"), seasons, _SEASON, how, salts=4)
+    fields = sown.select("planting_id", *_SEASON, "area_ha")
+    return join_salted(fields, seasons, _SEASON, how, spread_by=F.hash("planting_id"))
 
 
 def _water_needs(sown: DataFrame, balance: DataFrame) -> DataFrame:

@@ -60,15 +60,13 @@ def shuffled(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
-def join_salted(
-    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left", salts: int = _SALTS
-) -> DataFrame:
-    """Join through a shuffle that spreads the facts of one key, by copying the lookup once per salt.
+def join_salted(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, spread_by: Column) -> DataFrame:
+    """Join through a shuffle that spreads a key's facts by another value, copying the lookup once per salt.
 
     Both sides are shuffled afresh, so adaptive execution can split whatever skew is left.
     """
-    salted = facts.withColumn("salt", F.spark_partition_id() % salts)
-    copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    salted = facts.withColumn("salt", F.pmod(spread_by, F.lit(_SALTS)))
+    copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
     return salted.join(shuffled(copies), [*on, "salt"], how).drop("salt")
 
 
@@ -79,7 +77,7 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     """
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(on), how)
-    return join_salted(facts, lookup, on, how)
+    return join_salted(facts, lookup, on, how, spread_by=F.spark_partition_id())
 
 
 def first_rows(

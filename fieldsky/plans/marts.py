@@ -164,17 +164,18 @@ class GoldLayer:
         self._manifest.update(state, marts={**published, name: kind})
         self.refresh()
 
-    def attach(self) -> None:
-        """Name the published marts for Spark SQL. The names follow all changes made through this object."""
+    def attach(self) -> Marts:
+        """Name the published marts for Spark SQL, and return them. The names follow changes made through here."""
         self._attached = True
-        self.refresh()
+        marts = self.current()
+        for name in self.published():
+            marts[name].createOrReplaceTempView(self.sql_prefix + name)
+        return marts
 
     def refresh(self) -> None:
-        """Point attached SQL names at the present data."""
+        """Point the SQL names, if they are attached, at the present data."""
         if self._attached:
-            marts = self.current()
-            for name in self.published():
-                marts[name].createOrReplaceTempView(self.sql_prefix + name)
+            self.attach()
 
     def _reader(self, name: str) -> Callable[[], DataFrame]:
         return lambda: self.table(name).read().drop("obs_year")

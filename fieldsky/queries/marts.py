@@ -10,7 +10,7 @@ from fieldsky.sources.dataset import Dataset
 
 
 def _published(spark: SparkSession, folder: str, name: str, kind: str | None = None) -> DataFrame:
-    """Publish a mart in a new gold layer over the archive, and read it by its SQL name ``gold_<name>``."""
+    """Publish a mart in a new gold layer over the archive, also as ``gold_<name>`` in Spark SQL, and read it."""
     data, needs = Dataset(spark, folder), find_mart(name).needs
     gold = GoldLayer(spark, scratch_folder(spark, "gold"), data.observations)
     if CROPS in needs:
@@ -18,8 +18,7 @@ def _published(spark: SparkSession, folder: str, name: str, kind: str | None = N
     if DAILY in needs:
         gold.publish(DAILY)
     gold.publish(name, kind)
-    gold.attach()
-    return spark.table(gold.sql_prefix + name)
+    return gold.attach()[name]
 
 
 def publish(spark: SparkSession, folder: str, mart: str = DAILY, kind: str = TABLE) -> DataFrame:

@@ -1,5 +1,6 @@
 """Finding sheet files and decoding their bytes into lines of cells."""
 
+import io
 import re
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
@@ -50,7 +51,7 @@ def decoded_with(decoder: Callable[[bytes], Iterable[Sequence[object]]]) -> Shee
     """Any other format, such as a spreadsheet's own, through a function that runs on the executors.
 
     The decoder returns every row of a file, the title included, as a sequence of cells; None is an empty
-    cell. A file on which it raises is reported as unreadable.
+    cell. A file on which it raises is reported as unreadable; a missing package fails the job.
     """
     separator = _UNIT_SEPARATOR
 
@@ -59,6 +60,8 @@ def decoded_with(decoder: Callable[[bytes], Iterable[Sequence[object]]]) -> Shee
             return None
         try:
             rows = list(decoder(content))[1:]
+        except ImportError:
+            raise
         except Exception:
             return None
         return [separator.join("" if c is None else str(c).replace(separator, " ") for c in row) for row in rows]
@@ -69,6 +72,11 @@ def decoded_with(decoder: Callable[[bytes], Iterable[Sequence[object]]]) -> Shee
     return SheetFormat(lambda content: F.pandas_udf(decode_batch, "array<string>")(content), separator)
 
 
+def excel_workbooks() -> SheetFormat:
+    """The first worksheet of Excel files. The executors need ``xlrd`` for .xls and ``openpyxl`` for .xlsx."""
+    return decoded_with(lambda content: pd.read_excel(io.BytesIO(content), header=None, dtype=object).to_numpy())
+
+
 def read_sheet_folder(spark: SparkSession, folder: str, station_id: int | None = None) -> DataFrame:
     """The files under a folder as rows of downloads, in the shape of the ``sheet_files`` table.
 

@@ -160,6 +160,13 @@ class Table:
             rows = rows.unionByName(survivors, allowMissingColumns=True)
         self._write(state, rows, affected, batch)
 
+    def compact(self, max_writes: int = 1) -> None:
+        """Rewrite into evenly sized files each partition that more than ``max_writes`` appends have built up."""
+        state = self._load()
+        scattered = [value for value, folders in state["folders"].items() if len(folders) > max_writes]
+        if scattered:
+            self._write(state, self._read(state, scattered).hint("rebalance", *self._partitioning), scattered, None)
+
     def unused_folders(self) -> list[str]:
         """Folders of superseded, failed or still running writes, for a retention job to expire by age."""
         used = {folder for folders in self._load()["folders"].values() for folder in folders}
@@ -167,6 +174,10 @@ class Table:
         present = {folder for write in writes for folder in self._folders_of(write).values()}
         return [f"{self.path}/{folder}" for folder in sorted(present - used)]
 
+    @property
+    def _partitioning(self) -> list[str]:
+        return [self.partition_by] if self.partition_by else []
+
     def _load(self) -> dict:
         return {"folders": {}, "batches": {}, **Manifest(self.spark, self.path).load()}
 
@@ -211,12 +222,11 @@ class Table:
             return
         if self.schema:
             rows = self._in_schema(rows)
-        partitioning = [self.partition_by] if self.partition_by else []
-        rows = rows.withColumns({name: self._never_null(name) for name in (*self.required, *partitioning)})
+        rows = rows.withColumns({name: self._never_null(name) for name in (*self.required, *self._partitioning)})
         if self.sort_by:
-            rows = rows.sortWithinPartitions(*partitioning, *self.sort_by)
+            rows = rows.sortWithinPartitions(*self._partitioning, *self.sort_by)
         write = f"{_WRITE_COLUMN}={uuid.uuid4().hex}"
-        rows.write.partitionBy(*partitioning).parquet(f"{self.path}/{write}")
+        rows.write.partitionBy(*self._partitioning).parquet(f"{self.path}/{write}")
 
         dropped = {str(value) for value in emptied}
         folders = {value: list(names) for value, names in state["folders"].items() if value not in dropped}

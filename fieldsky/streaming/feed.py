@@ -1,11 +1,12 @@
 """Live jobs over logger messages, which arrive in the order of ``received_at`` and ``message_id``."""
 
+import math
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldsky.functions.clock import event_time, local_date
+from fieldsky.functions.clock import local_date
 from fieldsky.operators.conform import mask_out_of_range
 from fieldsky.operators.feed import INSTANT, LATE_AFTER_HOURS, last_corrections, message_fault, usable_messages
 from fieldsky.operators.relational import rows_of, stack
@@ -17,13 +18,15 @@ from fieldsky.sources.table import Batch
 from fieldsky.streaming.job import LiveJob
 
 ACCEPTED, RESENT = "accepted", "resent"
+_RESEND_DAYS = math.ceil(LATE_AFTER_HOURS / 24)
 
 
 class FeedIntake(LiveJob):
     """Sorts each distinct message into the accepted readings or, with its status, into a quarantine.
 
-    The first timely message for a station and instant is accepted, and later ones are ``resent``. Spark's
-    state drops repeated deliveries; resent readings are found among the last days of accepted ones.
+    The first timely message for a station and instant is accepted, and later ones are ``resent``. The two
+    tables are divided by the date of receipt and are the job's only memory: a repeated delivery is looked up
+    under its own date, however much later it comes, and a resent reading under the two dates before as well.
     """
 
     name = "feed_intake"
@@ -35,27 +38,21 @@ class FeedIntake(LiveJob):
         self.quarantine = lake.table("silver/feed_quarantine", schema, partition_by="received_on")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        distinct = (
-            stream.withColumn("arrival", event_time("received_at"))
-            .withWatermark("arrival", f"{LATE_AFTER_HOURS} hours")
-            .dropDuplicates(["message_id", "arrival"])
-        )
-        return mask_out_of_range(distinct).withColumns(
-            {"fault": message_fault(), "received_on": F.col("received_at").cast("date")}
-        )
+        return stream.withColumn("received_on", F.col("received_at").cast("date"))
 
     def store(self, rows: DataFrame, batch: Batch) -> None:
-        first_day, last_day = rows.agg(F.min("received_on"), F.max("received_on")).first()
-        first_day -= timedelta(hours=LATE_AFTER_HOURS)
-        recent = self.accepted.read(first_day + timedelta(days=n) for n in range((last_day - first_day).days + 1))
+        dates = [row.received_on for row in rows.select("received_on").distinct().collect()]
+        known = stack(table.read(dates).select("message_id") for table in (self.accepted, self.quarantine))
+        unseen = rows.distinct().join(known, "message_id", "left_anti")
+        recent = self.accepted.read(day - timedelta(back) for day in dates for back in range(_RESEND_DAYS + 1))
         firsts = (
-            stack([recent, rows.where(F.col("fault").isNull())])
+            stack([recent, rows.where(message_fault().isNull())])
             .groupBy(*INSTANT)
             .agg(F.min(F.struct("received_at", "message_id")).alias("first"))
             .select("first.message_id", F.lit(ACCEPTED).alias("as_first"))
         )
-        status = F.coalesce("fault", "as_first", F.lit(RESENT))
-        classified = rows.join(firsts, "message_id", "left").withColumn("status", status)
+        status = F.coalesce(message_fault(), "as_first", F.lit(RESENT))
+        classified = mask_out_of_range(unseen).join(firsts, "message_id", "left").withColumn("status", status)
         classified = checkpoint(classified.hint("rebalance", "received_on"))
         self.accepted.append(classified.where(F.col("status") == ACCEPTED), batch)
         self.quarantine.append(classified.where(F.col("status") != ACCEPTED), batch)

@@ -25,6 +25,11 @@ def spark() -> Iterator[SparkSession]:
             "spark.sql.session.timeZone": "Australia/Lord_Howe",
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "OFF",
+            # Thousands of tiny jobs spend their time on generating and compiling code.
+            "spark.buffer.pageSize": "1m",
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         },
     )
     yield session

@@ -77,7 +77,7 @@ def interrupted_at_commit(number: int) -> Iterator[None]:
 
     def update_or_die(manifest: Manifest, loaded: dict, **changes: object) -> None:
         if next(commits) == number:
-            raise Interrupted
+            raise Interrupted(f"killed at commit {number}")
         update(manifest, loaded, **changes)
 
     with mock.patch.object(Manifest, "update", update_or_die):

@@ -2,6 +2,7 @@
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -25,15 +26,27 @@ WITH_SIZED_JOINS = [
 ]
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_sql(spark, data_root, name):
-    folder = str(data_root / "sf0.01")
-    assert_matches_sql(QUERIES[name](spark, folder), sql_of(name), folder)
+@pytest.fixture(scope="module")
+def folders(data_root, hostile_tables):
+    return {"archive": str(data_root / "sf0.01"), "hostile": hostile_tables}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    """The selected queries, run a few at a time because none of them fills the cores at this size."""
+
+    def run(name, tables):
+        return QUERIES[name](spark, folders[tables]).toArrow()
+
+    selected = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {(case["name"], case["tables"]): pool.submit(run, **case) for case in selected}
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_sql_on_hostile_tables(spark, hostile_tables, name):
-    assert_matches_sql(QUERIES[name](spark, hostile_tables), sql_of(name), hostile_tables)
+@pytest.mark.parametrize("tables", ["archive", "hostile"])
+def test_query_matches_its_sql(results, folders, tables, name):
+    assert_matches_sql(results[name, tables].result(), sql_of(name), folders[tables])
 
 
 @pytest.mark.parametrize("name", WITH_SIZED_JOINS)

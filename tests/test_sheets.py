@@ -1,11 +1,13 @@
 """Decoding sheets, naming their columns and cutting their sections. The broken files are made up for the tests."""
 
+import importlib
 import json
 
 import pytest
+from pyspark.errors import PythonException
 
 from fieldsky.operators import exploration, sheets
-from fieldsky.sources.sheets import decoded_with, delimited_text, read_sheet_folder
+from fieldsky.sources.sheets import decoded_with, delimited_text, excel_workbooks, read_sheet_folder
 from tests.builders import at, downloads, sheet, values
 
 
@@ -142,3 +144,14 @@ def test_a_callers_decoder_reads_other_formats(spark):
         (["Tar_mean", "Note"], ["21.5", "two\nlines"]),
         (["Tar_mean", "Note"], [None, "x"]),
     ]
+
+
+def test_a_missing_decoder_package_is_not_mistaken_for_bad_files(spark):
+    needs_a_package = decoded_with(lambda content: importlib.import_module("no_such_package"))
+    with pytest.raises(PythonException, match="no_such_package"):
+        sheets.scan_sheets(downloads(spark, [{"source_year": 2024, "content": b"x"}]), needs_a_package).collect()
+
+
+def test_a_file_that_is_no_workbook_is_unreadable(spark):
+    files = downloads(spark, [{"source_year": 2024, "content": b"<html>not found</html>"}])
+    assert values(sheets.scan_sheets(files, excel_workbooks()), "error") == ["unreadable"]

@@ -67,6 +67,15 @@ def test_a_micro_batch_is_written_once_per_query(stored, rows):
     assert stored.read().where("note = 'new'").count() == 3
 
 
+def test_compacting_merges_appends_and_remembers_their_batches(stored, rows):
+    stored.append(rows((5, "new", 2020)), Batch("a", 0))
+    before, untouched = values(stored.read(), "id", "year"), stored.read([2021]).inputFiles()
+    stored.compact()
+    assert (values(stored.read(), "id", "year"), stored.read([2021]).inputFiles()) == (before, untouched)
+    assert len(stored.read([2020]).inputFiles()) == 1
+    assert stored.has_batch(Batch("a", 0))
+
+
 def test_the_slower_of_two_writers_is_refused(spark, tmp_path):
     manifest = Manifest(spark, str(tmp_path))
     seen_by_both = manifest.load()

@@ -16,7 +16,7 @@ from fieldsky.streaming.layers import BronzeToSilver, SheetIngest
 from fieldsky.streaming.rain import RainAlerts, RainEvents
 from fieldsky.streaming.records import RecordAlerts
 from tests.builders import at, downloads, observations, sheet, table, values
-from tests.support import assert_matches_sql, interrupted_at_commit
+from tests.support import Interrupted, assert_matches_sql, interrupted_at_commit
 
 START = at("2025-12-01 06:00")
 
@@ -64,7 +64,8 @@ def test_a_crash_at_any_commit_loses_and_doubles_nothing(spark, lake, hostile_ta
     }.get(job_class, (data.logger_feed(), "int(received_at > '2025-12-02') + int(received_at > '2025-12-05')"))
 
     for number in range(3):
-        with interrupted_at_commit(number % commits + 1), pytest.raises(StreamingQueryException, match="Interrupted"):
+        crash = pytest.raises((StreamingQueryException, Interrupted), match="killed at commit")
+        with interrupted_at_commit(number % commits + 1), crash:
             deliver(job, rows.where(F.expr(delivery) == number))
         catch_up(job, rows.schema)
     assert_matches_sql(job.result(), getattr(streams_sql, f"STREAM_{job.name.upper()}"), hostile_tables)
@@ -81,7 +82,9 @@ def test_intake_keeps_accepted_readings_apart_from_the_rest(lake):
     job = FeedIntake(lake)
     send(job, message(1, 1, 0), message(3, 1, 1), message(2, 1, 1), message(2, 1, 1))
     send(job, message(3, 1, 1), message(4, 1, 49), message(5, 0, 49), {**message(6, 49, 49), "station_id": None})
-    assert values(job.accepted.read(), "message_id") == [2]
+    send(job, message(7, 900, 900))
+    send(job, message(2, 1, 1), message(4, 1, 49))
+    assert values(job.accepted.read(), "message_id") == [2, 7]
     statuses = values(job.quarantine.read(), "status", by=["message_id"])
     assert statuses == ["future", "resent", "resent", "late", "invalid"]
 
