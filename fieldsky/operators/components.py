@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldsky.session import checkpoint
+from fieldsky.session import written_out
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
@@ -36,11 +36,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     chosen neighbour, which shrinks the graph by a constant share whatever its shape (Bögeholz, Brand and
     Todor 2020), so a chain of any length takes a logarithmic number of passes over ever fewer edges.
     """
-    edges = checkpoint(_simplified(edges))
+    edges = written_out(_simplified(edges))
     merges = []
     while not edges.isEmpty():
-        merges.append(checkpoint(_choose_leaders(edges, seed=len(merges))))
-        edges = checkpoint(_simplified(_between_leaders(edges, merges[-1])))
+        merges.append(written_out(_choose_leaders(edges, seed=len(merges))))
+        edges = written_out(_simplified(_between_leaders(edges, merges[-1])))
 
     labels = merges.pop() if merges else edges.toDF("node", "component")
     for merge in reversed(merges):

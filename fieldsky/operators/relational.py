@@ -10,7 +10,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringTy
 from fieldsky.functions.numeric import total
 
 BROADCAST_LIMIT_SETTING = "spark.fieldsky.broadcastLimitBytes"
-_DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
+_DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
 _SALTS = 8
 
 

@@ -52,6 +52,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def written_out(rows: DataFrame) -> DataFrame:
+    """Like :func:`checkpoint`, but through a Parquet table, for loops that join their own results.
+
+    A checkpoint keeps the size estimate of its plan. Joins multiply estimates, and after a dozen passes the
+    optimizer would spend hours on their digits.
+    """
+    folder = scratch_folder(rows.sparkSession, "pass")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached for the actions inside the block. Lost partitions are recomputed."""

@@ -80,10 +80,10 @@ def test_storm_systems_are_the_chains_of_linked_heavy_days(spark, seed):
 
 
 def test_components_of_a_long_chain_a_star_and_a_loop(spark):
-    pairs = [(n, n + 1) for n in range(2_000)] + [(5_000, n) for n in range(5_001, 5_100)] * 2 + [(9_000, 9_000)]
+    pairs = [(n, n + 1) for n in range(100_000)] + [(-1, n) for n in range(-100, -1)] * 2 + [(-900, -900)]
     labels = connected_components(table(spark, "a int, b int", ({"a": a, "b": b} for a, b in pairs)))
     members = {}
     for node, component in labels.collect():
         members.setdefault(component, set()).add(node)
-    assert sorted(members.values(), key=min) == [set(range(2_001)), set(range(5_000, 5_100))]
+    assert sorted(members.values(), key=min) == [set(range(-100, 0)), set(range(100_001))]
     assert all(component in nodes for component, nodes in members.items())
