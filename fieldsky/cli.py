@@ -118,6 +118,13 @@ def _test(spark: SparkSession, args: argparse.Namespace) -> int:
     return 0 if all(test.passed for test in outcomes) else 1
 
 
+def _spot_check(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Show a few figures from every mart for one station."""
+    figures = verify.spot_checks(_lake(spark, args).gold.current())
+    _show(figures.where(F.col("station_id") == args.station).orderBy("check_name", "item"))
+    return 0
+
+
 def _tables(spark: SparkSession, args: argparse.Namespace) -> int:
     """List what a layer holds. Bronze is shown as rows per year and as an overview per station."""
     lake = _lake(spark, args)
@@ -210,6 +217,7 @@ def build_parser() -> argparse.ArgumentParser:
     command("merge-feed", _merge_feed, lake).add_argument("feed", help="a Parquet table of logger messages")
     command("quarantine", _quarantine, lake)
     command("test", _test, lake)
+    command("spot-check", _spot_check, lake).add_argument("--station", type=int, required=True)
     command("tables", _tables, lake).add_argument("layer", choices=("bronze", "silver", "gold"))
 
     stream = command("stream", _stream, lake)

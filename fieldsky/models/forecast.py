@@ -7,12 +7,11 @@ stations that it was not trained on, and never sees the day that it forecasts.
 import math
 from datetime import date
 
-from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldsky.functions.numeric import clamp, settled
-from fieldsky.models.training import RIDGE, TEST_FROM, Backtest, evaluate, fit_and_save, with_features
+from fieldsky.models.training import TEST_FROM, Backtest, evaluate, fit_and_save, with_features
 from fieldsky.operators.summaries import WET_DAY_MM
 from fieldsky.schema import VALID_RANGES
 from fieldsky.session import checkpoint
@@ -67,7 +66,7 @@ def backtest_temperature(daily: DataFrame, folder: str, test_from: date = TEST_F
     if training.isEmpty():
         test = test.withColumn("prediction", F.lit(0.0))
     else:
-        test = fit_and_save(LinearRegression(labelCol="change_c", regParam=RIDGE), training, folder).transform(test)
+        test = fit_and_save(training, "change_c", folder).transform(test)
 
     previous, actual = F.col("previous_c"), F.col("actual_c")
     forecast = clamp(previous + F.col("prediction"), *VALID_RANGES["tar_avg"])
@@ -105,8 +104,7 @@ def backtest_rain(daily: DataFrame, folder: str, test_from: date = TEST_FROM) ->
     if wet_share in (0, 1) or training.isEmpty():
         test = test.withColumn("prediction", F.lit(wet_share))
     else:
-        estimator = GeneralizedLinearRegression(family="binomial", labelCol="wet_today", regParam=RIDGE, tol=1e-4)
-        test = fit_and_save(estimator, training, folder).transform(test)
+        test = fit_and_save(training, "wet_today", folder, family="binomial").transform(test)
 
     chance = F.col("prediction")
     forecasts = test.select(

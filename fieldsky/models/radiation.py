@@ -2,20 +2,20 @@
 
 from datetime import date
 
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml import Model
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldsky.functions.clock import STATION_ZONE, in_zone, timestamp_literal
 from fieldsky.functions.numeric import clamp
-from fieldsky.models.training import RIDGE, TEST_FROM, Backtest, evaluate, fit_and_save, with_features
+from fieldsky.models.training import TEST_FROM, Backtest, evaluate, fit_and_save, with_features
 from fieldsky.schema import VALID_RANGES
 
 # Sunlight sets the gain; temperature and humidity set the longwave loss.
 FEATURES = ("qg_avg", "tar_avg", "ur_inst")
 
 
-def estimate_net_radiation(readings: DataFrame, model: LinearRegressionModel) -> DataFrame:
+def estimate_net_radiation(readings: DataFrame, model: Model) -> DataFrame:
     """Add ``rn_estimate``, within the sensor's valid range, to readings that have all the features."""
     predicted = model.transform(with_features(readings, FEATURES))
     return predicted.select(*readings.columns, clamp(F.col("prediction"), *VALID_RANGES["rn_avg"]).alias("rn_estimate"))
@@ -39,8 +39,7 @@ def backtest_net_radiation(
         F.count("*"), F.regr_slope(measured, sunlight), F.avg(sunlight), F.avg(measured)
     ).first()
     if size:
-        estimator = LinearRegression(labelCol="rn_avg", regParam=RIDGE)
-        estimated = estimate_net_radiation(readings, fit_and_save(estimator, with_features(training, FEATURES), folder))
+        estimated = estimate_net_radiation(readings, fit_and_save(with_features(training, FEATURES), "rn_avg", folder))
         line = mean_y + (slope or 0.0) * (sunlight - mean_x)
     else:
         line = F.lit(None).cast("double")

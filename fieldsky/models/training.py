@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml import Estimator, Model
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +15,7 @@ from fieldsky.sources.table import Manifest
 # Models learn from the local dates before this one and are tested on the rest.
 TEST_FROM = date(2018, 1, 1)
 # Keeps the fit defined when a feature is constant or repeats another.
-RIDGE = 1e-6
+_RIDGE = 1e-6
 
 _log = logging.getLogger(__name__)
 
@@ -36,11 +36,21 @@ def with_features(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return VectorAssembler(inputCols=list(features), outputCol="features").transform(rows)
 
 
-def fit_and_save(estimator: Estimator, training: DataFrame, folder: str) -> Model:
-    """Fit a model, save it under a new ``<folder>/model`` and return it as loaded from there."""
-    fitted = estimator.fit(training)
-    fitted.save(f"{folder}/model")
-    return type(fitted).load(f"{folder}/model")
+def load_model(folder: str) -> GeneralizedLinearRegressionModel:
+    """The model that :func:`fit_and_save` left in a folder."""
+    return GeneralizedLinearRegressionModel.load(f"{folder}/model")
+
+
+def fit_and_save(
+    training: DataFrame, label: str, folder: str, family: str = "gaussian"
+) -> GeneralizedLinearRegressionModel:
+    """Fit a linear model, save it in a folder that has none yet, and return it as loaded from there.
+
+    Least squares takes one pass over the rows, and logistic regression a handful.
+    """
+    estimator = GeneralizedLinearRegression(family=family, labelCol=label, regParam=_RIDGE, tol=1e-4)
+    estimator.fit(training).save(f"{folder}/model")
+    return load_model(folder)
 
 
 def evaluate(

@@ -60,7 +60,8 @@ def frequent_bad_cells(bronze: Bronze, min_share: float = 0.0075) -> DataFrame:
     """
     counts = (
         _measure_cells(bronze)
-        .where(F.col("text").isNotNull() & ~F.col("in_range").eqNullSafe(True))
+        .withColumn("usable", computed_once(F.col("in_range").eqNullSafe(True)))
+        .where(F.col("text").isNotNull() & ~F.col("usable"))
         .groupBy("layout", F.trim("text").alias("cell_text"))
         .agg(F.count("*").alias("approx_count"))
     )

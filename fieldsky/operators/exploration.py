@@ -10,6 +10,7 @@ from fieldsky.functions import cells, headers
 from fieldsky.functions.numeric import NOISE, clamp
 from fieldsky.layouts import Layout
 from fieldsky.operators.conform import ROW_KEY, Bronze, per_layout, with_wall_time
+from fieldsky.operators.relational import computed_once
 from fieldsky.operators.sheets import cell_named
 from fieldsky.schema import MEASURES
 
@@ -69,6 +70,7 @@ def drop_duplicate_rows(rows: DataFrame, layout: Layout) -> DataFrame:
 
 def drop_incomplete(rows: DataFrame, required: Sequence[Sequence[str]] = (RAIN_HEADERS, TIME_HEADERS)) -> DataFrame:
     """Drop the unnamed columns of sheet rows, and the rows that lack a value in any group of ``required`` names."""
+    rows = rows.withColumn("cell_values", computed_once(F.col("cell_values")))
     for names in required:
         rows = rows.where(F.coalesce(*map(cell_named, names)).isNotNull())
     named_values = F.filter("cell_values", lambda _, index: headers.is_named(F.get("column_names", index)))

@@ -3,7 +3,7 @@
 import math
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldsky.functions.clock import local_date
@@ -97,7 +97,7 @@ class LiveDailySummary(LiveJob):
 class LatestConditions(LiveJob):
     """Keeps each station's most recently recorded valid value of every measure.
 
-    The state is one row per station and measure, and a busy station is reduced to that before the shuffle.
+    The state is one row per station, and a busy station is reduced to that before the shuffle.
     """
 
     name = "latest_conditions"
@@ -111,19 +111,17 @@ class LatestConditions(LiveJob):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        values = rows_of({"measure": measure, "value": F.col(measure)} for measure in FEED_MEASURES)
-        return (
-            usable_messages(stream)
-            .select(*INSTANT, "received_at", "message_id", values)
-            .where(F.col("value").isNotNull())
-            .groupBy("station_id", "measure")
-            .agg(F.max(F.struct("recorded_at", "received_at", "message_id", "value")).alias("latest"))
-            .select("station_id", "measure", "latest.*")
-        )
+        def latest(measure: str) -> Column:
+            reading = F.struct("recorded_at", "received_at", "message_id", F.col(measure).alias("value"))
+            return F.max(F.when(F.col(measure).isNotNull(), reading)).alias(measure)
+
+        return usable_messages(stream).groupBy("station_id").agg(*map(latest, FEED_MEASURES))
 
     def store(self, rows: DataFrame, batch: Batch) -> None:
-        unchanged = self.conditions.read().join(rows, ["station_id", "measure"], "left_anti")
-        self.conditions.overwrite(stack([unchanged, rows]).hint("rebalance"), batch)
+        per_measure = rows_of({"measure": measure, "latest": F.col(measure)} for measure in FEED_MEASURES)
+        changed = rows.select("station_id", per_measure).dropna().select("station_id", "measure", "latest.*")
+        unchanged = self.conditions.read().join(rows, "station_id", "left_anti")
+        self.conditions.overwrite(stack([unchanged, changed]).hint("rebalance"), batch)
 
     def result(self) -> DataFrame:
         return self.conditions.read()

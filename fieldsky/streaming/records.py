@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldsky.operators.feed import INSTANT, usable_messages
-from fieldsky.operators.relational import rows_of, stack
+from fieldsky.operators.relational import join_lookup, rows_of, stack
 from fieldsky.plans.lakehouse import Lakehouse
 from fieldsky.sources.table import Batch
 from fieldsky.streaming.job import LiveJob
@@ -36,12 +36,12 @@ def broken_records(messages: DataFrame, records: DataFrame) -> DataFrame:
     """
     values = rows_of({"category": name, "value": F.col(measure)} for name, measure in RECORD_MEASURES.items())
     merit = _signed(F.col("value"))
+    standing = records.groupBy(*_RECORD).agg(F.max(merit).alias("standing"))
     contenders = (
-        messages.select(*INSTANT, "received_at", "message_id", values)
-        .groupBy(*_RECORD, "value")
-        .agg(F.min(F.struct("received_at", "message_id", "recorded_at")).alias("first"))
-        .join(records.groupBy(*_RECORD).agg(F.max(merit).alias("standing")), _RECORD)
+        join_lookup(messages.select(*INSTANT, "received_at", "message_id", values), standing, _RECORD, "inner")
         .where(merit > F.col("standing"))
+        .groupBy(*_RECORD, "standing", "value")
+        .agg(F.min(F.struct("received_at", "message_id", "recorded_at")).alias("first"))
     )
     earlier = Window.partitionBy(*_RECORD).orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
     return (

@@ -33,6 +33,7 @@ def test_a_day_in_the_life_of_the_archive(spark, tmp_path, run):
     assert "2010-02-01 14:00:00" in run("page", "weather_data")
     assert "bad_time" in run("quarantine")
     assert run("test").count("passed") == 24
+    assert "2010-02-01/2010-02-01" in run("spot-check", "--station", 4)
     assert "daily_summary: skipped" in run("transform", "--strict", status=1)
     assert "17.0" in run("page", "growing_degree_days", "--station", 4)
 

@@ -6,11 +6,10 @@ from datetime import date, timedelta
 
 import numpy as np
 import pytest
-from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import functions as F
 from pytest import approx
 
-from fieldsky.models import faults, forecast, homogenize, radiation, trend, zones
+from fieldsky.models import faults, forecast, homogenize, radiation, training, trend, zones
 from fieldsky.operators.sensors import temperature_spikes
 from fieldsky.queries import marts, models
 from fieldsky.sources.dataset import Dataset
@@ -60,7 +59,7 @@ def test_net_radiation_comes_from_the_saved_model_and_holds_its_own_against_a_li
     assert backtest.model_error <= 1.05 * line_error
     assert Manifest(spark, str(tmp_path)).load()["model_error"] == backtest.model_error
 
-    saved = LinearRegressionModel.load(str(tmp_path / "model"))
+    saved = training.load_model(str(tmp_path))
     again = radiation.estimate_net_radiation(rows.dropna(subset=list(radiation.FEATURES)), saved)
     assert values(again, "rn_estimate") == sorted(result.rn_estimate)
 
