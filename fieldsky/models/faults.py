@@ -6,6 +6,7 @@ given the rest. Sensors come and go, so there is a model for each set of them th
 readings that have at least that set.
 """
 
+from collections.abc import Callable
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -32,33 +33,31 @@ MIN_READINGS = 100
 # Scores in standard deviations, from which a reading is left out of the second fit, and is reported.
 DOUBTFUL_SCORE, SUSPECT_SCORE = 4.0, 6.0
 
-# Every sensor and a constant 1, multiplied pairwise: their sums hold the count, the totals and the products.
-_TERMS = [f"{a} * {b}" for a, b in combinations_with_replacement((*SENSORS, "1D"), 2)]
-_MOMENTS = [f"moment_{index}" for index in range(len(_TERMS))]
+# The sensors and a constant 1. The sums of their pairwise products hold the count, the totals and all covariances.
+_INPUTS = [f"x{index}" for index in range(len(SENSORS) + 1)]
+_MOMENTS = {f"{a}_{b}": f"{a} * {b}" for a, b in combinations_with_replacement(_INPUTS, 2)}
 _MODEL = "station_id bigint, sensor_set int, weights array<array<double>>"
 
 
-def _with_sensor_set(observations: DataFrame) -> DataFrame:
-    """Add ``sensor_set``, with one bit for each watched sensor that has a value."""
+def _with_inputs(observations: DataFrame) -> DataFrame:
+    """Add ``sensor_set``, with one bit for each watched sensor that has a value, and the inputs, 0 where absent."""
     bits = " + ".join(f"nvl2({sensor}, {1 << bit}, 0)" for bit, sensor in enumerate(SENSORS))
-    return observations.selectExpr("station_id", "recorded_at", *SENSORS, f"{bits} AS sensor_set")
+    inputs = [f"nvl({value}, 0D) AS {name}" for value, name in zip((*SENSORS, "1D"), _INPUTS)]
+    return observations.selectExpr("station_id", "recorded_at", *SENSORS, f"{bits} AS sensor_set", *inputs)
 
 
-def _fit(readings: DataFrame, trusted: Column, min_readings: int) -> DataFrame:
-    """Per station and set of sensors, a row of ``weights`` for each sensor, learnt from the trusted readings.
+def _solver(network: pd.DataFrame, min_readings: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """A function from one station's moments, at most 256 rows, to the ``weights`` for each of its sensor sets.
 
-    A row times the reading's values and a final 1 is that sensor's departure in standard deviations. Spark
-    reduces the readings to moments per set; only those, at most 256 rows, go to NumPy. A station with too
-    few readings of a set borrows the moments of the whole network.
+    The weights have a row per sensor, which times a reading's inputs is that sensor's departure in standard
+    deviations. A station with too few readings of a set borrows the moments of the whole ``network``.
     """
-    sums = [F.expr(f"nvl(sum({term}) FILTER (WHERE trusted), 0D) AS {name}") for term, name in zip(_TERMS, _MOMENTS)]
-    moments = checkpoint(readings.withColumn("trusted", trusted).groupBy("station_id", "sensor_set").agg(*sums))
-    network = moments.groupBy("sensor_set").agg(*[F.sum(name).alias(name) for name in _MOMENTS]).toPandas()
     size, tolerances = len(SENSORS), np.array(list(SENSOR_TOLERANCES.values()))
     upper = np.triu_indices(size + 1)
 
-    def weights_for(sensor_set: int, sets: np.ndarray, totals: np.ndarray) -> list | None:
-        present, pooled = (sensor_set >> np.arange(size)) & 1 == 1, totals[sets & sensor_set == sensor_set].sum(axis=0)
+    def weights_for(sensor_set: int, moments: pd.DataFrame) -> list | None:
+        present = (sensor_set >> np.arange(size)) & 1 == 1
+        pooled = sum(sums for other, sums in zip(moments["sensor_set"], moments["sums"]) if not sensor_set & ~other)
         if pooled[-1] < min_readings or present.sum() < 2:
             return None
         second = np.zeros((size + 1, size + 1))
@@ -69,16 +68,27 @@ def _fit(readings: DataFrame, trusted: Column, min_readings: int) -> DataFrame:
         slopes[block] = precision / np.sqrt(np.diag(precision))[:, None]
         return np.column_stack([slopes, -slopes @ means]).tolist()
 
+    shared = {sensor_set: weights_for(sensor_set, network) for sensor_set in network["sensor_set"]}
+
     def solve(station: pd.DataFrame) -> pd.DataFrame:
-        own, shared = ((rows["sensor_set"].to_numpy(), rows[_MOMENTS].to_numpy()) for rows in (station, network))
-        weights = [weights_for(sensor_set, *own) or weights_for(sensor_set, *shared) for sensor_set in own[0]]
-        return station[["station_id", "sensor_set"]].assign(weights=weights)
+        weights = [weights_for(sensor_set, station) or shared[sensor_set] for sensor_set in station["sensor_set"]]
+        return station.drop(columns="sums").assign(weights=weights)
+
+    return solve
 
-    return checkpoint(moments.groupBy("station_id").applyInPandas(solve, _MODEL))
+
+def _fit(readings: DataFrame, trusted: Column, min_readings: int) -> DataFrame:
+    """Reduce the trusted readings to moments per station and set of sensors, and solve those."""
+    sums = [F.expr(f"sum({product} * trust) AS {name}") for name, product in _MOMENTS.items()]
+    weighted = readings.withColumn("trust", F.when(trusted, 1.0).otherwise(0.0))
+    moments = checkpoint(weighted.groupBy("station_id", "sensor_set").agg(*sums))
+    network = moments.groupBy("sensor_set").agg(F.array(*map(F.sum, _MOMENTS)).alias("sums")).toArrow().to_pandas()
+    per_station = moments.select("station_id", "sensor_set", F.array(*_MOMENTS).alias("sums")).groupBy("station_id")
+    return checkpoint(per_station.applyInPandas(_solver(network, min_readings), _MODEL))
 
 
 def _with_departures(readings: DataFrame, models: DataFrame) -> DataFrame:
-    weighted = " + ".join(f"row[{index}] * nvl({value}, 0D)" for index, value in enumerate((*SENSORS, "1D")))
+    weighted = " + ".join(f"row[{index}] * {name}" for index, name in enumerate(_INPUTS))
     return (
         join_lookup(readings, models, ["station_id", "sensor_set"])
         .withColumn("departures", F.expr(f"transform(weights, row -> {weighted})"))
@@ -88,7 +98,7 @@ def _with_departures(readings: DataFrame, models: DataFrame) -> DataFrame:
 
 def fit_sensor_models(observations: DataFrame, min_readings: int = MIN_READINGS) -> DataFrame:
     """The stations' models. Faults blur a fit and hide in it, so it is repeated without the doubtful readings."""
-    readings = _with_sensor_set(observations)
+    readings = _with_inputs(observations)
     first_look = _with_departures(readings, _fit(readings, F.lit(True), min_readings))
     return _fit(first_look, F.col("fault_score") < DOUBTFUL_SCORE, min_readings)
 
@@ -103,7 +113,7 @@ def score_readings(observations: DataFrame, models: DataFrame, suspect_score: fl
     excess = F.try_divide(F.get("departures", worst), F.get(F.get("weights", worst), worst))
     candidates = F.zip_with("departures", F.array(*SENSORS), lambda size, value: F.when(value.isNotNull(), F.abs(size)))
     return (
-        _with_departures(_with_sensor_set(observations), models)
+        _with_departures(_with_inputs(observations), models)
         .withColumn("worst", F.array_position(candidates, score).cast("int") - 1)
         .select(
             "station_id",

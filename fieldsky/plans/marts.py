@@ -149,9 +149,13 @@ class GoldLayer:
         return self.current()[name]
 
     def publish(self, name: str, kind: str | None = None) -> None:
-        """Publish a mart in place of its earlier self, after the marts that it needs."""
+        """Publish a mart in place of its earlier self, after the marts that it needs.
+
+        Unless ``kind`` says otherwise it stays the view or table that it was, or else gets its default.
+        """
         mart, state = find_mart(name), self._manifest.load()
-        kind, published = kind or mart.default_kind, state.get("marts", {})
+        published = state.get("marts", {})
+        kind = kind or published.get(name, mart.default_kind)
         if kind not in (VIEW, TABLE):
             raise ValueError(f"A mart is published as {VIEW!r} or {TABLE!r}, not as {kind!r}")
         if missing := [need for need in mart.needs if need in MART_NAMES and need not in published]:

@@ -79,6 +79,27 @@ def test_storm_systems_are_the_chains_of_linked_heavy_days(spark, seed):
     assert values(systems, *systems.columns[:5]) == sorted(expected)
 
 
+def test_clusters_at_the_very_edge_of_reach_are_linked_exactly(spark):
+    dice, places, expected = random.Random(0), {}, []
+    for scene in range(180):
+        north, east = scene // 60 * 3 - 15, scene % 60 * 3
+        spots = scattered(dice, 5, (north, east), 0.05) + scattered(dice, 5, (north + 0.28, east), 0.05)
+        members = dict(enumerate(spots, len(places)))
+        places |= members
+        groups = groups_of(members, lambda a, b: haversine_km(places[a], places[b]) <= 25)
+        expected += [(min(group), len(group)) for group in groups]
+    daily = days(spark, ({"station_id": s, "obs_date": date(2020, 1, 1), "chuva_mm_sum": 10.0} for s in places))
+    systems = storm_systems(daily, stations_at(spark, places))
+    assert values(systems, "first_station_id", "n_stations") == sorted(expected)
+
+
+def test_two_places_are_linked_even_if_their_most_promising_stations_are_not(spark):
+    places = dict(enumerate([(-21.78, -46.83), (-21.85, -46.87), (-21.79, -46.59), (-21.82, -46.59)]))
+    assert haversine_km(places[0], places[2]) < 25 < haversine_km(places[0], places[3])
+    daily = days(spark, ({"station_id": s, "obs_date": date(2020, 1, 1), "chuva_mm_sum": 10.0} for s in places))
+    assert values(storm_systems(daily, stations_at(spark, places)), "n_stations") == [4]
+
+
 def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     pairs = [(n, n + 1) for n in range(100_000)] + [(-1, n) for n in range(-100, -1)] * 2 + [(-900, -900)]
     labels = connected_components(table(spark, "a int, b int", ({"a": a, "b": b} for a, b in pairs)))

@@ -155,7 +155,8 @@ def test_views_follow_silver_and_tables_wait_to_be_republished(spark, lake, tmp_
     assert values(spark.table("dev_gold_daily_summary"), "tar_max") == [30.0, 30.0]
     assert spark.table("dev_gold_growing_degree_days").count() == 2 * 11
     assert spark.table("dev_gold_reference_et").count() == 1
-    lake.gold.publish("reference_et", "table")
+    lake.gold.publish("reference_et")
+    assert lake.gold.published()["reference_et"] == "table"
     assert spark.table("dev_gold_reference_et").count() == 2
 
 
