@@ -196,3 +196,18 @@ def test_most_temperature_spikes_and_few_other_readings_of_the_archive_are_suspe
     spikes = temperature_spikes(Dataset(spark, folder).observations())
     at_spikes = scores.where(F.col("n_sensors") == len(faults.SENSORS)).join(spikes, ["station_id", "recorded_at"])
     assert at_spikes.agg(F.avg(F.col("is_suspect").cast("int"))).first()[0] > 0.8
+
+
+@pytest.mark.parametrize(
+    ("query", "rule"),
+    [
+        (models.net_radiation_model, "rn_estimate BETWEEN -200 AND 1500"),
+        (models.temperature_forecast, "forecast_c BETWEEN -5 AND 50"),
+        (models.rain_forecast, "wet_probability BETWEEN 0 AND 1"),
+        (models.climate_zones, "zone BETWEEN 1 AND 4"),
+        (models.homogenize_temperature, "tar_homogenized <=> tar_avg AND segment_no = 1"),
+        (models.sensor_fault_scores, "NOT isnan(fault_score) AND isnull(fault_score) = isnull(worst_measure)"),
+    ],
+)
+def test_models_stay_within_their_bounds_on_hostile_tables(spark, hostile_tables, query, rule):
+    assert values(query(spark, hostile_tables).selectExpr(f"{rule} AS holds").distinct(), "holds") == [True]

@@ -7,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from fieldsky.layouts import ERA3
+from fieldsky.plans.lakehouse import Lakehouse
 from fieldsky.queries import streams_sql
 from fieldsky.schema import LOGGER_FEED
 from fieldsky.sources.dataset import Dataset
@@ -29,8 +30,13 @@ def message(message_id, recorded, received, **measures):
     return {"message_id": message_id, "recorded_at": hour(recorded), "received_at": hour(received), **measures}
 
 
-def catch_up(job, schema):
-    job.start(job.lake.spark.readStream.schema(schema).parquet(f"{job.folder}/inbox")).awaitTermination()
+def catch_up(job, schema, after_batch=None):
+    stream = job.lake.spark.readStream.schema(schema).parquet(f"{job.folder}/inbox")
+    job.start(stream, after_batch=after_batch).awaitTermination()
+
+
+def die_before_spark_records_the_batch():
+    raise Interrupted("killed after the last commit")
 
 
 def deliver(job, rows):
@@ -67,6 +73,9 @@ def test_a_crash_at_any_commit_loses_and_doubles_nothing(spark, lake, hostile_ta
         crash = pytest.raises((StreamingQueryException, Interrupted), match="killed at commit")
         with interrupted_at_commit(number % commits + 1), crash:
             deliver(job, rows.where(F.expr(delivery) == number))
+        if number == 1:
+            with pytest.raises(StreamingQueryException, match="after the last commit"):
+                catch_up(job, rows.schema, die_before_spark_records_the_batch)
         catch_up(job, rows.schema)
     assert_matches_sql(job.result(), getattr(streams_sql, f"STREAM_{job.name.upper()}"), hostile_tables)
 
@@ -116,6 +125,17 @@ def test_alerts_come_at_once_and_old_spans_leave_no_state(spark, lake):
     assert values(remembered, "key.recorded_at") == [hour(200), hour(201)]
 
 
+def test_a_session_that_names_no_partitions_gets_one_state_store_per_core_and_stays_unchanged(spark, lake):
+    setting = "spark.sql.shuffle.partitions"
+    plain = spark.newSession()
+    plain.conf.unset(setting)
+    job = LatestConditions(Lakehouse(plain, lake.path))
+    send(job, message(1, 0, 0, tar_avg=20.0))
+    state = spark.read.format("state-metadata").load(f"{job.folder}/progress")
+    assert values(state, "numPartitions") == [spark.sparkContext.defaultParallelism]
+    assert plain.conf.get(setting, None) is None
+
+
 def test_a_record_must_be_beaten_and_untracked_ones_stay_silent(spark, lake):
     job = RecordAlerts(lake, observations(spark, [{"tar_avg": 30.0}, {"tar_avg": 10.0}]))
     send(job, message(1, 0, 0, tar_avg=30.0, chuva_mm=99.0), message(2, 1, 1, tar_avg=32.0))
