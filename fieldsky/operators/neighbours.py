@@ -16,15 +16,21 @@ _WIDENING = 4
 _RADII = 8
 
 
-def _search_radii(sites: DataFrame, max_km: float, crowded: int) -> list[float]:
-    """Rising radii that end at ``max_km`` and start where no cell of the search grid is crowded."""
+def _search_radii(sites: DataFrame, max_km: float, crowded: int, per_spot: int) -> list[float]:
+    """Rising radii that end at ``max_km`` and start where no cell of the search grid is crowded.
+
+    Once the search is narrowed at all, only ``per_spot`` stations on one spot lend values, so only they count.
+    """
     radii = [max_km / _WIDENING**step for step in range(_RADII)]
     cells = F.array(*[geo.grid_cell(F.col("position"), 2 * radius) for radius in radii])
+    lenders = F.when(F.col("step") == 0, F.col("count")).otherwise(F.least("count", F.lit(per_spot)))
     crowded_steps = (
-        sites.select(F.posexplode(cells).alias("step", "cell"))
-        .groupBy("step", "cell")
+        sites.groupBy("position")
         .count()
-        .where(F.col("count") > crowded)
+        .select("count", F.posexplode(cells).alias("step", "cell"))
+        .groupBy("step", "cell")
+        .agg(F.sum(lenders).alias("lenders"))
+        .where(F.col("lenders") > crowded)
         .agg(F.coalesce(F.max("step") + 1, F.lit(0)))
         .first()[0]
     )
@@ -70,7 +76,7 @@ def with_nearest_donors(
     seekers = values.select("station_id", "period")
     donors = values.where(F.col("value").isNotNull()).join(sites, "station_id")
 
-    *narrow_radii, _ = _search_radii(sites, max_km, crowded)
+    *narrow_radii, _ = _search_radii(sites, max_km, crowded, per_spot=count + 1)
     if narrow_radii:
         # No radius separates stations on one spot, but only the first few of them can be anyone's donor.
         donors = checkpoint(first_rows(donors, ["period", "position"], ["station_id"], count + 1))

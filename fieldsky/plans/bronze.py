@@ -94,7 +94,8 @@ def ingest(
 
     Finished past years are skipped without being decoded, unless ``force`` is set; ``year`` limits the run
     to one year. A bad sheet is reported and leaves its year's old rows in place. A large load commits a
-    few years at a time, so a restart goes on where it stopped.
+    few years at a time, so a restart goes on where it stopped. Due sheets are read twice, for their outcome
+    and for their rows, and must not be overwritten during the run.
     """
     now = now or datetime.now(UTC)
     current_year = current_year or in_zone(now, lake.zone).year
