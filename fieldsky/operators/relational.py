@@ -1,5 +1,6 @@
 """Joins, rankings and runs that stay balanced when one key holds much of a table."""
 
+import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
@@ -11,7 +12,12 @@ from fieldsky.functions.numeric import total
 
 BROADCAST_LIMIT_SETTING = "spark.fieldsky.broadcastLimitBytes"
 _DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
-_SALTS = 8
+_NEVER_HOT_ROWS = 100
+
+
+def spare_name() -> str:
+    """A name for a working column that no input column has."""
+    return f"working_{uuid.uuid4().hex}"
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -60,20 +66,48 @@ def shuffled(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
-def join_salted(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, spread_by: Column) -> DataFrame:
-    """Join through a shuffle that spreads a key's facts by another value, copying the lookup once per salt.
+def _hot_keys(rows_per_key: DataFrame) -> DataFrame | None:
+    """The keys with more than half a task's share of the rows, each with the number of its ``salts``.
+
+    By that definition there are fewer than two for each shuffle partition, so they can be broadcast.
+    """
+    spark = rows_per_key.sparkSession
+    rows = rows_per_key.agg(F.sum("count")).first()[0] or 0
+    share = max(_NEVER_HOT_ROWS, rows // (2 * int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    hot = rows_per_key.where(F.col("count") > share).withColumn("salts", F.ceil(F.col("count") / share)).drop("count")
+    return spark.createDataFrame(found, hot.schema) if rows > share and len(found := hot.toArrow()) else None
+
+
+def join_salted(
+    facts: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str,
+    spread_by: Column,
+    rows_per_key: DataFrame | None = None,
+) -> DataFrame:
+    """Join through a shuffle that spreads each hot key, by another value, over as many tasks as its rows need.
 
-    Both sides are shuffled afresh, so adaptive execution can split whatever skew is left.
+    Only the hot keys' lookup rows are copied. The facts are counted first, unless ``rows_per_key`` already has
+    the keys with their ``count``.
     """
-    salted = facts.withColumn("salt", F.pmod(spread_by, F.lit(_SALTS)))
-    copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-    return salted.join(shuffled(copies), [*on, "salt"], how).drop("salt")
+    hot = _hot_keys(facts.groupBy(*on).count() if rows_per_key is None else rows_per_key)
+    if hot is None:
+        return facts.join(lookup, list(on), how)
+
+    keys, salt = [spare_name() for _ in on], spare_name()
+    hot = F.broadcast(hot.select(*on, "salts").toDF(*keys, salt))
+    same_key = [F.col(name).eqNullSafe(F.col(key)) for name, key in zip(on, keys)]
+    salts = F.coalesce(salt, F.lit(1))
+    salted = facts.join(hot, same_key, "left").withColumn(salt, F.pmod(spread_by, salts))
+    copies = lookup.join(hot, same_key, "left").withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.drop(*keys).join(shuffled(copies.drop(*keys)), [*on, salt], how).drop(salt)
 
 
 def join_lookup(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join facts, whose keys may be hot, to a table that has few rows per key and is cheap to read twice.
 
-    The lookup is broadcast if it is measured to be small, and salted otherwise.
+    The lookup is broadcast if it is measured to be small. Otherwise the hot keys are salted.
     """
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(on), how)
