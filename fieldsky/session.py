@@ -1,17 +1,22 @@
 """The Spark session, and the shared scratch space that jobs use to cut lineage."""
 
+import os
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from pathlib import Path
 from urllib.parse import urlparse
 
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _SETTINGS = {
     "spark.ui.enabled": "false",
+    # Spark then drops the checkpoints that it has written as soon as nothing refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every Column costs more than planning the wide projections.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A few stations hold much of the data, so splitting a skewed join is worth one more shuffle.
@@ -24,6 +29,17 @@ def build_session(app_name: str = "fieldsky", settings: Mapping[str, str] | None
     return SparkSession.builder.appName(app_name).config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def send_to_workers(spark: SparkSession, model: object) -> Broadcast:
+    """Broadcast a model of bounded size. A Python worker keeps it, and what it derives from it, between tasks.
+
+    Workers also learn where this package lies, so that a checkout runs on one machine without being installed.
+    """
+    environment = spark.sparkContext.environment
+    folders = [*environment.get("PYTHONPATH", "").split(os.pathsep), str(Path(__file__).resolve().parents[1])]
+    environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, folders)))
+    return spark.sparkContext.broadcast(model)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as the cluster names it in ``spark.checkpoint.dir``.
 

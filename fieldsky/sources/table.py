@@ -6,13 +6,16 @@ new folder, and a small JSON manifest then names the folders that make up the ta
     <table>/write_id=<id>/<partition column>=<value>/part-*.parquet
     <table>/_manifest/0000000007.json
 
-Nothing is ever deleted, so running readers keep their files. A table takes one writer at a time.
+Nothing is ever deleted, so running readers keep their files. Manifests are numbered without gaps and must all be
+kept. A table takes one writer at a time.
 """
 
 import json
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +26,7 @@ from fieldsky.operators.relational import broadcast_if_small
 
 _WRITE_COLUMN = "write_id"
 _WHOLE_TABLE = ""
+_GENERATION_MARK = "-merged"
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -44,15 +48,11 @@ class _Files:
         self._folder = folder
         self._fs = self._path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def _matches(self, pattern: str) -> Sequence:
-        return self._fs.globStatus(self._path(self._folder, pattern)) or []
-
     def names(self, pattern: str) -> list[str]:
-        return [status.getPath().getName() for status in self._matches(pattern)]
+        return [status.getPath().getName() for status in self._fs.globStatus(self._path(self._folder, pattern)) or []]
 
-    def last_name(self, pattern: str) -> str | None:
-        matches = self._matches(pattern)
-        return matches[len(matches) - 1].getPath().getName() if matches else None
+    def exists(self, name: str) -> bool:
+        return self._fs.exists(self._path(self._folder, name))
 
     def read(self, name: str) -> bytes:
         stream = self._fs.open(self._path(self._folder, name))
@@ -72,6 +72,15 @@ class _Files:
         return not self._fs.exists(final) and self._fs.rename(draft, final)
 
 
+def _manifest_name(version: int) -> str:
+    return f"{version:010d}.json"
+
+
+def _generation(folder: str) -> int:
+    """How many times the rows of a folder have been merged."""
+    return int(folder.partition("/")[0].partition(_GENERATION_MARK)[2] or 0)
+
+
 class Manifest:
     """A small JSON document in a folder, replaced by writing its next numbered version."""
 
@@ -80,14 +89,22 @@ class Manifest:
         self._files = _Files(spark, f"{folder}/_manifest")
 
     def load(self) -> dict:
-        """The latest document, with its number under ``version``; only that, as 0, if there is none."""
-        name = self._files.last_name("*.json")
-        return json.loads(self._files.read(name)) if name else {"version": 0}
+        """The latest document, with its number under ``version``; only that, as 0, if there is none.
+
+        The number is found by doubling and bisection, so the folder is never listed.
+        """
+
+        def unwritten(version: int) -> bool:
+            return not self._files.exists(_manifest_name(version))
+
+        beyond = next(filter(unwritten, (1 << power for power in count())))
+        latest = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=unwritten) - 1
+        return json.loads(self._files.read(_manifest_name(latest))) if latest else {"version": 0}
 
     def update(self, loaded: dict, **changes: object) -> None:
         """Store ``loaded`` with changes, unless someone else has stored a version since it was loaded."""
         document = {**loaded, **changes, "version": loaded["version"] + 1}
-        if not self._files.create(f"{document['version']:010d}.json", json.dumps(document).encode()):
+        if not self._files.create(_manifest_name(document["version"]), json.dumps(document).encode()):
             raise ConcurrentWriteError(f"{self._folder} was changed by another writer")
 
 
@@ -102,6 +119,9 @@ class Table:
 
     Every write takes the streaming ``batch`` that it belongs to, if any, and does nothing when that batch
     is run a second time.
+
+    Once additions have left ``merge_after`` folders of one generation in a partition, they are merged into one
+    of the next. A partition's folders, and the times that a row is rewritten, thus grow only logarithmically.
     """
 
     spark: SparkSession
@@ -111,6 +131,7 @@ class Table:
     sort_by: tuple[str, ...] = ()
     required: tuple[str, ...] = ()
     on_change: Callable[[], None] | None = None
+    merge_after: int = 8
 
     def exists(self) -> bool:
         """Whether the table has been written, with or without rows."""
@@ -194,12 +215,19 @@ class Table:
         names = _Files(self.spark, f"{self.path}/{write}").names(f"{self.partition_by}=*")
         return {name.partition("=")[2]: f"{write}/{name}" for name in names}
 
+    @staticmethod
+    def _folders_in(state: dict, partitions: Iterable[object] | None) -> list[str]:
+        wanted = state["folders"] if partitions is None else sorted({str(value) for value in partitions})
+        return [folder for value in wanted for folder in state["folders"].get(value, ())]
+
     def _read(self, state: dict, partitions: Iterable[object] | None) -> DataFrame:
+        return self._read_folders(state, self._folders_in(state, partitions))
+
+    def _read_folders(self, state: dict, folders: Iterable[str]) -> DataFrame:
         if not self.schema and not state["version"]:
             raise FileNotFoundError(f"No table has been written to {self.path}")
         schema = StructType.fromDDL(self.schema) if self.schema else StructType.fromJson(state["schema"])
-        wanted = state["folders"] if partitions is None else sorted({str(value) for value in partitions})
-        paths = [f"{self.path}/{folder}" for value in wanted for folder in state["folders"].get(value, ())]
+        paths = [f"{self.path}/{folder}" for folder in folders]
         if not paths:
             return self.spark.createDataFrame([], schema).limit(0)
         reader = self.spark.read.schema(StructType(list(schema)).add(_WRITE_COLUMN, "string"))
@@ -220,19 +248,33 @@ class Table:
     def _write(self, state: dict, rows: DataFrame, emptied: Iterable[object], batch: Batch | None) -> None:
         if self._holds(state, batch):
             return
+        state = self._commit(state, rows, set(self._folders_in(state, emptied)), batch)
+        for generation in count():
+            alike = ([name for name in names if _generation(name) == generation] for names in state["folders"].values())
+            if not (due := {name for names in alike if len(names) >= self.merge_after for name in names}):
+                break
+            merged = self._read_folders(state, due).hint("rebalance", *self._partitioning)
+            state = self._commit(state, merged, due, None, f"{_GENERATION_MARK}{generation + 1}")
+        if self.on_change:
+            self.on_change()
+
+    def _commit(self, state: dict, rows: DataFrame, replaced: set[str], batch: Batch | None, mark: str = "") -> dict:
+        """Write ``rows`` to a new folder, publish it in place of the ``replaced`` ones, and return the new state."""
         if self.schema:
             rows = self._in_schema(rows)
         rows = rows.withColumns({name: self._never_null(name) for name in (*self.required, *self._partitioning)})
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self._partitioning, *self.sort_by)
-        write = f"{_WRITE_COLUMN}={uuid.uuid4().hex}"
+        write = f"{_WRITE_COLUMN}={uuid.uuid4().hex}{mark}"
         rows.write.partitionBy(*self._partitioning).parquet(f"{self.path}/{write}")
 
-        dropped = {str(value) for value in emptied}
-        folders = {value: list(names) for value, names in state["folders"].items() if value not in dropped}
+        kept = {value: [name for name in names if name not in replaced] for value, names in state["folders"].items()}
         for value, folder in self._folders_of(write).items():
-            folders.setdefault(value, []).append(folder)
-        batches = {**state["batches"], batch.query_id: batch.number} if batch else state["batches"]
-        Manifest(self.spark, self.path).update(state, folders=folders, batches=batches, schema=rows.schema.jsonValue())
-        if self.on_change:
-            self.on_change()
+            kept.setdefault(value, []).append(folder)
+        changes = {
+            "folders": {value: names for value, names in kept.items() if names},
+            "batches": {**state["batches"], batch.query_id: batch.number} if batch else state["batches"],
+            "schema": rows.schema.jsonValue(),
+        }
+        Manifest(self.spark, self.path).update(state, **changes)
+        return {**state, **changes, "version": state["version"] + 1}

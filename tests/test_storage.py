@@ -2,6 +2,7 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from unittest import mock
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -76,6 +77,23 @@ def test_compacting_merges_appends_and_remembers_their_batches(stored, rows):
     assert stored.has_batch(Batch("a", 0))
 
 
+def test_many_appends_leave_few_folders_and_rewrite_little(spark, tmp_path, rows):
+    log = Table(spark, str(tmp_path / "log"), SCHEMA, merge_after=3)
+    for number in range(14):
+        log.append(rows((number, "new", 2020)), Batch("a", number))
+        assert len(log.read().inputFiles()) <= 4
+    assert values(log.read(), "id") == list(range(14)) and log.has_batch(Batch("a", 13))
+    assert spark.read.parquet(log.path).count() == 14 + 12 + 9
+
+
+def test_the_latest_manifest_is_found_without_listing_them(spark, tmp_path):
+    manifest = Manifest(spark, str(tmp_path))
+    with mock.patch("fieldsky.sources.table._Files.names", side_effect=AssertionError("listed")):
+        for version in range(70):
+            assert (loaded := manifest.load())["version"] == version
+            manifest.update(loaded)
+
+
 def test_the_slower_of_two_writers_is_refused(spark, tmp_path):
     manifest = Manifest(spark, str(tmp_path))
     seen_by_both = manifest.load()
