@@ -4,22 +4,24 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldsky import schema
-from fieldsky.functions.clock import STATION_ZONE
+from fieldsky.functions.clock import STATION_ZONE, in_zone
 from fieldsky.layouts import ERA3
 from fieldsky.operators import checks, inventory, paging
+from fieldsky.operators.relational import stack
 from fieldsky.operators.sheets import LOADED
 from fieldsky.plans import bronze, silver, transform, verify
-from fieldsky.plans.lakehouse import ENVIRONMENTS, Lakehouse
+from fieldsky.plans.lakehouse import ENVIRONMENTS, LAYERS, Lakehouse
 from fieldsky.plans.marts import CROPS, MART_NAMES, SILVER, TABLE, VIEW, find_mart
 from fieldsky.queries import browse, climate, conform, exploration, marts, models, quality, runs, sheets, streams
-from fieldsky.session import build_session
+from fieldsky.session import build_session, cached
 from fieldsky.sources.seeds import read_crop_seed
-from fieldsky.sources.sheets import delimited_text, excel_workbooks, read_sheet_folder
+from fieldsky.sources.sheets import SheetFiles, delimited_text, excel_workbooks, read_sheet_folder, read_sheet_table
 from fieldsky.streaming.feed import FeedIntake, LatestConditions, LiveDailySummary
 from fieldsky.streaming.layers import BronzeToSilver, SheetIngest
 from fieldsky.streaming.rain import RainAlerts, RainEvents
@@ -44,26 +46,62 @@ def _show(rows: DataFrame, count: int = _SHOWN_ROWS) -> None:
     rows.show(count, truncate=False)
 
 
+def _print_all(rows: DataFrame) -> None:
+    """Print every row, however many, as tab-separated text. Only one partition is held at a time."""
+    print(*rows.columns, sep="\t")
+    for row in rows.toLocalIterator():
+        print(*("" if value is None else value for value in row), sep="\t")
+
+
 def _lake(spark: SparkSession, args: argparse.Namespace) -> Lakehouse:
     return Lakehouse(spark, args.root, args.env, args.zone)
 
 
-def _ingest(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Load the pending sheets into bronze. Bad sheets are reported and do not fail the run."""
+def _sheet_files(spark: SparkSession, args: argparse.Namespace) -> SheetFiles:
     if args.sheet_table:
-        files = spark.read.schema(schema.SHEET_FILES).parquet(args.sheet_table)
-    else:
-        files = read_sheet_folder(spark, args.sheet_folder, args.station)
-    outcomes = bronze.ingest(
+        return read_sheet_table(spark, args.sheet_table)
+    return read_sheet_folder(spark, args.sheet_folder, args.station)
+
+
+def _listed_stations(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
+    return spark.read.schema(schema.STATIONS).parquet(args.stations) if args.stations else None
+
+
+def _ingest(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Load the pending sheets into bronze and account for every year. Bad or missing sheets do not fail the run."""
+    report = bronze.ingest_and_report(
         _lake(spark, args),
-        files,
+        _sheet_files(spark, args),
+        _listed_stations(spark, args),
         current_year=args.current_year,
         year=args.year,
         force=args.force,
         sheet_format=excel_workbooks() if args.excel else delimited_text(args.delimiter),
     )
-    _show(outcomes.groupBy("status").agg(F.count("*").alias("tables"), F.sum("row_count").alias("rows")))
-    _show(outcomes.where(F.col("status") != LOADED).select("station_id", "table_name", "status", "source_url"))
+    with cached(report):
+        if args.report:
+            report.write.parquet(args.report)
+        else:
+            _print_all(report.orderBy(*inventory.STATION_YEAR, "source_url"))
+        _show(report.groupBy("outcome").agg(F.count("*").alias("years"), F.sum("rows_written").alias("rows")))
+    return 0
+
+
+def _pending(spark: SparkSession, args: argparse.Namespace) -> int:
+    """List the years that a load would fetch, why, and whether a sheet is at hand. Nothing is loaded."""
+    catalog, files = _lake(spark, args).catalog.read(), _sheet_files(spark, args).listing
+    named = (rows.select("station_id") for rows in (_listed_stations(spark, args), catalog, files) if rows is not None)
+    current_year = args.current_year or in_zone(datetime.now(UTC), args.zone).year
+    pending = inventory.pending_sources(stack(named).dropna().distinct(), catalog, files, current_year, args.force)
+    _print_all(pending.orderBy(*inventory.STATION_YEAR))
+    return 0
+
+
+def _bad_sheets(spark: SparkSession, args: argparse.Namespace) -> int:
+    """List every sheet that any load, scheduled or live, could not take in."""
+    bad = _lake(spark, args).load_log.read().where(F.col("status") != LOADED)
+    columns = ["ingested_at", "station_id", "table_name", "status", "source_url"]
+    _print_all(bad.select(*columns).orderBy(*columns))
     return 0
 
 
@@ -125,13 +163,39 @@ def _spot_check(spark: SparkSession, args: argparse.Namespace) -> int:
     return 0
 
 
+def _reconcile(spark: SparkSession, args: argparse.Namespace) -> int:
+    """List the stations whose stored marts no longer follow from silver. The exit status is 1 if there are any."""
+    with cached(verify.reconcile_marts(_lake(spark, args).gold).where(~F.col("in_step"))) as behind:
+        _print_all(behind.orderBy("station_id", "table_name"))
+        return 0 if behind.isEmpty() else 1
+
+
+def _control(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Publish the quality-controlled archive, and count the values that it withholds."""
+    flags = silver.publish_controlled(_lake(spark, args)).select(F.explode("flags").alias("flag"))
+    _print_all(flags.groupBy("flag").count().orderBy("flag"))
+    return 0
+
+
+def _sql(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Run a statement over the tables of all layers, which are named <env>_<layer>_<table>."""
+    _lake(spark, args).attach()
+    _print_all(spark.sql(args.statement))
+    return 0
+
+
 def _tables(spark: SparkSession, args: argparse.Namespace) -> int:
-    """List what a layer holds. Bronze is shown as rows per year and as an overview per station."""
+    """List what a layer holds. Bronze is shown per year, per station and per table."""
     lake = _lake(spark, args)
+    if args.counts:
+        tables = {(args.layer, name): rows for name, rows in lake.tables_of(args.layer).items()}
+        _print_all(verify.table_sizes(spark, tables).orderBy("table_name"))
+        return 0
     if args.layer == "bronze":
-        counts = inventory.table_row_counts(lake.catalog.read(), lake.bronze())
-        _show(inventory.rows_per_year(counts).orderBy("source_year"))
-        _show(inventory.load_overview(counts).orderBy("station_id"))
+        with cached(inventory.table_row_counts(lake.catalog.read(), lake.bronze())) as counts:
+            _print_all(inventory.rows_per_year(counts).orderBy("source_year"))
+            _print_all(inventory.load_overview(counts).orderBy("station_id"))
+            _print_all(counts.orderBy("station_id", "table_name"))
         return 0
     name, table = (SILVER, lake.silver) if args.layer == "silver" else (CROPS, lake.gold.crops)
     kinds = ({name: TABLE} if table.exists() else {}) | (lake.gold.published() if args.layer == "gold" else {})
@@ -177,17 +241,24 @@ def _lake_options() -> argparse.ArgumentParser:
     return options
 
 
-def _ingest_options() -> argparse.ArgumentParser:
+def _sheet_options() -> argparse.ArgumentParser:
     options = argparse.ArgumentParser(add_help=False)
     source = options.add_mutually_exclusive_group(required=True)
     source.add_argument("--sheet-folder", help="sheet files as <station id>/<name with the year>")
     source.add_argument("--sheet-table", help="a Parquet table of downloads")
     options.add_argument("--station", type=int, help="take all files of the folder as this station's")
+    options.add_argument("--stations", help="a Parquet table of the stations that should have sheets")
+    options.add_argument("--current-year", type=int, help="the year that is always reloaded (default: by the clock)")
+    options.add_argument("--force", action="store_true", help="reload finished years too")
+    return options
+
+
+def _ingest_options() -> argparse.ArgumentParser:
+    options = argparse.ArgumentParser(add_help=False, parents=[_sheet_options()])
     options.add_argument("--delimiter", default=";", help="what separates the cells of a line")
     options.add_argument("--excel", action="store_true", help="the sheets are Excel workbooks, not text")
     options.add_argument("--year", type=int, help="load this year only")
-    options.add_argument("--current-year", type=int, help="the year that is always reloaded (default: by the clock)")
-    options.add_argument("--force", action="store_true", help="reload finished years too")
+    options.add_argument("--report", help="write the report to this new Parquet folder instead of printing it")
     return options
 
 
@@ -218,7 +289,15 @@ def build_parser() -> argparse.ArgumentParser:
     command("quarantine", _quarantine, lake)
     command("test", _test, lake)
     command("spot-check", _spot_check, lake).add_argument("--station", type=int, required=True)
-    command("tables", _tables, lake).add_argument("layer", choices=("bronze", "silver", "gold"))
+    command("pending", _pending, lake, _sheet_options())
+    command("bad-sheets", _bad_sheets, lake)
+    command("reconcile", _reconcile, lake)
+    command("quality-control", _control, lake)
+    command("sql", _sql, lake).add_argument("statement")
+
+    tables = command("tables", _tables, lake)
+    tables.add_argument("layer", choices=LAYERS)
+    tables.add_argument("--counts", action="store_true", help="read every table and count its rows and stations")
 
     stream = command("stream", _stream, lake)
     stream.add_argument("job", choices=_LIVE_JOBS)

@@ -83,8 +83,8 @@ LAYOUTS = (ERA1A, ERA1B, ERA2, ERA3)
 EQUIPMENT_ERAS = tuple(layout.equipment_era for layout in LAYOUTS)
 KNOWN_CELLS = tuple(dict.fromkeys(cell for layout in LAYOUTS for cell in layout.cells))
 
-# The lower-cased sheet header that feeds each layout column. All but two bear its name.
-HEADER_OF_CELL = {cell: cell for cell in KNOWN_CELLS} | {"timestamp_text": "timestamp", "record_no": "record"}
+# A sheet column feeds the layout column that bears its lower-cased name. These two names feed one as well.
+CELL_OF_ALIAS = {"timestamp": "timestamp_text", "record": "record_no"}
 
 
 @dataclass(frozen=True)

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from itertools import combinations_with_replacement
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldsky.functions import cells, headers
@@ -100,23 +100,31 @@ def daily_profile(readings: DataFrame) -> DataFrame:
     )
 
 
-def correlation_matrix(days: DataFrame, figures: Sequence[str] = PROFILE_FIGURES) -> DataFrame:
+def correlation_matrix(
+    days: DataFrame, figures: Sequence[str] = PROFILE_FIGURES, any_magnitude: bool = False
+) -> DataFrame:
     """Per station, Pearson's correlation of every ordered pair of figures over the days that have both.
 
     It is null, never NaN, where either figure is constant on those days. Half of the matrix is computed
-    and then mirrored.
+    and then mirrored. Figures that no range check has bounded need ``any_magnitude``: each is then divided
+    by its largest value first, so that no square overflows.
     """
     firsts, seconds = (F.lit(list(side)) for side in zip(*combinations_with_replacement(range(len(figures)), 2)))
-    samples = days.select("station_id", F.array(*figures).alias("values")).select(
-        "*", F.inline(F.arrays_zip(firsts.alias("i"), seconds.alias("j")))
-    )
+    days = days.select("station_id", F.array(*figures).alias("values"))
+    pairs = F.inline(F.arrays_zip(firsts.alias("i"), seconds.alias("j")))
+    samples = (days.repartition("station_id") if any_magnitude else days).select("*", pairs)
     first, second = F.get("values", "i"), F.get("values", "j")
     a, b = F.when(second.isNotNull(), first), F.when(first.isNotNull(), second)
 
     def varies(value: Column) -> Column:
         return F.max(value) - F.min(value) > NOISE
 
-    pearson = F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))
+    def scaled(value: Column) -> Column:
+        largest = F.max(F.abs(value)).over(Window.partitionBy("station_id", "i", "j"))
+        return value / F.greatest(largest, F.lit(1.0)) if any_magnitude else value
+
+    samples = samples.withColumns({"x": scaled(a), "y": scaled(b)})
+    pearson = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
     exact = F.when(F.col("i") == F.col("j"), 1.0).otherwise(clamp(pearson, -1.0, 1.0))
     half = samples.groupBy("station_id", "i", "j").agg(
         F.count(a).alias("n_days"), F.when(varies(a) & varies(b) & ~F.isnan(pearson), exact).alias("corr")

@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldsky.functions.clock import hours
+from fieldsky.functions.clock import STATION_ZONE, hours, local_year
 from fieldsky.layouts import ERA3
 from fieldsky.operators.conform import mask_out_of_range
-from fieldsky.operators.relational import broadcast_if_small, first_rows
+from fieldsky.operators.relational import first_rows, fits_broadcast, stack
 from fieldsky.schema import FEED_MEASURES, MEASURES, OBSERVATION_COLUMNS
 
 LATE_AFTER_HOURS = 48
@@ -36,13 +36,26 @@ def last_corrections(messages: DataFrame) -> DataFrame:
 
 
 def feed_observations(feed: DataFrame) -> DataFrame:
-    """The feed's final word on each station and instant, as silver rows."""
+    """The feed's final word on each station and instant, as silver rows with ``received_at`` and ``message_id``."""
     unsent = dict.fromkeys(MEASURES[len(FEED_MEASURES) :], F.lit(None).cast("double"))
     labels = {"equipment_era": F.lit(ERA3.equipment_era), "source_url": F.lit(None).cast("string")}
-    return last_corrections(usable_messages(feed)).withColumns({**unsent, **labels}).select(*OBSERVATION_COLUMNS)
+    winners = last_corrections(usable_messages(feed)).withColumns({**unsent, **labels})
+    return winners.select(*OBSERVATION_COLUMNS, "received_at", "message_id")
 
 
-def overlay(observations: DataFrame, corrections: DataFrame) -> DataFrame:
+def uncorrected(observations: DataFrame, corrections: DataFrame, zone: str = STATION_ZONE) -> DataFrame:
+    """The observations whose station and instant have no correction.
+
+    If the corrections are too many to broadcast, only the observations of their local years are shuffled.
+    """
+    corrected = corrections.select(*INSTANT)
+    if fits_broadcast(corrected):
+        return observations.join(F.broadcast(corrected), INSTANT, "left_anti")
+    year = local_year("recorded_at", zone)
+    touched = year.isin([row[0] for row in corrected.select(year).distinct().collect()])
+    return stack([observations.where(~touched), observations.where(touched).join(corrected, INSTANT, "left_anti")])
+
+
+def overlay(observations: DataFrame, corrections: DataFrame, zone: str = STATION_ZONE) -> DataFrame:
     """The observations with all rows of each corrected station and instant replaced by the correction."""
-    corrected = broadcast_if_small(corrections.select(*INSTANT))
-    return observations.join(corrected, INSTANT, "left_anti").unionByName(corrections, allowMissingColumns=True)
+    return stack([uncorrected(observations, corrections, zone), corrections])

@@ -9,12 +9,34 @@ from fieldsky.operators.conform import Bronze, per_layout
 from fieldsky.operators.sheets import TABLE_PREFIX, table_of, tables_of
 
 STATION_YEAR = ["station_id", "source_year"]
+SKIPPED, NO_SHEET = "skipped", "no_sheet"
 
 
 def _year_in(table_name: str) -> Column:
     return F.regexp_extract(table_name, TABLE_PREFIX + "([0-9]{4})", 1).try_cast("int")
 
 
+def _listed_tables(catalog: DataFrame) -> DataFrame:
+    """How many of each station-year's own tables are ``listed``."""
+    return (
+        catalog.select("station_id", "table_name", _year_in("table_name").alias("source_year"))
+        .where(F.array_contains(tables_of(F.col("source_year")), F.col("table_name")))
+        .groupBy(*STATION_YEAR)
+        .agg(F.count("*").alias("listed"))
+    )
+
+
+def finished_years(catalog: DataFrame) -> DataFrame:
+    """The station-years for which the catalog lists all tables."""
+    return _listed_tables(catalog).where(F.col("listed") >= F.size(tables_of(F.col("source_year")))).drop("listed")
+
+
+def expected_years(stations: DataFrame, current_year: int, first_year: int = FIRST_YEAR) -> DataFrame:
+    """Every station with every year for which it should have a sheet."""
+    years = F.lit(list(range(first_year, current_year + 1))).cast("array<int>")
+    return stations.select("station_id", F.explode(years).alias("source_year"))
+
+
 def due_years(station_years: DataFrame, catalog: DataFrame, current_year: int, force: bool = False) -> DataFrame:
     """The station-years that a load has to fetch, each with its ``reason``.
 
@@ -22,19 +44,13 @@ def due_years(station_years: DataFrame, catalog: DataFrame, current_year: int, f
     is always due.
     """
     year, listed = F.col("source_year"), F.col("listed")
-    finished_tables = (
-        catalog.select("station_id", "table_name", _year_in("table_name").alias("source_year"))
-        .where(F.array_contains(tables_of(year), F.col("table_name")))
-        .groupBy(*STATION_YEAR)
-        .agg(F.count("*").alias("listed"))
-    )
     reason = (
         F.when(year >= current_year, "current_year")
         .when(listed.isNull(), "missing")
         .when(listed < F.size(tables_of(year)), "incomplete")
         .when(F.lit(force), "forced")
     )
-    classified = station_years.join(finished_tables, STATION_YEAR, "left").withColumn("reason", reason)
+    classified = station_years.join(_listed_tables(catalog), STATION_YEAR, "left").withColumn("reason", reason)
     return classified.where(F.col("reason").isNotNull()).drop("listed")
 
 
@@ -47,13 +63,32 @@ def pending_sources(
     first_year: int = FIRST_YEAR,
 ) -> DataFrame:
     """The due years of every listed station, and whether any sheet for them has been downloaded."""
-    years = F.lit(list(range(first_year, current_year + 1))).cast("array<int>")
-    expected = stations.select("station_id", F.explode(years).alias("source_year"))
     downloaded = files.select(*STATION_YEAR, F.lit(True).alias("file_available")).distinct()
-    due = due_years(expected, catalog, current_year, force)
+    due = due_years(expected_years(stations, current_year, first_year), catalog, current_year, force)
     return due.join(downloaded, STATION_YEAR, "left").fillna({"file_available": False})
 
 
+def load_report(expected: DataFrame, skipped: DataFrame, outcomes: DataFrame, catalog: DataFrame) -> DataFrame:
+    """What a load did about each expected station-year, and whether the ``catalog`` after it has all its tables.
+
+    The ``outcome`` is the status of the sheet that was tried, or else ``skipped`` or ``no_sheet``.
+    """
+    tried = outcomes.groupBy(*STATION_YEAR, "status", "file_id", "source_url").agg(F.sum("row_count").alias("written"))
+    return (
+        expected.join(tried, STATION_YEAR, "left")
+        .join(skipped.withColumn("untried", F.lit(SKIPPED)), STATION_YEAR, "left")
+        .join(finished_years(catalog).withColumn("finished", F.lit(True)), STATION_YEAR, "left")
+        .select(
+            *STATION_YEAR,
+            F.coalesce("status", "untried", F.lit(NO_SHEET)).alias("outcome"),
+            "file_id",
+            F.col("written").alias("rows_written"),
+            F.col("finished").isNotNull().alias("in_bronze"),
+            "source_url",
+        )
+    )
+
+
 def stored_row_counts(bronze: Bronze) -> DataFrame:
     """The number of rows in each station's bronze tables that have any."""
 

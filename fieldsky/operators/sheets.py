@@ -11,16 +11,16 @@ from pyspark.sql import functions as F
 
 from fieldsky.functions import headers
 from fieldsky.functions.numeric import first_match
-from fieldsky.layouts import HEADER_OF_CELL, KNOWN_CELLS, LAYOUTS, SECTIONS_UNTIL, Layout, Section
-from fieldsky.operators.relational import broadcast_if_small, rows_of
-from fieldsky.sources.sheets import SEMICOLON_TEXT, SheetFormat
+from fieldsky.layouts import CELL_OF_ALIAS, KNOWN_CELLS, LAYOUTS, SECTIONS_UNTIL, Layout, Section
+from fieldsky.operators.relational import rows_of
+from fieldsky.sources.sheets import SEMICOLON_TEXT, Downloads, SheetFiles, SheetFormat, is_placed
 
 LOADED, FAILED, UNREADABLE = "loaded", "failed", "unreadable"
+# A file whose path gives no station or no year.
+UNPLACED = "unplaced"
 TABLE_PREFIX = "raw_"
 FILE_COLUMNS = ("file_id", "station_id", "source_year", "source_url", "fetched_at")
 
-# Up to this many chosen files are named in a filter that reaches the scan.
-PUSHED_FILE_IDS = 10_000
 _ALL_ROWS = 1 << 30
 
 
@@ -53,36 +53,29 @@ def table_of(year: Column, layout: Layout) -> Column:
     return F.concat(F.lit(TABLE_PREFIX), year, suffix)
 
 
-def latest_downloads(files: DataFrame) -> DataFrame:
-    """The ``fetched_at`` and ``file_id`` of each station-year's newest download. No content is read."""
-    newest = files.groupBy("station_id", "source_year").agg(F.max(F.struct("fetched_at", "file_id")).alias("newest"))
-    return newest.select("station_id", "source_year", "newest.*")
+def latest_downloads(listing: DataFrame) -> DataFrame:
+    """Of a listing without content, the row of each station-year's newest download."""
+    key, version = ["station_id", "source_year"], ["fetched_at", "file_id"]
+    newest = F.max(F.struct(*version, *listing.drop(*key, *version).columns)).alias("newest")
+    return listing.where(is_placed()).groupBy(*key).agg(newest).select(*key, "newest.*")
 
 
-def only_files(files: DataFrame, chosen: DataFrame, pushed_ids: int = PUSHED_FILE_IDS) -> DataFrame:
-    """The files whose ``file_id`` is in ``chosen``. A short list becomes a filter, so the rest stay unread."""
-    chosen = chosen.select("file_id")
-    ids = [str(row.file_id) for row in chosen.limit(pushed_ids + 1).collect()]
-    if len(ids) > pushed_ids:
-        return files.join(broadcast_if_small(chosen), "file_id", "left_semi")
-    return files.where(f"file_id IN ({', '.join(ids)})" if ids else "false")
-
-
-def scan_sheets(files: DataFrame, sheet_format: SheetFormat = SEMICOLON_TEXT) -> DataFrame:
-    """Every file's rows of cells, numbered from 0. An unreadable file gives one row, -1, with an ``error``."""
+def scan_sheets(files: Downloads, sheet_format: SheetFormat = SEMICOLON_TEXT) -> DataFrame:
+    """Every file's rows of cells, numbered from 0. An unreadable or unplaced file gives row -1, with an ``error``."""
     lines = F.coalesce(sheet_format.lines(F.col("content")), F.array(F.lit(None).cast("string")))
-    unreadable = F.col("line").isNull()
-    return files.select(*FILE_COLUMNS, F.posexplode(lines).alias("row_idx", "line")).select(
+    unread = F.col("line").isNull()
+    rows = SheetFiles.of(files).read_all().select(*FILE_COLUMNS, F.posexplode(lines).alias("row_idx", "line"))
+    return rows.select(
         "file_id",
-        F.when(unreadable, -1).otherwise(F.col("row_idx")).alias("row_idx"),
+        F.when(unread, -1).otherwise(F.col("row_idx")).alias("row_idx"),
         "station_id",
         "source_year",
         sheet_format.cells(F.col("line")).alias("cells"),
-        F.when(unreadable, UNREADABLE).alias("error"),
+        F.when(unread & is_placed(), UNREADABLE).when(unread, UNPLACED).alias("error"),
     )
 
 
-def sheet_sections(files: DataFrame, sheet_format: SheetFormat = SEMICOLON_TEXT) -> DataFrame:
+def sheet_sections(files: Downloads, sheet_format: SheetFormat = SEMICOLON_TEXT) -> DataFrame:
     """One row per file and expected section, with its header, its ``data_lines`` and the file's ``status``.
 
     A file is ``loaded`` if every section has its header row and distinct column names. Otherwise all its
@@ -100,7 +93,9 @@ def sheet_sections(files: DataFrame, sheet_format: SheetFormat = SEMICOLON_TEXT)
     header_columns = ("raw_headers", "clean_names", "column_names")
     data_lines = F.slice(lines, section["first_row"] + 1, section["max_rows"])
     return (
-        files.select(
+        SheetFiles.of(files)
+        .read_all()
+        .select(
             *FILE_COLUMNS,
             sheet_format.lines(F.col("content")).alias("lines"),
             sections_of(F.col("source_year")).alias("section"),
@@ -122,9 +117,13 @@ def sheet_sections(files: DataFrame, sheet_format: SheetFormat = SEMICOLON_TEXT)
     )
 
 
-def latest_sections(files: DataFrame, sheet_format: SheetFormat = SEMICOLON_TEXT) -> DataFrame:
+def latest_sections(
+    files: Downloads, sheet_format: SheetFormat = SEMICOLON_TEXT, from_year: int = 0, with_data: bool = True
+) -> DataFrame:
     """The sections of each station-year's newest download. An older download is no fallback."""
-    return sheet_sections(only_files(files, latest_downloads(files)), sheet_format)
+    files, unwanted = SheetFiles.of(files), () if with_data else ("data_lines",)
+    chosen = latest_downloads(files.listing.where(F.col("source_year") >= from_year))
+    return files.read(chosen, lambda batch: sheet_sections(batch, sheet_format).drop(*unwanted))
 
 
 def sheet_headers(sections: DataFrame) -> DataFrame:
@@ -170,14 +169,19 @@ def to_bronze_columns(sections: DataFrame, ingested_at: str, sheet_format: Sheet
     A cell that the section's layout knows gets the column of its lower-cased name; the leftmost of several
     wins. All others go into the map ``other_cells``. Names are looked up once per section, not per row.
     """
+
+    def cell_fed_by(header: Column) -> Column:
+        name = F.lower(header)
+        return first_match(((name == alias, cell) for alias, cell in CELL_OF_ALIAS.items()), name)
+
     wanted = first_match(
-        (F.col("layout") == layout.name, ",".join(HEADER_OF_CELL[c] if c in layout.cells else "" for c in KNOWN_CELLS))
+        (F.col("layout") == layout.name, ",".join(cell if cell in layout.cells else "" for cell in KNOWN_CELLS))
         for layout in LAYOUTS
     )
-    known = F.transform(F.split(wanted, ","), lambda name: F.array_position("lower_names", name).cast("int") - 1)
+    known = F.transform(F.split(wanted, ","), lambda name: F.array_position("fed_cells", name).cast("int") - 1)
     resolved = (
         sections.where(F.col("status") == LOADED)
-        .withColumn("lower_names", F.transform("column_names", F.lower))
+        .withColumn("fed_cells", F.transform("column_names", cell_fed_by))
         .withColumn("known", known)
         .withColumn("others", F.array_except(F.sequence(F.lit(0), F.size("column_names") - 1), "known"))
         .withColumn("other_names", F.transform("others", lambda position: F.get("column_names", position)))

@@ -13,9 +13,9 @@ from fieldsky.functions.clock import DAY_SECONDS, epoch_seconds
 SLICE_SECONDS = 7 * DAY_SECONDS
 
 
-def slice_number(slice_seconds: Column | int, shift: int = 0) -> Column:
-    """The number of the slice that holds ``recorded_at`` plus ``shift`` seconds."""
-    return F.floor((epoch_seconds("recorded_at") + shift) / slice_seconds)
+def slice_number(slice_seconds: Column | int, shift: int = 0, moment: str = "recorded_at") -> Column:
+    """The number of the slice that holds a moment plus ``shift`` seconds."""
+    return F.floor((epoch_seconds(moment) + shift) / slice_seconds)
 
 
 def overlapping_slices(readings: DataFrame, slice_seconds: int, before: int = 0, after: int = 0) -> DataFrame:

@@ -6,18 +6,19 @@ stops in between loads those sheets again, which replaces their rows and never d
 
 from collections.abc import Iterator
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldsky.functions.clock import in_zone, timestamp_literal
-from fieldsky.layouts import HEADER_OF_CELL, Layout
-from fieldsky.operators import sheets
+from fieldsky.layouts import CELL_OF_ALIAS, KNOWN_CELLS, Layout
+from fieldsky.operators import inventory, sheets
 from fieldsky.operators.conform import Bronze, per_layout
-from fieldsky.operators.inventory import due_years
+from fieldsky.operators.relational import stack
 from fieldsky.plans.lakehouse import Lakehouse
 from fieldsky.session import checkpoint
-from fieldsky.sources.sheets import SEMICOLON_TEXT, SheetFormat
+from fieldsky.sources.sheets import SEMICOLON_TEXT, Downloads, SheetFiles, SheetFormat, is_placed
 from fieldsky.sources.table import Batch
 
 SHEETS_PER_COMMIT = 200_000
@@ -43,19 +44,16 @@ def import_catalog(lake: Lakehouse, catalog: DataFrame) -> None:
     lake.catalog.overwrite(catalog)
 
 
-def inspect_sheets(files: DataFrame, sheet_format: SheetFormat = SEMICOLON_TEXT) -> DataFrame:
-    """Each file's outcome: the status, row count and column names of every table that it should give."""
-    sections = sheets.sheet_sections(files, sheet_format)
-    return sections.select(*sheets.FILE_COLUMNS, "table_name", "status", "row_count", "column_names")
-
-
 def store_sheets(
-    lake: Lakehouse, files: DataFrame, outcomes: DataFrame, now: datetime, sheet_format: SheetFormat = SEMICOLON_TEXT
+    lake: Lakehouse, sections: DataFrame, now: datetime, sheet_format: SheetFormat = SEMICOLON_TEXT
 ) -> None:
-    """Replace the station-years of the files that load, at most one each, with all their sections in one commit."""
-    loaded = outcomes.where(F.col("status") == sheets.LOADED)
+    """Replace the station-years of the sheets that load, at most one each, with all their sections in one commit.
+
+    The sections are read several times, so they should be stored or cached.
+    """
+    loaded = sections.where(F.col("status") == sheets.LOADED)
     lake.bronze_rows.replace_matching(
-        sheets.to_bronze_columns(sheets.sheet_sections(files, sheet_format), ingest_stamp(now), sheet_format),
+        sheets.to_bronze_columns(sections, ingest_stamp(now), sheet_format),
         keys=loaded.select("station_id", F.col("source_year").cast("string")),
     )
     lake.catalog.replace_matching(loaded.withColumn("created_at", timestamp_literal(now)), keys=loaded.select(*_TABLE))
@@ -66,6 +64,11 @@ def log_outcomes(lake: Lakehouse, outcomes: DataFrame, now: datetime, batch: Bat
     lake.load_log.append(outcomes.withColumn("ingested_at", F.lit(ingest_stamp(now))), batch)
 
 
+def _in_year(year: int | None) -> Column:
+    """Whether a file may belong to the year to which a run is limited, if it is."""
+    return F.lit(True) if year is None else (F.col("source_year") == year) | F.col("source_year").isNull()
+
+
 def _commit_groups(due: DataFrame, sheets_per_commit: int) -> Iterator[list[int]]:
     """The due years in order, in groups that end once they hold enough sheets to be worth a commit."""
     years, size = [], 0
@@ -81,7 +84,7 @@ def _commit_groups(due: DataFrame, sheets_per_commit: int) -> Iterator[list[int]
 
 def ingest(
     lake: Lakehouse,
-    files: DataFrame,
+    files: Downloads,
     *,
     current_year: int | None = None,
     year: int | None = None,
@@ -92,26 +95,52 @@ def ingest(
 ) -> DataFrame:
     """Load the newest sheet of every due station-year, and return this run's lines of the load log.
 
-    Finished past years are skipped without being decoded, unless ``force`` is set; ``year`` limits the run
-    to one year. A bad sheet is reported and leaves its year's old rows in place. A large load commits a
-    few years at a time, so a restart goes on where it stopped. Due sheets are read twice, for their outcome
-    and for their rows, and must not be overwritten during the run.
+    Finished past years are skipped without being read, unless ``force`` is set; ``year`` limits the run to one
+    year. Each due sheet is read and decoded once. A bad one is reported and leaves its year's old rows in
+    place. A large load commits a few years at a time, so a restart goes on where it stopped.
     """
-    now = now or datetime.now(UTC)
+    files, now = SheetFiles.of(files), now or datetime.now(UTC)
     current_year = current_year or in_zone(now, lake.zone).year
-    if year is not None:
-        files = files.where(F.col("source_year") == year)
-    due = checkpoint(due_years(sheets.latest_downloads(files), lake.catalog.read(), current_year, force))
+    newest = sheets.latest_downloads(files.listing.where(_in_year(year)))
+    due = checkpoint(inventory.due_years(newest, lake.catalog.read(), current_year, force))
 
+    decode = partial(sheets.sheet_sections, sheet_format=sheet_format)
     for years in _commit_groups(due, sheets_per_commit):
-        in_group = F.col("source_year").isin(years)
-        chosen = sheets.only_files(files.where(in_group), due.where(in_group))
-        outcomes = checkpoint(inspect_sheets(chosen, sheet_format))
-        store_sheets(lake, chosen, outcomes, now, sheet_format)
-        log_outcomes(lake, outcomes, now)
+        sections = files.read(due.where(F.col("source_year").isin(years)), decode, reused=True)
+        store_sheets(lake, sections, now, sheet_format)
+        log_outcomes(lake, sections, now)
+    if not (unplaced := files.listing.where(~is_placed() & _in_year(year))).isEmpty():
+        log_outcomes(lake, unplaced.withColumn("status", F.lit(sheets.UNPLACED)), now)
     return lake.load_log.read().where(F.col("ingested_at") == ingest_stamp(now))
 
 
+def ingest_and_report(
+    lake: Lakehouse,
+    files: Downloads,
+    stations: DataFrame | None = None,
+    *,
+    current_year: int | None = None,
+    year: int | None = None,
+    force: bool = False,
+    sheet_format: SheetFormat = SEMICOLON_TEXT,
+) -> DataFrame:
+    """:func:`ingest`, and account for every year of every station that is listed, has a file or has a table.
+
+    The report is that of :func:`~fieldsky.operators.inventory.load_report`, with a row for each unplaced file.
+    """
+    files, before = SheetFiles.of(files), lake.catalog.read()
+    current_year = current_year or in_zone(datetime.now(UTC), lake.zone).year
+    outcomes = ingest(lake, files, current_year=current_year, year=year, force=force, sheet_format=sheet_format)
+
+    at_hand = files.listing.where(is_placed()).select(*inventory.STATION_YEAR)
+    known = stack(rows.select("station_id") for rows in (stations, before, at_hand) if rows is not None).distinct()
+    expected = stack([inventory.expected_years(known, current_year), at_hand]).where(_in_year(year)).distinct()
+    skippable = inventory.finished_years(before).where((F.col("source_year") < current_year) & F.lit(not force))
+    report = inventory.load_report(expected, skippable, outcomes, lake.catalog.read())
+    unplaced = outcomes.where(~is_placed()).withColumns({"outcome": F.col("status"), "in_bronze": F.lit(False)})
+    return stack([report, unplaced]).select(*report.columns)
+
+
 def read_table(lake: Lakehouse, station_id: int, table_name: str) -> DataFrame:
     """One station's bronze table as its sheet had it: a text column for each cleaned header, then the lineage.
 
@@ -126,7 +155,7 @@ def read_table(lake: Lakehouse, station_id: int, table_name: str) -> DataFrame:
     if listed.column_names is None:
         return rows.drop(*_TABLE, "layout", "other_cells")
 
-    cell_of_header = {header: cell for cell, header in HEADER_OF_CELL.items()}
+    cell_of_header = {cell: cell for cell in KNOWN_CELLS} | CELL_OF_ALIAS
 
     def cell(name: str) -> Column:
         unknown = F.when(F.map_contains_key("other_cells", name), F.col("other_cells")[name])

@@ -1,17 +1,23 @@
-"""Where the three layers of one environment are stored."""
+"""Where the three layers of one environment are stored, and their names in Spark SQL."""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldsky.functions.clock import STATION_ZONE
 from fieldsky.layouts import KNOWN_CELLS, LAYOUTS, Layout, layouts_of_year
+from fieldsky.operators.relational import broadcast_if_small
+from fieldsky.operators.sheets import TABLE_PREFIX
 from fieldsky.plans.marts import SILVER, GoldLayer
 from fieldsky.schema import BRONZE_CATALOG, OBSERVATIONS, typed
 from fieldsky.session import scratch_folder
 from fieldsky.sources.table import Table
 
 ENVIRONMENTS = ("dev", "prod")
+LAYERS = ("bronze", "silver", "gold")
 
+_BRONZE_TABLE_NAME = rf"^{TABLE_PREFIX}([0-9]{{4}})(_s[12])?\z"
 _LINEAGE = "source_year string, source_url string, ingested_at string"
 # One physical table holds the bronze tables of all stations and layouts, told apart by station_id and
 # table_name. The columns of other layouts are null and cost next to nothing in Parquet.
@@ -31,7 +37,9 @@ _REJECTS = (
     "layout string, station_id bigint, row_no bigint, reason string, day_text string, hhmm_text string, "
     f"timestamp_text string, cells map<string,string>, {_LINEAGE}"
 )
-_SILVER = f"{OBSERVATIONS}, source_year string, row_no bigint, obs_year int"
+# A silver row comes from a sheet's row or from a logger's message.
+_SILVER = f"{OBSERVATIONS}, source_year string, row_no bigint, message_id bigint, obs_year int"
+_MERGED_FEED = f"{OBSERVATIONS}, received_at timestamp_ntz, message_id bigint, obs_year int"
 
 
 class Lakehouse:
@@ -40,11 +48,12 @@ class Lakehouse:
     def __init__(self, spark: SparkSession, root: str, env: str = "dev", zone: str = STATION_ZONE) -> None:
         if env not in ENVIRONMENTS:
             raise ValueError(f"The environment must be one of {', '.join(ENVIRONMENTS)}, not {env!r}")
-        self.spark, self.zone = spark, zone
+        self.spark, self.env, self.zone = spark, env, zone
         self.path = f"{root.rstrip('/')}/{env}"
+        self._attached = False
 
-        self.bronze_rows = self.table("bronze/rows", _BRONZE_ROWS, partition_by="source_year")
-        self.catalog = self.table("bronze/catalog", _CATALOG)
+        self.bronze_rows = self.table("bronze/rows", _BRONZE_ROWS, "source_year", self._bronze_changed)
+        self.catalog = self.table("bronze/catalog", _CATALOG, on_change=self._bronze_changed)
         self.load_log = self.table("bronze/load_log", _LOAD_LOG)
         self.rejects = self.table("bronze/rejects", _REJECTS)
         self.gold = GoldLayer(spark, f"{self.path}/gold", lambda: self.silver.read(), zone, f"{env}_gold_")
@@ -55,17 +64,25 @@ class Lakehouse:
             partition_by="obs_year",
             sort_by=("recorded_at", "station_id"),
             required=("station_id", "recorded_at"),
-            on_change=self.gold.refresh,
+            on_change=self._silver_changed,
         )
+        # The messages that were merged into silver. Bronze does not have them, so every rebuild takes them from here.
+        self.merged_feed = self.table("silver/merged_feed", _MERGED_FEED, "obs_year")
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Lakehouse":
         """A new, empty lakehouse in the session's shared folder."""
         return cls(spark, scratch_folder(spark, "lakehouse"))
 
-    def table(self, name: str, schema: str | None = None, partition_by: str | None = None) -> Table:
+    def table(
+        self,
+        name: str,
+        schema: str | None = None,
+        partition_by: str | None = None,
+        on_change: Callable[[], None] | None = None,
+    ) -> Table:
         """The table ``<layer>/<name>``."""
-        return Table(self.spark, f"{self.path}/{name}", schema, partition_by)
+        return Table(self.spark, f"{self.path}/{name}", schema, partition_by, on_change=on_change)
 
     def bronze(self, *layouts: Layout) -> dict[Layout, DataFrame]:
         """The stored rows of the given layouts, or of all, each in its own columns and read from its own years."""
@@ -76,3 +93,47 @@ class Lakehouse:
             return stored.where(F.col("layout") == layout.name).select(*layout.columns)
 
         return {layout: rows_in(layout) for layout in layouts or LAYOUTS}
+
+    def tables_of(self, layer: str) -> dict[str, DataFrame]:
+        """A layer's tables by name. A bronze table, such as ``raw_2019``, has the rows of all stations that list it."""
+        if layer not in LAYERS:
+            raise ValueError(f"The layer must be one of {', '.join(LAYERS)}, not {layer!r}")
+        if layer == "silver":
+            return {SILVER: self.silver.read()} if self.silver.exists() else {}
+        return self._bronze_tables() if layer == "bronze" else self.gold.tables()
+
+    def sql_name(self, layer: str, name: str) -> str:
+        """What :meth:`attach` calls a table."""
+        return f"{self.env}_{layer}_{name}"
+
+    def attach(self) -> list[tuple[str, str]]:
+        """Name all tables for Spark SQL, and list them by layer and name. The names follow changes made through here."""
+        self._attached = True
+        names = {"bronze": self._name_tables("bronze"), "silver": self._name_tables("silver"), "gold": self.gold.attach()}
+        return [(layer, name) for layer in LAYERS for name in names[layer]]
+
+    def _bronze_tables(self) -> dict[str, DataFrame]:
+        key = ["station_id", "table_name"]
+        listed = self.catalog.read().select(*key).where(F.col("table_name").rlike(_BRONZE_TABLE_NAME))
+        names = listed.select("table_name", F.regexp_extract("table_name", _BRONZE_TABLE_NAME, 1)).distinct().collect()
+        listed = broadcast_if_small(listed)
+
+        def rows_of(name: str, year: str) -> DataFrame:
+            columns = dict.fromkeys(column for layout in layouts_of_year(int(year)) for column in layout.columns)
+            stored = self.bronze_rows.read([year]).where(F.col("table_name") == name)
+            return stored.join(listed, key, "left_semi").selectExpr(*columns, "other_cells")
+
+        return {name: rows_of(name, year) for name, year in sorted(names)}
+
+    def _name_tables(self, layer: str) -> list[str]:
+        tables = self.tables_of(layer) if self._attached else {}
+        for name, rows in tables.items():
+            rows.createOrReplaceTempView(self.sql_name(layer, name))
+        return list(tables)
+
+    def _bronze_changed(self) -> None:
+        self._name_tables("bronze")
+
+    def _silver_changed(self) -> None:
+        self._name_tables("silver")
+        self.gold.refresh()

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,8 @@ from fieldsky.sources.table import Manifest, Table
 
 SILVER, CROPS, DAILY = "weather_data", "crops", "daily_summary"
 VIEW, TABLE = "view", "table"
+# The name under which the crops are published.
+CROP_DIMENSION = "crop_base_temperatures"
 
 
 @dataclass(frozen=True)
@@ -89,12 +92,13 @@ class Marts(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(MART_NAMES) + 2
 
-    def with_days_computed_once(self) -> "Marts":
-        """The same tables for reading them all: the daily summary is computed now, not once for each view."""
-        if DAILY in self._readers:
-            return self
-        days = checkpoint(self[DAILY])
-        return Marts({**self._readers, DAILY: lambda: days}, self.zone)
+    def with_days_computed_once(self, like: "Marts | None" = None) -> "Marts":
+        """The same tables for reading several: a daily summary that is a view is computed once, on first use.
+
+        ``like`` are tables on the same silver rows that already share their days, which then serve here too.
+        """
+        days = (lambda: checkpoint(self[DAILY])) if like is None else (lambda: like[DAILY])
+        return Marts({DAILY: days, **self._readers}, self.zone)
 
 
 class GoldLayer:
@@ -138,9 +142,18 @@ class GoldLayer:
 
     def current(self) -> Marts:
         """The layer's tables as they are now."""
-        readers = {SILVER: self._read_silver, CROPS: self.crops.read}
-        readers |= {name: self._reader(name) for name, kind in self.published().items() if kind == TABLE}
-        return Marts(readers, self.zone)
+        stored = {name: partial(self._read_stored, name) for name, kind in self.published().items() if kind == TABLE}
+        return Marts({SILVER: self._read_silver, CROPS: self.crops.read, **stored}, self.zone)
+
+    def from_silver(self) -> Marts:
+        """What the marts should hold now, whatever is stored. They all share one pass over silver for the days."""
+        return Marts({SILVER: self._read_silver, CROPS: self.crops.read}, self.zone).with_days_computed_once()
+
+    def tables(self) -> dict[str, DataFrame]:
+        """The published marts and the crop dimension, by name."""
+        marts = self.current()
+        crops = {CROP_DIMENSION: marts[CROPS]} if self.crops.exists() else {}
+        return {name: marts[name] for name in self.published()} | crops
 
     def read(self, name: str) -> DataFrame:
         """A published mart."""
@@ -148,10 +161,11 @@ class GoldLayer:
             raise LookupError(f"{name} has not been published")
         return self.current()[name]
 
-    def publish(self, name: str, kind: str | None = None) -> None:
+    def publish(self, name: str, kind: str | None = None, source: Marts | None = None) -> None:
         """Publish a mart in place of its earlier self, after the marts that it needs.
 
-        Unless ``kind`` says otherwise it stays the view or table that it was, or else gets its default.
+        Unless ``kind`` says otherwise it stays the view or table that it was, or else gets its default. A
+        table is built from ``source``, by default from the layer as it is.
         """
         mart, state = find_mart(name), self._manifest.load()
         published = state.get("marts", {})
@@ -161,25 +175,25 @@ class GoldLayer:
         if missing := [need for need in mart.needs if need in MART_NAMES and need not in published]:
             raise LookupError(f"Publish {', '.join(missing)} before {name}")
         if kind == TABLE:
-            rows, table = mart.define(self.current()), self.table(name)
+            rows, table = mart.define(self.current()) if source is None else source[name], self.table(name)
             if table.partition_by:
                 rows = rows.withColumn("obs_year", F.year("obs_date")).hint("rebalance", "obs_year")
             table.overwrite(rows)
         self._manifest.update(state, marts={**published, name: kind})
         self.refresh()
 
-    def attach(self) -> Marts:
-        """Name the published marts for Spark SQL, and return them. The names follow changes made through here."""
+    def attach(self) -> dict[str, DataFrame]:
+        """Name the layer's tables for Spark SQL, and return them. The names follow changes made through here."""
         self._attached = True
-        marts = self.current()
-        for name in self.published():
-            marts[name].createOrReplaceTempView(self.sql_prefix + name)
-        return marts
+        tables = self.tables()
+        for name, rows in tables.items():
+            rows.createOrReplaceTempView(self.sql_prefix + name)
+        return tables
 
     def refresh(self) -> None:
         """Point the SQL names, if they are attached, at the present data."""
         if self._attached:
             self.attach()
 
-    def _reader(self, name: str) -> Callable[[], DataFrame]:
-        return lambda: self.table(name).read().drop("obs_year")
+    def _read_stored(self, name: str) -> DataFrame:
+        return self.table(name).read().drop("obs_year")

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from fieldsky.functions.clock import in_zone, local_date, local_year, timestamp_literal
 from fieldsky.operators.audit import rejected_rows
 from fieldsky.operators.conform import Bronze, conform
-from fieldsky.operators.feed import INSTANT, feed_observations
+from fieldsky.operators.feed import INSTANT, feed_observations, last_corrections, overlay, uncorrected
+from fieldsky.operators.quality_control import controlled_archive, withheld_values
 from fieldsky.operators.relational import broadcast_if_small, stack
 from fieldsky.operators.summaries import daily_summary
 from fieldsky.plans.lakehouse import Lakehouse
@@ -23,8 +24,20 @@ def with_obs_year(rows: DataFrame, zone: str) -> DataFrame:
 
 
 def rebuild(lake: Lakehouse, bronze: Bronze, strict: bool = False) -> None:
-    """Reload silver in full from bronze. Bronze is already grouped by year, so nothing is shuffled."""
-    lake.silver.overwrite(with_obs_year(conform(bronze, lake.zone, strict), lake.zone))
+    """Reload silver in full from bronze, with all merged logger messages laid over it.
+
+    Bronze is already grouped by year, so it needs no shuffle.
+    """
+    rows = conform(bronze, lake.zone, strict)
+    if lake.merged_feed.exists():
+        rows = overlay(rows, lake.merged_feed.read(), lake.zone)
+    lake.silver.overwrite(with_obs_year(rows, lake.zone))
+
+
+def sheet_rows(lake: Lakehouse, bronze: Bronze) -> DataFrame:
+    """Bronze rows as they are added to silver: without the instants that a merged message has taken over."""
+    rows = with_obs_year(conform(bronze, lake.zone), lake.zone)
+    return uncorrected(rows, lake.merged_feed.read(), lake.zone) if lake.merged_feed.exists() else rows
 
 
 def quarantine(lake: Lakehouse, bronze: Bronze) -> None:
@@ -56,19 +69,26 @@ def read_time_range(lake: Lakehouse, start: date | datetime, end: date | datetim
 def replace_sources(lake: Lakehouse, reloaded: Bronze) -> None:
     """Swap the silver rows of each reloaded station and URL, in whatever year they fell, for its new rows."""
     sources = checkpoint(stack(rows.select("station_id", "source_url") for rows in reloaded.values()).distinct())
-    lake.silver.replace_matching(with_obs_year(conform(reloaded, lake.zone), lake.zone), keys=sources)
+    lake.silver.replace_matching(sheet_rows(lake, reloaded), keys=sources)
 
 
 def merge_feed(lake: Lakehouse, feed: DataFrame) -> DataFrame:
     """Merge logger messages into silver: the last one for a station and instant replaces all its rows.
 
-    A stored daily summary is brought up to date as well. Returns the merged stations and instants, each with
-    its ``merge_action``: updated or inserted.
+    The winners are also kept in a table of their own. They therefore survive every rebuild, and an older message
+    that is merged later cannot displace them. A stored daily summary is brought up to date as well. Returns the
+    merged stations and instants, each with its ``merge_action``: updated or inserted.
     """
-    corrections = checkpoint(with_obs_year(feed_observations(feed), lake.zone))
-    keys = corrections.select(*INSTANT, "obs_year")
+    arrivals = checkpoint(with_obs_year(feed_observations(feed), lake.zone))
+    keys = arrivals.select(*INSTANT, "obs_year")
     years = [row.obs_year for row in keys.select("obs_year").distinct().collect()]
+    corrections = arrivals
+    if lake.merged_feed.exists():
+        rivals = lake.merged_feed.read(years).join(broadcast_if_small(keys), INSTANT, "left_semi")
+        corrections = checkpoint(last_corrections(stack([arrivals, rivals])))
+
     before = lake.silver.read(years)
+    lake.merged_feed.replace_matching(corrections, keys)
     lake.silver.replace_matching(corrections, keys)
     if lake.gold.published().get(DAILY) == TABLE:
         refresh_days(lake.gold, lake.silver.read(years), corrections)
@@ -93,3 +113,15 @@ def refresh_days(gold: GoldLayer, observations: DataFrame, changed: DataFrame) -
         fresh = daily_summary(readings, gold.zone).withColumn("obs_year", F.year("obs_date"))
         gold.table(DAILY).replace_matching(fresh, keys=days)
     return days.drop("obs_year")
+
+
+def publish_controlled(lake: Lakehouse, observations: DataFrame | None = None) -> DataFrame:
+    """Store and return the quality-controlled archive of silver, or of the given observations.
+
+    The values that it withholds go to ``silver/withheld_values``. Both tables are replaced; silver is not changed.
+    """
+    observations = lake.silver.read() if observations is None else observations
+    archive = lake.table("silver/controlled_archive", partition_by="obs_year")
+    archive.overwrite(with_obs_year(controlled_archive(observations), lake.zone))
+    lake.table("silver/withheld_values").overwrite(withheld_values(observations, archive.read()))
+    return archive.read().drop("obs_year")

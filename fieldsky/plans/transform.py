@@ -11,9 +11,9 @@ from fieldsky.operators.conform import Bronze
 from fieldsky.plans import silver
 from fieldsky.plans.bronze import ingest
 from fieldsky.plans.lakehouse import Lakehouse
-from fieldsky.plans.marts import CROPS, MARTS, SILVER, GoldLayer, find_mart
+from fieldsky.plans.marts import CROPS, MARTS, SILVER, GoldLayer, Marts, find_mart
 from fieldsky.sources.seeds import default_crops
-from fieldsky.sources.sheets import SEMICOLON_TEXT, SheetFormat
+from fieldsky.sources.sheets import SEMICOLON_TEXT, Downloads, SheetFormat
 
 BUILT, FAILED, SKIPPED = "built", "failed", "skipped"
 
@@ -22,10 +22,14 @@ _log = logging.getLogger(__name__)
 
 @dataclass
 class RunReport:
-    """How each table of a run fared. Failed and skipped tables keep their earlier contents."""
+    """How each table of a run fared. Failed and skipped tables keep their earlier contents.
+
+    ``tables`` are the layers as the run left them. Views among them reuse the days that the run has computed.
+    """
 
     statuses: dict[str, str] = field(default_factory=dict)
     errors: dict[str, Exception] = field(default_factory=dict)
+    tables: Marts | None = None
 
     def attempt(self, name: str, build: Callable[[], None], needs: Iterable[str] = ()) -> None:
         """Build a table, unless one that it needs went wrong in this run."""
@@ -62,8 +66,10 @@ def build_gold(
         crops = default_crops(gold.spark)
     if crops is not None:
         report.attempt(CROPS, partial(gold.crops.overwrite, crops))
+    fresh = gold.from_silver()
     for mart in MARTS:
-        report.attempt(mart.name, partial(gold.publish, mart.name, kinds.get(mart.name)), mart.needs)
+        report.attempt(mart.name, partial(gold.publish, mart.name, kinds.get(mart.name), fresh), mart.needs)
+    report.tables = gold.current().with_days_computed_once(like=fresh)
     return report
 
 
@@ -83,7 +89,7 @@ def transform(
 
 def refresh(
     lake: Lakehouse,
-    files: DataFrame,
+    files: Downloads,
     *,
     crops: DataFrame | None = None,
     kinds: Mapping[str, str] | None = None,

@@ -1,8 +1,9 @@
-"""Checking a build: the declared data tests, control totals and spot checks."""
+"""Checking a build: the declared data tests, control totals, sizes, spot checks and ties back to silver."""
 
 from collections.abc import Mapping, Sequence
+from itertools import starmap
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldsky.layouts import EQUIPMENT_ERAS
@@ -10,8 +11,9 @@ from fieldsky.operators.checks import AcceptedValues, Check, NotNull, Unique
 from fieldsky.operators.drought import DROUGHT_CLASSES, WINDOW_MONTHS
 from fieldsky.operators.extremes import CATEGORIES, HOTTEST_DAY
 from fieldsky.operators.relational import first_rows, rows_of, stack
-from fieldsky.plans.marts import DAILY, MART_NAMES, SILVER, find_mart
+from fieldsky.plans.marts import DAILY, MART_NAMES, SILVER, TABLE, GoldLayer, find_mart
 
+_TOLERANCE = 1e-6
 _NEVER_NULL = {
     SILVER: ("recorded_at", "equipment_era"),
     DAILY: ("obs_date", "obs_count"),
@@ -48,6 +50,65 @@ def control_totals(tables: Mapping[str, DataFrame], names: Sequence[str] = (SILV
     return stack(map(totals, names))
 
 
+def table_sizes(spark: SparkSession, tables: Mapping[tuple[str, str], DataFrame]) -> DataFrame:
+    """The ``row_count`` and ``n_stations`` of tables given by layer and name. The latter is null without stations."""
+
+    def stations(number: int, rows: DataFrame) -> DataFrame:
+        return rows.select(F.lit(number).alias("table_no"), F.lit(1).alias("rows"), *{"station_id"} & {*rows.columns})
+
+    def of_table(values: list, data_type: str) -> Column:
+        return F.get(F.lit(values).cast(f"array<{data_type}>"), "table_no")
+
+    # A row without weight for every table, so that empty ones are listed too.
+    declared = spark.range(len(tables), numPartitions=1).selectExpr("int(id) table_no", "0 rows", "bigint(NULL) station_id")
+    sizes = (
+        stack([declared, *starmap(stations, enumerate(tables.values()))])
+        .groupBy("table_no")
+        .agg(F.sum("rows").alias("row_count"), F.count_distinct("station_id").alias("stations"))
+    )
+    has_stations = of_table(["station_id" in rows.columns for rows in tables.values()], "boolean")
+    return sizes.select(
+        of_table([layer for layer, _ in tables], "string").alias("layer"),
+        of_table([name for _, name in tables], "string").alias("table_name"),
+        "row_count",
+        F.when(has_stations, F.col("stations")).alias("n_stations"),
+    )
+
+
+def reconcile_marts(gold: GoldLayer) -> DataFrame:
+    """Per station and stored mart, how its rows compare with those that the present silver table gives.
+
+    Rows are matched by the mart's key. A pair is ``differing`` if its control values are, or the times of its
+    event. Nothing is changed, and views need no check because they follow silver.
+    """
+    stored, expected = gold.current(), gold.from_silver()
+    ours, theirs = F.col("stored"), F.col("expected")
+
+    def pairs(name: str) -> DataFrame:
+        mart, event = find_mart(name), F.col("event_at") if "event_at" in stored[name].columns else F.lit(None)
+        figures = F.struct(F.col(mart.control_column).alias("control"), event.cast("timestamp_ntz").alias("event"))
+        key = ["station_id", *mart.key]
+        sides = stored[name].select(*key, figures.alias("stored")), expected[name].select(*key, figures.alias("expected"))
+        return sides[0].join(sides[1], key, "full").select("station_id", F.lit(name).alias("table_name"), ours, theirs)
+
+    tables = [name for name, kind in gold.published().items() if kind == TABLE]
+    if not tables:
+        raise LookupError("No mart is stored as a table")
+    matched = ours.isNotNull() & theirs.isNotNull()
+    apart = F.coalesce(F.abs(ours.control - theirs.control) > _TOLERANCE, ours.control.isNull() != theirs.control.isNull())
+    return (
+        stack(map(pairs, tables))
+        .groupBy("station_id", "table_name")
+        .agg(
+            F.count_if(theirs.isNull()).alias("gold_only"),
+            F.count_if(ours.isNull()).alias("silver_only"),
+            F.count_if(matched).alias("in_both"),
+            F.count_if(matched & (apart | ~ours.event.eqNullSafe(theirs.event))).alias("differing"),
+        )
+        .withColumn("in_step", F.col("gold_only") + F.col("silver_only") + F.col("differing") == 0)
+    )
+
+
 def spot_checks(marts: Mapping[str, DataFrame]) -> DataFrame:
     """A few figures from each mart per station, for a person to see whether a build is plausible."""
 

@@ -53,6 +53,6 @@ def correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
 
 def sheet_exploration(spark: SparkSession, folder: str, from_year: int = 2017) -> DataFrame:
     """The same correlations straight from the raw sheets of the years that have the full sensor set."""
-    files = Dataset(spark, folder).sheet_files().where(F.col("source_year") >= from_year)
-    readings = exploration.sheet_readings(sheets.to_bronze(sheets.latest_sections(files), INGESTED_AT))
-    return exploration.correlation_matrix(exploration.daily_profile(readings))
+    sections = sheets.latest_sections(Dataset(spark, folder).downloads(), from_year=from_year)
+    readings = exploration.sheet_readings(sheets.to_bronze(sections, INGESTED_AT))
+    return exploration.correlation_matrix(exploration.daily_profile(readings), any_magnitude=True)

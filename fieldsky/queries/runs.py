@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from fieldsky.layouts import layouts_of_year
 from fieldsky.operators.feed import INSTANT, feed_observations, overlay
+from fieldsky.operators.relational import stack
 from fieldsky.plans import bronze, silver, transform, verify
 from fieldsky.plans.lakehouse import Lakehouse
 from fieldsky.plans.marts import DAILY, MART_NAMES, TABLE, GoldLayer
@@ -20,13 +21,13 @@ from fieldsky.sources.dataset import Dataset
 def bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Load every station's newest sheets into empty bronze, and report each expected table's outcome."""
     lake = Lakehouse.scratch(spark)
-    return bronze.verified_outcomes(lake, bronze.ingest(lake, Dataset(spark, folder).sheet_files()))
+    return bronze.verified_outcomes(lake, bronze.ingest(lake, Dataset(spark, folder).downloads()))
 
 
 def write_bronze(spark: SparkSession, folder: str) -> DataFrame:
     """Load every station's newest sheets into empty bronze, and return the stored catalog of its tables."""
     lake = Lakehouse.scratch(spark)
-    bronze.ingest(lake, Dataset(spark, folder).sheet_files())
+    bronze.ingest(lake, Dataset(spark, folder).downloads())
     return lake.catalog.read().select("station_id", "table_name", "file_id", "row_count", "column_names")
 
 
@@ -35,15 +36,23 @@ def bronze_ingest_incremental(spark: SparkSession, folder: str, current_year: in
     data, lake = Dataset(spark, folder), Lakehouse.scratch(spark)
     bronze.import_catalog(lake, data.bronze_catalog())
     before = lake.catalog.read()
-    outcomes = bronze.ingest(lake, data.sheet_files(), current_year=current_year)
+    outcomes = bronze.ingest(lake, data.downloads(), current_year=current_year)
     return bronze.catalog_changes(before, lake.catalog.read(), outcomes)
 
 
+def bronze_load_report(spark: SparkSession, folder: str, current_year: int = CURRENT_YEAR) -> DataFrame:
+    """Run the daily load, and account for every expected year of every station, those without a sheet too."""
+    data, lake = Dataset(spark, folder), Lakehouse.scratch(spark)
+    bronze.import_catalog(lake, data.bronze_catalog())
+    report = bronze.ingest_and_report(lake, data.downloads(), data.stations(), current_year=current_year)
+    return report.drop("source_url")
+
+
 def bronze_reload_year(spark: SparkSession, folder: str, year: int = 2016) -> DataFrame:
     """Force one year's reload into the stored rows of that year's layouts, and count every table's rows."""
     data, lake, now = Dataset(spark, folder), Lakehouse.scratch(spark), datetime.now(UTC)
     bronze.import_rows(lake, data.bronze(*layouts_of_year(year)))
-    bronze.ingest(lake, data.sheet_files(), year=year, force=True, now=now)
+    bronze.ingest(lake, data.downloads(), year=year, force=True, now=now)
     return bronze.stored_tables(lake, run_at=now)
 
 
@@ -88,12 +97,16 @@ def read_time_range(
     return silver.read_time_range(_lake_with_archive(Dataset(spark, folder)), start, end)
 
 
+def _reload_sources(lake: Lakehouse, data: Dataset, year: int) -> None:
+    of_year, layouts = F.col("source_year") == str(year), data.bronze(*layouts_of_year(year))
+    silver.replace_sources(lake, {layout: rows.where(of_year) for layout, rows in layouts.items()})
+
+
 def silver_replace_sources(spark: SparkSession, folder: str, year: int = CURRENT_YEAR) -> DataFrame:
     """Swap one year's reloaded sheets into the stored archive, and total each station and year afterwards."""
     data = Dataset(spark, folder)
     lake, of_year = _lake_with_archive(data), F.col("source_year") == str(year)
-    reloaded = {layout: rows.where(of_year) for layout, rows in data.bronze(*layouts_of_year(year)).items()}
-    silver.replace_sources(lake, reloaded)
+    _reload_sources(lake, data, year)
     return (
         lake.silver.read()
         .groupBy("station_id", "obs_year")
@@ -111,8 +124,9 @@ def silver_upsert_feed(spark: SparkSession, folder: str) -> DataFrame:
     data = Dataset(spark, folder)
     lake = _lake_with_archive(data)
     actions = silver.merge_feed(lake, data.logger_feed())
-    rows = lake.silver.read().select(*OBSERVATION_COLUMNS)
-    return rows.join(actions, INSTANT, "left").fillna({"merge_action": "kept"})
+    rows, merged = lake.silver.read(), F.col("message_id").isNotNull()
+    labelled = [rows.where(~merged).withColumn("merge_action", F.lit("kept")), rows.where(merged).join(actions, INSTANT)]
+    return stack(labelled).select(*OBSERVATION_COLUMNS, "merge_action")
 
 
 def daily_summary_incremental(spark: SparkSession, folder: str) -> DataFrame:
@@ -130,31 +144,74 @@ def gold_build(spark: SparkSession, folder: str, kinds: Mapping[str, str] | None
     """Publish the six marts over the archive, also as ``gold_<mart>`` in Spark SQL, and report control totals."""
     data = Dataset(spark, folder)
     gold = GoldLayer(spark, scratch_folder(spark, "gold"), data.observations)
-    transform.build_gold(gold, data.crops(), kinds).raise_on_failure()
+    report = transform.build_gold(gold, data.crops(), kinds)
+    report.raise_on_failure()
     gold.attach()
-    return verify.control_totals(gold.current().with_days_computed_once(), MART_NAMES).drop("layer")
+    return verify.control_totals(report.tables, MART_NAMES).drop("layer")
+
+
+def silver_gold_reconciliation(spark: SparkSession, folder: str, year: int = CURRENT_YEAR) -> DataFrame:
+    """Store all marts, reload one year's sheets into silver alone, and report where the marts have fallen behind."""
+    data = Dataset(spark, folder)
+    lake = _lake_with_archive(data)
+    transform.build_gold(lake.gold, data.crops(), dict.fromkeys(MART_NAMES, TABLE)).raise_on_failure()
+    _reload_sources(lake, data, year)
+    return verify.reconcile_marts(lake.gold)
+
+
+def quality_controlled_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Store one reading per station and instant, with conflicting, spiking and stuck values withheld and flagged."""
+    return silver.publish_controlled(Lakehouse.scratch(spark), Dataset(spark, folder).observations())
 
 
 def transform_run(spark: SparkSession, folder: str) -> DataFrame:
     """Build silver and gold from the bronze tables, and report control totals."""
     data, lake = Dataset(spark, folder), Lakehouse.scratch(spark)
-    transform.transform(lake, bronze=data.bronze(), crops=data.crops()).raise_on_failure()
-    return verify.control_totals(lake.gold.current().with_days_computed_once())
+    report = transform.transform(lake, bronze=data.bronze(), crops=data.crops())
+    report.raise_on_failure()
+    return verify.control_totals(report.tables)
+
+
+def _import_bronze(lake: Lakehouse, data: Dataset) -> None:
+    bronze.import_rows(lake, data.bronze())
+    bronze.import_catalog(lake, data.bronze_catalog())
+
+
+def _refresh(lake: Lakehouse, data: Dataset, current_year: int | None = None) -> None:
+    _, report = transform.refresh(lake, data.downloads(), crops=data.crops(), current_year=current_year)
+    report.raise_on_failure()
 
 
 def initial_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Fill empty storage from the sheets up to the marts, and return the silver table."""
-    data, lake = Dataset(spark, folder), Lakehouse.scratch(spark)
-    _, report = transform.refresh(lake, data.sheet_files(), crops=data.crops())
-    report.raise_on_failure()
+    lake = Lakehouse.scratch(spark)
+    _refresh(lake, Dataset(spark, folder))
     return _stored_silver(lake)
 
 
 def daily_refresh(spark: SparkSession, folder: str, current_year: int = CURRENT_YEAR) -> DataFrame:
     """Run the daily refresh on top of the existing bronze layer, and return the published daily summary."""
     data, lake = Dataset(spark, folder), Lakehouse.scratch(spark)
-    bronze.import_rows(lake, data.bronze())
-    bronze.import_catalog(lake, data.bronze_catalog())
-    _, report = transform.refresh(lake, data.sheet_files(), crops=data.crops(), current_year=current_year)
-    report.raise_on_failure()
+    _import_bronze(lake, data)
+    _refresh(lake, data, current_year)
     return lake.gold.read(DAILY)
+
+
+def refresh_with_feed(spark: SparkSession, folder: str, current_year: int = CURRENT_YEAR) -> DataFrame:
+    """Refresh, merge the logger feed and refresh again; return silver with each row's ``origin``, sheet or feed."""
+    data, lake = Dataset(spark, folder), Lakehouse.scratch(spark)
+    _import_bronze(lake, data)
+    _refresh(lake, data, current_year)
+    silver.merge_feed(lake, data.logger_feed())
+    _refresh(lake, data, current_year)
+    origin = F.when(F.col("message_id").isNull(), "sheet").otherwise("feed")
+    return lake.silver.read().select(*OBSERVATION_COLUMNS, "obs_year", origin.alias("origin"))
+
+
+def lakehouse_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Store all three layers, name their tables ``dev_<layer>_<table>`` in Spark SQL, and list them with sizes."""
+    data = Dataset(spark, folder)
+    lake = _lake_with_archive(data)
+    _import_bronze(lake, data)
+    transform.build_gold(lake.gold, data.crops()).raise_on_failure()
+    return verify.table_sizes(spark, {table: spark.table(lake.sql_name(*table)) for table in lake.attach()})

@@ -1,13 +1,14 @@
 """The results of :mod:`fieldsky.queries.runs` in DuckDB's SQL."""
 
-from fieldsky.layouts import HEADER_OF_CELL, LAYOUTS, Layout
-from fieldsky.queries.browse_sql import STORED_ROW_COUNTS
+from fieldsky.layouts import LAYOUTS, Layout
+from fieldsky.queries.browse_sql import STORED_ROW_COUNTS, TABLE_ROW_COUNTS
 from fieldsky.queries.conform_sql import CONFORM_ERA3, CONFORMED, missing
 from fieldsky.queries.exploration_sql import TIMED_BRONZE_ROWS
 from fieldsky.queries.marts_sql import LOCAL_DATE, daily_summary_of
-from fieldsky.queries.quality_sql import WITH_MARTS
+from fieldsky.queries.quality_sql import STUCK_SENSOR_RUNS, TEMPERATURE_SPIKES, WITH_MARTS
 from fieldsky.queries.sheets_sql import WITH_SHEETS
 from fieldsky.queries.streams_sql import LAST_CORRECTIONS
+from fieldsky.schema import MEASURES
 
 BRONZE_INGEST = WITH_SHEETS + "SELECT station_id, table_name, file_id, status, row_count FROM outcomes WHERE newest"
 WRITE_BRONZE = WITH_SHEETS + "SELECT station_id, table_name, file_id, row_count, column_names FROM loaded"
@@ -25,6 +26,20 @@ SELECT station_id, table_name,
 FROM bronze_catalog c FULL JOIN tried USING (station_id, table_name)
 WHERE c.table_name IS NOT NULL OR status = 'loaded'"""
 
+BRONZE_LOAD_REPORT = f"""{WITH_SHEETS}, {_TRIED},
+known AS (
+    SELECT station_id FROM stations UNION SELECT station_id FROM sheet_files UNION SELECT station_id FROM bronze_catalog),
+years AS (
+    SELECT station_id, unnest(range(1997, 2026))::INT AS source_year FROM known
+    UNION SELECT station_id, source_year FROM sheet_files),
+listed AS (
+    SELECT station_id, source_year, count(c.table_name) = count(*) AS complete
+    FROM (SELECT *, unnest(if(source_year = 2016, ['raw_2016_s1', 'raw_2016_s2'], ['raw_' || source_year])) table_name
+          FROM years) LEFT JOIN bronze_catalog c USING (station_id, table_name) GROUP BY 1, 2)
+SELECT station_id, source_year, if(complete AND source_year < 2025, 'skipped', coalesce(status, 'no_sheet')) AS outcome,
+       file_id, sum(row_count)::BIGINT AS rows_written, complete OR outcome = 'loaded' AS in_bronze
+FROM listed LEFT JOIN tried USING (station_id, source_year) GROUP BY station_id, source_year, complete, status, file_id"""
+
 BRONZE_RELOAD_YEAR = f"""{WITH_SHEETS}
 SELECT station_id, table_name, row_count, true AS reloaded FROM loaded WHERE source_year = 2016 AND row_count > 0
 UNION ALL
@@ -51,12 +66,14 @@ FROM observations GROUP BY 1"""
 
 READ_TIME_RANGE = f"FROM observations WHERE {LOCAL_DATE} BETWEEN DATE '2016-10-01' AND DATE '2017-01-31'"
 
+_REPLACED = f"""
+FROM observations ANTI JOIN (FROM bronze_era3 WHERE source_year = '2025') USING (station_id, source_url)
+UNION ALL BY NAME FROM ({CONFORM_ERA3}) WHERE source_year = '2025'"""
+
 SILVER_REPLACE_SOURCES = f"""
 SELECT station_id, {_OBS_YEAR}, count(*) AS row_count, count(row_no) AS inserted_rows, avg(r.tar_avg) AS tar_avg,
        sum(chuva_mm) AS chuva_mm_sum
-FROM (FROM observations ANTI JOIN (FROM bronze_era3 WHERE source_year = '2025') USING (station_id, source_url)
-      UNION ALL BY NAME FROM ({CONFORM_ERA3}) WHERE source_year = '2025') r
-GROUP BY 1, 2"""
+FROM ({_REPLACED}) r GROUP BY 1, 2"""
 
 SILVER_UPSERT_FEED = f"""
 WITH corrections AS (SELECT *, 'Era 3' AS equipment_era FROM ({LAST_CORRECTIONS}))
@@ -91,10 +108,63 @@ SELECT station_id, '{table}' AS table_name, if(table_name = 'weather_data', 'sil
 GOLD_BUILD = f"SELECT * EXCLUDE (layer) FROM ({_CONTROL_TOTALS}) WHERE layer = 'gold'"
 TRANSFORM_RUN = f"WITH observations AS MATERIALIZED ({CONFORMED}) FROM ({_CONTROL_TOTALS})"
 
+_MART_KEYS = {
+    "daily_summary": "obs_date",
+    "daily_climatology": "doy",
+    "extreme_events": "category, rank",
+    "growing_degree_days": "obs_date, crop",
+    "reference_et": "obs_date",
+    "drought_index": "obs_month, window_months",
+}
+_MART_ROWS = WITH_MARTS + " UNION ALL ".join(
+    f"""
+SELECT station_id, '{table}' AS table_name, concat_ws('|', {key}) AS row_key, {_CONTROL_COLUMNS[table]} AS control,
+       {"event_at" if table == "extreme_events" else "NULL"} AS moment FROM {table}"""
+    for table, key in _MART_KEYS.items()
+)
+
+SILVER_GOLD_RECONCILIATION = f"""
+SELECT station_id, table_name, count(*) - count(e.row_key) AS gold_only, count(*) - count(s.row_key) AS silver_only,
+       count(*) - gold_only - silver_only AS in_both,
+       count(*) FILTER (s.row_key = e.row_key AND (s.moment <> e.moment OR abs(s.control - e.control) > 1e-6
+                                                  OR (s.control IS NULL) <> (e.control IS NULL))) AS differing,
+       gold_only + silver_only + differing = 0 AS in_step
+FROM ({_MART_ROWS}) s
+FULL JOIN (WITH observations AS MATERIALIZED ({_REPLACED}) FROM ({_MART_ROWS})) e USING (station_id, table_name, row_key)
+GROUP BY 1, 2"""
+
+LAKEHOUSE_CATALOG = f"""{WITH_MARTS}
+SELECT 'bronze' AS layer, table_name, sum(t.row_count)::BIGINT AS row_count, count(*) FILTER (t.row_count > 0) n_stations
+FROM ({TABLE_ROW_COUNTS}) t WHERE table_name SIMILAR TO 'raw_[0-9]{{4}}(_s1|_s2)?' GROUP BY table_name
+UNION ALL SELECT 'silver', 'weather_data', count(*), count(DISTINCT station_id) FROM observations
+UNION ALL SELECT 'gold', 'crop_base_temperatures', count(*), NULL FROM crops""" + "".join(
+    f" UNION ALL SELECT 'gold', '{mart}', count(*), count(DISTINCT station_id) FROM {mart}" for mart in _MART_KEYS
+)
+
+_KEPT_VALUES = ", ".join(f"max(v) FILTER (measure = '{name}' AND reason IS NULL) AS {name}" for name in MEASURES)
+QUALITY_CONTROLLED_ARCHIVE = f"""
+WITH spikes AS ({TEMPERATURE_SPIKES}), stuck AS ({STUCK_SENSOR_RUNS}),
+cells AS (
+    SELECT station_id, recorded_at, measure, max(x) AS v, count(DISTINCT x) AS versions
+    FROM (UNPIVOT observations ON {", ".join(MEASURES)} INTO NAME measure VALUE x) GROUP BY ALL),
+judged AS (
+    SELECT c.*, CASE WHEN versions > 1 THEN 'conflict' WHEN s.station_id IS NOT NULL THEN 'spike'
+                     WHEN r.station_id IS NOT NULL THEN 'stuck' END AS reason
+    FROM cells c
+    LEFT JOIN (SELECT *, 'tar_avg' AS measure FROM spikes) s USING (station_id, recorded_at, measure)
+    LEFT JOIN stuck r ON r.station_id = c.station_id AND r.measure = c.measure
+                     AND c.recorded_at BETWEEN run_start AND run_end)
+SELECT station_id, recorded_at, n_rows, {_KEPT_VALUES},
+       coalesce(list(measure || ':' || reason ORDER BY list_position({list(MEASURES)}, measure))
+                FILTER (reason IS NOT NULL), []) AS flags
+FROM (SELECT station_id, recorded_at, count(*) AS n_rows FROM observations GROUP BY ALL)
+LEFT JOIN judged USING (station_id, recorded_at) GROUP BY 1, 2, 3"""
+
 
 def _loaded_in(layout: Layout) -> str:
-    position = "list_position(list_transform(column_names, lambda name: lower(name)), '{}')"
-    cells = ", ".join(f"cell_values[{position.format(HEADER_OF_CELL[c])}] AS {c}" for c in layout.cells)
+    fed = "CASE lower(name) WHEN 'timestamp' THEN 'timestamp_text' WHEN 'record' THEN 'record_no' ELSE lower(name) END"
+    names = f"list_transform(column_names, lambda name: {fed})"
+    cells = ", ".join(f"cell_values[list_position({names}, '{cell}')] AS {cell}" for cell in layout.cells)
     return f"""
 SELECT station_id, row_no, {cells}, source_year, source_url, ingested_at
 FROM loaded_rows WHERE layout = '{layout.name}'"""
@@ -110,6 +180,11 @@ _BACKFILLED = ", ".join(f"bronze_{layout.name} AS MATERIALIZED ({_loaded_in(layo
 INITIAL_BACKFILL = f"{WITH_SHEETS}, {_BACKFILLED} {WEATHER_DATA}"
 
 _REFRESHED = ", ".join(f"bronze_{layout.name} AS MATERIALIZED ({_refreshed_in(layout)})" for layout in LAYOUTS)
-DAILY_REFRESH = f"""{WITH_SHEETS}, {_TRIED},
-reloaded AS (SELECT station_id, source_year::VARCHAR AS source_year FROM tried WHERE status = 'loaded'), {_REFRESHED}
-{daily_summary_of(f"({CONFORMED})")}"""
+_WITH_REFRESHED_BRONZE = f"""{WITH_SHEETS}, {_TRIED},
+reloaded AS (SELECT station_id, source_year::VARCHAR AS source_year FROM tried WHERE status = 'loaded'), {_REFRESHED}"""
+
+DAILY_REFRESH = _WITH_REFRESHED_BRONZE + daily_summary_of(f"({CONFORMED})")
+
+REFRESH_WITH_FEED = f"""{_WITH_REFRESHED_BRONZE}, winners AS ({LAST_CORRECTIONS})
+SELECT *, 'sheet' AS origin FROM ({WEATHER_DATA}) ANTI JOIN winners USING (station_id, recorded_at)
+UNION ALL BY NAME SELECT *, 'Era 3' AS equipment_era, {_OBS_YEAR}, 'feed' AS origin FROM winners"""

@@ -46,7 +46,7 @@ def dedupe_headers(spark: SparkSession, folder: str) -> DataFrame:
 
 def to_bronze(spark: SparkSession, folder: str, ingested_at: str = INGESTED_AT) -> DataFrame:
     """The data rows of each station-year's newest sheet, with column names, text values and lineage."""
-    return sheets.to_bronze(sheets.latest_sections(Dataset(spark, folder).sheet_files()), ingested_at).drop("layout")
+    return sheets.to_bronze(sheets.latest_sections(Dataset(spark, folder).downloads()), ingested_at).drop("layout")
 
 
 def add_lineage(spark: SparkSession, folder: str, ingested_at: str = INGESTED_AT) -> DataFrame:
@@ -56,4 +56,4 @@ def add_lineage(spark: SparkSession, folder: str, ingested_at: str = INGESTED_AT
 
 def schema_drift(spark: SparkSession, folder: str) -> DataFrame:
     """The columns that appear in or vanish from a station's sheets from one table to the next."""
-    return sheets.schema_drift(sheets.latest_sections(Dataset(spark, folder).sheet_files()))
+    return sheets.schema_drift(sheets.latest_sections(Dataset(spark, folder).downloads(), with_data=False))

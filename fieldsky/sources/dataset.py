@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fieldsky import schema
 from fieldsky.layouts import LAYOUTS, Layout
+from fieldsky.sources.sheets import SheetFiles, read_sheet_table
 
 
 @dataclass(frozen=True)
@@ -26,6 +27,10 @@ class Dataset:
         """One row per download of a station's yearly sheet."""
         return self._read("sheet_files", schema.SHEET_FILES)
 
+    def downloads(self) -> SheetFiles:
+        """The same downloads, for jobs that read only some of them."""
+        return read_sheet_table(self.spark, f"{self.folder}/sheet_files.parquet")
+
     def bronze_catalog(self) -> DataFrame:
         """One row per existing bronze table."""
         return self._read("bronze_catalog", schema.BRONZE_CATALOG)

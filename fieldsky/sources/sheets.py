@@ -2,13 +2,21 @@
 
 import io
 import re
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import batched
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldsky.operators.relational import stack
+from fieldsky.schema import SHEET_FILES
+from fieldsky.session import written_out
+
+FILES_PER_SCAN = 100_000
+
 _YEAR_IN_NAME = r"(?<![0-9])((?:19|20)[0-9]{2})(?![0-9])[^/]*$"
 _STATION_IN_FOLDER = r"([0-9]+)/[^/]*$"
 _ESCAPED_CHARACTER = r"%[0-9A-Fa-f]{2}"
@@ -77,16 +85,80 @@ def excel_workbooks() -> SheetFormat:
     return decoded_with(lambda content: pd.read_excel(io.BytesIO(content), header=None, dtype=object).to_numpy())
 
 
-def read_sheet_folder(spark: SparkSession, folder: str, station_id: int | None = None) -> DataFrame:
-    """The files under a folder as rows of downloads, in the shape of the ``sheet_files`` table.
+def is_placed() -> Column:
+    """Whether a file's station and year are known."""
+    return F.col("station_id").isNotNull() & F.col("source_year").isNotNull()
 
-    The year is taken from the file's name. The station is the number that ends the name of the file's
-    folder, as in ``station_12/hourly_2019.csv``, unless ``station_id`` says that all files are one
-    station's. Files whose path gives no year or station are not sheets, and Spark lists no file of zero
-    bytes. Every column but ``content`` comes from the listing, so filters on them keep files unopened.
+
+@dataclass(frozen=True)
+class SheetFiles:
+    """Downloads that can be listed and chosen without reading their bytes.
+
+    ``rows`` has the columns of the ``sheet_files`` table and ``stored_in``, a number for the stored file that
+    holds the bytes. Where reading can lose a file, ``listed`` has all of them, without ``content``.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    url, modified = F.col("_metadata.file_path"), F.col("_metadata.file_modification_time")
+
+    rows: DataFrame
+    listed: DataFrame | None = None
+    files_per_scan: int = FILES_PER_SCAN
+
+    @classmethod
+    def of(cls, files: "Downloads") -> "SheetFiles":
+        """The same files, if need be made from any DataFrame in the shape of the ``sheet_files`` table."""
+        return files if isinstance(files, cls) else cls(files.withColumn("stored_in", F.col("file_id")))
+
+    @property
+    def listing(self) -> DataFrame:
+        """Every file, without opening any."""
+        return self.rows.drop("content") if self.listed is None else self.listed
+
+    def read_all(self) -> DataFrame:
+        """Every file with its ``content``, which is null if it cannot be read."""
+        if self.listed is None:
+            return self.rows
+        read = written_out(self.rows)
+        return stack([read, self._lost(self.listed, read)])
+
+    def read(self, chosen: DataFrame, decode: Callable[[DataFrame], DataFrame], reused: bool = False) -> DataFrame:
+        """What ``decode`` makes of the ``chosen`` rows of the listing. It must keep every ``file_id``.
+
+        The files are named in filters of the scan, a bounded batch at a time. So a stored file without a chosen
+        sheet is never opened, and no bytes are shuffled. Each batch's result is stored before the next is planned;
+        the last is stored only if it is ``reused`` or if lost files have to be found.
+        """
+        parts: list[DataFrame] = []
+        for batch in self._batches(chosen):
+            parts[-1:] = [*map(written_out, parts[-1:]), decode(batch)]
+        if not parts:
+            return decode(self.rows.limit(0))
+        if reused or self.listed is not None:
+            parts[-1] = written_out(parts[-1])
+        if self.listed is not None:
+            parts.append(written_out(decode(self._lost(chosen, stack(parts)))))
+        return stack(parts)
+
+    def _batches(self, chosen: DataFrame) -> Iterator[DataFrame]:
+        places = chosen.select("stored_in", "file_id").repartition("stored_in").sortWithinPartitions("stored_in")
+        for batch in batched(places.toLocalIterator(), self.files_per_scan):
+            stored_in, file_ids = (", ".join(map(str, set(numbers))) for numbers in zip(*batch))
+            yield self.rows.where(f"stored_in IN ({stored_in}) AND file_id IN ({file_ids})")
+
+    @staticmethod
+    def _lost(expected: DataFrame, read: DataFrame) -> DataFrame:
+        lost = expected.join(read.select("file_id"), "file_id", "left_anti")
+        return lost.withColumn("content", F.lit(None).cast("binary"))
+
+
+Downloads = SheetFiles | DataFrame
+
+
+def read_sheet_table(spark: SparkSession, path: str) -> SheetFiles:
+    """A Parquet table with one row per download."""
+    rows = spark.read.schema(SHEET_FILES).parquet(path)
+    return SheetFiles(rows.withColumn("stored_in", F.xxhash64("_metadata.file_path")))
+
+
+def _described(files: DataFrame, url: Column, modified: Column, station_id: int | None, *kept: str) -> DataFrame:
     path = F.regexp_replace(url, _ESCAPED_CHARACTER, " ")
     station = F.regexp_extract(path, _STATION_IN_FOLDER, 1) if station_id is None else F.lit(station_id)
     since_1970 = F.expr("INTERVAL 1 MICROSECOND") * F.unix_micros(modified)
@@ -96,5 +168,39 @@ def read_sheet_folder(spark: SparkSession, folder: str, station_id: int | None =
         F.regexp_extract(path, _YEAR_IN_NAME, 1).try_cast("int").alias("source_year"),
         url.alias("source_url"),
         (F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + since_1970).alias("fetched_at"),
-        "content",
-    ).where(F.col("station_id").isNotNull() & F.col("source_year").isNotNull())
+        F.xxhash64(url).alias("stored_in"),
+        *kept,
+    )
+
+
+def _empty_files(files: DataFrame) -> DataFrame:
+    """The ``url`` and modification time in ``millis`` of the files of zero bytes, which Spark finds but never scans."""
+    spark, hadoop = files.sparkSession, files.sparkSession._jvm.org.apache.hadoop
+
+    def modified(url: str) -> int:
+        path = hadoop.fs.Path(spark._jvm.java.net.URI(url))
+        return path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).getModificationTime()
+
+    def plain(url: str) -> Column:
+        return F.regexp_replace(url, "^([^:]+):///", "$1:/").alias("url")
+
+    found = spark.createDataFrame(pa.table({"url": pa.array(files.inputFiles(), pa.string())})).select(plain("url"))
+    unscanned = found.join(files.select(plain("_metadata.file_path")), "url", "left_anti").toArrow()
+    times = pa.array(map(modified, unscanned["url"].to_pylist()), pa.int64())
+    return spark.createDataFrame(unscanned.append_column("millis", times))
+
+
+def read_sheet_folder(spark: SparkSession, folder: str, station_id: int | None = None) -> SheetFiles:
+    """The files under a folder, apart from hidden ones, whose names start with a dot or an underscore.
+
+    The year is taken from the file's name. The station is the number that ends the name of the file's
+    folder, as in ``station_12/hourly_2019.csv``, unless ``station_id`` says that all files are one
+    station's. A file that is empty, fails on reading or has no year or station in its path is listed like
+    any other, and has no content.
+    """
+    options = {"recursiveFileLookup": True, "ignoreCorruptFiles": True, "ignoreMissingFiles": True}
+    files = spark.read.format("binaryFile").options(**options).load(folder)
+    url, modified = F.col("_metadata.file_path"), F.col("_metadata.file_modification_time")
+    scanned = _described(files, url, modified, station_id, "content")
+    empty = _described(_empty_files(files), F.col("url"), F.timestamp_millis("millis"), station_id)
+    return SheetFiles(scanned.where(is_placed()), listed=stack([scanned.drop("content"), empty]))

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from fieldsky.layouts import ERA3
 from fieldsky.operators import sheets
 from fieldsky.operators.audit import rejected_rows
-from fieldsky.operators.conform import ROW_KEY, conform
+from fieldsky.operators.conform import ROW_KEY
 from fieldsky.operators.inventory import STATION_YEAR
 from fieldsky.plans import bronze
 from fieldsky.plans.lakehouse import Lakehouse
-from fieldsky.plans.silver import with_obs_year
+from fieldsky.plans.silver import sheet_rows
 from fieldsky.schema import OBSERVATION_COLUMNS
-from fieldsky.session import checkpoint
-from fieldsky.sources.sheets import SEMICOLON_TEXT, SheetFormat
+from fieldsky.session import cached
+from fieldsky.sources.sheets import SEMICOLON_TEXT, SheetFiles, SheetFormat
 from fieldsky.sources.table import Batch
 from fieldsky.streaming.job import LiveJob
 
@@ -34,12 +34,14 @@ class SheetIngest(LiveJob):
 
     def store(self, rows: DataFrame, batch: Batch) -> None:
         now, version = datetime.now(UTC), [*STATION_YEAR, "fetched_at", "file_id"]
-        outcomes = checkpoint(bronze.inspect_sheets(rows, self.sheet_format))
-        good = outcomes.where(F.col("status") == sheets.LOADED)
-        newest = sheets.latest_downloads(good.select(*version).union(self.lake.catalog.read().select(*version)))
-        winners = checkpoint(good.join(newest, version, "left_semi"))
-        bronze.store_sheets(self.lake, sheets.only_files(rows, winners), winners, now, self.sheet_format)
-        bronze.log_outcomes(self.lake, outcomes, now, batch)
+        with cached(sheets.sheet_sections(rows, self.sheet_format)) as sections:
+            good = sections.where(F.col("status") == sheets.LOADED).select(*version)
+            newest = sheets.latest_downloads(good.union(self.lake.catalog.read().select(*version)))
+            # Choosing by file_id at the scan keeps the decoded lines out of any shuffle.
+            winners = SheetFiles.of(good.distinct().join(newest, version, "left_semi")).listing
+            chosen = SheetFiles.of(sections).read(winners, lambda decoded: decoded)
+            bronze.store_sheets(self.lake, chosen, now, self.sheet_format)
+            bronze.log_outcomes(self.lake, sections, now, batch)
 
     def result(self) -> DataFrame:
         return self.lake.catalog.read().select("station_id", "table_name", "file_id", "row_count")
@@ -51,8 +53,7 @@ class BronzeToSilver(LiveJob):
     name = "bronze_to_silver"
 
     def store(self, rows: DataFrame, batch: Batch) -> None:
-        zone = self.lake.zone
-        self.lake.silver.append(with_obs_year(conform({ERA3: rows}, zone), zone), batch)
+        self.lake.silver.append(sheet_rows(self.lake, {ERA3: rows}), batch)
         self.lake.rejects.append(rejected_rows({ERA3: rows}), batch)
 
     def result(self) -> DataFrame:

@@ -26,7 +26,13 @@ def test_a_day_in_the_life_of_the_archive(spark, tmp_path, run):
 
     report = run("refresh", "--sheet-folder", folder.parent, "--crops", tmp_path / "crops.csv")
     assert "hourly2011.csv" in report and "drought_index: built" in report
-    assert "Era 2 (2003–2016)" in run("tables", "bronze")
+    assert "4\t1997\tno_sheet" in report and "hourly2011.csv" in run("bad-sheets")
+    pending = run("pending", "--sheet-folder", folder.parent, "--current-year", 2012).splitlines()
+    assert pending[-3:] == ["4\t2009\tmissing\tFalse", "4\t2011\tmissing\tTrue", "4\t2012\tcurrent_year\tFalse"]
+    inventory = run("tables", "bronze")
+    assert "Era 2 (2003–2016)" in inventory and "4\traw_2010\t3" in inventory
+    assert "silver\tweather_data\t2\t1" in run("tables", "silver", "--counts")
+    assert run("sql", "SELECT max(tar_avg) AS hottest FROM prod_silver_weather_data") == "hottest\n21.5\n"
     assert run("tables", "silver") == "weather_data: table\n"
     assert {"daily_summary: view", "extreme_events: table"} <= set(run("tables", "gold").splitlines())
     assert "ERR" in run("preview", "raw_2010", "--station", 4)
@@ -41,10 +47,19 @@ def test_a_day_in_the_life_of_the_archive(spark, tmp_path, run):
     table(spark, LOGGER_FEED, [correction], received_at=at("2010-02-02")).write.parquet(str(tmp_path / "feed"))
     assert "updated" in run("merge-feed", tmp_path / "feed")
     assert "20.0" in run("page", "growing_degree_days")
+    assert "4\textreme_events" in run("reconcile", status=1)
+    assert run("quality-control") == "flag\tcount\n"
     run("stream", "latest_conditions", "--source", tmp_path / "feed")
     assert (tmp_path / "lake" / "prod" / "gold" / "latest_conditions").is_dir()
 
 
+def test_the_report_of_a_load_is_not_cut(tmp_path, run):
+    for station in range(60):
+        (tmp_path / "sheets" / str(station)).mkdir(parents=True)
+        (tmp_path / "sheets" / str(station) / "2024.csv").touch()
+    assert run("ingest", "--sheet-folder", tmp_path / "sheets", "--year", 2024).count("\t2024\tunreadable\t") == 60
+
+
 def test_a_query_writes_its_result(spark, data_root, tmp_path):
     assert main(["query", "wind_rose", "--data", str(data_root / "sf0.001"), "--output", str(tmp_path / "rose")]) == 0
     assert "sector" in spark.read.parquet(str(tmp_path / "rose")).columns

@@ -1,16 +1,20 @@
 """Ingestion, the silver build and the gold layer as whole runs, including stopped and failed ones."""
 
+import os
+from dataclasses import replace
 from datetime import UTC, date, datetime
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from fieldsky.layouts import ERA3
-from fieldsky.plans import bronze, silver, transform
+from fieldsky.operators.sheets import scan_sheets
+from fieldsky.plans import bronze, marts, silver, transform, verify
 from fieldsky.plans.lakehouse import Lakehouse
 from fieldsky.plans.marts import MART_NAMES
 from fieldsky.schema import CROP_SEED, LOGGER_FEED
-from fieldsky.sources.sheets import SEMICOLON_TEXT, SheetFormat, read_sheet_folder
+from fieldsky.sources.sheets import SEMICOLON_TEXT, SheetFormat, decoded_with, read_sheet_folder
 from tests import builders
 from tests.builders import at, downloads, observations, sheet, table, values
 from tests.support import Interrupted, interrupted_at_commit
@@ -55,21 +59,64 @@ def test_skipped_sheets_are_not_decoded(spark, lake, tmp_path):
     assert values(outcomes, "table_name", "status") == [("raw_2025", "loaded")]
 
 
-def test_skipped_files_of_a_folder_are_not_opened(spark, lake, tmp_path):
-    def download(station, *temperatures):
-        path = tmp_path / "sheets" / str(station) / "2024.csv"
-        path.parent.mkdir(parents=True)
-        path.write_bytes(warm_sheet(2024, *temperatures)["content"])
+def put(folder, name, content, modified=1_000):
+    path = folder / "sheets" / name
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(content)
+    os.utime(path, (modified, modified))
 
-    download(1, *range(20))
+
+@pytest.mark.parametrize("files_per_scan", [2, 100])
+def test_skipped_files_are_not_opened_and_due_ones_are_decoded_once(spark, lake, tmp_path, files_per_scan):
+    put(tmp_path, "3/2024.csv", warm_sheet(2024, *range(20))["content"])
     bronze.ingest(lake, read_sheet_folder(spark, str(tmp_path / "sheets")), current_year=2025)
-    download(2, 7)
+    due = [1, 2, 4, 5, 6]
+    for station in due:
+        put(tmp_path, f"{station}/2024.csv", warm_sheet(2024, 7)["content"])
+    calls = spark.sparkContext.accumulator(0)
+
+    def decode(content):
+        calls.add(1)
+        return [line.split(";") for line in content.decode().splitlines()]
+
     # This session fails if it opens the longer file.
     picky = spark.newSession()
     picky.conf.set("spark.sql.sources.binaryFile.maxLength", "200")
-    files = read_sheet_folder(picky, str(tmp_path / "sheets"))
-    outcomes = bronze.ingest(Lakehouse(picky, str(tmp_path / "lake")), files, current_year=2025)
-    assert values(outcomes, "station_id", "status") == [(2, "loaded")]
+    files = replace(read_sheet_folder(picky, str(tmp_path / "sheets")), files_per_scan=files_per_scan)
+    same_lake = Lakehouse(picky, str(tmp_path / "lake"))
+    outcomes = bronze.ingest(same_lake, files, current_year=2025, sheet_format=decoded_with(decode))
+    assert (values(outcomes, "station_id", "status"), calls.value) == ([(station, "loaded") for station in due], 5)
+    with pytest.raises(Exception, match="exceeds the max length"):
+        files.read_all()
+
+
+def test_a_load_accounts_for_every_file_and_every_year(spark, lake, tmp_path):
+    good = warm_sheet(1998, 10)["content"]
+    for name in ["1/1998.csv", "station 2/old 1998.csv", "3/1998.csv", "loose/1998.csv", "1/notes.csv"]:
+        put(tmp_path, name, good)
+    # The empty files and the wrong checksum are made up for the test.
+    put(tmp_path, "station 2/new 1998.csv", b"", modified=2_000)
+    put(tmp_path, "4/1998.csv", b"")
+    put(tmp_path, "3/.1998.csv.crc", b"crc\0" + (512).to_bytes(4) + bytes(4))
+
+    files = read_sheet_folder(spark, str(tmp_path / "sheets"))
+    report = bronze.ingest_and_report(lake, files, current_year=1998)
+    assert values(report, "source_year", "station_id", "outcome", "rows_written", "in_bronze") == [
+        (None, 1, "unplaced", None, False),
+        *[(1997, station, "no_sheet", None, False) for station in (1, 2, 3, 4)],
+        (1998, None, "unplaced", None, False),
+        (1998, 1, "loaded", 1, True),
+        *[(1998, station, "unreadable", None, False) for station in (2, 3, 4)],
+    ]
+    assert values(lake.bronze_rows.read(), "station_id") == [1]
+    assert values(scan_sheets(files).where("error = 'unreadable'"), "station_id") == [2, 3, 4]
+
+
+def test_either_spelling_of_a_header_feeds_its_column_and_the_leftmost_wins(spark, lake):
+    content = sheet(2024, ["timestamp_text;TIMESTAMP;RECORD;Record_No", "2024-01-01;2024-02-02;1;2"])
+    bronze.ingest(lake, downloads(spark, [{"source_year": 2024, "content": content}]))
+    assert values(lake.bronze_rows.read(), "timestamp_text", "record_no") == [("2024-01-01", "1")]
+    assert bronze.read_table(lake, 1, "raw_2024").first()[1:5] == ("2024-01-01", "2024-02-02", "1", "2")
 
 
 def test_a_bad_sheet_keeps_the_old_rows_and_an_empty_one_replaces_them(spark, lake):
@@ -142,6 +189,72 @@ def test_a_correction_replaces_all_rows_of_its_instant_and_lowers_the_stored_max
     assert set(untouched) <= {*lake.silver.read().inputFiles(), *daily.inputFiles()}
 
 
+def messages_of(spark, received, *readings):
+    rows = ({"message_id": n, "recorded_at": at(moment), "tar_avg": value} for n, moment, value in readings)
+    return table(spark, LOGGER_FEED, rows, station_id=1, received_at=at(received))
+
+
+@pytest.mark.parametrize("sizes", ["small", "large"])
+def test_merged_readings_survive_a_stopped_merge_older_messages_and_later_loads(spark, lake, request, sizes):
+    if sizes == "large":
+        request.getfixturevalue("no_broadcasts")
+    files = downloads(spark, [warm_sheet(2024, 15), warm_sheet(2025, 20)])
+    transform.refresh(lake, files, current_year=2025)[1].raise_on_failure()
+    feed = messages_of(spark, "2025-07-02", (5, "2025-06-01 03:00", 25.0), (6, "2025-06-01 04:00", 26.0))
+    with interrupted_at_commit(2), pytest.raises(Interrupted):
+        silver.merge_feed(lake, feed)
+    assert values(lake.silver.read(), "tar_avg") == [15.0, 20.0]
+    silver.merge_feed(lake, feed)
+    silver.merge_feed(lake, messages_of(spark, "2025-07-01", (9, "2025-06-01 03:00", 1.0)))
+
+    transform.refresh(lake, files, current_year=2025)[1].raise_on_failure()
+    assert values(lake.silver.read(), "tar_avg") == [15.0, 25.0, 26.0]
+    assert values(lake.gold.read("extreme_events").where("category = 'hottest_day'"), "value") == [15.0, 26.0]
+    silver.replace_sources(lake, lake.bronze(ERA3))
+    assert values(lake.silver.read(), "tar_avg") == [15.0, 25.0, 26.0]
+
+
+def test_sql_joins_the_layers_by_name_and_sees_a_reload(spark, lake):
+    transform.refresh(lake, downloads(spark, [warm_sheet(2024, 10)]))[1].raise_on_failure()
+    lake.attach()
+    statement = """
+        SELECT b.tar_avg, s.tar_avg, g.tar_max FROM dev_bronze_raw_2024 b
+        JOIN dev_silver_weather_data s USING (station_id) JOIN dev_gold_daily_summary g USING (station_id)"""
+    assert spark.sql(statement).collect() == [("10", 10.0, 10.0)]
+    transform.refresh(lake, downloads(spark, [warm_sheet(2024, 12)]), force=True)[1].raise_on_failure()
+    assert spark.sql(statement).collect() == [("12", 12.0, 12.0)]
+
+
+def test_a_build_summarises_the_days_once_and_stale_marts_are_found(spark, lake):
+    silver.import_observations(lake, readings(spark, "2024-05-01 12:00", "2024-05-02 12:00"))
+    with mock.patch.object(marts, "daily_summary", wraps=marts.daily_summary) as summarise:
+        report = transform.build_gold(lake.gold, kinds={"daily_climatology": "table"})
+        verify.control_totals(report.tables)
+    assert (summarise.call_count, report.errors) == (1, {})
+
+    silver.import_observations(lake, readings(spark, "2024-05-02 12:00", "2024-05-03 12:00", tar_avg=11.0))
+    compared = verify.reconcile_marts(lake.gold)
+    assert values(compared, *compared.columns[1:]) == [
+        ("daily_climatology", 1, 1, 1, 1, False),
+        ("extreme_events", 0, 0, 11, 10, False),
+    ]
+
+
+def test_the_controlled_archive_withholds_conflicts_spikes_and_stuck_values(spark, lake):
+    rows = [{"recorded_at": at(f"2024-05-01 {hour:02}:00"), "tar_avg": 10.0 + hour, "ur_inst": 50.0} for hour in range(13)]
+    rows[3]["tar_avg"], rows[12]["ur_inst"] = 40.0, 51.0
+    versions = [rows[12], *({**rows[12], "chuva_mm": rain} for rain in (1.0, 2.0, 3.0))]
+    controlled = silver.publish_controlled(lake, observations(spark, rows + versions))
+    found = values(controlled, "n_rows", "tar_avg", "ur_inst", "chuva_mm", "flags", by=["recorded_at"])
+    assert [found[hour] for hour in (0, 3, 12)] == [
+        (1, 10.0, None, None, ["ur_inst:stuck"]),
+        (1, None, None, None, ["tar_avg:spike", "ur_inst:stuck"]),
+        (5, 22.0, 51.0, None, ["chuva_mm:conflict"]),
+    ]
+    withheld = values(lake.table("silver/withheld_values").read(), "reason", "value")
+    assert withheld == [*[("conflict", rain) for rain in (1.0, 2.0, 3.0)], ("spike", 40.0), *[("stuck", 50.0)] * 12]
+
+
 def test_views_follow_silver_and_tables_wait_to_be_republished(spark, lake, tmp_path):
     silver.import_observations(lake, readings(spark, "2024-05-01"))
     transform.build_gold(lake.gold, kinds={"reference_et": "table"}).raise_on_failure()

@@ -2,12 +2,13 @@
 
 import importlib
 import json
+from dataclasses import replace
 
 import pytest
 from pyspark.errors import PythonException
 
 from fieldsky.operators import exploration, sheets
-from fieldsky.sources.sheets import decoded_with, delimited_text, excel_workbooks, read_sheet_folder
+from fieldsky.sources.sheets import SheetFiles, decoded_with, delimited_text, excel_workbooks, read_sheet_folder
 from tests.builders import at, downloads, sheet, values
 
 
@@ -99,11 +100,12 @@ def test_stored_columns_take_the_leftmost_match_and_keep_the_rest(spark):
     assert row.other_cells == {"Tar_AVG": "2", "Chuva": "3", "_col_4": "4"}
 
 
-@pytest.mark.parametrize("pushed_ids", [0, 100])
-def test_the_newest_download_wins_and_ties_go_to_the_highest_id(spark, pushed_ids):
-    days = ["2025-01-02", "2025-01-03", "2025-01-03", "2025-01-01"]
-    files = downloads(spark, ({"source_year": 2024, "fetched_at": at(day)} for day in days))
-    assert values(sheets.only_files(files, sheets.latest_downloads(files), pushed_ids), "file_id") == [3]
+@pytest.mark.parametrize("files_per_scan", [1, 100])
+def test_the_newest_download_wins_and_ties_go_to_the_highest_id(spark, files_per_scan):
+    fetched = [(2024, "2025-01-02"), (2024, "2025-01-03"), (2024, "2025-01-03"), (2024, "2025-01-01"), (2023, "2024-01-01")]
+    rows = downloads(spark, ({"source_year": year, "fetched_at": at(day)} for year, day in fetched))
+    files = replace(SheetFiles.of(rows), files_per_scan=files_per_scan)
+    assert values(sheets.latest_sections(files), "file_id") == [3, 5]
 
 
 def test_drift_reaches_across_missing_years_and_ignores_order_and_unnamed_columns(spark):
@@ -129,9 +131,14 @@ def test_a_folder_gives_station_and_year_from_each_path(spark, tmp_path):
         (tmp_path / name).write_bytes(b"title\na,b")
     files = read_sheet_folder(spark, str(tmp_path))
     scanned = sheets.scan_sheets(files, delimited_text(","))
-    assert values(scanned, "station_id", "source_year", "cells") == [(7, 2024, ["a", "b"]), (12, 1999, ["a", "b"])]
+    assert values(scanned, "station_id", "source_year", "cells", "error") == [
+        (None, 2020, None, "unplaced"),
+        (7, None, None, "unplaced"),
+        (7, 2024, ["a", "b"], None),
+        (12, 1999, ["a", "b"], None),
+    ]
     one_station = read_sheet_folder(spark, str(tmp_path / "loose"), station_id=3)
-    assert values(one_station, "station_id", "source_year") == [(3, 2020)]
+    assert values(one_station.listing, "station_id", "source_year") == [(3, 2020)]
 
 
 def test_a_callers_decoder_reads_other_formats(spark):
