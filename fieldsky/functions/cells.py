@@ -44,11 +44,6 @@ def valid_ranges(measures: Sequence[str]) -> Column:
     return F.expr(f"array({ranges})")
 
 
-def valid_values(values: Column, measures: Sequence[str]) -> Column:
-    """An array of the measures' values with null for those out of range. Nothing is clamped."""
-    return F.zip_with(values, valid_ranges(measures), lambda x, valid: F.when(x.between(valid.low, valid.high), x))
-
-
 def julian_time(year: Column, day: Column, hhmm: Column) -> Column:
     """The wall-clock time of a day of the year (1 to 366) and an HHMM number (0 to 2400), else null.
 

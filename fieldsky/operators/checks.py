@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldsky.functions.numeric import first_match
-from fieldsky.operators.relational import rows_of, stack
+from fieldsky.operators.relational import join_lookup, rows_of, stack
+from fieldsky.session import checkpoint
 
 
 def null_rows(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -17,15 +18,23 @@ def null_rows(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return broken.select(F.explode(names).alias("column_name"), "*")
 
 
+def _counted_repeats(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*key).agg(F.count("*").alias("n_records")).where(F.col("n_records") > 1)
+
+
 def repeated_keys(rows: DataFrame, key: Sequence[str], compared: Sequence[str] = ()) -> DataFrame:
     """The non-null keys that occur more than once, with their ``n_records``.
 
     ``n_versions`` counts their different values of the ``compared`` columns: 1 for plain repeats, more for
-    conflicts. Copies are folded before the first shuffle.
+    conflicts. The keys are counted alone. Only the repeated ones are then compared, by a 64-bit hash of their
+    values, so no shuffle carries the compared columns.
     """
-    versions = rows.dropna(subset=list(key)).groupBy(*key, *compared).agg(F.count("*").alias("copies"))
-    keys = versions.groupBy(*key).agg(F.sum("copies").alias("n_records"), F.count("*").alias("n_versions"))
-    return keys.where(F.col("n_records") > 1)
+    rows = rows.dropna(subset=list(key))
+    # The hash skips nulls, so it is told where they stand.
+    version = F.xxhash64(F.lit(0), *compared, *map(F.isnull, compared)).alias("version")
+    repeats = checkpoint(_counted_repeats(rows, key))
+    versions = join_lookup(rows.select(*key, version), repeats, key, "inner")
+    return versions.groupBy(*key, "n_records").agg(F.count_distinct("version").alias("n_versions"))
 
 
 def unaccepted_values(rows: DataFrame, column: str, accepted: Sequence, within: Sequence[str] = ()) -> DataFrame:
@@ -59,13 +68,13 @@ class Unique:
     within: tuple[str, ...] = ("station_id",)
     name = "unique"
 
-    def finding(self) -> Column:
-        """What a row reports to this test, or null if nothing."""
-        return F.when(F.col(self.column).isNotNull(), F.to_json(F.struct(*self.within, self.column)))
+    def repeats(self, rows: DataFrame) -> DataFrame:
+        """One row for each repeated value."""
+        return _counted_repeats(rows.where(F.col(self.column).isNotNull()), [*self.within, self.column])
 
     def failures(self, occurrences: Column) -> Column:
         """The failures that one finding amounts to."""
-        return (occurrences > 1).cast("long")
+        return occurrences
 
 
 @dataclass(frozen=True)
@@ -90,16 +99,19 @@ Check = NotNull | Unique | AcceptedValues
 
 
 def run_checks(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
-    """One row per declared test with its number of failures. A table is read once for all its tests."""
+    """One row per declared test with its number of failures.
+
+    A table is read once for all tests of single rows, and its key once more for each test of uniqueness.
+    """
     per_table: dict[str, list[dict]] = {}
+    reports = []
     for number, check in enumerate(checks):
-        per_table.setdefault(check.table, []).append({"check_no": number, "finding": check.finding()})
-    findings = (
-        stack(tables[name].select(rows_of(records)) for name, records in per_table.items())
-        .where(F.col("finding").isNotNull())
-        .groupBy("check_no", "finding")
-        .count()
-    )
+        if isinstance(check, Unique):
+            reports.append(check.repeats(tables[check.table]).select(rows_of([{"check_no": number, "finding": ""}])))
+        else:
+            per_table.setdefault(check.table, []).append({"check_no": number, "finding": check.finding()})
+    reports += [tables[name].select(rows_of(records)) for name, records in per_table.items()]
+    findings = stack(reports).where(F.col("finding").isNotNull()).groupBy("check_no", "finding").count()
     # A row without occurrences for every test, so that those with no findings are reported too.
     declared = findings.sparkSession.range(len(checks), numPartitions=1).selectExpr("int(id) check_no", "0L count")
     failures = first_match((F.col("check_no") == n, check.failures(F.col("count"))) for n, check in enumerate(checks))

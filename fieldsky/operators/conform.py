@@ -3,7 +3,7 @@
 Every step works on a single row, so the whole conversion runs without a shuffle.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,29 +51,15 @@ def measure_columns(bronze: Bronze) -> DataFrame:
     return per_layout(bronze, renamed)
 
 
-def _on_measures(rows: DataFrame, convert: Callable[[Column, Sequence[str]], Column]) -> DataFrame:
-    """Convert all the measure columns that ``rows`` has as one array.
-
-    Written out 22 times, a conversion makes a generated method too long for the JVM to compile.
-    """
-    names = [name for name in rows.columns if name in MEASURES]
-    converted = rows.withColumn("converted", convert(F.array(*names), names))
-    return converted.selectExpr(*[f"converted[{names.index(c)}] AS {c}" if c in names else c for c in rows.columns])
-
-
 def parse_numbers(rows: DataFrame) -> DataFrame:
     """Turn the text under the measures' names into numbers. Missing and junk cells become null."""
-    return _on_measures(rows, lambda texts, _: F.transform(texts, cells.number))
+    return rows.withColumns({name: cells.number(F.col(name)) for name in rows.columns if name in MEASURES})
 
 
 def mask_out_of_range(rows: DataFrame) -> DataFrame:
-    """Null the measures that are NaN or outside their valid range. The rows stay."""
-    return _on_measures(rows, cells.valid_values)
-
-
-def parse_valid_numbers(rows: DataFrame) -> DataFrame:
-    """:func:`parse_numbers` and :func:`mask_out_of_range` in one step."""
-    return _on_measures(rows, lambda texts, names: cells.valid_values(F.transform(texts, cells.number), names))
+    """Null the measures that are NaN or outside their valid range. The rows stay, and nothing is clamped."""
+    measures = {name: F.col(name) for name in rows.columns if name in MEASURES}
+    return rows.withColumns({name: F.when(cells.in_range(value, name), value) for name, value in measures.items()})
 
 
 def _or_fail(keep: Column, faults: Mapping[str, Column]) -> Column:
@@ -115,7 +101,8 @@ def conform(bronze: Bronze, zone: str = STATION_ZONE, strict: bool = False) -> D
     A measure is null where the layout lacks it or its cell is missing, junk or out of range. With ``strict``,
     junk cells and impossible dates fail the job instead.
     """
-    typed = stack(parse_valid_numbers(_timed_texts(rows, layout, strict)) for layout, rows in bronze.items())
+    parsed = (parse_numbers(_timed_texts(rows, layout, strict)) for layout, rows in bronze.items())
+    typed = stack(map(mask_out_of_range, parsed))
     absent = dict.fromkeys(set(MEASURES) - set(typed.columns), F.lit(None).cast("double"))
     localized = typed.withColumns({"recorded_at": to_instant("wall_time", zone), **absent})
     return localized.select(*ROW_KEY, "recorded_at", "equipment_era", *MEASURES, "source_url")

@@ -4,14 +4,17 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, NumericType, TimestampNTZType
+from pyspark.sql.types import BooleanType, DateType, NumericType, StringType, TimestampNTZType
 
 from fieldsky.operators.relational import first_rows
+from fieldsky.session import checkpoint
 
 # Spark finds a page by merging each partition's first offset + limit rows in one task. Beyond this offset,
 # the rows before the page are counted and filtered away first.
 DEEP_OFFSET = 20_000
-_SEEK_ACCURACY = 1_000
+_PIVOT_SAMPLE = 2_000
+# The types whose values survive a trip through text.
+_SEEKABLE = (BooleanType, DateType, NumericType, StringType, TimestampNTZType)
 
 
 def _total_order(rows: DataFrame, order_by: Sequence[str]) -> list[Column]:
@@ -23,26 +26,49 @@ def _require_page(limit: int, offset: int) -> None:
         raise ValueError(f"limit and offset must not be negative, but are {limit} and {offset}")
 
 
-def _seek(rows: DataFrame, leading: str, offset: int, deep_offset: int) -> tuple[DataFrame, int]:
-    """Drop rows that surely precede ``offset``, reading only the leading sort column; also give their number.
+def _nulls_last(value: Column) -> Column:
+    return F.struct(value.isNull().alias("is_null"), value.alias("value"))
 
-    An approximate quantile proposes where to cut and an exact count says how many rows that skips.
+
+def _pivot_before(rows: DataFrame, name: str, size: int, rank: int, slack: int) -> tuple[Column, int, int]:
+    """A value of a column that the row at ``rank`` has, or follows by less than ``slack`` rows.
+
+    Also gives the numbers of rows before that value and with it. A sample proposes a value, an exact count
+    places it, and the search goes on among the rows on the right side.
+    """
+    key, passed = _nulls_last(F.col(name)), 0
+    while True:
+        sample = rows.select(name).orderBy(F.rand()).limit(_PIVOT_SAMPLE).orderBy(key)
+        texts = sample.select(F.col(name).cast("string")).collect()
+        pivot = _nulls_last(F.lit(texts[len(texts) * rank // size][0]).cast(rows.schema[name].dataType))
+        less, equal = rows.agg(F.count_if(key < pivot), F.count_if(key == pivot)).first()
+        if rank < less:
+            rows, size = rows.where(key < pivot), less
+        elif rank - less < max(equal, slack):
+            return pivot, passed + less, equal
+        else:
+            behind = less + equal
+            rows, size, rank, passed = rows.where(key > pivot), size - behind, rank - behind, passed + behind
+
+
+def _seek(rows: DataFrame, order: Sequence[str], offset: int, limit: int, deep_offset: int) -> tuple[DataFrame, int]:
+    """Drop all but ``deep_offset`` or fewer of the rows before a page, and say how many of those are left.
+
+    The sort columns are searched one by one, each among the rows that tie with the page on those before it.
     """
-    key, key_type, skipped = F.col(leading), rows.schema[leading].dataType, 0
-    if not isinstance(key_type, (NumericType, DateType, TimestampNTZType)):
-        return rows, skipped
-    near = rows.where(key.isNotNull())
-    while offset - skipped > deep_offset and (size := near.count()):
-        level, margin = (offset - skipped) / size, 2 / _SEEK_ACCURACY
-        levels = [min(max(level + shift, 0.0), 1.0) for shift in (-margin, margin)]
-        cuts = near.agg(F.percentile_approx(key, levels, _SEEK_ACCURACY).cast("array<string>")).first()[0]
-        low, high = (F.lit(cut).cast(key_type) for cut in cuts)
-        before = near.where(key < low).count()
-        if not 0 < before <= offset - skipped:
-            break
-        rows, near = rows.where((key >= low) | key.isNull()), near.where(key.between(low, high))
-        skipped += before
-    return rows, skipped
+    tied, size = F.lit(True), rows.count()
+    if offset >= size:
+        return rows.limit(0), 0
+    for name in order:
+        if not isinstance(rows.schema[name].dataType, _SEEKABLE):
+            return rows, offset
+        key = _nulls_last(F.col(name))
+        pivot, before, size = _pivot_before(rows.where(tied), name, size, offset, deep_offset)
+        rows, tied, offset = rows.where(~(tied & (key < pivot))), tied & (key == pivot), offset - before
+        if offset <= deep_offset:
+            return rows, offset
+    # What still ties is equal in every column, so any of those rows will do.
+    return rows.where(tied).limit(min(limit, size - offset)).union(rows.where(~tied)), 0
 
 
 def _among_first(rows: DataFrame, leading: str, count: int) -> DataFrame:
@@ -56,17 +82,25 @@ def _among_first(rows: DataFrame, leading: str, count: int) -> DataFrame:
 
 
 def page(
-    rows: DataFrame, order_by: Sequence[str], limit: int = 100, offset: int = 0, deep_offset: int = DEEP_OFFSET
+    rows: DataFrame,
+    order_by: Sequence[str],
+    limit: int = 100,
+    offset: int = 0,
+    deep_offset: int = DEEP_OFFSET,
+    stored: bool = True,
 ) -> DataFrame:
     """One page of a table, with each row's ``row_position`` from 1.
 
-    The remaining columns break ties, so pages neither overlap nor skip rows however the table is stored.
+    The remaining columns break ties, so pages neither overlap nor skip rows however the table is stored. Rows
+    that are computed and not ``stored`` are computed once: a page that is not deep takes a single top-k pass.
     """
     _require_page(limit, offset)
-    order = _total_order(rows, order_by)
-    remaining, skipped = _seek(rows, order_by[0], offset, deep_offset)
-    candidates = _among_first(remaining, order_by[0], offset - skipped + limit)
-    on_page = candidates.orderBy(*order).offset(offset - skipped).limit(limit)
+    order, to_skip = _total_order(rows, order_by), offset
+    if offset > deep_offset:
+        names = list(dict.fromkeys([*order_by, *rows.columns]))
+        rows, to_skip = _seek(rows if stored else checkpoint(rows), names, offset, limit, deep_offset)
+    candidates = _among_first(rows, order_by[0], to_skip + limit) if stored else rows
+    on_page = candidates.orderBy(*order).offset(to_skip).limit(limit)
     position = F.row_number().over(Window.orderBy(*order)).cast("long") + offset
     return on_page.select(position.alias("row_position"), "*")
 

@@ -8,7 +8,6 @@ from fieldsky.operators import inventory, paging
 from fieldsky.operators.conform import per_layout
 from fieldsky.operators.relational import stack
 from fieldsky.plans.marts import CROPS, SILVER, Marts, find_mart
-from fieldsky.session import checkpoint
 from fieldsky.sources.dataset import Dataset
 
 # The year whose sheets are still growing, unless a caller names another. The command line uses the clock.
@@ -74,7 +73,7 @@ def page_rows(
     spark: SparkSession, folder: str, mart: str = "drought_index", limit: int = 100, offset: int = 0
 ) -> DataFrame:
     """One page of a whole mart, in order of station and the mart's key."""
-    return paging.page(checkpoint(_mart(spark, folder, mart)), ["station_id", *find_mart(mart).key], limit, offset)
+    return paging.page(_mart(spark, folder, mart), ["station_id", *find_mart(mart).key], limit, offset, stored=False)
 
 
 def gold_page(

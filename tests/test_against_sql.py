@@ -21,6 +21,7 @@ WITH_SIZED_JOINS = [
     "regional_drought_share",
     "extremes_by_era",
     "gdd_since_planting",
+    "check_unique",
     "silver_upsert_feed",
     "daily_summary_incremental",
 ]

@@ -3,12 +3,15 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from fieldsky.cli import QUERIES
 from fieldsky.operators.extremes import extreme_events
-from fieldsky.operators.relational import BROADCAST_LIMIT_SETTING, join_lookup
+from fieldsky.operators.relational import BROADCAST_LIMIT_SETTING, join_lookup, join_salted
 from fieldsky.operators.summaries import daily_summary
+from fieldsky.schema import MEASURES
 from fieldsky.sources.dataset import Dataset
+from tests.builders import values
 
 
 @pytest.fixture
@@ -82,6 +85,45 @@ def test_no_shuffle_gives_one_task_all_the_readings_of_a_station(plan_of, query,
     assert not re.search(r"hashpartitioning\(station_id#\d+L, \d+\)", plan_of(query(name)))
 
 
+def shuffled_columns(formatted_plan):
+    """For each shuffle of a plan, the names of the columns that it carries."""
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", formatted_plan)
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+
+@pytest.mark.parametrize("name", ["to_bronze", "schema_drift", "sheet_exploration", "check_unique"])
+def test_no_shuffle_carries_sheets_or_whole_readings(plan_of, query, no_broadcasts, name):
+    carried = set().union(*shuffled_columns(plan_of(query(name), "formatted")))
+    assert not carried & {"content", "lines", "data_lines", "painelt"}
+
+
+def test_only_merged_rows_are_shuffled_to_be_labelled(plan_of, query, no_broadcasts):
+    kept, merged = plan_of(query("silver_upsert_feed")).split("SortMergeJoin", 1)
+    assert "IsNull(message_id)" in kept and "Exchange" not in kept
+    assert "IsNotNull(message_id)" in merged.split("FileScan")[1]
+
+
+def test_reconciliation_reads_only_the_two_measures_that_it_compares(plan_of, query):
+    schemas = " ".join(re.findall("ReadSchema: .*", plan_of(query("bronze_silver_reconciliation"), "formatted")))
+    assert {measure for measure in MEASURES if f"{measure}:" in schemas} == {"tar_avg", "chuva_mm"}
+
+
+def test_a_page_of_a_computed_mart_is_one_top_k_pass(plan_of, query):
+    plan = plan_of(query("page_rows"))
+    assert (plan.count("FileScan"), plan.count("TakeOrderedAndProject"), "ExistingRDD" in plan) == (1, 1, False)
+
+
+def test_a_hot_key_is_spread_over_many_tasks(spark):
+    wide = spark.newSession()
+    wide.conf.set("spark.sql.shuffle.partitions", "32")
+    wide.conf.set("spark.sql.adaptive.enabled", "false")
+    facts = wide.range(30_000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key")
+    joined = join_salted(facts, wide.range(30_000).selectExpr("id AS key", "id AS found"), ["key"], "left", F.hash("id"))
+    per_task = joined.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), F.count("found").alias("matched"))
+    rows, matched = zip(*values(per_task, "rows", "matched"))
+    assert (sum(rows), sum(matched)) == (30_000, 20_000) and max(rows) < 3_000
+
+
 def test_a_lookup_is_broadcast_by_its_bytes_and_not_its_rows(spark, plan_of, no_broadcasts):
     spark.conf.set(BROADCAST_LIMIT_SETTING, "1000")
     for width, broadcast in [(10, True), (1_000, False)]:
