@@ -13,9 +13,9 @@ from fieldsky.operators.relational import rows_of, stack
 from fieldsky.operators.summaries import daily_summary
 from fieldsky.plans.lakehouse import Lakehouse
 from fieldsky.schema import FEED_MEASURES, LOGGER_FEED
-from fieldsky.session import checkpoint
+from fieldsky.session import cached
 from fieldsky.sources.table import Batch
-from fieldsky.streaming.job import LiveJob
+from fieldsky.streaming.job import STATION_BUCKETS, LiveJob, touched, with_station_bucket
 
 ACCEPTED, RESENT = "accepted", "resent"
 _RESEND_DAYS = math.ceil(LATE_AFTER_HOURS / 24)
@@ -41,7 +41,7 @@ class FeedIntake(LiveJob):
         return stream.withColumn("received_on", F.col("received_at").cast("date"))
 
     def store(self, rows: DataFrame, batch: Batch) -> None:
-        dates = [row.received_on for row in rows.select("received_on").distinct().collect()]
+        dates = touched(rows, "received_on")
         known = stack(table.read(dates).select("message_id") for table in (self.accepted, self.quarantine))
         unseen = rows.distinct().join(known, "message_id", "left_anti")
         recent = self.accepted.read(day - timedelta(back) for day in dates for back in range(_RESEND_DAYS + 1))
@@ -53,9 +53,9 @@ class FeedIntake(LiveJob):
         )
         status = F.coalesce(message_fault(), "as_first", F.lit(RESENT))
         classified = mask_out_of_range(unseen).join(firsts, "message_id", "left").withColumn("status", status)
-        classified = checkpoint(classified.hint("rebalance", "received_on"))
-        self.accepted.append(classified.where(F.col("status") == ACCEPTED), batch)
-        self.quarantine.append(classified.where(F.col("status") != ACCEPTED), batch)
+        with cached(classified.hint("rebalance", "received_on")) as messages:
+            self.accepted.append(messages.where(F.col("status") == ACCEPTED), batch)
+            self.quarantine.append(messages.where(F.col("status") != ACCEPTED), batch)
 
     def result(self) -> DataFrame:
         messages = stack([self.accepted.read(), self.quarantine.read()])
@@ -83,10 +83,9 @@ class LiveDailySummary(LiveJob):
     def store(self, rows: DataFrame, batch: Batch) -> None:
         self.messages.append(rows, batch)
         station_day = ["station_id", "obs_date"]
-        touched = rows.select(*station_day).distinct()
-        dates = [row.obs_date for row in rows.select("obs_date").distinct().collect()]
-        readings = last_corrections(self.messages.read(dates).join(touched, station_day, "left_semi"))
-        unchanged = self.summary.read(dates).join(touched, station_day, "left_anti")
+        changed, dates = rows.select(*station_day).distinct(), touched(rows, "obs_date")
+        readings = last_corrections(self.messages.read(dates).join(changed, station_day, "left_semi"))
+        unchanged = self.summary.read(dates).join(changed, station_day, "left_anti")
         days = daily_summary(readings, self.lake.zone).unionByName(unchanged)
         self.summary.replace_partitions(days.hint("rebalance", "obs_date"), dates, batch)
 
@@ -97,17 +96,20 @@ class LiveDailySummary(LiveJob):
 class LatestConditions(LiveJob):
     """Keeps each station's most recently recorded valid value of every measure.
 
-    The state is one row per station, and a busy station is reduced to that before the shuffle.
+    The state is one row per station, and a busy station is reduced to that before the shuffle. A batch rewrites
+    only the ``buckets`` of its stations; their number is fixed for the table's life.
     """
 
     name = "latest_conditions"
     output_mode = "update"
 
-    def __init__(self, lake: Lakehouse) -> None:
+    def __init__(self, lake: Lakehouse, buckets: int = STATION_BUCKETS) -> None:
         super().__init__(lake)
+        self.buckets = buckets
         self.conditions = lake.table(
             "gold/latest_conditions",
-            "station_id bigint, measure string, value double, recorded_at timestamp_ntz, message_id bigint",
+            "station_id bigint, measure string, value double, recorded_at timestamp_ntz, message_id bigint, bucket int",
+            partition_by="bucket",
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -115,13 +117,15 @@ class LatestConditions(LiveJob):
             reading = F.struct("recorded_at", "received_at", "message_id", F.col(measure).alias("value"))
             return F.max(F.when(F.col(measure).isNotNull(), reading)).alias(measure)
 
-        return usable_messages(stream).groupBy("station_id").agg(*map(latest, FEED_MEASURES))
+        stations = usable_messages(stream).groupBy("station_id").agg(*map(latest, FEED_MEASURES))
+        return with_station_bucket(stations, self.buckets)
 
     def store(self, rows: DataFrame, batch: Batch) -> None:
         per_measure = rows_of({"measure": measure, "latest": F.col(measure)} for measure in FEED_MEASURES)
-        changed = rows.select("station_id", per_measure).dropna().select("station_id", "measure", "latest.*")
-        unchanged = self.conditions.read().join(rows, "station_id", "left_anti")
-        self.conditions.overwrite(stack([unchanged, changed]).hint("rebalance"), batch)
+        changed = rows.select("station_id", "bucket", per_measure).dropna().select("*", "latest.*").drop("latest")
+        buckets = touched(rows, "bucket")
+        unchanged = self.conditions.read(buckets).join(rows, "station_id", "left_anti")
+        self.conditions.replace_partitions(stack([unchanged, changed]).hint("rebalance", "bucket"), buckets, batch)
 
     def result(self) -> DataFrame:
-        return self.conditions.read()
+        return self.conditions.read().drop("bucket")

@@ -14,6 +14,8 @@ from fieldsky.plans.lakehouse import Lakehouse
 from fieldsky.session import cached
 from fieldsky.sources.table import Batch
 
+STATION_BUCKETS = 16
+
 _PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 _TASKS_PER_CORE = 16
 
@@ -44,6 +46,16 @@ def _handed_to(spark: SparkSession, rows: DataFrame) -> DataFrame:
         spark.catalog.dropGlobalTempView(name)
 
 
+def with_station_bucket(rows: DataFrame, buckets: int) -> DataFrame:
+    """Add the ``bucket`` by which a table of current values is divided, so that a batch rewrites only its own."""
+    return rows.withColumn("bucket", F.pmod(F.hash("station_id"), F.lit(buckets)))
+
+
+def touched(rows: DataFrame, partition_column: str) -> list:
+    """The partitions that the rows of a batch fall in."""
+    return [row[0] for row in rows.select(partition_column).distinct().collect()]
+
+
 class LiveJob(ABC):
     """A stream whose micro-batches keep tables of a lakehouse up to date.
 

@@ -3,11 +3,16 @@
 Both count each timely reading once, as first received. Spark's state remembers the instants of the last two
 days for that purpose and no longer. Results are written as soon as they are known and corrected as late
 readings arrive, because an alert that waited for the watermark would come two days after the rain.
+
+That memory suffices if messages come in the order of their receipt. One that comes so far out of order that its
+instant is already forgotten goes to a quarantine.
 """
 
-from datetime import timedelta
+import logging
+from abc import abstractmethod
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldsky.functions.cells import in_range
@@ -17,33 +22,67 @@ from fieldsky.operators.feed import INSTANT, LATE_AFTER_HOURS, message_fault
 from fieldsky.operators.relational import stack
 from fieldsky.operators.slices import slice_number
 from fieldsky.plans.lakehouse import Lakehouse
-from fieldsky.session import checkpoint
+from fieldsky.session import cached
 from fieldsky.sources.table import Batch
 from fieldsky.streaming.job import LiveJob
 
 _SPAN = "station_id bigint, window_start timestamp_ntz, window_end timestamp_ntz, rain_mm double, n_readings bigint"
+_MESSAGE = "station_id bigint, recorded_at timestamp_ntz, received_at timestamp_ntz, message_id bigint, chuva_mm double"
 
+_log = logging.getLogger(__name__)
 
-def new_rain_readings(stream: DataFrame) -> DataFrame:
-    """In update mode: the valid rain of each station and instant's first timely message, in its batch only.
 
-    ``dropDuplicates`` would keep any one of the messages that share a batch, so the first is found by
-    aggregation. That emits an instant again when it is resent; the batch clock tells those cases apart.
-    """
-    firsts = (
-        stream.where(message_fault().isNull())
-        .withColumns({"event_time": event_time("recorded_at"), "batch_time": F.current_timestamp()})
-        .withWatermark("event_time", f"{LATE_AFTER_HOURS + 1} hours")
-        .groupBy(*INSTANT, "event_time")
-        .agg(
-            F.min(F.struct("received_at", "message_id", "chuva_mm")).alias("first"),
-            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
+class RainJob(LiveJob):
+    """Counts the valid rain of each station and instant's first timely message."""
+
+    output_mode = "update"
+
+    def __init__(self, lake: Lakehouse) -> None:
+        super().__init__(lake)
+        self.quarantine = lake.table(f"silver/{self.name}_out_of_order", _MESSAGE)
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """The first message of each instant that the state has taken in, and all messages with a null ``is_new``.
+
+        ``dropDuplicates`` would keep any one of the messages that share a batch, so the first is found by
+        aggregation. That emits an instant again when it is resent; the batch clock tells those cases apart.
+        """
+        timely = stream.where(message_fault().isNull()).select(*INSTANT, "received_at", "message_id", "chuva_mm")
+        firsts = (
+            timely.withColumns({"event_time": event_time("recorded_at"), "batch_time": F.current_timestamp()})
+            .withWatermark("event_time", f"{LATE_AFTER_HOURS + 1} hours")
+            .groupBy(*INSTANT, "event_time")
+            .agg(
+                F.min(F.struct("received_at", "message_id", "chuva_mm")).alias("first"),
+                (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
+            )
         )
-    )
-    return firsts.where(F.col("is_new") & in_range(F.col("first.chuva_mm"), "chuva_mm")).select(*INSTANT, "first.*")
+        return stack([firsts.select(*INSTANT, "first.*", "is_new"), timely.where(self.counts(F.col("chuva_mm")))])
+
+    def store(self, rows: DataFrame, batch: Batch) -> None:
+        is_new = F.col("is_new")
+        taken_in = rows.where(is_new.isNotNull() & self.can_still_count())
+        missed = rows.where(is_new.isNull()).join(taken_in.select(*INSTANT), INSTANT, "left_anti").distinct()
+        if count := missed.count():
+            _log.warning("%d messages came too far out of order and went to %s", count, self.quarantine.path)
+            self.quarantine.append(missed, batch)
+        if not (readings := taken_in.where(is_new & self.counts(F.col("chuva_mm")))).isEmpty():
+            self.add(readings, batch)
+
+    def counts(self, rain: Column) -> Column:
+        """Whether a reading with this rain matters to the job."""
+        return in_range(rain, "chuva_mm")
 
+    def can_still_count(self) -> Column:
+        """Whether the job's own tables can still take in a reading."""
+        return F.lit(True)
 
-class RainAlerts(LiveJob):
+    @abstractmethod
+    def add(self, readings: DataFrame, batch: Batch) -> None:
+        """Apply the new readings of a batch, of which there is at least one."""
+
+
+class RainAlerts(RainJob):
     """Keeps one alert per station and sliding span of hours whose rain reaches a threshold.
 
     The totals of spans that a late reading can still change are carried from batch to batch; older ones
@@ -51,32 +90,39 @@ class RainAlerts(LiveJob):
     """
 
     name = "rain_alerts"
-    output_mode = "update"
 
     def __init__(self, lake: Lakehouse, span_hours: int = 3, threshold_mm: float = 10.0) -> None:
         super().__init__(lake)
         self.span_hours, self.threshold_mm = span_hours, threshold_mm
-        self.open_spans = lake.table(f"streams/{self.name}/open_spans", _SPAN)
+        self.open_spans = lake.table(f"streams/{self.name}/open_spans", f"{_SPAN}, horizon timestamp_ntz")
         self.alerts = lake.table("gold/rain_alerts", f"{_SPAN}, start_date date", partition_by="start_date")
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return new_rain_readings(stream)
-
     def store(self, rows: DataFrame, batch: Batch) -> None:
-        if self.open_spans.has_batch(batch):
-            return
-        earliest, clock = rows.agg(F.min("recorded_at"), F.max("received_at")).first()
+        if not self.open_spans.has_batch(batch):
+            super().store(rows, batch)
+
+    def can_still_count(self) -> Column:
+        return F.col("recorded_at") >= timestamp_literal(self._horizon())
+
+    def add(self, readings: DataFrame, batch: Batch) -> None:
+        earliest, clock = readings.agg(F.min("recorded_at"), F.max("received_at")).first()
         first_date = (earliest - timedelta(hours=self.span_hours)).date()
         dates = [day for day in self.alerts.partitions() if day >= first_date.isoformat()]
-        spans = checkpoint(self._totals(rows))
-        raised = spans.withColumn("start_date", F.col("window_start").cast("date")).where(
-            (settled(F.col("rain_mm")) >= self.threshold_mm) & (F.col("start_date") >= first_date)
-        )
-        others = self.alerts.read(dates).join(raised, ["station_id", "window_start"], "left_anti")
-        self.alerts.replace_partitions(stack([raised, others]).hint("rebalance", "start_date"), dates, batch)
-        # The totals are committed last, so a batch that is run again starts from the same ones.
-        horizon = timestamp_literal(clock - timedelta(hours=LATE_AFTER_HOURS))
-        self.open_spans.overwrite(spans.where(F.col("window_end") > horizon), batch)
+        horizon = timestamp_literal(max(self._horizon(), clock - timedelta(hours=LATE_AFTER_HOURS)))
+        with cached(self._totals(readings)) as spans:
+            raised = spans.withColumn("start_date", F.col("window_start").cast("date")).where(
+                (settled(F.col("rain_mm")) >= self.threshold_mm) & (F.col("start_date") >= first_date)
+            )
+            others = self.alerts.read(dates).join(raised, ["station_id", "window_start"], "left_anti")
+            self.alerts.replace_partitions(stack([raised, others]).hint("rebalance", "start_date"), dates, batch)
+            # The totals are committed last, so a batch that is run again starts from the same ones.
+            still_open = spans.where(F.col("window_end") > horizon).withColumn("horizon", horizon)
+            self.open_spans.overwrite(still_open.hint("rebalance"), batch)
+
+    def _horizon(self) -> datetime:
+        """The time before which the totals of spans have been let go."""
+        stored = self.open_spans.read().select("horizon").first()
+        return stored.horizon if stored else datetime.min
 
     def _totals(self, readings: DataFrame) -> DataFrame:
         last_start = hour_start("recorded_at")
@@ -132,7 +178,7 @@ def extend_events(events: DataFrame, wet_readings: DataFrame, gap_hours: int) ->
     return _combined(numbered, "event_no").drop("event_no")
 
 
-class RainEvents(LiveJob):
+class RainEvents(RainJob):
     """Keeps each station's rain events: runs of wet readings with no pause longer than ``gap_hours``.
 
     Events are stored by the date on which they end. A batch rewrites the last few dates, which holds no
@@ -140,7 +186,6 @@ class RainEvents(LiveJob):
     """
 
     name = "rain_events"
-    output_mode = "update"
 
     def __init__(self, lake: Lakehouse, gap_hours: int = 6) -> None:
         super().__init__(lake)
@@ -152,13 +197,13 @@ class RainEvents(LiveJob):
             partition_by="end_date",
         )
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return new_rain_readings(stream).where(F.col("chuva_mm") > 0)
+    def counts(self, rain: Column) -> Column:
+        return super().counts(rain) & (rain > 0)
 
-    def store(self, rows: DataFrame, batch: Batch) -> None:
-        first_date = (rows.agg(F.min("recorded_at")).first()[0] - timedelta(hours=self.gap_hours)).date()
+    def add(self, readings: DataFrame, batch: Batch) -> None:
+        first_date = (readings.agg(F.min("recorded_at")).first()[0] - timedelta(hours=self.gap_hours)).date()
         dates = [day for day in self.events.partitions() if day >= first_date.isoformat()]
-        events = extend_events(self.events.read(dates), rows, self.gap_hours)
+        events = extend_events(self.events.read(dates), readings, self.gap_hours)
         self.events.replace_partitions(events.withColumn("end_date", F.col("event_end").cast("date")), dates, batch)
 
     def result(self) -> DataFrame:

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from fieldsky.operators.feed import INSTANT, usable_messages
 from fieldsky.operators.relational import join_lookup, rows_of, stack
 from fieldsky.plans.lakehouse import Lakehouse
+from fieldsky.session import cached
 from fieldsky.sources.table import Batch
-from fieldsky.streaming.job import LiveJob
+from fieldsky.streaming.job import STATION_BUCKETS, LiveJob, touched, with_station_bucket
 
 RECORD_MEASURES = {"hottest": "tar_avg", "coldest": "tar_avg", "wettest": "chuva_mm", "windiest": "vvento_ms_avg"}
 LOW_RECORDS = ("coldest",)
@@ -54,29 +55,41 @@ def broken_records(messages: DataFrame, records: DataFrame) -> DataFrame:
 class RecordAlerts(LiveJob):
     """Appends an alert for each message and category that sets a record.
 
-    The records start from the archive as it was when the job first started. The alerts themselves hold
-    every record since, so a restart needs no other state.
+    The records start from the archive as it was when the job first started, and are then kept current in a table
+    of their own. A batch reads only the ``buckets`` of its stations, and no earlier alert.
     """
 
     name = "record_alerts"
 
-    def __init__(self, lake: Lakehouse, archive: DataFrame | None = None) -> None:
+    def __init__(self, lake: Lakehouse, archive: DataFrame | None = None, buckets: int = STATION_BUCKETS) -> None:
         super().__init__(lake)
+        self.buckets = buckets
         self.alerts = lake.table(
             "gold/record_alerts",
             "message_id bigint, category string, station_id bigint, recorded_at timestamp_ntz, value double, "
             "previous_record double",
         )
-        self.opening_records = lake.table(f"streams/{self.name}/opening_records")
+        self.records = lake.table(
+            f"streams/{self.name}/records", "station_id bigint, category string, value double, bucket int", "bucket"
+        )
         self.archive = lake.silver.read() if archive is None else archive
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        if not self.opening_records.exists():
-            self.opening_records.overwrite(standing_records(self.archive))
-        return usable_messages(stream)
+        if not self.records.exists():
+            self.records.overwrite(self._most_extreme(standing_records(self.archive), self.alerts.read()))
+        return with_station_bucket(usable_messages(stream), self.buckets)
 
     def store(self, rows: DataFrame, batch: Batch) -> None:
-        self.alerts.append(broken_records(rows, stack([self.opening_records.read(), self.alerts.read()])), batch)
+        broken = broken_records(rows, self.records.read(touched(rows, "bucket")))
+        with cached(with_station_bucket(broken, self.buckets)) as alerts:
+            if buckets := touched(alerts, "bucket"):
+                self.alerts.append(alerts.hint("rebalance"), batch)
+                # The records are committed last, so a batch that is run again starts from the same ones.
+                self.records.replace_partitions(self._most_extreme(self.records.read(buckets), alerts), buckets, batch)
+
+    def _most_extreme(self, records: DataFrame, alerts: DataFrame) -> DataFrame:
+        best = stack([records, alerts]).groupBy(*_RECORD).agg(F.max_by("value", _signed(F.col("value"))).alias("value"))
+        return with_station_bucket(best, self.buckets).hint("rebalance", "bucket")
 
     def result(self) -> DataFrame:
         return self.alerts.read()

@@ -1,6 +1,8 @@
 """The live jobs: late and resent messages, other batch boundaries, and restarts after a crash."""
 
 from datetime import timedelta
+from itertools import pairwise
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,6 +13,7 @@ from fieldsky.plans.lakehouse import Lakehouse
 from fieldsky.queries import streams_sql
 from fieldsky.schema import LOGGER_FEED
 from fieldsky.sources.dataset import Dataset
+from fieldsky.sources.table import Batch
 from fieldsky.streaming.feed import FeedIntake, LatestConditions, LiveDailySummary
 from fieldsky.streaming.job import replay
 from fieldsky.streaming.layers import BronzeToSilver, SheetIngest
@@ -125,6 +128,40 @@ def test_alerts_come_at_once_and_old_spans_leave_no_state(spark, lake):
     assert values(remembered, "key.recorded_at") == [hour(200), hour(201)]
 
 
+@pytest.mark.parametrize("job_class", [RainAlerts, RainEvents])
+def test_a_timely_reading_that_comes_far_out_of_order_is_quarantined(lake, job_class):
+    job = job_class(lake)
+    send(job, {**message(1, 200, 200, chuva_mm=1.0), "station_id": 2})
+    send(job, message(2, 0, 0, chuva_mm=50.0), message(3, 190, 190, chuva_mm=20.0))
+    assert values(job.quarantine.read(), "message_id") == [2]
+    assert max(values(job.result(), "rain_mm")) == 20.0
+
+
+def test_a_batch_rewrites_only_the_buckets_of_its_stations(lake):
+    job = LatestConditions(lake)
+    send(job, *({**message(station, 0, 0, tar_avg=20.0), "station_id": station} for station in range(1, 9)))
+    before = set(job.result().inputFiles())
+    send(job, message(9, 1, 1, tar_avg=21.0))
+    assert len(before) > 3 and len(before - set(job.result().inputFiles())) == 1
+    assert values(job.result(), "value", by=["station_id"]) == [21.0, *[20.0] * 7]
+
+
+def test_the_files_that_a_batch_reads_and_writes_do_not_grow(spark, lake):
+    job = RecordAlerts(lake, observations(spark, [{"tar_avg": 0.0}]))
+    held, written = [], [0]
+    for number in range(12):
+        warmer = table(spark, LOGGER_FEED, [message(number, number, number, tar_avg=number + 1.0)], station_id=1)
+        rows, batch = job.prepare(warmer), Batch("a", number)
+        if number == 3:
+            with interrupted_at_commit(2), pytest.raises(Interrupted):
+                job.store(rows, batch)
+        job.store(rows, batch)
+        held.append((len(job.records.read().inputFiles()), len(job.alerts.read().inputFiles())))
+        written.append(len(list(Path(lake.path).rglob("*.parquet"))))
+    assert values(job.result(), "previous_record", "value") == [(n, n + 1.0) for n in range(12)]
+    assert max(held) == (1, 7) and max(after - before for before, after in pairwise(written)) == 3
+
+
 def test_a_session_that_names_no_partitions_gets_one_state_store_per_core_and_stays_unchanged(spark, lake):
     setting = "spark.sql.shuffle.partitions"
     plain = spark.newSession()
