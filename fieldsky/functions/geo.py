@@ -38,10 +38,20 @@ def straight_km(a: Column, b: Column) -> Column:
     return F.sqrt(total((a[axis] - b[axis]) ** 2 for axis in AXES))
 
 
+def _over_surface(chord_km: Column) -> Column:
+    diameter = 2 * EARTH_RADIUS_KM
+    return diameter * F.asin(F.least(chord_km / diameter, F.lit(1.0)))
+
+
 def surface_km(a: Column, b: Column) -> Column:
     """The great-circle distance between two non-null positions."""
-    diameter = 2 * EARTH_RADIUS_KM
-    return diameter * F.asin(F.least(straight_km(a, b) / diameter, F.lit(1.0)))
+    return _over_surface(straight_km(a, b))
+
+
+def km_between_boxes(one: Column, other: Column) -> Column:
+    """A lower bound on the great-circle distance between positions in two boxes, given as ``(low, high)``."""
+    nearest = per_axis(lambda axis: clamp(other.low[axis], one.low[axis], one.high[axis]))
+    return _over_surface(km_to_box(nearest, other.low, other.high))
 
 
 def km_to_box(point: Column, low: Column, high: Column) -> Column:
@@ -49,12 +59,12 @@ def km_to_box(point: Column, low: Column, high: Column) -> Column:
     return straight_km(point, per_axis(lambda axis: clamp(point[axis], low[axis], high[axis])))
 
 
-def grid_cell(point: Column, side_km: float) -> Column:
+def grid_cell(point: Column, side_km: Column | float) -> Column:
     """The grid cube that holds a position."""
     return per_axis(lambda axis: F.floor(point[axis] / side_km))
 
 
-def cells_in_reach(point: Column, side_km: float, reach_km: float) -> Column:
+def cells_in_reach(point: Column, side_km: Column | float, reach_km: Column | float) -> Column:
     """An array of all grid cubes that can hold a position within ``reach_km`` of this one."""
     xs, ys, zs = (
         F.sequence(F.floor((point[axis] - reach_km) / side_km), F.floor((point[axis] + reach_km) / side_km))

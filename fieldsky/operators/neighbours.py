@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fieldsky.functions import geo
 from fieldsky.functions.numeric import settled
-from fieldsky.operators.relational import first_rows, shuffled, stack
+from fieldsky.operators.relational import broadcast_if_small, first_rows, join_lookup, shuffled, stack
 from fieldsky.operators.stations import located
 from fieldsky.session import checkpoint
 
@@ -16,25 +16,29 @@ _WIDENING = 4
 _RADII = 8
 
 
-def _search_radii(sites: DataFrame, max_km: float, crowded: int, per_spot: int) -> list[float]:
-    """Rising radii that end at ``max_km`` and start where no cell of the search grid is crowded.
+def _radius(max_km: float, step: Column | int) -> Column | float:
+    return max_km / _WIDENING**step
+
+
+def first_steps(sites: DataFrame, max_km: float, crowded: int, per_spot: int) -> DataFrame:
+    """The stations that would meet a crowded cell, each with the ``first_step`` of narrowing at which it meets none.
 
     Once the search is narrowed at all, only ``per_spot`` stations on one spot lend values, so only they count.
     """
-    radii = [max_km / _WIDENING**step for step in range(_RADII)]
-    cells = F.array(*[geo.grid_cell(F.col("position"), 2 * radius) for radius in radii])
+    here, step = F.col("position"), F.explode(F.sequence(F.lit(0), F.lit(_RADII - 2)))
+    radius = _radius(max_km, F.col("step"))
     lenders = F.when(F.col("step") == 0, F.col("count")).otherwise(F.least("count", F.lit(per_spot)))
-    crowded_steps = (
+    crowded_cells = (
         sites.groupBy("position")
         .count()
-        .select("count", F.posexplode(cells).alias("step", "cell"))
-        .groupBy("step", "cell")
+        .withColumn("step", step)
+        .groupBy("step", geo.grid_cell(here, 2 * radius).alias("cell"))
         .agg(F.sum(lenders).alias("lenders"))
         .where(F.col("lenders") > crowded)
-        .agg(F.coalesce(F.max("step") + 1, F.lit(0)))
-        .first()[0]
     )
-    return sorted(radii[: crowded_steps + 1])
+    reached = sites.withColumn("step", step).withColumn("cell", F.explode(geo.cells_in_reach(here, 2 * radius, radius)))
+    hemmed_in = join_lookup(reached, checkpoint(crowded_cells), ["step", "cell"], "inner")
+    return hemmed_in.groupBy("station_id", "position").agg((F.max("step") + 1).alias("first_step"))
 
 
 def _nearest_within(seekers: DataFrame, donors: DataFrame, sites: DataFrame, radius_km: float, count: int) -> DataFrame:
@@ -63,28 +67,42 @@ def _nearest_within(seekers: DataFrame, donors: DataFrame, sites: DataFrame, rad
     )
 
 
+def _surroundings(crowd: DataFrame, sites: DataFrame, radius_km: float) -> DataFrame:
+    """The sites in the grid cells that the stations of a crowd reach within a radius."""
+    here, side_km = F.col("position"), 2 * radius_km
+    cells = crowd.select(F.explode(geo.cells_in_reach(here, side_km, radius_km)).alias("cell")).distinct()
+    return join_lookup(sites.withColumn("cell", geo.grid_cell(here, side_km)), cells, ["cell"], "inner").drop("cell")
+
+
 def with_nearest_donors(
     values: DataFrame, stations: DataFrame, count: int, max_km: float = NEIGHBOUR_KM, crowded: int = CROWDED_CELL
 ) -> DataFrame:
     """Add to ``(station_id, period, value)`` rows the nearest other stations with a value in that period.
 
     ``donors`` is an array of up to ``count`` structs ``(km, donor_id, value)``, nearest first; ties go to the
-    lower id. The result is exact. Where stations crowd together, the search starts with a small radius and
-    widens it only for the rows that are still short of donors, so a dense cluster is never paired with itself.
+    lower id. The result is exact. A station in or beside a crowd starts with a small radius of its own, which is
+    widened only for the rows that are still short of donors, so a dense cluster is never paired with itself.
+    Those passes see only the crowd and its surroundings; all other stations take a single pass.
     """
     values, sites = checkpoint(values), checkpoint(located(stations))
     seekers = values.select("station_id", "period")
     donors = values.where(F.col("value").isNotNull()).join(sites, "station_id")
 
-    *narrow_radii, _ = _search_radii(sites, max_km, crowded, per_spot=count + 1)
-    if narrow_radii:
-        # No radius separates stations on one spot, but only the first few of them can be anyone's donor.
-        donors = checkpoint(first_rows(donors, ["period", "position"], ["station_id"], count + 1))
     found = []
-    for radius_km in narrow_radii:
-        served = _nearest_within(seekers, donors, sites, radius_km, count).where(F.size("donors") == count)
-        found.append(checkpoint(served))
-        seekers = checkpoint(seekers.join(found[-1], ["station_id", "period"], "left_anti"))
+    crowd = checkpoint(first_steps(sites, max_km, crowded, per_spot=count + 1))
+    if narrowest := crowd.agg(F.max("first_step")).first()[0]:
+        near_sites = checkpoint(_surroundings(crowd, sites, _radius(max_km, 1)))
+        is_near, steps = broadcast_if_small(near_sites.select("station_id")), broadcast_if_small(crowd.drop("position"))
+        # No radius separates stations on one spot, but only the first few of them can be anyone's donor.
+        near_donors = first_rows(donors.join(is_near, "station_id"), ["period", "position"], ["station_id"], count + 1)
+        near_donors, unserved = checkpoint(near_donors), checkpoint(seekers.join(steps, "station_id"))
+        for step in range(narrowest, 0, -1):
+            due = unserved.where(F.col("first_step") >= step)
+            nearest = _nearest_within(due, near_donors, near_sites, _radius(max_km, step), count)
+            found.append(checkpoint(nearest.where(F.size("donors") == count)))
+            unserved = checkpoint(unserved.join(found[-1], ["station_id", "period"], "left_anti"))
+        seekers = stack([seekers.join(steps, "station_id", "left_anti"), unserved])
+        donors = stack([donors.join(is_near, "station_id", "left_anti"), near_donors])
     found.append(_nearest_within(seekers, donors, sites, max_km, count))
 
     matched = values.join(stack(found), ["station_id", "period"], "left")

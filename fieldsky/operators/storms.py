@@ -12,7 +12,8 @@ from fieldsky.functions import geo
 from fieldsky.functions.numeric import settled
 from fieldsky.operators.components import connected_components
 from fieldsky.operators.neighbours import NEIGHBOUR_KM
-from fieldsky.operators.relational import shuffled, stack, with_run_id
+from fieldsky.operators.proximity import groups_in_touch
+from fieldsky.operators.relational import join_lookup, join_salted, shuffled, stack, with_run_id
 from fieldsky.operators.stations import located
 from fieldsky.session import checkpoint
 
@@ -56,14 +57,14 @@ def _with_showers(heavy_days: DataFrame) -> DataFrame:
     showers = with_run_id(place_days, ["place"], F.unix_date("obs_date")).select(
         "place", "obs_date", F.struct("place", "run_id").alias("shower")
     )
-    return heavy_days.join(showers, ["place", "obs_date"])
+    return join_salted(heavy_days, showers, ["place", "obs_date"], "inner", spread_by=F.hash("station_id"))
 
 
 def _shower_links(heavy_days: DataFrame, link_km: float) -> DataFrame:
     """Edges between the showers of two places that have neighbouring stations wet within the same two days.
 
     The station on each side that is nearest the other place usually proves the link. Only where those two
-    are too far apart is each remaining station tried, until it finds one partner.
+    are too far apart are the remaining stations searched.
     """
 
     def linked(a: Column, b: Column) -> Column:
@@ -90,11 +91,11 @@ def _shower_links(heavy_days: DataFrame, link_km: float) -> DataFrame:
         .select(*meeting, a["shower"].alias("shower_a"), b["shower"].alias("shower_b"), linked(a, b).alias("proven"))
     )
 
-    in_doubt = fronts.join(meetings.where(~F.col("proven")), meeting).distinct()
-    near = in_doubt.where(a.isNotNull()).drop("b").alias("near")
-    far = in_doubt.where(b.isNotNull()).drop("a").alias("far")
-    same_meeting = [F.col(f"near.{name}") == F.col(f"far.{name}") for name in meeting]
-    confirmed = near.join(far, [*same_meeting, linked(a, b)], "left_semi")
+    doubtful = meetings.where(~F.col("proven"))
+    spots = join_lookup(fronts, doubtful.select(*meeting), meeting, "inner").select(
+        F.struct(*meeting).alias("group"), a.isNull().alias("far"), F.coalesce(a, b)["position"].alias("position")
+    )
+    confirmed = doubtful.join(groups_in_touch(spots, link_km).select("group.*"), meeting, "left_semi")
     return stack([meetings.where("proven"), confirmed]).select("shower_a", "shower_b").toDF("a", "b")
 
 

@@ -3,10 +3,14 @@
 import math
 import random
 from datetime import date, timedelta
+from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 from pytest import approx
 
+from fieldsky.functions import geo
+from fieldsky.operators import neighbours, proximity
 from fieldsky.operators.components import connected_components
 from fieldsky.operators.neighbours import neighbor_gap_fill
 from fieldsky.operators.storms import storm_systems
@@ -62,6 +66,30 @@ def test_donors_are_the_nearest_with_a_value_however_the_search_widens(spark, cr
         assert row.tar_filled == approx(row.tar_avg or estimate)
 
 
+def test_a_crowd_adds_no_pass_for_the_stations_elsewhere(spark):
+    dice = random.Random(0)
+    places = dict(enumerate(scattered(dice, 40, (-22, -47), 0.03) + scattered(dice, 12, (-10, -50), 0.3)))
+    daily = days(spark, ({"station_id": s, "obs_date": date(2020, 1, 1), "tar_avg": 20.0} for s in places))
+    with mock.patch.object(neighbours, "_nearest_within", wraps=neighbours._nearest_within) as search:
+        neighbor_gap_fill(daily, stations_at(spark, places), crowded=20)
+    *narrow_passes, last_pass = (call.args[:2] for call in search.call_args_list)
+    assert narrow_passes and all(rows.where("station_id >= 40").isEmpty() for sides in narrow_passes for rows in sides)
+    assert values(last_pass[0], "station_id") == list(range(40, 52))
+
+
+@pytest.mark.parametrize("touching", [False, True])
+def test_two_dense_fronts_just_out_of_reach_cost_few_comparisons(spark, touching):
+    count, apart = 20_000, math.degrees(25.2 / 6371)
+    spots = [(far, 40 + far * apart, 45 + 0.1 * step / count) for far in (False, True) for step in range(count)]
+    spots += [(True, 40 + math.degrees(24.9999 / 6371), 45.07)] * touching
+    rows = table(spark, "far boolean, n double, e double", (dict(zip(("far", "n", "e"), spot)) for spot in spots))
+    located = rows.select(F.lit(1).alias("group"), "far", geo.position(F.col("n"), F.col("e")).alias("position"))
+    with mock.patch.object(proximity, "compare_directly", wraps=proximity.compare_directly) as compare:
+        assert proximity.groups_in_touch(located, 25.0).count() == touching
+    assert compare.call_count > 1
+    assert sum(sum(values(call.args[1], "comparisons")) for call in compare.call_args_list) < 10 * count
+
+
 @pytest.mark.parametrize("seed", range(3))
 def test_storm_systems_are_the_chains_of_linked_heavy_days(spark, seed):
     dice, places = network(seed)
