@@ -1,16 +1,33 @@
-"""The gamma and normal distributions, evaluated in the JVM with the Commons Math that ships with Spark."""
+"""The gamma and normal distributions, in column arithmetic."""
 
 import math
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from fieldsky.functions.numeric import total
 
-_SPECIAL_FUNCTIONS = "org.apache.commons.math3.special"
 _SERIES_SHIFT = 8
 _SHAPE_ITERATIONS = 20
 
+# Acklam's rational approximations of the normal quantile, highest power first. The relative error is about 1e-9.
+_CENTRAL_ABOVE = (
+    -39.69683028665376, 220.9460984245205, -275.9285104469687, 138.3577518672690, -30.66479806614716, 2.506628277459239
+)
+_CENTRAL_BELOW = (-54.47609879822406, 161.5858368580409, -155.6989798598866, 66.80131188771972, -13.28068155288572, 1.0)
+_TAIL_ABOVE = (
+    -0.007784894002430293,
+    -0.3223964580411365,
+    -2.400758277161838,
+    -2.549732539343734,
+    4.374664141464968,
+    2.938163982698783,
+)
+_TAIL_BELOW = (0.007784695709041462, 0.3224671290700398, 2.445134137142996, 3.754408661907416, 1.0)
+_TAIL_PROBABILITY = 0.02425
+
 
 def _log_minus_digamma(x: Column) -> Column:
     """``ln x - digamma(x)`` from its asymptotic series, which avoids subtracting two nearly equal numbers."""
@@ -30,13 +47,35 @@ def gamma_shape(log_spread: Column) -> Column:
     return F.aggregate(steps, 0.5 / log_spread, lambda shape, _: shape * _log_minus_digamma(shape) / log_spread)
 
 
+def _polynomial(x: Column, coefficients: Sequence[float]) -> Column:
+    return reduce(lambda so_far, coefficient: so_far * x + coefficient, coefficients[1:], F.lit(coefficients[0]))
+
+
+def _log_gamma(x: Column) -> Column:
+    """Stirling's series, taken a few steps further out where it is accurate."""
+    far = x + _SERIES_SHIFT
+    series = _polynomial(1.0 / (far * far), (-1 / 1680, 1 / 1260, -1 / 360, 1 / 12)) / far
+    steps = total(F.log(x + step) for step in range(_SERIES_SHIFT))
+    return (far - 0.5) * F.log(far) - far + math.log(2 * math.pi) / 2 + series - steps
+
+
 def gamma_cdf(value: Column, shape: Column, scale: Column) -> Column:
-    """The cumulative gamma distribution. No argument may be null."""
-    probability = F.reflect(F.lit(f"{_SPECIAL_FUNCTIONS}.Gamma"), F.lit("regularizedGammaP"), shape, value / scale)
-    return probability.cast("double")
+    """The cumulative gamma distribution, by its power series with as many terms as each row needs.
+
+    Values so far out that the result would round to 1 anyway are pulled in, which bounds the terms.
+    """
+    x = F.least(value / scale, shape + 10 * F.sqrt(shape) + 40)
+    terms = F.ceil(F.greatest(x - shape, F.lit(0.0)) + 8 * F.sqrt(x) + 12)
+    series = F.aggregate(F.sequence(terms, F.lit(1)), F.lit(1.0), lambda rest, n: 1 + rest * x / (shape + n))
+    return F.when(x > 0, F.exp(shape * F.log(x) - x - _log_gamma(shape + 1)) * series).otherwise(0.0)
 
 
 def normal_quantile(probability: Column) -> Column:
     """The standard normal quantile of a non-null probability; infinite at 0 and 1."""
-    inverse_erf = F.reflect(F.lit(f"{_SPECIAL_FUNCTIONS}.Erf"), F.lit("erfInv"), 2.0 * probability - 1.0)
-    return math.sqrt(2) * inverse_erf.cast("double")
+    offset, tail = probability - 0.5, F.least(probability, 1 - probability)
+    square, depth, side = offset * offset, F.sqrt(-2 * F.log(tail)), F.signum(offset)
+    return (
+        F.when(tail <= 0, side * math.inf)
+        .when(tail < _TAIL_PROBABILITY, -side * _polynomial(depth, _TAIL_ABOVE) / _polynomial(depth, _TAIL_BELOW))
+        .otherwise(offset * _polynomial(square, _CENTRAL_ABOVE) / _polynomial(square, _CENTRAL_BELOW))
+    )

@@ -1,133 +1,188 @@
 """Scoring readings in which one sensor disagrees with the others.
 
-A station's sensors move together: the radiation sensors with each other, the logger panel with the air,
-the two wind speeds. A Gaussian model per station learns this, and says what each sensor should have read
-given the rest. Sensors come and go, so there is a model for each set of them that occurs, fitted to all
-readings that have at least that set.
+A station's sensors move together in groups: the sunlight sensors and the battery that the sun charges, the air
+with the longwave sensors and the logger panel, the two wind speeds. A Gaussian model per station and group learns
+this, with the time of day and of year, and says what each sensor should have read given the rest. Sensors come and
+go, so there is a model for each subset of a group that occurs, fitted to all readings that have at least that subset.
 """
 
-from collections.abc import Callable
-from itertools import combinations_with_replacement
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldsky.operators.relational import join_lookup
-from fieldsky.session import checkpoint
+from fieldsky.operators.summaries import CALM_M_S
+from fieldsky.schema import MEASURES
+from fieldsky.session import checkpoint, send_to_workers
 
-# The watched sensors, each with a disagreement too small to matter, in the sensor's own unit.
+# For each sensor a disagreement too small to matter, in its own unit; for rain, in the logarithm of the amount.
 SENSOR_TOLERANCES = {
-    "tar_avg": 0.2,
-    "ur_inst": 2.0,
-    "vvento_ms_avg": 0.2,
-    "qg_avg": 5.0,
-    "par_avg": 10.0,
-    "rn_avg": 5.0,
-    "vvento_ms_s_wvt": 0.2,
-    "painelt": 0.2,
+    **dict.fromkeys(("tar_avg", "painelt", "vvento_ms_avg", "vvento_ms_s_wvt"), 0.2),
+    **dict.fromkeys(("qg_avg", "rn_avg", "rqg_avg", "boc_avg", "bol_avg", "dvento_g", "dvento_d1_wvt"), 5.0),
+    **dict.fromkeys(("ur_inst", "qatm_avg", "qsup_avg", "qatmc_avg", "qsupc_avg", "dvento_sd1_wvt"), 2.0),
+    **{"par_avg": 10.0, "battv_avg": 0.1, "patm_kpa_avg": 0.1, "albedo_avg": 0.02, "chuva_mm": 0.3},
 }
-SENSORS = tuple(SENSOR_TOLERANCES)
+SENSOR_GROUPS = (
+    ("qg_avg", "par_avg", "rn_avg", "rqg_avg", "boc_avg", "albedo_avg", "battv_avg"),
+    ("tar_avg", "ur_inst", "painelt", "qatm_avg", "qsup_avg", "qatmc_avg", "qsupc_avg", "bol_avg", "qg_avg"),
+    ("vvento_ms_avg", "vvento_ms_s_wvt", "dvento_sd1_wvt"),
+    ("dvento_g", "dvento_d1_wvt"),
+    ("patm_kpa_avg", "chuva_mm", "ur_inst"),
+)
 MIN_READINGS = 100
+READINGS_PER_FIT = 50_000
 # Scores in standard deviations, from which a reading is left out of the second fit, and is reported.
 DOUBTFUL_SCORE, SUSPECT_SCORE = 4.0, 6.0
 
-# The sensors and a constant 1. The sums of their pairwise products hold the count, the totals and all covariances.
-_INPUTS = [f"x{index}" for index in range(len(SENSORS) + 1)]
-_MOMENTS = {f"{a}_{b}": f"{a} * {b}" for a, b in combinations_with_replacement(_INPUTS, 2)}
-_MODEL = "station_id bigint, sensor_set int, weights array<array<double>>"
+_CYCLE_DAYS = (1, 0.5, 365.25)
+_CLOCK_TOLERANCES = (0.1,) * 2 * len(_CYCLE_DAYS)
+_MOMENTS = "group_no int, subset long, sums array<double>"
+_SCORES = (
+    "station_id bigint, recorded_at timestamp_ntz, n_sensors int, fault_score double, is_suspect boolean, "
+    "worst_measure string, observed_value double, expected_value double, model string"
+)
 
 
-def _with_inputs(observations: DataFrame) -> DataFrame:
-    """Add ``sensor_set``, with one bit for each watched sensor that has a value, and the inputs, 0 where absent."""
-    bits = " + ".join(f"nvl2({sensor}, {1 << bit}, 0)" for bit, sensor in enumerate(SENSORS))
-    inputs = [f"nvl({value}, 0D) AS {name}" for value, name in zip((*SENSORS, "1D"), _INPUTS)]
-    return observations.selectExpr("station_id", "recorded_at", *SENSORS, f"{bits} AS sensor_set", *inputs)
+def _linearised(readings: pd.DataFrame) -> pd.DataFrame:
+    """The measures on scales that suit a linear model.
 
+    Rain is mostly zero, so only wet readings count, by their logarithm. The vane's direction is unwound to lie
+    within half a turn of the vector direction; neither counts alone or in a calm.
+    """
+    vane, vector = readings["dvento_g"], readings["dvento_d1_wvt"]
+    vector = vector.where(vane.notna() & ~(readings["vvento_ms_avg"] < CALM_M_S))
+    rain = readings["chuva_mm"].where(readings["chuva_mm"] > 0)
+    unwound = vector + (vane - vector + 180) % 360 - 180
+    return readings.assign(chuva_mm=np.log1p(rain), dvento_g=unwound, dvento_d1_wvt=vector)
 
-def _solver(network: pd.DataFrame, min_readings: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
-    """A function from one station's moments, at most 256 rows, to the ``weights`` for each of its sensor sets.
 
-    The weights have a row per sensor, which times a reading's inputs is that sensor's departure in standard
-    deviations. A station with too few readings of a set borrows the moments of the whole ``network``.
-    """
-    size, tolerances = len(SENSORS), np.array(list(SENSOR_TOLERANCES.values()))
-    upper = np.triu_indices(size + 1)
-
-    def weights_for(sensor_set: int, moments: pd.DataFrame) -> list | None:
-        present = (sensor_set >> np.arange(size)) & 1 == 1
-        pooled = sum(sums for other, sums in zip(moments["sensor_set"], moments["sums"]) if not sensor_set & ~other)
-        if pooled[-1] < min_readings or present.sum() < 2:
-            return None
-        second = np.zeros((size + 1, size + 1))
-        second[upper] = second[upper[::-1]] = pooled / pooled[-1]
-        means, block = second[size, :size], np.ix_(present, present)
-        precision = np.linalg.inv((second[:size, :size] - np.outer(means, means) + np.diag(tolerances**2))[block])
-        slopes = np.zeros((size, size))
-        slopes[block] = precision / np.sqrt(np.diag(precision))[:, None]
-        return np.column_stack([slopes, -slopes @ means]).tolist()
-
-    shared = {sensor_set: weights_for(sensor_set, network) for sensor_set in network["sensor_set"]}
-
-    def solve(station: pd.DataFrame) -> pd.DataFrame:
-        weights = [weights_for(sensor_set, station) or shared[sensor_set] for sensor_set in station["sensor_set"]]
-        return station.drop(columns="sums").assign(weights=weights)
-
-    return solve
-
-
-def _fit(readings: DataFrame, trusted: Column, min_readings: int) -> DataFrame:
-    """Reduce the trusted readings to moments per station and set of sensors, and solve those."""
-    sums = [F.expr(f"sum({product} * trust) AS {name}") for name, product in _MOMENTS.items()]
-    weighted = readings.withColumn("trust", F.when(trusted, 1.0).otherwise(0.0))
-    moments = checkpoint(weighted.groupBy("station_id", "sensor_set").agg(*sums))
-    network = moments.groupBy("sensor_set").agg(F.array(*map(F.sum, _MOMENTS)).alias("sums")).toArrow().to_pandas()
-    per_station = moments.select("station_id", "sensor_set", F.array(*_MOMENTS).alias("sums")).groupBy("station_id")
-    return checkpoint(per_station.applyInPandas(_solver(network, min_readings), _MODEL))
-
-
-def _with_departures(readings: DataFrame, models: DataFrame) -> DataFrame:
-    weighted = " + ".join(f"row[{index}] * {name}" for index, name in enumerate(_INPUTS))
-    return (
-        join_lookup(readings, models, ["station_id", "sensor_set"])
-        .withColumn("departures", F.expr(f"transform(weights, row -> {weighted})"))
-        .withColumn("fault_score", F.greatest(F.array_max("departures"), -F.array_min("departures")))
-    )
+def _in_own_unit(measures: np.ndarray, values: np.ndarray) -> np.ndarray:
+    is_rain, is_direction = measures == "chuva_mm", np.isin(measures, ["dvento_g", "dvento_d1_wvt"])
+    return np.select([is_rain, is_direction], [np.expm1(values * is_rain), values % 360], values)
 
 
-def fit_sensor_models(observations: DataFrame, min_readings: int = MIN_READINGS) -> DataFrame:
-    """The stations' models. Faults blur a fit and hide in it, so it is repeated without the doubtful readings."""
-    readings = _with_inputs(observations)
-    first_look = _with_departures(readings, _fit(readings, F.lit(True), min_readings))
-    return _fit(first_look, F.col("fault_score") < DOUBTFUL_SCORE, min_readings)
+def _group_inputs(readings: pd.DataFrame, groups: Sequence[Sequence[str]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each group the readings' inputs (sensors, 0 where absent; the clock; a constant 1) and subsets, as bits."""
+    values = _linearised(readings)
+    days = readings["recorded_at"].to_numpy("datetime64[s]").astype(float) / 86_400
+    clock = [wave(2 * np.pi * days / cycle) for cycle in _CYCLE_DAYS for wave in (np.sin, np.cos)]
+    for group in groups:
+        sensors = values[list(group)].to_numpy(float)
+        subsets = ~np.isnan(sensors) @ (1 << np.arange(len(group)))
+        yield np.column_stack([np.nan_to_num(sensors), *clock, np.ones(len(days))]), subsets
 
 
-def score_readings(observations: DataFrame, models: DataFrame, suspect_score: float = SUSPECT_SCORE) -> DataFrame:
-    """For every reading, the sensor that disagrees most with the others, and by how many standard deviations.
+def _departure_weights(moments: np.ndarray, group: Sequence[str], subset: int) -> np.ndarray:
+    """A row per sensor which, times a reading's inputs, is that sensor's departure in standard deviations.
 
-    A reading for which there is no model, such as one with a single sensor, has no score and is not suspect.
+    The moments are the sums of the inputs' pairwise products, and so hold the count, the totals and all covariances.
     """
-    score, worst = F.col("fault_score"), F.col("worst")
-    observed = F.get(F.array(*SENSORS), worst)
-    excess = F.try_divide(F.get("departures", worst), F.get(F.get("weights", worst), worst))
-    candidates = F.zip_with("departures", F.array(*SENSORS), lambda size, value: F.when(value.isNotNull(), F.abs(size)))
-    return (
-        _with_departures(_with_inputs(observations), models)
-        .withColumn("worst", F.array_position(candidates, score).cast("int") - 1)
-        .select(
-            "station_id",
-            "recorded_at",
-            F.bit_count("sensor_set").alias("n_sensors"),
-            score,
-            F.coalesce(score >= suspect_score, F.lit(False)).alias("is_suspect"),
-            F.get(F.lit(list(SENSORS)), worst).alias("worst_measure"),
-            observed.alias("observed_value"),
-            (observed - excess).alias("expected_value"),
-        )
+    tolerances = np.array([*(SENSOR_TOLERANCES[sensor] for sensor in group), *_CLOCK_TOLERANCES])
+    present = [place for place in range(len(tolerances)) if place >= len(group) or subset >> place & 1]
+    means, block = moments[-1, :-1] / moments[-1, -1], np.ix_(present, present)
+    covariance = moments[:-1, :-1] / moments[-1, -1] - np.outer(means, means) + np.diag(tolerances**2)
+    precision, slopes = np.linalg.inv(covariance[block]), np.zeros_like(covariance)
+    slopes[block] = precision / np.sqrt(np.diag(precision))[:, None]
+    return np.column_stack([slopes, -slopes @ means])[: len(group)]
+
+
+def _network_moments(readings: DataFrame, groups: Sequence[Sequence[str]]) -> dict[tuple[int, int], np.ndarray]:
+    """The whole network's moments by group and subset. The sizes of the groups bound their number."""
+    shared = send_to_workers(readings.sparkSession, groups)
+
+    def partial_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums: dict[tuple[int, int], np.ndarray] = {}
+        for batch in batches:
+            for group_no, (inputs, subsets) in enumerate(_group_inputs(batch, shared.value)):
+                for subset in np.unique(subsets):
+                    own = inputs[subsets == subset]
+                    sums[group_no, subset] = sums.get((group_no, subset), 0) + (own.T @ own).ravel()
+        if sums:
+            yield pd.DataFrame([(*key, value) for key, value in sums.items()], columns=["group_no", "subset", "sums"])
+
+    totals = (
+        readings.mapInPandas(partial_sums, _MOMENTS)
+        .select("group_no", "subset", F.posexplode("sums"))
+        .groupBy("group_no", "subset", "pos")
+        .agg(F.sum("col").alias("total"))
+        .toArrow()
+        .to_pandas()
+        .sort_values("pos")
     )
+    return {key: cells.to_numpy() for key, cells in totals.groupby(["group_no", "subset"])["total"]}
+
+
+@dataclass(frozen=True)
+class _Scorer:
+    groups: Sequence[Sequence[str]]
+    network: Mapping[tuple[int, int], np.ndarray]
+    min_readings: int
+    suspect_score: float
+
+    def _fit(self, group_no: int, subset: int, own: np.ndarray) -> tuple[str, np.ndarray] | None:
+        """The kind of model and its weights. Faults blur a fit, so it is repeated without the doubtful readings."""
+        group, size = self.groups[group_no], own.shape[1]
+        if len(own) >= self.min_readings:
+            first_look = np.abs(own @ _departure_weights(own.T @ own, group, subset).T).max(axis=1)
+            trusted = own[first_look < DOUBTFUL_SCORE]
+            return "station", _departure_weights(trusted.T @ trusted, group, subset)
+        fuller = (sums for (number, other), sums in self.network.items() if number == group_no and not subset & ~other)
+        pooled = sum(fuller, np.zeros(size * size)).reshape(size, size)
+        return ("network", _departure_weights(pooled, group, subset)) if pooled[-1, -1] >= self.min_readings else None
+
+    def __call__(self, readings: pd.DataFrame) -> pd.DataFrame:
+        score, observed, expected = np.full((3, len(readings)), np.nan)
+        measure, model = np.full((2, len(readings)), None)
+        for group_no, (inputs, subsets) in enumerate(_group_inputs(readings, self.groups)):
+            names = np.array(self.groups[group_no], object)
+            raw = readings[names].to_numpy(float)
+            for subset in np.unique(subsets[subsets > 0]):
+                if fit := self._fit(group_no, subset, inputs[subsets & subset == subset]):
+                    (kind, weights), rows = fit, np.flatnonzero(subsets == subset)
+                    present = np.flatnonzero(np.diagonal(weights))
+                    worst = present[np.abs(inputs[rows] @ weights[present].T).argmax(axis=1)]
+                    departure = (inputs[rows] * weights[worst]).sum(axis=1)
+                    rows, worst, departure = (a[~(np.abs(departure) <= score[rows])] for a in (rows, worst, departure))
+                    score[rows], measure[rows], model[rows] = np.abs(departure), names[worst], kind
+                    observed[rows] = raw[rows, worst]
+                    expected[rows] = inputs[rows, worst] - departure / weights[worst, worst]
+        return readings[["station_id", "recorded_at"]].assign(
+            n_sensors=readings[list(MEASURES)].count(axis=1),
+            fault_score=score,
+            is_suspect=score >= self.suspect_score,
+            worst_measure=measure,
+            observed_value=observed,
+            expected_value=_in_own_unit(measure, expected),
+            model=model,
+        )
+
+
+def sensor_fault_scores(
+    observations: DataFrame,
+    groups: Sequence[Sequence[str]] = SENSOR_GROUPS,
+    min_readings: int = MIN_READINGS,
+    suspect_score: float = SUSPECT_SCORE,
+    readings_per_fit: int = READINGS_PER_FIT,
+) -> DataFrame:
+    """For every reading, the sensor that disagrees most with the others, and by how many standard deviations.
+
+    ``model`` says what judged it: the ``station``'s own model or, with fewer than ``min_readings`` to learn from,
+    the ``network``'s. A reading with neither has no score and is not suspect. A busy station is dealt at random
+    into parts of about ``readings_per_fit``, each fitted and scored by itself, so readings are shuffled only once.
+    """
+    readings = observations.select("station_id", "recorded_at", *MEASURES)
+    scorer = _Scorer(groups, _network_moments(readings, groups), min_readings, suspect_score)
+    shared = send_to_workers(readings.sparkSession, scorer)
+
+    sizes = readings.groupBy("station_id").agg(F.ceil(F.count("*") / readings_per_fit).alias("parts"))
+    dealt = join_lookup(readings, checkpoint(sizes.where(F.col("parts") > 1)), ["station_id"])
+    part = F.pmod(F.hash("recorded_at", *MEASURES), F.coalesce("parts", F.lit(1)))
 
+    def score(part_readings: pd.DataFrame) -> pd.DataFrame:
+        return shared.value(part_readings)
 
-def sensor_fault_scores(observations: DataFrame) -> DataFrame:
-    """Fit the stations' models to the archive and score all its readings with them."""
-    return score_readings(observations, fit_sensor_models(observations))
+    return dealt.withColumn("part", part).groupBy("station_id", "part").applyInPandas(score, _SCORES)

@@ -2,12 +2,12 @@
 
 from datetime import date
 
-from pyspark.ml import Model
-from pyspark.sql import DataFrame
+from pyspark.ml.regression import GeneralizedLinearRegressionModel
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldsky.functions.clock import STATION_ZONE, in_zone, timestamp_literal
-from fieldsky.functions.numeric import clamp
+from fieldsky.functions.numeric import clamp, total
 from fieldsky.models.training import TEST_FROM, Backtest, evaluate, fit_and_save, with_features
 from fieldsky.schema import VALID_RANGES
 
@@ -15,10 +15,33 @@ from fieldsky.schema import VALID_RANGES
 FEATURES = ("qg_avg", "tar_avg", "ur_inst")
 
 
-def estimate_net_radiation(readings: DataFrame, model: Model) -> DataFrame:
-    """Add ``rn_estimate``, within the sensor's valid range, to readings that have all the features."""
-    predicted = model.transform(with_features(readings, FEATURES))
-    return predicted.select(*readings.columns, clamp(F.col("prediction"), *VALID_RANGES["rn_avg"]).alias("rn_estimate"))
+def _before(day: date, zone: str) -> Column:
+    return F.col("recorded_at") < timestamp_literal(in_zone(day, zone))
+
+
+def _training_rows(observations: DataFrame, test_from: date, zone: str) -> DataFrame:
+    return observations.dropna(subset=[*FEATURES, "rn_avg"]).where(_before(test_from, zone))
+
+
+def fit_net_radiation(
+    observations: DataFrame, folder: str, test_from: date = TEST_FROM, zone: str = STATION_ZONE
+) -> GeneralizedLinearRegressionModel | None:
+    """Fit the model to the readings before ``test_from``, and return it as saved in ``folder``; None without any."""
+    training = _training_rows(observations, test_from, zone)
+    return None if training.isEmpty() else fit_and_save(with_features(training, FEATURES), "rn_avg", folder)
+
+
+def net_radiation_estimate(model: GeneralizedLinearRegressionModel | None) -> Column:
+    """A reading's estimate, within the sensor's valid range. It is null without a model or without a feature."""
+    if model is None:
+        return F.lit(None).cast("double")
+    linear = model.intercept + total(F.col(name) * float(slope) for name, slope in zip(FEATURES, model.coefficients))
+    return F.when(linear.isNotNull(), clamp(linear, *VALID_RANGES["rn_avg"]))
+
+
+def estimate_net_radiation(readings: DataFrame, model: GeneralizedLinearRegressionModel | None) -> DataFrame:
+    """Add the model's ``rn_estimate`` to readings."""
+    return readings.withColumn("rn_estimate", net_radiation_estimate(model))
 
 
 def backtest_net_radiation(
@@ -29,23 +52,16 @@ def backtest_net_radiation(
     ``data_split`` tells the train, test and fill rows apart. The baseline is the straight line of net on
     global radiation. Without train rows there is no model and no estimate.
     """
-    measured, sunlight = F.col("rn_avg"), F.col("qg_avg")
-    early = F.col("recorded_at") < timestamp_literal(in_zone(test_from, zone))
+    measured, sunlight, early = F.col("rn_avg"), F.col("qg_avg"), _before(test_from, zone)
     split = F.when(measured.isNull(), "fill").when(early, "train").otherwise("test")
-    readings = observations.dropna(subset=list(FEATURES)).withColumn("data_split", split)
-
-    training = readings.where(early & measured.isNotNull())
-    size, slope, mean_x, mean_y = training.agg(
-        F.count("*"), F.regr_slope(measured, sunlight), F.avg(sunlight), F.avg(measured)
-    ).first()
-    if size:
-        estimated = estimate_net_radiation(readings, fit_and_save(with_features(training, FEATURES), "rn_avg", folder))
-        line = mean_y + (slope or 0.0) * (sunlight - mean_x)
-    else:
-        line = F.lit(None).cast("double")
-        estimated = readings.withColumn("rn_estimate", line)
-
-    predictions = estimated.select("station_id", "recorded_at", "data_split", sunlight, measured, "rn_estimate")
+    model = fit_net_radiation(observations, folder, test_from, zone)
+    predictions = estimate_net_radiation(observations.dropna(subset=list(FEATURES)), model).select(
+        "station_id", "recorded_at", split.alias("data_split"), sunlight, measured, "rn_estimate"
+    )
+
+    training = _training_rows(observations, test_from, zone)
+    slope, mean_x, mean_y = training.agg(F.regr_slope(measured, sunlight), F.avg(sunlight), F.avg(measured)).first()
+    line = F.lit(mean_y) + (slope or 0.0) * (sunlight - F.lit(mean_x))
     test = predictions.where(~early & measured.isNotNull())
     return evaluate(
         predictions, test, actual=measured, model=F.col("rn_estimate"), baseline=line, metric="rmse", folder=folder

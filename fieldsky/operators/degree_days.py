@@ -38,13 +38,17 @@ def _for_few_crops(days: DataFrame, crops: Sequence[Row]) -> DataFrame:
     )
 
 
-def _for_many_crops(days: DataFrame, crops: DataFrame) -> DataFrame:
-    """Deal the crops into numbered bundles and join every day to each bundle by its number."""
+def with_every_crop(days: DataFrame, crops: DataFrame) -> DataFrame:
+    """Each day once for each crop. The crops are dealt into numbered bundles, which days join by number."""
     count = crops.count() // INLINE_CROPS + 1
     dealt = crops.withColumn("bundle", F.pmod(F.hash("crop"), F.lit(count)))
     offered = days.withColumn("bundle", F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
+    return join_lookup(offered, dealt, ["bundle"], "inner").drop("bundle")
+
+
+def _for_many_crops(days: DataFrame, crops: DataFrame) -> DataFrame:
     so_far = _year_to_date(degree_days(F.col("t_mean_c"), F.col("base_temp_c")), "crop")
-    return join_lookup(offered, dealt, ["bundle"], "inner").withColumn("gdd_cumulative_year", so_far)
+    return with_every_crop(days, crops).withColumn("gdd_cumulative_year", so_far)
 
 
 def growing_degree_days(daily: DataFrame, crops: DataFrame) -> DataFrame:

@@ -146,7 +146,10 @@ def spi_gamma(trailing: DataFrame) -> DataFrame:
         .withColumn("gamma_scale", F.col("mean_mm") / shape)
     )
     probability = F.col("dry_share") + (1 - F.col("dry_share")) * gamma.gamma_cdf(rain, shape, scale)
-    spi = clamp(gamma.normal_quantile(clamp(probability, 0.0, 1.0)), -SPI_LIMIT, SPI_LIMIT)
-    return fits.select("*", F.inline("years")).select(
-        "station_id", "obs_month", "window_months", rain, shape, scale, F.when(shape.isNotNull(), spi).alias("spi")
+    fitted = shape.isNotNull()
+    spi = clamp(gamma.normal_quantile(F.col("probability")), -SPI_LIMIT, SPI_LIMIT)
+    return (
+        fits.select("*", F.inline("years"))
+        .withColumn("probability", F.when(fitted, clamp(probability, 0.0, 1.0)))
+        .select("station_id", "obs_month", "window_months", rain, shape, scale, F.when(fitted, spi).alias("spi"))
     )

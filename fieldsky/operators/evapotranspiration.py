@@ -1,10 +1,14 @@
 """Reference evapotranspiration (ET0) by day and hour, and the balance between it and rain."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldsky.functions import evaporation
+from fieldsky.functions.clock import STATION_ZONE
 from fieldsky.operators.degree_days import midrange_temperature
+from fieldsky.operators.summaries import MJ_PER_WATT_DAY, daily_summary
 
 # Air pressure in kPa for the years and stations without a barometer.
 DEFAULT_PRESSURE_KPA = 94.0
@@ -25,7 +29,7 @@ def _air_inputs(default_kpa: float) -> list[Column]:
     ]
 
 
-def et_inputs(daily: DataFrame, default_kpa: float = DEFAULT_PRESSURE_KPA) -> DataFrame:
+def et_inputs(daily: DataFrame, default_kpa: float = DEFAULT_PRESSURE_KPA, keep: Sequence[str] = ()) -> DataFrame:
     """Each day's inputs to the water balance. ``inputs_complete`` says only that pressure was measured."""
     return daily.select(
         "station_id",
@@ -34,6 +38,7 @@ def et_inputs(daily: DataFrame, default_kpa: float = DEFAULT_PRESSURE_KPA) -> Da
         F.col("rn_sum_mj_m2").alias("rn_mj_m2_day"),
         *_air_inputs(default_kpa),
         F.col("chuva_mm_sum").alias("precip_mm"),
+        *keep,
     )
 
 
@@ -69,25 +74,44 @@ def psychrometrics(daily: DataFrame, default_kpa: float = DEFAULT_PRESSURE_KPA)
     return with_vapour_terms(et_inputs(daily, default_kpa)).drop("precip_mm")
 
 
-def water_balance(daily: DataFrame, default_kpa: float = DEFAULT_PRESSURE_KPA) -> DataFrame:
-    """Each day's ET0, its rain and their difference. A figure is null if any of its inputs is."""
+def water_balance(daily: DataFrame, default_kpa: float = DEFAULT_PRESSURE_KPA, keep: Sequence[str] = ()) -> DataFrame:
+    """Each day's ET0, its rain and their difference, then the columns to ``keep``. A null input gives null."""
     et0 = _et0(F.col("rn_mj_m2_day"), evaporation.DAILY_WIND_CONSTANT)
-    days = with_vapour_terms(et_inputs(daily, default_kpa)).withColumn("et0_mm_day", et0)
-    balance = F.col("precip_mm") - F.col("et0_mm_day")
-    return days.select(
-        "station_id", "obs_date", "et0_mm_day", "precip_mm", balance.alias("water_balance_mm"), "inputs_complete"
-    )
+    days = with_vapour_terms(et_inputs(daily, default_kpa, keep)).withColumn("et0_mm_day", et0)
+    balance = (F.col("precip_mm") - F.col("et0_mm_day")).alias("water_balance_mm")
+    return days.select("station_id", "obs_date", "et0_mm_day", "precip_mm", balance, "inputs_complete", *keep)
 
 
-def reference_et(daily: DataFrame, default_kpa: float = DEFAULT_PRESSURE_KPA, window_days: int = 30) -> DataFrame:
+def reference_et(
+    daily: DataFrame, default_kpa: float = DEFAULT_PRESSURE_KPA, window_days: int = 30, keep: Sequence[str] = ()
+) -> DataFrame:
     """The daily water balance with its sum over the last ``window_days`` observed days, across any gaps."""
     recent = Window.partitionBy("station_id").orderBy("obs_date").rowsBetween(1 - window_days, Window.currentRow)
     rolling = F.sum("water_balance_mm").over(recent).alias(f"water_balance_{window_days}d_mm")
-    return water_balance(daily, default_kpa).select(
-        "station_id", "obs_date", "et0_mm_day", "precip_mm", "water_balance_mm", rolling, "inputs_complete"
+    return water_balance(daily, default_kpa, keep).select(
+        "station_id", "obs_date", "et0_mm_day", "precip_mm", "water_balance_mm", rolling, "inputs_complete", *keep
     )
 
 
+def reference_et_filled(observations: DataFrame, rn_estimate: Column, zone: str = STATION_ZONE) -> DataFrame:
+    """:func:`reference_et` with an estimate for each reading that lacks net radiation, beside the unfilled ET0.
+
+    ``n_measured`` and ``n_estimated`` count the day's readings of each kind. No other input is estimated.
+    """
+    measured = F.col("rn_avg")
+    radiation = {
+        "n_measured": F.count(measured),
+        "n_estimated": F.count(F.when(measured.isNull(), rn_estimate)),
+        "rn_mj_m2": F.avg(F.coalesce(measured, rn_estimate)) * MJ_PER_WATT_DAY,
+    }
+    daily = daily_summary(observations, zone, also=[figure.alias(name) for name, figure in radiation.items()])
+    unfilled = water_balance(daily, keep=daily.drop("station_id", "obs_date").columns)
+    filled = unfilled.withColumns({"et0_unfilled_mm_day": F.col("et0_mm_day"), "rn_sum_mj_m2": F.col("rn_mj_m2")})
+    result = reference_et(filled, keep=[*radiation, "et0_unfilled_mm_day"])
+    leading = ["station_id", "obs_date", *radiation, "et0_mm_day", "et0_unfilled_mm_day"]
+    return result.select(*leading, *result.drop(*leading).columns)
+
+
 def hourly_et0(hourly: DataFrame, default_kpa: float = DEFAULT_PRESSURE_KPA) -> DataFrame:
     """ET0 for each row of an hourly summary, allowing for the heat that the soil takes up or gives off."""
     inputs = hourly.select(

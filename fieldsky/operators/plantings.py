@@ -9,19 +9,17 @@ from pyspark.sql import functions as F
 
 from fieldsky.functions.clock import month_number
 from fieldsky.functions.numeric import at_least_zero, settled
-from fieldsky.operators.degree_days import degree_days, midrange_temperature
-from fieldsky.operators.relational import join_salted, shuffled
+from fieldsky.operators.degree_days import degree_days, midrange_temperature, with_every_crop
+from fieldsky.operators.evapotranspiration import water_balance
+from fieldsky.operators.relational import join_lookup, join_salted, shuffled
 
 _SEASON = ["station_id", "crop", "planted_on"]
 
 
 def valid_plantings(plantings: DataFrame, crops: DataFrame) -> DataFrame:
     """The plantings that have a station, a date and a known crop with a season, with that crop's columns."""
-    return (
-        plantings.where(F.col("station_id").isNotNull() & F.col("planted_on").isNotNull())
-        .withColumn("crop", F.lower(F.trim("crop")))
-        .join(crops.where(F.col("season_days") > 0), "crop")
-    )
+    dated = plantings.dropna(subset=["station_id", "planted_on"]).withColumn("crop", F.lower(F.trim("crop")))
+    return join_lookup(dated, crops.where(F.col("season_days") > 0).drop("notes"), ["crop"], "inner")
 
 
 def _season_days(sown: DataFrame, days: DataFrame, *crop_columns: str) -> DataFrame:
@@ -71,23 +69,26 @@ def _per_planting(sown: DataFrame, seasons: DataFrame, how: str) -> DataFrame:
     return join_salted(fields, seasons, _SEASON, how, spread_by=F.hash("planting_id"))
 
 
-def _water_needs(sown: DataFrame, balance: DataFrame) -> DataFrame:
-    """The season days with known ET0, rain and crop coefficient, each with the crop's ``need_mm``.
+def _daily_need() -> Column:
+    """A crop's water need on day ``day_no`` of its season; null without a crop coefficient, ET0 or rain.
 
     The first quarter of a season uses the early coefficient and the last quarter the late one.
     """
-    known = balance.select("station_id", "obs_date", "et0_mm_day", "precip_mm").dropna()
     quarters, length = F.col("day_no").cast("long") * 4, F.col("season_days").cast("long")
     coefficient = (
         F.when(quarters < length, F.col("kc_ini"))
         .when(quarters >= length * 3, F.col("kc_end"))
         .otherwise(F.col("kc_mid"))
     )
-    return (
-        _season_days(sown, known, "kc_ini", "kc_mid", "kc_end")
-        .where(coefficient.isNotNull())
-        .withColumn("need_mm", at_least_zero(coefficient * F.col("et0_mm_day")))
-    )
+    need = coefficient * F.col("et0_mm_day")
+    return F.when(need.isNotNull() & F.col("precip_mm").isNotNull(), at_least_zero(need))
+
+
+def _water_needs(sown: DataFrame, balance: DataFrame) -> DataFrame:
+    """The season days that have a ``need_mm``."""
+    known = balance.select("station_id", "obs_date", "et0_mm_day", "precip_mm").dropna()
+    days = _season_days(sown, known, "kc_ini", "kc_mid", "kc_end").withColumn("need_mm", _daily_need())
+    return days.where(F.col("need_mm").isNotNull())
 
 
 def crop_water_requirement(plantings: DataFrame, crops: DataFrame, balance: DataFrame) -> DataFrame:
@@ -138,3 +139,47 @@ def irrigation_schedule(
         .select("planting_id", F.posexplode("irrigations").alias("index", "irrigation"))
         .select("planting_id", (F.col("index") + 1).alias("irrigation_no"), "irrigation.*")
     )
+
+
+def _sowing_number(day: Column) -> Column:
+    """A number that rises by one on the 1st, 11th and 21st of every month."""
+    return (month_number(day) - 1) * 3 + F.least(F.floor((F.dayofmonth(day) - 1) / 10), F.lit(2)).cast("int")
+
+
+def _sowing_date(number: Column) -> Column:
+    year, month = F.floor(number / 36).cast("int"), F.floor(number % 36 / 3).cast("int") + 1
+    return F.make_date(year, month, number % 3 * 10 + 1)
+
+
+def sowing_calendar(crops: DataFrame, daily: DataFrame) -> DataFrame:
+    """For sowings on the 1st, 11th and 21st of each month, each station's and crop's outlook over all years.
+
+    A season counts if four in five of its days have a water need. The figures are the mean and the 80th
+    percentile of the shortfall, and the share of seasons in which the crop matures. Days are brought together by
+    station before they multiply by crops and sowings, so the multiplied rows are summed where they are made.
+    """
+    temperatures = daily.withColumn("midrange_c", midrange_temperature()).where(F.col("midrange_c").isNotNull())
+    days = water_balance(temperatures, keep=["midrange_c"]).repartition("station_id")
+    first, last = _sowing_number(F.date_sub("obs_date", "season_days")) + 1, _sowing_number(F.col("obs_date"))
+    need, heat = F.col("need_mm"), degree_days(F.col("midrange_c"), F.col("base_temp_c"))
+    seasons = (
+        with_every_crop(days, crops.where(F.col("season_days") > 0).drop("notes"))
+        .withColumn("sowing", F.explode(F.when(first <= last, F.sequence(first, last))))
+        .withColumn("planted_on", _sowing_date(F.col("sowing")))
+        .withColumn("day_no", F.datediff("obs_date", "planted_on"))
+        .withColumn("need_mm", _daily_need())
+        .groupBy(*_SEASON, "season_days", "maturity_gdd")
+        .agg(
+            F.count(need).alias("n_days"),
+            at_least_zero(F.sum(need - F.col("precip_mm"))).alias("shortfall_mm"),
+            (settled(F.sum(heat)) >= F.col("maturity_gdd")).cast("double").alias("matured"),
+        )
+        .where(5 * F.col("n_days") >= 4 * F.col("season_days").cast("long"))
+    )
+    sowing = [F.month("planted_on").alias("sowing_month"), F.dayofmonth("planted_on").alias("sowing_day")]
+    return seasons.groupBy("station_id", "crop", *sowing).agg(
+        F.count("*").alias("n_seasons"),
+        F.avg("shortfall_mm").alias("mean_shortfall_mm"),
+        F.percentile("shortfall_mm", 0.8).alias("p80_shortfall_mm"),
+        F.avg("matured").alias("matured_share"),
+    )

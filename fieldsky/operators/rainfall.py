@@ -1,17 +1,21 @@
-"""Rain intensity over sliding durations."""
+"""Rain intensity over sliding durations, and how rarely it is exceeded."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldsky.functions.clock import HOUR_SECONDS, STATION_ZONE, epoch_micros, local_year
+from fieldsky.functions.clock import HOUR_SECONDS, STATION_ZONE, epoch_micros, local_date, local_year
 from fieldsky.functions.numeric import settled
 from fieldsky.operators.relational import rows_of
 from fieldsky.operators.slices import overlapping_slices
 
 DURATION_HOURS = (1, 6, 24, 72)
+RETURN_YEARS = (2, 5, 10, 25, 50, 100)
 _DURATIONS_PER_SLICE = 8
+_EULER_GAMMA = 0.5772156649
+_NO_SPREAD_MM = 1e-6
 
 
 def _turning_points(observations: DataFrame, zone: str) -> DataFrame:
@@ -62,3 +66,45 @@ def rain_intensity_maxima(
     return totals.groupBy("station_id", "obs_year", "duration_hours").agg(
         settled(F.max("rain_mm"), 9).alias("max_rain_mm"), first_peak["recorded_at"].alias("ended_at")
     )
+
+
+def rain_return_levels(
+    observations: DataFrame,
+    durations: Sequence[int] = DURATION_HOURS,
+    return_years: Sequence[int] = RETURN_YEARS,
+    min_years: int = 5,
+    zone: str = STATION_ZONE,
+) -> DataFrame:
+    """Per station and duration, the rain that is exceeded on average once in so many years.
+
+    A Gumbel distribution is fitted by its moments to at least ``min_years`` yearly maxima. Incomplete years count
+    and lower the levels; ``mean_days``, the days per year with a rain value, shows how complete they are.
+    """
+    station_year = ["station_id", "obs_year"]
+    covered = (
+        observations.where(F.col("chuva_mm").isNotNull())
+        .select("station_id", local_date("recorded_at", zone).alias("obs_date"))
+        .groupBy("station_id", F.year("obs_date").alias("obs_year"))
+        .agg(F.count_distinct("obs_date").alias("days"))
+    )
+    spread = F.stddev_samp("max_rain_mm")
+    scale = F.when(spread >= _NO_SPREAD_MM, spread * math.sqrt(6) / math.pi).otherwise(0.0)
+    depth = F.col("location_mm") - F.col("scale_mm") * F.log(-F.log(1 - 1 / F.col("return_years")))
+    return (
+        rain_intensity_maxima(observations, durations, zone)
+        .join(covered, station_year)
+        .groupBy("station_id", "duration_hours")
+        .agg(
+            F.count("*").alias("n_years"),
+            F.avg("days").alias("mean_days"),
+            (F.avg("max_rain_mm") - _EULER_GAMMA * scale).alias("location_mm"),
+            scale.alias("scale_mm"),
+        )
+        .where(F.col("n_years") >= min_years)
+        .withColumn("return_years", F.explode(F.lit(list(return_years))))
+        .select(
+            *("station_id", "duration_hours", "return_years", "n_years", "mean_days", "location_mm", "scale_mm"),
+            depth.alias("depth_mm"),
+            (depth / F.col("duration_hours")).alias("intensity_mm_h"),
+        )
+    )

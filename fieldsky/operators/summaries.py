@@ -4,7 +4,9 @@ Repeated rows count, nulls are skipped, and a figure without values is null, rai
 aggregate here combines before the shuffle, so a busy station costs no more to move than a quiet one.
 """
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldsky.functions.clock import STATION_ZONE, hour_start, local_date
@@ -21,11 +23,12 @@ CALM_M_S = 0.5
 COMPASS_SECTORS = ("N", "NE", "E", "SE", "S", "SW", "W", "NW")
 
 
-def daily_summary(observations: DataFrame, zone: str = STATION_ZONE) -> DataFrame:
+def daily_summary(observations: DataFrame, zone: str = STATION_ZONE, also: Sequence[Column] = ()) -> DataFrame:
     """One row per station and local day with observations: the base of all other marts.
 
     The radiation totals scale the day's mean, however little of the day is covered. The wind direction is
     an arithmetic mean, so 350 and 10 give 180; :func:`wind_rose` shows where the wind really came from.
+    ``also`` are further aggregates to compute in the same pass.
     """
     return observations.groupBy("station_id", local_date("recorded_at", zone).alias("obs_date")).agg(
         F.min("tar_avg").alias("tar_min"),
@@ -43,6 +46,7 @@ def daily_summary(observations: DataFrame, zone: str = STATION_ZONE) -> DataFram
         F.sum("chuva_mm").alias("chuva_mm_sum"),
         F.avg("patm_kpa_avg").alias("patm_kpa_avg"),
         F.count("*").alias("obs_count"),
+        *also,
     )
 
 

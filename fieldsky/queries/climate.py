@@ -56,6 +56,11 @@ def rain_intensity_maxima(spark: SparkSession, folder: str) -> DataFrame:
     return rainfall.rain_intensity_maxima(Dataset(spark, folder).observations())
 
 
+def rain_return_levels(spark: SparkSession, folder: str) -> DataFrame:
+    """The rain that each station can expect to be exceeded once in 2 to 100 years, by duration."""
+    return rainfall.rain_return_levels(Dataset(spark, folder).observations())
+
+
 def dry_spells(spark: SparkSession, folder: str) -> DataFrame:
     """Runs of five or more dry days."""
     return spells.dry_spells(station_days(spark, folder))
@@ -110,6 +115,11 @@ def irrigation_schedule(spark: SparkSession, folder: str) -> DataFrame:
     return plantings.irrigation_schedule(data.plantings(), data.crops(), marts.water_balance(spark, folder))
 
 
+def sowing_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    """When to sow each crop at each station: the water shortfall and the chance of maturing, by sowing date."""
+    return plantings.sowing_calendar(Dataset(spark, folder).crops(), station_days(spark, folder))
+
+
 def approx_measure_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """The distribution of every measure per calendar month, for reviewing the valid ranges."""
     return sketches.measure_quantiles(Dataset(spark, folder).observations())

@@ -79,6 +79,19 @@ SELECT station_id, obs_year, duration_hours, max(rain) AS max_rain_mm,
        first(recorded_at ORDER BY round(rain, 6) DESC, recorded_at) AS ended_at
 FROM totals GROUP BY 1, 2, 3"""
 
+RAIN_RETURN_LEVELS = f"""
+WITH covered AS (
+    SELECT station_id, year({LOCAL_DATE}) AS obs_year, count(DISTINCT {LOCAL_DATE}) AS days
+    FROM observations WHERE chuva_mm IS NOT NULL GROUP BY 1, 2),
+moments AS (
+    SELECT station_id, duration_hours, count(*) AS n_years, avg(days) AS mean_days, avg(max_rain_mm) AS m,
+           stddev_samp(max_rain_mm) AS s, unnest([2, 5, 10, 25, 50, 100]) AS return_years
+    FROM ({RAIN_INTENSITY_MAXIMA}) JOIN covered USING (station_id, obs_year) GROUP BY 1, 2)
+SELECT station_id, duration_hours, return_years, n_years, mean_days, m - 0.5772156649 * b AS location_mm, b AS scale_mm,
+       location_mm - b * ln(ln(return_years / (return_years - 1))) AS depth_mm,
+       depth_mm / duration_hours AS intensity_mm_h
+FROM (SELECT *, if(s < 1e-6, 0, s) * sqrt(6) / pi() AS b FROM moments) WHERE n_years >= 5"""
+
 _DATE_RUN = "obs_date - (row_number() OVER (PARTITION BY station_id ORDER BY obs_date))::INT AS run"
 
 DRY_SPELLS = f"""
@@ -175,3 +188,21 @@ deficits(planting_id, n, obs_date, deficit) AS (
 SELECT planting_id, (row_number() OVER (PARTITION BY planting_id ORDER BY n))::INT AS irrigation_no, obs_date,
        deficit AS amount_mm
 FROM deficits WHERE deficit >= 40"""
+
+SOWING_CALENDAR = f"""
+WITH days AS (
+    SELECT *, unnest((SELECT list(crops) FROM crops WHERE season_days > 0), recursive := true)
+    FROM ({WATER_BALANCE}) JOIN (SELECT station_id, obs_date, tar_min, tar_max FROM ({DAILY_SUMMARY}))
+    USING (station_id, obs_date)),
+season_days AS (
+    SELECT *, obs_date - i::INT AS sown,
+           et0_mm_day * if(4 * i < season_days, kc_ini, if(4 * i < 3 * season_days, kc_mid, kc_end)) AS need
+    FROM (SELECT *, unnest([n FOR n IN range(season_days) IF day(obs_date - n::INT) IN (1, 11, 21)]) AS i FROM days)),
+seasons AS (
+    SELECT station_id, crop, sown, greatest(sum(if(need < 0, 0, need) - precip_mm), 0) AS shortfall,
+           round(sum(greatest((tar_min + tar_max) / 2 - base_temp_c, 0)), 6) >= any_value(maturity_gdd) AS matured
+    FROM season_days GROUP BY 1, 2, 3 HAVING 5 * count(need + precip_mm) >= 4 * any_value(season_days))
+SELECT station_id, crop, month(sown)::INT AS sowing_month, day(sown)::INT AS sowing_day, count(*) AS n_seasons,
+       avg(shortfall) AS mean_shortfall_mm, quantile_cont(shortfall, 0.8) AS p80_shortfall_mm,
+       avg(matured::INT) AS matured_share
+FROM seasons GROUP BY 1, 2, 3, 4"""

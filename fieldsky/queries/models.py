@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldsky.models import faults, forecast, homogenize, radiation, trend, zones
+from fieldsky.operators import evapotranspiration
 from fieldsky.queries.common import station_days
 from fieldsky.session import scratch_folder
 from fieldsky.sources.dataset import Dataset
@@ -29,6 +30,13 @@ def net_radiation_model(spark: SparkSession, folder: str) -> DataFrame:
     return radiation.backtest_net_radiation(observations, scratch_folder(spark, "net-radiation")).predictions
 
 
+def reference_et_filled(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily evapotranspiration and water balance, with the saved model's net radiation where none was measured."""
+    observations = Dataset(spark, folder).observations()
+    model = radiation.fit_net_radiation(observations, scratch_folder(spark, "net-radiation"))
+    return evapotranspiration.reference_et_filled(observations, radiation.net_radiation_estimate(model))
+
+
 def temperature_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Next-day temperature forecasts for the years that the model has not seen."""
     return forecast.backtest_temperature(station_days(spark, folder), scratch_folder(spark, "temperature")).predictions

@@ -9,9 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
+from fieldsky.functions.clock import local_date
 from fieldsky.models import faults, forecast, homogenize, radiation, training, trend, zones
 from fieldsky.operators.sensors import temperature_spikes
 from fieldsky.queries import marts, models
+from fieldsky.schema import MEASURES
 from fieldsky.sources.dataset import Dataset
 from fieldsky.sources.table import Manifest
 from tests.builders import at, days, observations, on, stations_at, values
@@ -182,7 +184,7 @@ def test_a_planted_fault_is_scored_and_blamed_on_its_sensor(spark):
 
     scores = faults.sensor_fault_scores(observations(spark, [*rows, without_sensors, at_new_station])).collect()
     suspects = [row for row in scores if row.is_suspect]
-    assert sorted(suspect.station_id for suspect in suspects) == [1, 2]
+    assert sorted((suspect.station_id, suspect.model) for suspect in suspects) == [(1, "station"), (2, "network")]
     for suspect in suspects:
         assert (suspect.recorded_at, suspect.worst_measure) == (rows[700]["recorded_at"], "par_avg")
         assert (suspect.observed_value, suspect.expected_value) == (300.0, approx(1_600, abs=30))
@@ -190,11 +192,47 @@ def test_a_planted_fault_is_scored_and_blamed_on_its_sensor(spark):
     assert [row.recorded_at for row in scores if row.fault_score is None] == [without_sensors["recorded_at"]]
 
 
+def test_faults_of_any_sensor_are_found_at_a_station_that_is_fitted_in_parts(spark, folder):
+    assert {sensor for group in faults.SENSOR_GROUPS for sensor in group} == set(MEASURES)
+    archive = Dataset(spark, folder).observations()
+    complete = archive.dropna(subset=list(MEASURES)).where("vvento_ms_avg > 1 AND ur_inst < 70")
+    station = complete.agg(F.mode("station_id")).first()[0]
+    sound = complete.where(F.col("station_id") == station).orderBy("recorded_at").first().asDict()
+    cases = [
+        ({}, None),
+        ({"dvento_g": 359.0, "dvento_d1_wvt": 1.0}, None),
+        ({"dvento_g": 180.0, "dvento_d1_wvt": 1.0}, "dvento"),
+        ({"battv_avg": 0.5}, "battv"),
+        ({"patm_kpa_avg": 105.0}, "patm"),
+        ({"qsup_avg": 5.0}, "qsup"),
+        ({"albedo_avg": 0.9}, "albedo"),
+    ]
+    moments = [sound["recorded_at"] + timedelta(seconds=number + 1) for number in range(len(cases))]
+    planted = observations(spark, ({**sound, **fault, "recorded_at": t} for t, (fault, _) in zip(moments, cases)))
+    scores = faults.sensor_fault_scores(archive.union(planted), readings_per_fit=3_000)
+    at_planted = scores.join(planted.select("station_id", "recorded_at"), ["station_id", "recorded_at"])
+    blamed = values(at_planted, "is_suspect", "worst_measure", by=["recorded_at"])
+    assert [measure.split("_")[0] if suspect else None for suspect, measure in blamed] == [name for _, name in cases]
+
+
+def test_estimates_fill_planted_gaps_in_net_radiation_and_leave_other_days_alone(spark, folder, tmp_path):
+    archive, key = Dataset(spark, folder).observations(), ["station_id", "obs_date"]
+    in_gap = F.dayofmonth(local_date("recorded_at")) % 5 == 0
+    archive.withColumn("rn_avg", F.when(~in_gap, F.col("rn_avg"))).write.parquet(str(tmp_path / "observations.parquet"))
+    truth = marts.reference_et(spark, folder).select(*key, F.col("et0_mm_day").alias("truth"))
+    filled = models.reference_et_filled(spark, str(tmp_path)).join(truth, key, "full").collect()
+
+    assert all(row.et0_mm_day == approx(row.et0_unfilled_mm_day) for row in filled if row.n_estimated == 0)
+    gaps = [row for row in filled if row.obs_date.day % 5 == 0 and row.truth is not None and row.n_estimated > 0]
+    assert len(gaps) > 100 and all((row.n_measured, row.et0_unfilled_mm_day) == (0, None) for row in gaps)
+    assert np.median([abs(row.et0_mm_day - row.truth) for row in gaps]) < 0.2
+
+
 def test_most_temperature_spikes_and_few_other_readings_of_the_archive_are_suspect(spark, folder):
     scores = models.sensor_fault_scores(spark, folder)
     assert 0 < scores.agg(F.avg(F.col("is_suspect").cast("int"))).first()[0] < 0.02
     spikes = temperature_spikes(Dataset(spark, folder).observations())
-    at_spikes = scores.where(F.col("n_sensors") == len(faults.SENSORS)).join(spikes, ["station_id", "recorded_at"])
+    at_spikes = scores.join(spikes, ["station_id", "recorded_at"])
     assert at_spikes.agg(F.avg(F.col("is_suspect").cast("int"))).first()[0] > 0.8
 
 
