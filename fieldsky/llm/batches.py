@@ -1,20 +1,18 @@
 """Running Python over Arrow batches of texts, in slices of bounded size."""
 
-import os
 from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from fieldsky.llm.expressions import whole_text, with_fields
+from fieldsky.session import send_to_workers
 
 SLICE_BYTES = 2 * 1024 * 1024
 
@@ -24,17 +22,6 @@ Analyser = Callable[[pa.Array], Sequence[Sequence]]
 Mapper = Callable[[Iterator[pa.RecordBatch]], Iterator[Sequence[Sequence]]]
 
 
-def _send_to_workers(spark: SparkSession, model: object) -> Broadcast:
-    """Broadcast a model of bounded size. A Python worker keeps it, and what it derives from it, between tasks.
-
-    Workers also learn where this package lies, so that a checkout runs on one machine without being installed.
-    """
-    environment = spark.sparkContext.environment
-    folders = [*environment.get("PYTHONPATH", "").split(os.pathsep), str(Path(__file__).resolve().parents[2])]
-    environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, folders)))
-    return spark.sparkContext.broadcast(model)
-
-
 def _arrow_schema(ddl: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(ddl))
 
@@ -61,7 +48,7 @@ def annotate(
 
     Nothing is shuffled, and only that one column travels to Python.
     """
-    shared, schema = _send_to_workers(rows.sparkSession, analyser), _arrow_schema(columns)
+    shared, schema = send_to_workers(rows.sparkSession, analyser), _arrow_schema(columns)
 
     @F.arrow_udf(StructType.fromDDL(columns))
     def analyse(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -74,7 +61,7 @@ def annotate(
 
 def map_batches(rows: DataFrame, mapper: Mapper, columns: str) -> DataFrame:
     """The rows that the mapper makes of each partition."""
-    shared, schema = _send_to_workers(rows.sparkSession, mapper), _arrow_schema(columns)
+    shared, schema = send_to_workers(rows.sparkSession, mapper), _arrow_schema(columns)
     return rows.mapInArrow(lambda batches: (_record_batch(made, schema) for made in shared.value(batches)), columns)
 
 
@@ -82,7 +69,7 @@ def map_groups(
     rows: DataFrame, keys: Sequence[str], reducer: Callable[[pa.Table], Sequence[Sequence]], columns: str
 ) -> DataFrame:
     """The rows that the reducer makes of each group. A group is held in memory, so its size must be bounded."""
-    shared, schema = _send_to_workers(rows.sparkSession, reducer), _arrow_schema(columns)
+    shared, schema = send_to_workers(rows.sparkSession, reducer), _arrow_schema(columns)
 
     def reduce_group(group: pa.Table) -> pa.Table:
         return pa.Table.from_batches([_record_batch(shared.value(group), schema)])

@@ -4,7 +4,6 @@ All grades share one weight vector. With ordered thresholds, ``P(grade >= g) = s
 """
 
 from dataclasses import dataclass
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -17,9 +16,11 @@ from fieldsky.llm.expressions import whole_text
 from fieldsky.llm.words import bare_forms, hash_strings, lists_of, split_words
 
 _STEM_CHARS = 4
+_REPEAT_WORDS = 4
 _SHAPE_RULES = ((r"\p{Ll}+", "a"), (r"\p{Lu}{2,}", "U"), (r"[^\PL aU]", "C"), (r"\p{N}+", "0"))
+_MIN_FEATURE_EXAMPLES = 5
 _BATCH_EXAMPLES = 64
-_WEIGHT_RATE = 4.0
+_WEIGHT_RATE = 30.0
 _THRESHOLD_RATE = 0.3
 _DAMPING = 1.0
 _TINY = 1e-9
@@ -38,14 +39,18 @@ def _views(vocabulary: pa.Array) -> list[pa.Array]:
 
 
 def _hashed_features(texts: pa.Array, hash_bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sparse rows as (text, feature, value), by text. A value is the root of the feature's share of the words."""
+    """Sparse rows as (text, feature, value), by text. A value is the root of the feature's share of the words.
+
+    Feature 0 also counts the words in repeated phrases.
+    """
     words = split_words(texts)
     features = [
         ((hash_strings(view) + seed) % (1 << hash_bits)).astype(np.int64)
         for seed, view in enumerate(_views(words.vocabulary))
     ]
-    cells = np.concatenate([words.owners << hash_bits | feature[words.codes] for feature in features])
-    cells, counts = np.unique(cells, return_counts=True)
+    cells = [words.owners << hash_bits | feature[words.codes] for feature in features]
+    cells.append(words.owners[words.repeated(_REPEAT_WORDS)] << hash_bits)
+    cells, counts = np.unique(np.concatenate(cells), return_counts=True)
     owners = cells >> hash_bits
     return owners, cells & ((1 << hash_bits) - 1), np.sqrt(counts / words.counts[owners])
 
@@ -83,48 +88,72 @@ class _Featuriser:
 class _Learner:
     """Maximises the likelihood in small batches.
 
-    The weights follow the regularised leader (McMahan 2011), whose L1 penalty holds rare words at zero. The
+    The weights follow the regularised leader (McMahan 2011), whose L1 penalty holds idle words at zero. The
     thresholds are a first one and the logarithms of the gaps, which keeps them in order, and follow AdaGrad.
     """
 
-    def __init__(self, frequencies: np.ndarray, hash_bits: int, l1: float) -> None:
+    def __init__(self, frequencies: np.ndarray, width: int, l1: float) -> None:
         below = np.cumsum(frequencies)[:-1] / frequencies.sum()
-        thresholds = np.log(below / (1 - below))
-        self.l1 = l1
-        self.cuts = np.concatenate([thresholds[:1], np.log(np.diff(thresholds))])
+        self.l1, self.thresholds = l1, np.log(below / (1 - below))
+        self.cuts = np.concatenate([self.thresholds[:1], np.log(np.diff(self.thresholds))])
         self.cut_squares = np.zeros_like(self.cuts)
-        self.pulls, self.squares = np.zeros((2, 1 << hash_bits))
-
-    def thresholds(self) -> np.ndarray:
-        return np.cumsum(np.concatenate([self.cuts[:1], np.exp(self.cuts[1:])]))
-
-    def weights(self, features: np.ndarray | slice) -> np.ndarray:
-        pulls = self.pulls[features]
-        rates = _WEIGHT_RATE / (_DAMPING + np.sqrt(self.squares[features]))
-        return -np.sign(pulls) * np.maximum(np.abs(pulls) - self.l1, 0) * rates
-
-    def learn(self, batch: pa.RecordBatch, levels: np.ndarray) -> None:
-        owners, values = batch["features"].value_parent_indices().to_numpy(), batch["values"].flatten().to_numpy()
-        encoded = batch["features"].flatten().dictionary_encode()
-        features, slots = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
-        weights, rows = self.weights(features), np.arange(len(levels))
-        tails = _tails(np.bincount(owners, weights[slots] * values, minlength=len(levels)), self.thresholds())
+        self.weights, self.pulls, self.squares = np.zeros((3, width))
+
+    def learn(self, features: pa.ListArray, values: pa.ListArray, levels: np.ndarray) -> None:
+        owners, rows = features.value_parent_indices().to_numpy(), np.arange(len(levels))
+        features, values = features.flatten().to_numpy(), values.flatten().to_numpy()
+        tails = _tails(np.bincount(owners, self.weights[features] * values, minlength=len(levels)), self.thresholds)
         likelihoods = np.maximum(tails[rows, levels] - tails[rows, levels + 1], _TINY)
 
-        # The loss's derivatives by the thresholds below and above each example's grade. The score opposes both.
+        # The loss's derivatives by the thresholds below and above each example's grade, and by its score.
         signs = np.zeros_like(tails)
         signs[rows, levels], signs[rows, levels + 1] = 1, -1
-        slopes = (signs * tails * (1 - tails) / likelihoods[:, None])[:, 1:-1]
-
-        gradient = np.bincount(slots, -slopes.sum(axis=1)[owners] * values, minlength=len(features))
-        before = np.sqrt(self.squares[features])
-        self.squares[features] += gradient**2
-        self.pulls[features] += gradient - (np.sqrt(self.squares[features]) - before) / _WEIGHT_RATE * weights
-
-        cut_gradient = np.cumsum(slopes.sum(axis=0)[::-1])[::-1]
-        cut_gradient[1:] *= np.exp(self.cuts[1:])
-        self.cut_squares += cut_gradient**2
-        self.cuts -= _THRESHOLD_RATE * cut_gradient / (_DAMPING + np.sqrt(self.cut_squares))
+        by_threshold = (signs * tails * (1 - tails) / likelihoods[:, None])[:, 1:-1].sum(axis=0)
+        by_score = tails[rows, levels] + tails[rows, levels + 1] - 1
+        self._move_weights(np.bincount(features, by_score[owners] * values, minlength=len(self.weights)))
+        self._move_thresholds(by_threshold)
+
+    def _move_weights(self, gradient: np.ndarray) -> None:
+        before = np.sqrt(self.squares)
+        self.squares += gradient**2
+        after = np.sqrt(self.squares)
+        self.pulls += gradient - (after - before) / _WEIGHT_RATE * self.weights
+        self.weights = (np.clip(self.pulls, -self.l1, self.l1) - self.pulls) * _WEIGHT_RATE / (_DAMPING + after)
+
+    def _move_thresholds(self, by_threshold: np.ndarray) -> None:
+        gradient = np.cumsum(by_threshold[::-1])[::-1]
+        gradient[1:] *= np.exp(self.cuts[1:])
+        self.cut_squares += gradient**2
+        self.cuts -= _THRESHOLD_RATE * gradient / (_DAMPING + np.sqrt(self.cut_squares))
+        self.thresholds = np.cumsum(np.concatenate([self.cuts[:1], np.exp(self.cuts[1:])]))
+
+
+def _without_rare_features(examples: pa.Table) -> tuple[np.ndarray, pa.ListArray, pa.ListArray]:
+    """The features that several examples have, and each example's places among them with its values."""
+    features, values = (pc.list_flatten(examples[name]).to_numpy() for name in ("features", "values"))
+    is_used = np.bincount(features) >= _MIN_FEATURE_EXAMPLES
+    kept, places = is_used[features], np.cumsum(is_used, dtype=np.int32) - 1
+    ends = np.cumsum(pc.list_value_length(examples["features"]).to_numpy())
+    counts = np.array([own.sum() for own in np.split(kept, ends[:-1])])
+    return np.flatnonzero(is_used), lists_of(places[features[kept]], counts), lists_of(values[kept], counts)
+
+
+def _fit(examples: pa.Table, hash_bits: int, steps: int, l1: float) -> OrdinalModel:
+    """The mean of the models of the later steps, in which the noise of single batches cancels out."""
+    grades, levels, frequencies = np.unique(examples["grade"].to_numpy(), return_inverse=True, return_counts=True)
+    weights, thresholds = np.zeros(1 << hash_bits, np.float32), np.zeros(len(grades[1:]))
+    if len(grades) > 1:
+        used, features, values = _without_rare_features(examples)
+        learner, chance = _Learner(frequencies, len(used), l1), np.random.default_rng(0)
+        mean_weights, later_steps = np.zeros(len(used)), range(steps // 2, steps)
+        for step in range(steps):
+            rows = chance.integers(len(levels), size=_BATCH_EXAMPLES)
+            learner.learn(features.take(rows), values.take(rows), levels[rows])
+            if step in later_steps:
+                mean_weights += learner.weights / len(later_steps)
+                thresholds += learner.thresholds / len(later_steps)
+        weights[used] = mean_weights
+    return OrdinalModel(grades, thresholds, weights)
 
 
 def fit_quality_model(
@@ -132,8 +161,8 @@ def fit_quality_model(
     ratings: DataFrame,
     max_examples: int = 12_000,
     hash_bits: int = 20,
-    epochs: int = 10,
-    l1: float = 0.5,
+    steps: int = 1_200,
+    l1: float = 7.0,
 ) -> OrdinalModel:
     """Fit to ``ratings`` of ``(doc_id, grade)``, where a larger integer is better.
 
@@ -146,14 +175,7 @@ def fit_quality_model(
     rated = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(chosen), "doc_id")
     featured = annotate(rated.distinct(), _Featuriser(hash_bits), "features array<int>, values array<float>")
     examples = featured.select(F.xxhash64("doc_id", "grade", "text").alias("ticket"), "grade", "features", "values")
-    examples = examples.toArrow().sort_by("ticket").combine_chunks()
-
-    grades, levels, frequencies = np.unique(examples["grade"].to_numpy(), return_inverse=True, return_counts=True)
-    learner, chance = _Learner(frequencies, hash_bits, l1), np.random.default_rng(0)
-    for _ in range(epochs):
-        for rows in map(np.array, batched(chance.permutation(len(levels)), _BATCH_EXAMPLES)):
-            learner.learn(examples.take(rows).to_batches()[0], levels[rows])
-    return OrdinalModel(grades, learner.thresholds(), learner.weights(slice(None)).astype(np.float32))
+    return _fit(examples.toArrow().sort_by("ticket"), hash_bits, steps, l1)
 
 
 @dataclass(frozen=True)

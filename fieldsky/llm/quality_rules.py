@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from fieldsky.llm.batches import annotate, map_batches, slices
 from fieldsky.llm.expressions import whole_text
 from fieldsky.llm.sampling import MAX_LABELS
-from fieldsky.llm.words import Words, as_bytes, bare_forms, split_words, window_hashes
+from fieldsky.llm.words import Words, as_bytes, bare_forms, split_words
 from fieldsky.operators.relational import first_rows
 
 _SYMBOLS = b"#*$%&|<>"
@@ -62,7 +62,7 @@ class Limits:
 
     The base rules are ``min_words`` and ``max_repeat_percent``. The distances are measured only from
     ``min_chars_compared`` and ``min_words_compared`` on. Even then a short text strays by chance, so the squared
-    limits are raised by ``noise_allowance`` times the divergence that a random sample of its length would show.
+    limits are raised by ``noise_allowance`` times the divergence that a random sample of so many words shows.
     """
 
     min_words: int = 10
@@ -70,8 +70,8 @@ class Limits:
     min_chars_compared: int = 80
     min_words_compared: int = 30
     max_char_distance: float = 0.2
-    max_word_distance: float = 0.35
-    noise_allowance: float = 2.0
+    max_word_distance: float = 0.33
+    noise_allowance: float = 1.5
 
 
 def jensen_shannon(counts: np.ndarray, shares: np.ndarray) -> np.ndarray:
@@ -145,17 +145,6 @@ def _duplicate_lines(text: bytes) -> int:
     return len(lines) - len(set(lines))
 
 
-def _repeated_words(words: Words) -> np.ndarray:
-    """How many words of each text lie in a window that the text has more than once."""
-    windows = window_hashes(words.hashes(), _REPEAT_WORDS)
-    firsts = np.flatnonzero(words.owners[: len(windows)] == words.owners[_REPEAT_WORDS - 1 :])
-    keys = windows[firsts] + words.owners[firsts].astype(np.uint64)
-    codes = pa.array(keys).dictionary_encode().indices.to_numpy()
-    covered = np.zeros(len(words.codes), bool)
-    covered[firsts[np.bincount(codes)[codes] > 1, None] + np.arange(_REPEAT_WORDS)] = True
-    return np.bincount(words.owners[covered], minlength=len(words.counts))
-
-
 @dataclass(frozen=True)
 class _Judge:
     references: Mapping[str, Reference]
@@ -177,22 +166,22 @@ class _Judge:
             counts[:, -1] = words.counts - counts[:, :-1].sum(axis=1)
             yield counts
 
-    def _compare(self, counts: np.ndarray, shares: np.ndarray, shortest: int, limit: float) -> list[np.ndarray]:
-        """Each text's distance, NaN if it is too short, and that distance as a multiple of what is allowed."""
-        sizes = counts.sum(axis=1)
-        distances = np.where(sizes >= max(1, shortest), jensen_shannon(counts, shares), np.nan)
-        by_chance = (np.count_nonzero(shares) - 1) / (8 * math.log(2) * np.maximum(sizes, 1))
-        return [distances, np.nan_to_num(distances / np.sqrt(limit**2 + self.limits.noise_allowance * by_chance))]
-
     def _nearest_reference(self, classes: np.ndarray, words: Words) -> tuple[np.ndarray, list]:
         """Whether each text diverges from every reference, and the name and distances of the nearest."""
         if not self.references:
             return np.zeros(len(classes), bool), [[None] * len(classes)] * 3
         limits, rows = self.limits, np.arange(len(classes))
+
+        def compare(counts: np.ndarray, shares: np.ndarray, shortest: int, limit: float) -> list[np.ndarray]:
+            """Each text's distance, NaN if it is too short, and that distance as a multiple of what is allowed."""
+            distances = np.where(counts.sum(axis=1) >= max(1, shortest), jensen_shannon(counts, shares), np.nan)
+            by_chance = (np.count_nonzero(shares) - 1) / (8 * math.log(2) * np.maximum(words.counts, 1))
+            return [distances, np.nan_to_num(distances / np.sqrt(limit**2 + limits.noise_allowance * by_chance))]
+
         char_distance, char_excess, word_distance, word_excess = np.stack(
             [
-                self._compare(classes, reference.class_shares, limits.min_chars_compared, limits.max_char_distance)
-                + self._compare(histogram, reference.word_shares, limits.min_words_compared, limits.max_word_distance)
+                compare(classes, reference.class_shares, limits.min_chars_compared, limits.max_char_distance)
+                + compare(histogram, reference.word_shares, limits.min_words_compared, limits.max_word_distance)
                 for reference, histogram in zip(self.references.values(), self._word_histograms(words))
             ],
             axis=1,
@@ -208,8 +197,9 @@ class _Judge:
         classes = _class_counts(encoded)
         by_class = dict(zip(_CHARACTER_CLASSES, classes.T))
         word_chars = classes.sum(axis=1) - by_class["space"] - by_class["newline"]
-        repeated = _repeated_words(words)
-        failed = (words.counts < self.limits.min_words) | (100 * repeated > self.limits.max_repeat_percent * words.counts)
+        repeated = np.bincount(words.owners[words.repeated(_REPEAT_WORDS)], minlength=len(texts))
+        failed = words.counts < self.limits.min_words
+        failed |= 100 * repeated > self.limits.max_repeat_percent * words.counts
         diverges, nearest = self._nearest_reference(classes, words)
         base = [words.counts, word_chars, by_class["symbol"], list(map(_duplicate_lines, encoded)), repeated, failed]
         return [*base, ~failed & ~diverges, *nearest]

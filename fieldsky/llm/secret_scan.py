@@ -35,14 +35,16 @@ BASE_KINDS = tuple(_BASE_RULES)
 _TOKEN = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}")
 _MIXED = re.compile(r"[0-9]|[a-z][A-Z]")
 
-# Ordinary tokens, such as identifiers, paths and numbers, tend to stay in a class of characters: the size of
-# each class, and the chances that a lower-case letter, a capital, a digit or a mark follows it.
-_ORDINARY = (
-    (26, (0.86, 0.06, 0.02, 0.06)),
-    (26, (0.50, 0.42, 0.03, 0.05)),
-    (10, (0.05, 0.03, 0.80, 0.12)),
-    (4, (0.50, 0.25, 0.20, 0.05)),
-)
+# Ordinary tokens, such as identifiers, paths and numbers, tend to stay in a class of characters: for a lower-case
+# letter, a capital, a digit and a mark, the chances that each of the four follows it.
+_NEXT_CLASS = ((0.86, 0.06, 0.02, 0.06), (0.50, 0.42, 0.03, 0.05), (0.05, 0.03, 0.80, 0.12), (0.50, 0.25, 0.20, 0.05))
+# They also favour common letters: each is taken to be an eighth rarer than the one before it.
+_LETTER_WEIGHTS = {letter: 0.875**rank for rank, letter in enumerate("etaoinsrlhdcumpfgbywvkxjqz")}
+_WITHIN_CLASS = {
+    **{letter: weight / sum(_LETTER_WEIGHTS.values()) for letter, weight in _LETTER_WEIGHTS.items()},
+    **dict.fromkeys(string.digits, 0.1),
+}
+_MARK_SHARE = 0.25
 
 _ALPHANUMERIC = string.ascii_letters + string.digits
 # Publicly documented token formats: prefixes, the alphabet of the body, and its least and greatest length.
@@ -131,7 +133,7 @@ def _ordinary_log_likelihood(token: str) -> float:
     previous, total = 3, 0.0
     for character in token:
         current = 0 if character.islower() else 1 if character.isupper() else 2 if character.isdigit() else 3
-        total += math.log(_ORDINARY[previous][1][current] / _ORDINARY[current][0])
+        total += math.log(_NEXT_CLASS[previous][current] * _WITHIN_CLASS.get(character.lower(), _MARK_SHARE))
         previous = current
     return total
 

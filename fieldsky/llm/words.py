@@ -24,6 +24,16 @@ class Words:
         """A 64-bit hash of every word, in text order."""
         return hash_strings(self.vocabulary)[self.codes]
 
+    def repeated(self, size: int) -> np.ndarray:
+        """Whether each word lies in a window of ``size`` words that its text has more than once."""
+        windows = window_hashes(self.hashes(), size)
+        firsts = np.flatnonzero(self.owners[: len(windows)] == self.owners[size - 1 :])
+        keys = windows[firsts] + self.owners[firsts].astype(np.uint64)
+        codes = pa.array(keys).dictionary_encode().indices.to_numpy()
+        covered = np.zeros(len(self.codes), bool)
+        covered[firsts[np.bincount(codes)[codes] > 1, None] + np.arange(size)] = True
+        return covered
+
 
 def split_words(texts: pa.Array) -> Words:
     """Split texts at ASCII white space: the space, and tab to carriage return."""
