@@ -135,7 +135,8 @@ class _Encoder:
 
     def __call__(self, texts: pa.Array) -> list:
         code_of: dict[str, int] = defaultdict(itertools.count().__next__)
-        codes = [np.fromiter(map(code_of.__getitem__, self._splitter.findall(text)), np.int32) for text in as_list(texts)]
+        split_texts = map(self._splitter.findall, as_list(texts))
+        codes = [np.fromiter(map(code_of.__getitem__, words), np.int32, len(words)) for words in split_texts]
         encoded_words = packed_ids(*_Replay(self.vocabulary, [word.encode() for word in code_of]).run())
         return [spell_out(encoded_words, np.concatenate(codes), np.array([len(own) for own in codes]))]
 

@@ -167,13 +167,15 @@ def fit_quality_model(
     """Fit to ``ratings`` of ``(doc_id, grade)``, where a larger integer is better.
 
     The fit uses at most ``max_examples`` ratings, chosen by a hash of the id; only their features leave the
-    executors. Ratings with a null or without a document are ignored. Repeated rows count once, and different
-    grades of one document all count. Without any rating the model has no grades.
+    executors. Ratings with a null or without a document are ignored. Repeated rows count once, different
+    grades of one id all count, and of its different texts the first in order is taken. Without any rating the
+    model has no grades.
     """
     order = [F.xxhash64("doc_id", "grade"), "doc_id", "grade"]
     chosen = ratings.select("doc_id", "grade").dropna().distinct().orderBy(*order).limit(max_examples)
     rated = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(chosen), "doc_id")
-    featured = annotate(rated.distinct(), _Featuriser(hash_bits), "features array<int>, values array<float>")
+    once = rated.groupBy("doc_id", "grade").agg(F.min("text").alias("text"))
+    featured = annotate(once, _Featuriser(hash_bits), "features array<int>, values array<float>")
     examples = featured.select(F.xxhash64("doc_id", "grade", "text").alias("ticket"), "grade", "features", "values")
     return _fit(examples.toArrow().sort_by("ticket"), hash_bits, steps, l1)
 

@@ -33,8 +33,12 @@ def _held_out_flag() -> Column:
 
 def _span_report(spans: Column, base: Column, kinds: Sequence[str]) -> list[Column]:
     """The number of base spans of each kind, their digest, and all spans as text."""
-    counts = [(F.size(base) - F.size(F.array_remove(base.kind, kind))).cast("long").alias(f"n_{kind}") for kind in kinds]
-    return [*counts, F.sha2(listed_spans(base), 256).alias("base_sha256"), listed_spans(spans).alias("spans")]
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    digest = F.sha2(listed_spans(base), 256).alias("base_sha256")
+    return [*map(count, kinds), digest, listed_spans(spans).alias("spans")]
 
 
 def secrets(spark: SparkSession, folder: str) -> DataFrame:

@@ -136,7 +136,8 @@ def write_token_store(
     map_batches(ordered, writer, _SEGMENTS).write.options(**_FILE_OPTIONS).parquet(f"{path}/segments")
 
     # One row per task of the write, so a single window can total them.
-    sizes = spark.read.schema(_SEGMENTS).parquet(f"{path}/segments").groupBy("shard").agg(F.sum("n_tokens").alias("size"))
+    written = spark.read.schema(_SEGMENTS).parquet(f"{path}/segments")
+    sizes = written.groupBy("shard").agg(F.sum("n_tokens").alias("size"))
     start = F.sum("size").over(Window.orderBy("shard")) - F.col("size")
     sizes.select("shard", start.alias("start")).write.parquet(f"{path}/shards")
     return TokenStore(spark, path)

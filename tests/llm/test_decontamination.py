@@ -5,11 +5,13 @@ import random
 import pyarrow.parquet as pq
 import pytest
 
-from fieldsky.llm import queries
+from fieldsky.llm import queries, queries_sql
+from fieldsky.llm.__main__ import main
 from fieldsky.llm.decontamination import find_contamination
 from tests.builders import table, values
 from tests.llm import brute_force
 from tests.llm.corpora import BENCHMARK, ODD_TEXTS, documents, prose, with_clashes
+from tests.support import assert_matches_sql
 
 RESULT = ("n_words", "n_hit", "item_ids", "contaminated")
 
@@ -54,3 +56,13 @@ def test_the_query_agrees_with_all_windows(spark, folder, corpus_texts):
     expected, result = brute_force.contamination(corpus_texts, items), queries.decontamination(spark, folder)
     assert any(row[-1] for row in expected)
     assert values(result, *result.columns[1:6], by=["doc_id"]) == expected
+
+
+def test_the_query_matches_its_sql(spark, data_root):
+    folder = str(data_root / "sf0.01")
+    assert_matches_sql(queries.decontamination(spark, folder), queries_sql.DECONTAMINATION, folder)
+
+
+def test_the_command_line_writes_the_result(spark, folder, corpus_texts, tmp_path):
+    main(["decontamination", "--data", folder, "--output", str(tmp_path / "result")])
+    assert spark.read.parquet(str(tmp_path / "result")).count() == len(corpus_texts)

@@ -7,12 +7,13 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from fieldsky.llm import queries
+from fieldsky.llm import queries, queries_sql
 from fieldsky.llm.jaccard import drop_near_duplicates, jaccard_join
 from fieldsky.llm.tiles import bitmap_signatures, overlap_bounds
 from tests.builders import values
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, documents, documents_from, prose, with_clashes
+from tests.support import assert_matches_sql
 
 RESULT = ("doc_id", "n_shingles", "component_id", "n_links")
 
@@ -70,6 +71,11 @@ def test_the_query_agrees_with_all_pairs(spark, corpus_texts, tmp_path):
     assert values(queries.jaccard_join(spark, str(tmp_path)), *RESULT) == brute_force.jaccard_rows(rows, 4, 85)
 
 
+def test_the_query_matches_its_sql(spark, data_root):
+    folder = str(data_root / "sf0.01")
+    assert_matches_sql(queries.jaccard_join(spark, folder), queries_sql.JACCARD_JOIN, folder)
+
+
 def test_exactly_one_row_of_a_group_stays_whatever_its_ids(spark):
     a, b, c, d = (prose(seed) for seed in range(4))
     rows = [(5, a), (3, a + " more"), (None, a), (7, b), (7, b), (7, c), (None, d), (None, d), (8, None), (8, None)]

@@ -20,7 +20,8 @@ def dictionaries(spark):
 
 
 def identified(spark, texts, dictionaries):
-    return values(identify_language(with_clashes(documents(spark, texts), *RESULT), dictionaries), *RESULT, by=["doc_id"])
+    docs = with_clashes(documents(spark, texts), *RESULT)
+    return values(identify_language(docs, dictionaries), *RESULT, by=["doc_id"])
 
 
 def test_only_labelled_texts_with_letters_make_dictionaries(dictionaries):

@@ -40,7 +40,8 @@ def test_pruning_loses_no_match(spark, percent):
         words = dice.choice(TEMPLATES).text.split()
         return " ".join(dice.choices([word, "", "other"], [12, 1, 1])[0] for word in words)
 
-    texts = [*ODD_TEXTS, *(dice.choice(["\n", ". ", "\n\n"]).join([garbled(), prose(n, 20), garbled()]) for n in range(150))]
+    breaks = ["\n", ". ", "\n\n"]
+    texts = [*ODD_TEXTS, *(dice.choice(breaks).join([garbled(), prose(n, 20), garbled()]) for n in range(150))]
     scanned = scan_licenses(with_clashes(documents(spark, texts), "licenses", "license", "dice"), min_percent=percent)
     found = [list(map(tuple, own)) for own in values(scanned, "licenses", by=["doc_id"])]
     assert sum(map(len, found)) > 100

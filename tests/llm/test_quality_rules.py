@@ -48,7 +48,8 @@ def test_base_counts_are_exact_and_decide_alone_without_references(spark):
 
 def test_prose_of_any_length_stays_under_its_own_language(spark, references):
     cases = [(language, words) for language in LANGUAGES for words in (20, 40, 300, 5_000)]
-    judged = apply_quality_rules(documents(spark, [prose(99, words, language) for language, words in cases]), references)
+    docs = documents(spark, [prose(99, words, language) for language, words in cases])
+    judged = apply_quality_rules(docs, references)
     assert values(judged, "reference_lang", "kept", by=["doc_id"]) == [(language, True) for language, _ in cases]
 
 
@@ -62,7 +63,8 @@ def test_junk_fails_by_its_characters_or_its_words_unless_it_is_too_short_to_tel
 
 
 def test_an_empty_table_has_no_references_and_too_many_languages_are_refused(spark, references):
-    assert (fit_references(documents(spark, [])), apply_quality_rules(documents(spark, []), references).count()) == ({}, 0)
+    empty = documents(spark, [])
+    assert (fit_references(empty), apply_quality_rules(empty, references).count()) == ({}, 0)
     with pytest.raises(ValueError, match="more than 2 languages"):
         fit_references(documents_from(spark, TRAINING), max_languages=2)
 

@@ -71,7 +71,8 @@ def test_unseen_public_tokens_are_found_and_ordinary_long_tokens_are_not(spark,
         "550e8400-e29b-41d4-a716-446655440000",
         "12345678901234567890",
     ]
-    found = spans_of(scan_secrets(documents(spark, [f"see {token} here" for token in secret + ordinary]), public_formats))
+    docs = documents(spark, [f"see {token} here" for token in secret + ordinary])
+    found = spans_of(scan_secrets(docs, public_formats))
     assert found == [[("inferred", 4, 44)]] * len(secret) + [[]] * len(ordinary)
 
 
