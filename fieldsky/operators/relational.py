@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import nullcontext
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from fieldsky.functions.numeric import total
+from fieldsky.session import cached
 
 BROADCAST_LIMIT_SETTING = "spark.fieldsky.broadcastLimitBytes"
 _DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
@@ -91,7 +93,8 @@ def join_salted(
     Only the hot keys' lookup rows are copied. The facts are counted first, unless ``rows_per_key`` already has
     the keys with their ``count``.
     """
-    hot = _hot_keys(facts.groupBy(*on).count() if rows_per_key is None else rows_per_key)
+    with cached(facts.groupBy(*on).count()) if rows_per_key is None else nullcontext(rows_per_key) as counted:
+        hot = _hot_keys(counted)
     if hot is None:
         return facts.join(lookup, list(on), how)
 

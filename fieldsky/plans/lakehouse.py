@@ -107,10 +107,10 @@ class Lakehouse:
         return f"{self.env}_{layer}_{name}"
 
     def attach(self) -> list[tuple[str, str]]:
-        """Name all tables for Spark SQL, and list them by layer and name. The names follow changes made through here."""
+        """Name all tables for Spark SQL, and list them with their layers. Names follow changes made through here."""
         self._attached = True
-        names = {"bronze": self._name_tables("bronze"), "silver": self._name_tables("silver"), "gold": self.gold.attach()}
-        return [(layer, name) for layer in LAYERS for name in names[layer]]
+        per_layer = (self._name_tables("bronze"), self._name_tables("silver"), self.gold.attach())
+        return [(layer, name) for layer, names in zip(LAYERS, per_layer) for name in names]
 
     def _bronze_tables(self) -> dict[str, DataFrame]:
         key = ["station_id", "table_name"]

@@ -54,17 +54,19 @@ def table_sizes(spark: SparkSession, tables: Mapping[tuple[str, str], DataFrame]
     """The ``row_count`` and ``n_stations`` of tables given by layer and name. The latter is null without stations."""
 
     def stations(number: int, rows: DataFrame) -> DataFrame:
-        return rows.select(F.lit(number).alias("table_no"), F.lit(1).alias("rows"), *{"station_id"} & {*rows.columns})
+        station = "station_id" if "station_id" in rows.columns else "bigint(NULL) station_id"
+        return rows.selectExpr(f"{number} table_no", "1 weight", station)
 
     def of_table(values: list, data_type: str) -> Column:
         return F.get(F.lit(values).cast(f"array<{data_type}>"), "table_no")
 
     # A row without weight for every table, so that empty ones are listed too.
-    declared = spark.range(len(tables), numPartitions=1).selectExpr("int(id) table_no", "0 rows", "bigint(NULL) station_id")
+    numbers = spark.range(len(tables), numPartitions=1)
+    declared = numbers.selectExpr("int(id) table_no", "0 weight", "bigint(NULL) station_id")
     sizes = (
         stack([declared, *starmap(stations, enumerate(tables.values()))])
         .groupBy("table_no")
-        .agg(F.sum("rows").alias("row_count"), F.count_distinct("station_id").alias("stations"))
+        .agg(F.sum("weight").alias("row_count"), F.count_distinct("station_id").alias("stations"))
     )
     has_stations = of_table(["station_id" in rows.columns for rows in tables.values()], "boolean")
     return sizes.select(
@@ -88,14 +90,19 @@ def reconcile_marts(gold: GoldLayer) -> DataFrame:
         mart, event = find_mart(name), F.col("event_at") if "event_at" in stored[name].columns else F.lit(None)
         figures = F.struct(F.col(mart.control_column).alias("control"), event.cast("timestamp_ntz").alias("event"))
         key = ["station_id", *mart.key]
-        sides = stored[name].select(*key, figures.alias("stored")), expected[name].select(*key, figures.alias("expected"))
-        return sides[0].join(sides[1], key, "full").select("station_id", F.lit(name).alias("table_name"), ours, theirs)
+        return (
+            stored[name]
+            .select(*key, figures.alias("stored"))
+            .join(expected[name].select(*key, figures.alias("expected")), key, "full")
+            .select("station_id", F.lit(name).alias("table_name"), ours, theirs)
+        )
 
     tables = [name for name, kind in gold.published().items() if kind == TABLE]
     if not tables:
         raise LookupError("No mart is stored as a table")
     matched = ours.isNotNull() & theirs.isNotNull()
-    apart = F.coalesce(F.abs(ours.control - theirs.control) > _TOLERANCE, ours.control.isNull() != theirs.control.isNull())
+    one_is_null = ours.control.isNull() != theirs.control.isNull()
+    apart = F.coalesce(F.abs(ours.control - theirs.control) > _TOLERANCE, one_is_null)
     return (
         stack(map(pairs, tables))
         .groupBy("station_id", "table_name")

@@ -125,8 +125,8 @@ def silver_upsert_feed(spark: SparkSession, folder: str) -> DataFrame:
     lake = _lake_with_archive(data)
     actions = silver.merge_feed(lake, data.logger_feed())
     rows, merged = lake.silver.read(), F.col("message_id").isNotNull()
-    labelled = [rows.where(~merged).withColumn("merge_action", F.lit("kept")), rows.where(merged).join(actions, INSTANT)]
-    return stack(labelled).select(*OBSERVATION_COLUMNS, "merge_action")
+    kept = rows.where(~merged).withColumn("merge_action", F.lit("kept"))
+    return stack([kept, rows.where(merged).join(actions, INSTANT)]).select(*OBSERVATION_COLUMNS, "merge_action")
 
 
 def daily_summary_incremental(spark: SparkSession, folder: str) -> DataFrame:

@@ -28,7 +28,8 @@ WHERE c.table_name IS NOT NULL OR status = 'loaded'"""
 
 BRONZE_LOAD_REPORT = f"""{WITH_SHEETS}, {_TRIED},
 known AS (
-    SELECT station_id FROM stations UNION SELECT station_id FROM sheet_files UNION SELECT station_id FROM bronze_catalog),
+    SELECT station_id FROM stations UNION SELECT station_id FROM sheet_files
+    UNION SELECT station_id FROM bronze_catalog),
 years AS (
     SELECT station_id, unnest(range(1997, 2026))::INT AS source_year FROM known
     UNION SELECT station_id, source_year FROM sheet_files),
@@ -38,7 +39,8 @@ listed AS (
           FROM years) LEFT JOIN bronze_catalog c USING (station_id, table_name) GROUP BY 1, 2)
 SELECT station_id, source_year, if(complete AND source_year < 2025, 'skipped', coalesce(status, 'no_sheet')) AS outcome,
        file_id, sum(row_count)::BIGINT AS rows_written, complete OR outcome = 'loaded' AS in_bronze
-FROM listed LEFT JOIN tried USING (station_id, source_year) GROUP BY station_id, source_year, complete, status, file_id"""
+FROM listed LEFT JOIN tried USING (station_id, source_year)
+GROUP BY station_id, source_year, complete, status, file_id"""
 
 BRONZE_RELOAD_YEAR = f"""{WITH_SHEETS}
 SELECT station_id, table_name, row_count, true AS reloaded FROM loaded WHERE source_year = 2016 AND row_count > 0
@@ -130,11 +132,12 @@ SELECT station_id, table_name, count(*) - count(e.row_key) AS gold_only, count(*
                                                   OR (s.control IS NULL) <> (e.control IS NULL))) AS differing,
        gold_only + silver_only + differing = 0 AS in_step
 FROM ({_MART_ROWS}) s
-FULL JOIN (WITH observations AS MATERIALIZED ({_REPLACED}) FROM ({_MART_ROWS})) e USING (station_id, table_name, row_key)
-GROUP BY 1, 2"""
+FULL JOIN (WITH observations AS MATERIALIZED ({_REPLACED}) FROM ({_MART_ROWS})) e
+USING (station_id, table_name, row_key) GROUP BY 1, 2"""
 
 LAKEHOUSE_CATALOG = f"""{WITH_MARTS}
-SELECT 'bronze' AS layer, table_name, sum(t.row_count)::BIGINT AS row_count, count(*) FILTER (t.row_count > 0) n_stations
+SELECT 'bronze' AS layer, table_name, sum(t.row_count)::BIGINT AS row_count,
+       count(*) FILTER (t.row_count > 0) AS n_stations
 FROM ({TABLE_ROW_COUNTS}) t WHERE table_name SIMILAR TO 'raw_[0-9]{{4}}(_s1|_s2)?' GROUP BY table_name
 UNION ALL SELECT 'silver', 'weather_data', count(*), count(DISTINCT station_id) FROM observations
 UNION ALL SELECT 'gold', 'crop_base_temperatures', count(*), NULL FROM crops""" + "".join(

@@ -24,9 +24,10 @@ def test_pages_cover_a_table_with_repeats_and_nulls_exactly_once(spark, deep_off
     assert [tuple(row) for page in pages for row in page] == [(n, *row) for n, row in enumerate(in_order, 1)]
 
 
-@pytest.mark.parametrize(("second", "expected"), [("string(id + 100000)", ["170000", "170001"]), ("'same'", ["same"] * 2)])
+@pytest.mark.parametrize(("second", "expected"), [("string(id + 100000)", ["170000", "170001"]), ("'x'", ["x", "x"])])
 def test_a_deep_page_stays_small_when_the_leading_columns_tie(spark, capsys, second, expected):
-    page = paging.page(spark.range(90_000).selectExpr("id % 1 AS n", f"{second} AS s"), ["n"], 2, 70_000, deep_offset=500)
+    rows = spark.range(90_000).selectExpr("id % 1 AS n", f"{second} AS s")
+    page = paging.page(rows, ["n"], 2, 70_000, deep_offset=500)
     page.explain()
     assert all(int(limit) <= 502 for limit in re.findall(r"limit=(\d+)", capsys.readouterr().out))
     assert values(page, "row_position", "s") == list(enumerate(expected, 70_001))

@@ -159,7 +159,8 @@ def test_data_tests_list_what_breaks_them(spark, readings):
 
     cells = [(1, 0.0, None), (1, -0.0, None), (2, 5.0, None), (2, None, 5.0), (2, None, 5.0), (3, 1.0, 1.0)]
     rows = table(spark, "k int, a double, b double", (dict(zip("kab", row)) for row in [*cells, (None,), (None,)]))
-    assert values(checks.repeated_keys(rows, ["k"], ["a", "b"]), "k", "n_records", "n_versions") == [(1, 2, 1), (2, 3, 2)]
+    repeated = checks.repeated_keys(rows, ["k"], ["a", "b"])
+    assert values(repeated, "k", "n_records", "n_versions") == [(1, 2, 1), (2, 3, 2)]
 
 
 def test_drought_episodes_and_regional_shares(spark):

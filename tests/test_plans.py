@@ -118,7 +118,8 @@ def test_a_hot_key_is_spread_over_many_tasks(spark):
     wide.conf.set("spark.sql.shuffle.partitions", "32")
     wide.conf.set("spark.sql.adaptive.enabled", "false")
     facts = wide.range(30_000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key")
-    joined = join_salted(facts, wide.range(30_000).selectExpr("id AS key", "id AS found"), ["key"], "left", F.hash("id"))
+    lookup = wide.range(30_000).selectExpr("id AS key", "id AS found")
+    joined = join_salted(facts, lookup, ["key"], "left", F.hash("id"))
     per_task = joined.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), F.count("found").alias("matched"))
     rows, matched = zip(*values(per_task, "rows", "matched"))
     assert (sum(rows), sum(matched)) == (30_000, 20_000) and max(rows) < 3_000

@@ -241,7 +241,7 @@ def test_a_build_summarises_the_days_once_and_stale_marts_are_found(spark, lake)
 
 
 def test_the_controlled_archive_withholds_conflicts_spikes_and_stuck_values(spark, lake):
-    rows = [{"recorded_at": at(f"2024-05-01 {hour:02}:00"), "tar_avg": 10.0 + hour, "ur_inst": 50.0} for hour in range(13)]
+    rows = [{"recorded_at": at(f"2024-05-01 {n:02}:00"), "tar_avg": 10.0 + n, "ur_inst": 50.0} for n in range(13)]
     rows[3]["tar_avg"], rows[12]["ur_inst"] = 40.0, 51.0
     versions = [rows[12], *({**rows[12], "chuva_mm": rain} for rain in (1.0, 2.0, 3.0))]
     controlled = silver.publish_controlled(lake, observations(spark, rows + versions))

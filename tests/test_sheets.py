@@ -102,7 +102,7 @@ def test_stored_columns_take_the_leftmost_match_and_keep_the_rest(spark):
 
 @pytest.mark.parametrize("files_per_scan", [1, 100])
 def test_the_newest_download_wins_and_ties_go_to_the_highest_id(spark, files_per_scan):
-    fetched = [(2024, "2025-01-02"), (2024, "2025-01-03"), (2024, "2025-01-03"), (2024, "2025-01-01"), (2023, "2024-01-01")]
+    fetched = [(2024, f"2025-01-0{day}") for day in (2, 3, 3, 1)] + [(2023, "2024-01-01")]
     rows = downloads(spark, ({"source_year": year, "fetched_at": at(day)} for year, day in fetched))
     files = replace(SheetFiles.of(rows), files_per_scan=files_per_scan)
     assert values(sheets.latest_sections(files), "file_id") == [3, 5]
