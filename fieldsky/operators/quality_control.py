@@ -26,8 +26,8 @@ def controlled_archive(observations: DataFrame) -> DataFrame:
     """Each station and instant once, with its ``n_rows``, its measures and the ``flags`` of those withheld.
 
     A measure is withheld for the first reason that applies: ``conflict`` if its values differ, ``spike``, or
-    ``stuck``. Nothing is estimated. The findings are grouped together with the readings, which saves a second
-    shuffle of all the measures.
+    ``stuck``. One without a value has no flag, and nothing is estimated. The findings are grouped together with
+    the readings, which saves a second shuffle of all the measures.
     """
     spikes = temperature_spikes(observations).select(*INSTANT, F.lit(True).alias("spike_tar_avg"))
     findings = stack([spikes, _stuck_instants(observations)])
@@ -37,7 +37,7 @@ def controlled_archive(observations: DataFrame) -> DataFrame:
         reasons = {"conflict": f"min({measure}) <> max({measure})"}
         reasons |= {why: f"bool_or({why}_{measure})" for why in ("spike", "stuck") if f"{why}_{measure}" in marks}
         cases = " ".join(f"WHEN {applies} THEN '{measure}:{why}'" for why, applies in reasons.items())
-        return f"CASE {cases} END"
+        return f"CASE WHEN max({measure}) IS NULL THEN NULL {cases} END"
 
     return (
         stack([observations.select(*INSTANT, F.lit(True).alias("observed"), *MEASURES), findings])

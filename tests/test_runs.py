@@ -244,11 +244,13 @@ def test_the_controlled_archive_withholds_conflicts_spikes_and_stuck_values(spar
     rows = [{"recorded_at": at(f"2024-05-01 {n:02}:00"), "tar_avg": 10.0 + n, "ur_inst": 50.0} for n in range(13)]
     rows[3]["tar_avg"], rows[12]["ur_inst"] = 40.0, 51.0
     versions = [rows[12], *({**rows[12], "chuva_mm": rain} for rain in (1.0, 2.0, 3.0))]
-    controlled = silver.publish_controlled(lake, observations(spark, rows + versions))
+    without_values = {"recorded_at": at("2024-05-01 10:30")}
+    controlled = silver.publish_controlled(lake, observations(spark, [*rows, *versions, without_values]))
     found = values(controlled, "n_rows", "tar_avg", "ur_inst", "chuva_mm", "flags", by=["recorded_at"])
-    assert [found[hour] for hour in (0, 3, 12)] == [
+    assert [found[place] for place in (0, 3, 11, 13)] == [
         (1, 10.0, None, None, ["ur_inst:stuck"]),
         (1, None, None, None, ["tar_avg:spike", "ur_inst:stuck"]),
+        (1, None, None, None, []),
         (5, 22.0, 51.0, None, ["chuva_mm:conflict"]),
     ]
     withheld = values(lake.table("silver/withheld_values").read(), "reason", "value")
