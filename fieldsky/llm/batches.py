@@ -55,6 +55,8 @@ def annotate(
         for values in batches:
             for part in slices(values, slice_bytes):
                 yield _record_batch(shared.value(values[part]), schema).to_struct_array()
+            # Workers outlive the job, and would otherwise hold on to the most that any batch has needed.
+            pa.default_memory_pool().release_unused()
 
     return with_fields(rows, analyse(whole_text() if source is None else source))
 

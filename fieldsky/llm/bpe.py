@@ -25,6 +25,8 @@ from fieldsky.llm.words import as_list, bounds_of, packed_ids, spell_out
 # The split pattern of the 50,000-token byte-level vocabularies. No merge crosses the end of one of its matches.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+REPLAY_BYTES = 10_000_000
+
 _NO_MERGE = -1
 _ABSORBED = -1
 
@@ -151,8 +153,19 @@ class _Decoder:
         return [spell_out(self.tokens, np.frombuffer(b"".join(rows), "<u4"), counts)]
 
 
+@dataclass(frozen=True)
+class _RoundTrip(_Encoder):
+    def __call__(self, texts: pa.Array) -> list:
+        (packed,) = super().__call__(texts)
+        return [packed, *_Decoder(self.vocabulary.tokens)(packed)]
+
+
+def _with_token_count(encoded: DataFrame) -> DataFrame:
+    return encoded.withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long"))
+
+
 def encode(
-    docs: DataFrame, vocabulary: Vocabulary, split_pattern: str = SPLIT_PATTERN, replay_bytes: int = 10_000_000
+    docs: DataFrame, vocabulary: Vocabulary, split_pattern: str = SPLIT_PATTERN, replay_bytes: int = REPLAY_BYTES
 ) -> DataFrame:
     """Add ``token_ids``, a binary of little-endian unsigned 32-bit ids, and ``n_tokens``.
 
@@ -160,10 +173,18 @@ def encode(
     are no special tokens. Of equal overlapping pairs the leftmost merges first. A null or empty text has no ids.
     Repeated rows, other columns and empty tables follow the rules of the package.
     """
-    encoded = annotate(docs, _Encoder(vocabulary, split_pattern), "token_ids binary", slice_bytes=replay_bytes)
-    return encoded.withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long"))
+    encoder = _Encoder(vocabulary, split_pattern)
+    return _with_token_count(annotate(docs, encoder, "token_ids binary", slice_bytes=replay_bytes))
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``decoded``, the bytes that ``token_ids`` spell. Null spells nothing, and an unknown id is an error."""
     return annotate(encoded, _Decoder(vocabulary.tokens), "decoded binary", F.coalesce("token_ids", F.lit(b"")))
+
+
+def round_trip(
+    docs: DataFrame, vocabulary: Vocabulary, split_pattern: str = SPLIT_PATTERN, replay_bytes: int = REPLAY_BYTES
+) -> DataFrame:
+    """:func:`encode` and then :func:`decode`, in one Python worker per task instead of two."""
+    coder = _RoundTrip(vocabulary, split_pattern)
+    return _with_token_count(annotate(docs, coder, "token_ids binary, decoded binary", slice_bytes=replay_bytes))

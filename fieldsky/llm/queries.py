@@ -96,7 +96,7 @@ def decontamination(spark: SparkSession, folder: str) -> DataFrame:
 def byte_bpe(spark: SparkSession, folder: str) -> DataFrame:
     """Each document encoded and decoded again, with digests of the ids and of the decoded bytes."""
     vocabulary = bpe.Vocabulary.from_rank_file(tokenizer_file(BYTE_BPE_RANKS))
-    return bpe.decode(bpe.encode(Corpus(spark, folder).documents(), vocabulary), vocabulary).select(
+    return bpe.round_trip(Corpus(spark, folder).documents(), vocabulary).select(
         *("doc_id", "n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
