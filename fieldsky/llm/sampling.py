@@ -3,8 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldsky.operators.relational import first_rows
-
 MAX_LABELS = 256
 
 _TICKETS = 2**52
@@ -24,11 +22,11 @@ def sample_per_label(examples: DataFrame, limit: int, max_labels: int = MAX_LABE
     if not sizes:
         return {}
 
-    labels = [label for label, _ in sizes]
-    shares = [(2 * limit + 50) / max(size, 1) for _, size in sizes]
-    likely = examples.where(ticket / _TICKETS < F.map_from_arrays(F.lit(labels), F.lit(shares))[F.col("label")])
-    chosen = first_rows(likely.distinct(), ["label"], [ticket, "value"], limit).select("label", "rank", "value")
+    expected = 2 * limit + 50
+    labels, counts = map(list, zip(*sizes))
+    likely_rank = ticket / _TICKETS * F.map_from_arrays(F.lit(labels), F.lit(counts))[F.col("label")]
+    likely = examples.where(likely_rank < expected).distinct().select("label", likely_rank.alias("rank"), "value")
     sample: dict[str, list[str]] = {}
-    for label, _, value in sorted(chosen.collect()):
+    for label, _, value in sorted(likely.orderBy("rank").limit(2 * expected * len(labels)).collect()):
         sample.setdefault(label, []).append(value)
-    return sample
+    return {label: values[:limit] for label, values in sample.items()}
