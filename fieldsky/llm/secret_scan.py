@@ -6,6 +6,7 @@ import re
 import string
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -35,16 +36,21 @@ BASE_KINDS = tuple(_BASE_RULES)
 _TOKEN = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}")
 _MIXED = re.compile(r"[0-9]|[a-z][A-Z]")
 
-# Ordinary tokens, such as identifiers, paths and numbers, tend to stay in a class of characters: for a lower-case
-# letter, a capital, a digit and a mark, the chances that each of the four follows it.
-_NEXT_CLASS = ((0.86, 0.06, 0.02, 0.06), (0.50, 0.42, 0.03, 0.05), (0.05, 0.03, 0.80, 0.12), (0.50, 0.25, 0.20, 0.05))
+# Ordinary tokens, such as identifiers, paths and numbers, consist of runs of one class of characters. For a lower-case
+# letter, a capital, a digit and a mark, the chances that each of the four follows it, first in a run and later on.
+_AFTER_FIRST = ((0.93, 0.03, 0.02, 0.02), (0.78, 0.16, 0.03, 0.03), (0.10, 0.10, 0.65, 0.15), (0.50, 0.25, 0.20, 0.05))
+_AFTER_LATER = ((0.80, 0.12, 0.02, 0.06), (0.08, 0.78, 0.03, 0.11), (0.05, 0.03, 0.80, 0.12), (0.40, 0.20, 0.10, 0.30))
 # They also favour common letters: each is taken to be an eighth rarer than the one before it.
 _LETTER_WEIGHTS = {letter: 0.875**rank for rank, letter in enumerate("etaoinsrlhdcumpfgbywvkxjqz")}
-_WITHIN_CLASS = {
-    **{letter: weight / sum(_LETTER_WEIGHTS.values()) for letter, weight in _LETTER_WEIGHTS.items()},
-    **dict.fromkeys(string.digits, 0.1),
+# And they can be pronounced: the chance of a vowel after a vowel, after a consonant, and after anything else.
+_VOWELS = "aeiou"
+_VOWEL_AFTER = {**dict.fromkeys(_LETTER_WEIGHTS, 0.54), **dict.fromkeys(_VOWELS, 0.14)}
+_VOWEL_FIRST = 0.25
+_LETTER_SHARES = {
+    letter: weight / sum(own for other, own in _LETTER_WEIGHTS.items() if (other in _VOWELS) == (letter in _VOWELS))
+    for letter, weight in _LETTER_WEIGHTS.items()
 }
-_MARK_SHARE = 0.25
+_DIGIT_SHARE, _MARK_SHARE = 0.1, 0.25
 
 _ALPHANUMERIC = string.ascii_letters + string.digits
 # Publicly documented token formats: prefixes, the alphabet of the body, and its least and greatest length.
@@ -129,12 +135,19 @@ def fit_formats(
     }
 
 
+def _share_in_class(before: str, character: str) -> float:
+    if character not in _LETTER_SHARES:
+        return _DIGIT_SHARE if character.isdigit() else _MARK_SHARE
+    vowel_chance = _VOWEL_AFTER.get(before, _VOWEL_FIRST)
+    return _LETTER_SHARES[character] * (vowel_chance if character in _VOWELS else 1 - vowel_chance)
+
+
 def _ordinary_log_likelihood(token: str) -> float:
-    previous, total = 3, 0.0
-    for character in token:
+    previous, chances, total = 3, _AFTER_FIRST, 0.0
+    for before, character in pairwise(f"_{token}"):
         current = 0 if character.islower() else 1 if character.isupper() else 2 if character.isdigit() else 3
-        total += math.log(_NEXT_CLASS[previous][current] * _WITHIN_CLASS.get(character.lower(), _MARK_SHARE))
-        previous = current
+        total += math.log(chances[previous][current] * _share_in_class(before.lower(), character.lower()))
+        previous, chances = current, _AFTER_LATER if current == previous else _AFTER_FIRST
     return total
 
 
