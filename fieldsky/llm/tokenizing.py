@@ -1,27 +1,47 @@
 """Token ids from a ``tokenizers`` file, with each distinct word encoded once where the tokenizer allows it."""
 
 import os
-from collections.abc import Sequence
-from dataclasses import dataclass, field
+import re
+import struct
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from functools import cached_property
-from itertools import batched, compress
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from fieldsky.llm.words import as_list, packed_ids, spell_out, split_words
+from fieldsky.llm.words import as_list, spell_out, split_words
 
 _MARK_AFTER_LETTER = r"([a-z])([.,;:!?])"
-_PROBE = "Rain fell,  didn't it?\n\tAt 10:45... in São Paulo!"
-_WORDS_PER_CALL = 500
-_MAX_REMEMBERED_WORDS = 1_000_000
-_MAX_REMEMBERED_CHARS = 64
+# Latin and Cyrillic letters, each of which normalises to one letter whatever stands beside it.
+_PLAIN_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-ÿА-я]+")
+_PROBE = "Rain fell,  didn't it?\n\tAt 10:45... in São Paulo и Москве!"
+_MAX_REMEMBERED_CHARS = 15_000_000
 
 
-def _part_marks(texts: pa.Array) -> pa.Array:
-    return pc.replace_substring_regex(texts, _MARK_AFTER_LETTER, r"\1 \2")
+def _packed(ids: Sequence[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
+class _WordMemory(dict):
+    """The ids of the words met so far. It starts afresh when it is full."""
+
+    def __init__(self, encode: Callable[[str], bytes]) -> None:
+        self._encode, self._chars = encode, 0
+
+    def __missing__(self, word: str) -> bytes:
+        if self._chars > _MAX_REMEMBERED_CHARS:
+            self.clear()
+            self._chars = 0
+        self._chars += len(word)
+        self[word] = ids = self._encode(word)
+        return ids
+
+    def encode_texts(self, texts: pa.Array) -> pa.BinaryArray:
+        words = split_words(pc.replace_substring_regex(texts, _MARK_AFTER_LETTER, r"\1 \2"))
+        encoded = pa.array(list(map(self.__getitem__, as_list(words.vocabulary))), pa.binary())
+        return spell_out(encoded, words.codes, words.counts)
 
 
 @dataclass(frozen=True)
@@ -29,7 +49,6 @@ class TextEncoder:
     """Gives the ids that the library gives for each whole text, without adding special tokens."""
 
     tokenizer_json: str
-    _remembered: dict[str, bytes] = field(default_factory=dict, init=False, repr=False)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -41,42 +60,29 @@ class TextEncoder:
         return tokenizer
 
     @cached_property
-    def _ends_word(self) -> np.ndarray | None:
-        """Which ids end a word, if the tokenizer marks them, drops white space and parts letters from marks."""
-        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
-        words = _part_marks(pa.array([_PROBE]))[0].as_py().split()
-        if not suffix or [b"".join(self._encode_each(words))] != self._encode_each([_PROBE]):
+    def _memory(self) -> _WordMemory | None:
+        """A memory of words, if the tokenizer marks word ends, drops white space and parts letters from marks."""
+        model, normalizer, splitter = self._tokenizer.model, self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        if not getattr(model, "end_of_word_suffix", None) or normalizer is None or splitter is None:
             return None
-        ids = self._tokenizer.get_vocab()
-        return np.isin(np.arange(max(ids.values()) + 1), [ids[token] for token in ids if token.endswith(suffix)])
-
-    def _encode_each(self, texts: Sequence[str]) -> list[bytes]:
-        encodings = (self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0] for text in texts)
-        return [np.array(encoding.ids, "<u4").tobytes() for encoding in encodings]
-
-    def _encode_together(self, words: Sequence[str]) -> list[bytes]:
-        """Encode alphabetic words in one call, and cut at the word ends if there is just one for each."""
-        ids = np.frombuffer(self._encode_each([" ".join(words)])[0], "<u4")
-        counts = np.diff(np.flatnonzero(self._ends_word[ids]), prepend=-1)
-        return as_list(packed_ids(ids, counts)) if len(counts) == len(words) else self._encode_each(words)
-
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        known = self._remembered
-        if len(known) > _MAX_REMEMBERED_WORDS:
-            known.clear()
-        encoded = list(map(known.get, words))
-        unknown = list(compress(words, [ids is None for ids in encoded]))
-        others = [word for word in unknown if not word.isalpha()]
-        new = dict(zip(others, self._encode_each(others)))
-        for group in batched(filter(str.isalpha, unknown), _WORDS_PER_CALL):
-            new.update(zip(group, self._encode_together(group)))
-        known.update(entry for entry in new.items() if len(entry[0]) <= _MAX_REMEMBERED_CHARS)
-        return [new[word] if ids is None else ids for word, ids in zip(words, encoded)]
+        letters = filter(_PLAIN_WORD.fullmatch, map(chr, range(0x500)))
+        spelling = {ord(c): splitter.pre_tokenize_str(normalizer.normalize_str(c))[0][0] for c in letters}
+
+        def encode_word(word: str) -> bytes:
+            """A plain word is one piece, so it can go straight to the tokenizer's model, at half the cost."""
+            if _PLAIN_WORD.fullmatch(word):
+                return _packed([token.id for token in model.tokenize(word.translate(spelling))])
+            return self._encode(word)
+
+        memory, added = _WordMemory(encode_word), self._tokenizer.get_added_tokens_decoder().values()
+        probe = " ".join([_PROBE, *(token.content for token in added)])
+        return memory if memory.encode_texts(pa.array([probe]))[0].as_py() == self._encode(probe) else None
+
+    def _encode(self, text: str) -> bytes:
+        return _packed(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids)
 
     def __call__(self, texts: pa.Array) -> pa.BinaryArray:
         """Each text's ids as little-endian unsigned 32-bit integers."""
-        if self._ends_word is None:
-            return pa.array(self._encode_each(as_list(texts)), pa.binary())
-        words = split_words(_part_marks(texts))
-        encoded = pa.array(self._encode_words(as_list(words.vocabulary)), pa.binary())
-        return spell_out(encoded, words.codes, words.counts)
+        if self._memory is None:
+            return pa.array(list(map(self._encode, as_list(texts))), pa.binary())
+        return self._memory.encode_texts(texts)
