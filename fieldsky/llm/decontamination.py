@@ -1,4 +1,9 @@
-"""Benchmark passages in training texts, found by an Aho-Corasick automaton in one scan of each text."""
+"""Benchmark passages in training texts, found by an Aho-Corasick automaton in one scan of each text.
+
+An automaton of all windows would spell each word of the benchmark once for every window that it lies in. This one
+holds seeds instead: a few words at a time, spaced so that every window has one. Where a text matches a seed, the
+windows around it are looked up by their 128-bit digests.
+"""
 
 import re
 import string
@@ -9,6 +14,7 @@ from functools import cached_property
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +31,8 @@ _NORMALISE = bytes.maketrans(
     string.ascii_uppercase.encode() + _SEPARATORS, string.ascii_lowercase.encode() + b" " * len(_SEPARATORS)
 )
 _HITS = "array<struct<start: int, end: int, first_word: int, last_word: int>>"
+_SEED_WORDS = 5
+_DIGEST = "S16"
 
 
 def _words(text: bytes) -> list[bytes]:
@@ -36,6 +44,15 @@ def _padded(words: Sequence[bytes]) -> bytes:
     return b" %b " % b" ".join(words)
 
 
+def _spaces(padded: bytes) -> np.ndarray:
+    """The offset of the space before each word, and of the last one."""
+    return np.flatnonzero(np.frombuffer(padded, np.uint8) == ord(" "))
+
+
+def _digests(padded: bytes, offsets: np.ndarray) -> np.ndarray:
+    return np.array([xxhash.xxh3_128_digest(padded[start:end]) for start, end in offsets.tolist()], _DIGEST)
+
+
 def _runs(text: str, ranges: np.ndarray) -> list[tuple[int, int, int, int]]:
     """Merge ranges of words, and map each run back to its place in the original text."""
     places = [word.span() for word in _WORD.finditer(text)]
@@ -44,36 +61,66 @@ def _runs(text: str, ranges: np.ndarray) -> list[tuple[int, int, int, int]]:
     return [(places[first][0], places[end - 1][1], first, end - 1) for first, end in edges.tolist()]
 
 
+class _Benchmark:
+    """The automaton of the items' seeds, and the sorted digests of their windows with the item of each."""
+
+    def __init__(self, texts: Sequence[str], window_words: int) -> None:
+        self.window_words, self.seed_words = window_words, min(_SEED_WORDS, window_words)
+        self.stride = window_words - self.seed_words + 1
+        self.automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+        per_item = [self._add(_words(text.encode())) for text in texts]
+        self.automaton.make_automaton()
+        digests = np.concatenate([np.empty(0, _DIGEST), *per_item])
+        order = np.argsort(digests)
+        self.digests = digests[order]
+        self.holders = np.repeat(np.arange(len(texts), dtype=np.int32), list(map(len, per_item)))[order]
+
+    def _add(self, words: list[bytes]) -> np.ndarray:
+        """Enter an item's seeds, and return the digests of its windows. A short item is its own seed and window."""
+        if not words:
+            return np.empty(0, _DIGEST)
+        width = min(self.window_words, len(words))
+        seed = self.seed_words if width == self.window_words else width
+        for first in range(width - seed, len(words) - seed + 1, self.stride):
+            self.automaton.add_word(_padded(words[first : first + seed]).decode("latin-1"))
+        padded = _padded(words)
+        spaces = _spaces(padded)
+        return _digests(padded, np.column_stack([spaces[:-width], spaces[width:]]))
+
+    def find(self, words: list[bytes]) -> tuple[np.ndarray, set[int]]:
+        """The ranges of these words that are windows, and the numbers of the items that hold them."""
+        padded = _padded(words)
+        found = list(self.automaton.iter(padded.decode("latin-1"))) if len(self.automaton) else []
+        if not found:
+            return np.empty((0, 2), int), set()
+        spaces = _spaces(padded)
+        matched = spaces.searchsorted([(last - length + 1, last) for last, length in found])
+        seeds = matched[matched[:, 1] - matched[:, 0] == self.seed_words, :1]
+        firsts = np.unique(seeds - np.arange(self.stride))
+        firsts = firsts[(firsts >= 0) & (firsts + self.window_words <= len(words))]
+        candidates = np.concatenate([matched, np.column_stack([firsts, firsts + self.window_words])])
+
+        digests = _digests(padded, spaces[candidates])
+        starts, ends = (self.digests.searchsorted(digests, side) for side in ("left", "right"))
+        known = starts < ends
+        listings = set(zip(starts[known].tolist(), ends[known].tolist()))
+        return candidates[known], {item for start, end in listings for item in self.holders[start:end].tolist()}
+
+
 @dataclass(frozen=True)
 class _Scanner:
     items: Sequence[tuple[str | None, str]]
     window_words: int
 
     @cached_property
-    def _automaton(self) -> ahocorasick.Automaton:
-        """Maps each window to its length and the ids of the items that hold it."""
-        holders: dict[str, set[str | None]] = {}
-        for item_id, text in self.items:
-            if words := _words(text.encode()):
-                for first in range(max(1, len(words) - self.window_words + 1)):
-                    window = _padded(words[first : first + self.window_words])
-                    holders.setdefault(window.decode("latin-1"), set()).add(item_id)
-        automaton = ahocorasick.Automaton()
-        for window, item_ids in holders.items():
-            automaton.add_word(window, (len(window), frozenset(item_ids - {None})))
-        automaton.make_automaton()
-        return automaton
+    def _benchmark(self) -> _Benchmark:
+        return _Benchmark([text for _, text in self.items], self.window_words)
 
     def _scan(self, text: bytes) -> tuple[int, list, list[str]]:
         words = _words(text)
-        padded = _padded(words)
-        found = list(self._automaton.iter(padded.decode("latin-1"))) if len(self._automaton) else []
-        if not found:
-            return len(words), [], []
-        spaces = np.flatnonzero(np.frombuffer(padded, np.uint8) == ord(" "))
-        ranges = np.searchsorted(spaces, [(last - length + 1, last) for last, (length, _) in found])
-        item_ids = frozenset().union(*{holders for _, (_, holders) in found})
-        return len(words), _runs(text.decode(), ranges), list(item_ids)
+        ranges, holders = self._benchmark.find(words)
+        item_ids = {self.items[holder][0] for holder in holders} - {None}
+        return len(words), _runs(text.decode(), ranges) if holders else [], list(item_ids)
 
     def __call__(self, texts: pa.Array) -> list:
         return list(zip(*map(self._scan, as_bytes(texts))))
@@ -92,7 +139,7 @@ def find_contamination(
     item_texts: Sequence[str] = ("text",),
     window_words: int = 13,
     min_hit_percent: int = 5,
-    automaton_bytes: int = 400_000,
+    automaton_bytes: int = 8_000_000,
 ) -> DataFrame:
     """Add ``n_words``, ``hits``, ``item_ids``, ``n_hit`` and ``contaminated``.
 
@@ -102,13 +149,15 @@ def find_contamination(
     and ``n_hit`` counts those words. A document is contaminated if it has a hit and ``min_hit_percent`` of its
     words are hit. ``item_ids`` are the matched items' distinct ids, sorted as strings.
 
-    An automaton takes some 600 bytes per byte of benchmark. A benchmark that is measured to exceed
+    An automaton takes some 25 bytes per byte of benchmark. A benchmark that is measured to exceed
     ``automaton_bytes`` is therefore dealt into parts of about that size, with a scan for each. The results are the
     same, except that runs from different parts are not merged.
 
     Null and wordless texts match nothing, on either side. An item with a null id hits words but is not listed.
     Repeated rows, other columns and empty tables follow the rules of the package.
     """
+    if window_words < 1:
+        raise ValueError("A window needs a word")
     texts = F.explode(F.array(*map(whole_text, item_texts)))
     items = benchmark.select(F.col("item_id").cast("string"), texts.alias("text")).distinct()
     size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0] or 0

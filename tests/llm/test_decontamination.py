@@ -37,6 +37,27 @@ def test_hits_are_those_of_all_windows_in_one_scan_or_several(spark, automaton_b
     ] == brute_force.contamination(texts, items)
 
 
+@pytest.mark.parametrize("window_words", [1, 4, 5, 6, 13])
+def test_a_window_is_found_at_every_offset_of_an_item_and_one_word_less_is_not(spark, window_words):
+    items = {str(length): [f"w{length}x{place}" for place in range(length)] for length in range(1, 34)}
+    texts, expected = [], []
+    for item_id, words in items.items():
+        for window in brute_force.windows_of(words, window_words):
+            texts += [" ".join(window), " ".join(["other", *window[1:]]), " ".join([*window[:-1], "other"])]
+            expected += [(len(window), [item_id]), (0, []), (0, [])]
+
+    questions = benchmark(spark, [(int(item_id), " ".join(words)) for item_id, words in items.items()])
+    found = find_contamination(documents(spark, texts), questions, window_words=window_words)
+    assert values(found, "n_hit", "item_ids", by=["doc_id"]) == expected
+
+
+def test_a_benchmark_of_megabytes_needs_no_copy_of_the_corpus(spark):
+    items = [(item, " ".join(f"w{item}x{place}" for place in range(60))) for item in range(4_000)]
+    found = find_contamination(documents(spark, [items[-1][1], "clean"]), benchmark(spark, items))
+    assert not found.inputFiles()
+    assert values(found, "n_hit", "item_ids", by=["doc_id"]) == [(60, ["3999"]), (0, [])]
+
+
 def test_questions_and_answers_are_mapped_back_to_the_original_text(spark):
     items = [{"item_id": "q1", "question": "What is dew?", "answer": "water on grass"}, {"question": "no id"}]
     questions = table(spark, "item_id string, question string, answer string", items)
