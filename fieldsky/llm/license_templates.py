@@ -8,10 +8,11 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """One wording of a licence."""
+    """One wording of a licence. It does not count in a text that states a licence that it is ``also_part_of``."""
 
     license: str
     text: str
+    also_part_of: tuple[str, ...] = ()
 
 
 _NOTICES = ("Licensed under {}", "Released under {}", "Distributed under {}", "This work is licensed under {}")
@@ -77,9 +78,11 @@ _PARAGRAPHS = {
     "Unlicense": "This is free and unencumbered software released into the public domain.",
     "LicenseRef-All-Rights-Reserved": "All rights reserved.",
 }
+# Licences whose own text includes the paragraph of another.
+_ALSO_PART_OF = {"BSD-2-Clause": ("BSD-3-Clause",), "LicenseRef-All-Rights-Reserved": ("BSD-2-Clause", "BSD-3-Clause")}
 
 TEMPLATES = (
     *(Template(spdx, notice.format(name)) for spdx, names in _NAMES.items() for name in names for notice in _NOTICES),
     *(Template(spdx, f"SPDX-License-Identifier: {spdx}") for spdx in _NAMES),
-    *(Template(spdx, paragraph) for spdx, paragraph in _PARAGRAPHS.items()),
+    *(Template(spdx, paragraph, _ALSO_PART_OF.get(spdx, ())) for spdx, paragraph in _PARAGRAPHS.items()),
 )

@@ -13,7 +13,8 @@ MAX_TEMPLATE_CHARS = 4_000_000
 
 # A statement may be the whole text, a paragraph, a line, or a sentence within a line or across lines.
 _BREAKS = (r"\n[^\p{L}\p{N}\n]*+\n", r"\n", r"[.!?]\s|\n", r"[.!?]\s")
-_COMPILED = "array<struct<license: string, bigrams: array<string>>>"
+_LISTED = "array<struct<license: string, also_part_of: array<string>, text: string>>"
+_COMPILED = "array<struct<license: string, also_part_of: array<string>, bigrams: array<string>>>"
 
 
 def _words(text: Column) -> Column:
@@ -36,9 +37,9 @@ def _compile(spark: SparkSession, templates: Sequence[Template]) -> list[Row]:
     """The templates' bigrams, made by the very expressions that the documents go through."""
     if sum(len(template.text) for template in templates) > MAX_TEMPLATE_CHARS:
         raise ValueError(f"Every task holds the templates, so they may have {MAX_TEMPLATE_CHARS} characters at most")
-    listed = _constant([template._asdict() for template in templates], "array<struct<license: string, text: string>>")
+    listed = _constant([template._asdict() for template in templates], _LISTED)
     rows = spark.range(1, numPartitions=1).select(F.inline(listed))
-    compiled = rows.select("license", let(_words(F.col("text")), _bigrams).alias("bigrams")).collect()
+    compiled = rows.select("license", "also_part_of", let(_words(F.col("text")), _bigrams).alias("bigrams")).collect()
     return [template for template in compiled if template.bigrams]
 
 
@@ -54,7 +55,7 @@ def _anchors(templates: Sequence[Row], min_percent: int) -> list[str]:
 
 
 def _best_match(bigrams: Column, templates: Column, min_percent: int) -> Column:
-    """A passage's closest template as ``(minus_dice, license)``, or null if none is close enough."""
+    """A passage's closest template as ``(minus_dice, license, also_part_of)``, or null if none is close enough."""
 
     def fits_by_size(template: Column) -> Column:
         ours, theirs = F.size(bigrams), F.size(template.bigrams)
@@ -62,12 +63,17 @@ def _best_match(bigrams: Column, templates: Column, min_percent: int) -> Column:
 
     def compared(template: Column) -> Column:
         dice = 2 * F.size(F.array_intersect(bigrams, template.bigrams)) / (F.size(bigrams) + F.size(template.bigrams))
-        return F.struct((-dice).alias("minus_dice"), template.license.alias("license"))
+        named = [template[field].alias(field) for field in ("license", "also_part_of")]
+        return F.struct((-dice).alias("minus_dice"), *named)
 
     closest = F.array_min(F.transform(F.filter(templates, fits_by_size), compared))
     return let(closest, lambda match: F.when(-match.minus_dice >= min_percent / 100, match))
 
 
+def _standing_alone(matches: Column) -> Column:
+    return F.filter(matches, lambda match: ~F.arrays_overlap(match.also_part_of, matches.license))
+
+
 def _best_per_license(matches: Column) -> Column:
     def best(license_id: Column) -> Column:
         dice = -F.filter(matches, lambda match: match.license == license_id)[0].minus_dice
@@ -81,7 +87,8 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, mi
 
     The whole text and each of its paragraphs, lines and sentences is compared with the templates, by twice the
     shared bigrams over the bigrams of both. A passage counts for its closest template if that reaches
-    ``min_percent``. Licences are listed best first, and ties go by name.
+    ``min_percent``, unless its wording is part of another licence that the text states. Licences are listed best
+    first, and ties go by name.
 
     Two bounds spare nearly all comparisons and lose no match. A template is skipped if its size alone rules out
     the threshold, and a text or passage is skipped if it has none of the words that a match needs.
@@ -103,7 +110,8 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, mi
         passages = F.array_distinct(F.concat(F.array(text), *[F.split(text, pattern) for pattern in _BREAKS]))
         worth_comparing = F.when(F.arrays_overlap(_words(text), anchors), passages).otherwise(F.array())
         matches = F.transform(worth_comparing, lambda passage: let(_words(passage), match_of))
-        return let(F.sort_array(F.array_distinct(F.array_compact(matches))), _best_per_license)
+        best_first = F.sort_array(F.array_distinct(F.array_compact(matches)))
+        return let(let(best_first, _standing_alone), _best_per_license)
 
     first = F.get("licenses", 0)
     scanned = with_fields(docs, F.struct(let(whole_text(), matches_in).alias("licenses")))

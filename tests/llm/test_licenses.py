@@ -19,14 +19,15 @@ def bigrams(text):
 
 
 def best_by_all_comparisons(texts, percent):
-    known = [(template.license, bigrams(template.text)) for template in TEMPLATES]
+    known = [((template.license, template.also_part_of), bigrams(template.text)) for template in TEMPLATES]
     for text in (text or "" for text in texts):
         breaks = (r"\n[^\w\n]*\n", r"\n", r"[.!?]\s|\n", r"[.!?]\s")
         passages = map(bigrams, {text, *(part for pattern in breaks for part in re.split(pattern, text))})
         closest = [min((-2 * len(own & it) / (len(own) + len(it)), name) for name, it in known) for own in passages]
-        best = {}
-        for minus_dice, name in sorted(closest):
-            if -minus_dice >= percent / 100:
+        matches = sorted((minus_dice, *name) for minus_dice, name in closest if -minus_dice >= percent / 100)
+        best, stated = {}, {name for _, name, _ in matches}
+        for minus_dice, name, also_part_of in matches:
+            if stated.isdisjoint(also_part_of):
                 best.setdefault(name, approx(-minus_dice))
         yield list(best.items())
 
@@ -55,6 +56,20 @@ def test_a_wrapped_comment_is_found_at_the_end_of_a_long_text_and_a_mention_is_n
     assert values(scanned, "license", "dice", by=["doc_id"]) == [("Apache-2.0", 1.0), (None, None), (None, None)]
 
 
+def test_a_licence_is_not_taken_for_one_whose_wording_it_includes(spark):
+    two_clauses = (
+        "Copyright 2020 Nobody. All rights reserved.\n\nRedistribution and use in source and binary forms, with or "
+        "without\nmodification, are permitted provided that the following conditions are met:\n\n"
+    )
+    third_clause = (
+        "3. Neither the name of Nobody nor the names of its contributors may be used to endorse\nor promote "
+        "products derived from this software without specific prior written permission."
+    )
+    scanned = scan_licenses(documents(spark, [two_clauses, two_clauses + third_clause, "All rights reserved."]))
+    stated = [[found.license for found in own] for own in values(scanned, "licenses", by=["doc_id"])]
+    assert stated == [["BSD-2-Clause"], ["BSD-3-Clause"], ["LicenseRef-All-Rights-Reserved"]]
+
+
 def test_a_callers_templates_tie_by_name_and_count_at_the_very_threshold(spark):
     templates = [Template("B", "a b c d e"), Template("A", "a b c d e"), Template("wordless", "!")]
     scanned = scan_licenses(documents(spark, ["a b c d x", "a b c x y"]), templates)
