@@ -13,14 +13,19 @@ MAX_TEMPLATE_CHARS = 4_000_000
 
 # A statement may be the whole text, a paragraph, a line, or a sentence within a line or across lines.
 _BREAKS = (r"\n[^\p{L}\p{N}\n]*+\n", r"\n", r"[.!?]\s|\n", r"[.!?]\s")
+_AMPLE_WORD_CHARS = 16
 _LISTED = "array<struct<license: string, also_part_of: array<string>, text: string>>"
 _COMPILED = "array<struct<license: string, also_part_of: array<string>, bigrams: array<string>>>"
 
 
+def _spelt_alike(text: Column) -> Column:
+    """The text in lower case and with one spelling of "license"."""
+    return F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
+
+
 def _words(text: Column) -> Column:
-    """The words in lower case, without punctuation or comment marks and with one spelling of "license"."""
-    spelt_alike = F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
-    return F.array_remove(F.split(spelt_alike, r"[^\p{L}\p{N}]+"), "")
+    """The words without punctuation or comment marks."""
+    return F.array_remove(F.split(text, r"[^\p{L}\p{N}]+"), "")
 
 
 def _bigrams(words: Column) -> Column:
@@ -39,7 +44,8 @@ def _compile(spark: SparkSession, templates: Sequence[Template]) -> list[Row]:
         raise ValueError(f"Every task holds the templates, so they may have {MAX_TEMPLATE_CHARS} characters at most")
     listed = _constant([template._asdict() for template in templates], _LISTED)
     rows = spark.range(1, numPartitions=1).select(F.inline(listed))
-    compiled = rows.select("license", "also_part_of", let(_words(F.col("text")), _bigrams).alias("bigrams")).collect()
+    bigrams = let(_words(_spelt_alike(F.col("text"))), _bigrams)
+    compiled = rows.select("license", "also_part_of", bigrams.alias("bigrams")).collect()
     return [template for template in compiled if template.bigrams]
 
 
@@ -54,6 +60,22 @@ def _anchors(templates: Sequence[Row], min_percent: int) -> list[str]:
     return sorted(anchors)
 
 
+def _hopeful_passages(text: Column, anchors: Column, most_bigrams: int) -> Column:
+    """The distinct passages that spell one of the text's anchors and are not plainly larger than any match."""
+
+    def may_fit(passage: Column) -> Column:
+        # Each distinct word of the opening starts a different bigram, but for the last, which may be cut off.
+        opening = _words(F.left(passage, F.lit(_AMPLE_WORD_CHARS * most_bigrams)))
+        return F.size(F.array_distinct(opening)) - 1 <= most_bigrams
+
+    def holding(present: Column) -> Column:
+        passages = F.concat(F.array(text), *[F.split(text, pattern) for pattern in _BREAKS])
+        anchored = F.filter(passages, lambda passage: F.exists(present, lambda anchor: passage.contains(anchor)))
+        return F.when(F.size(present) > 0, F.filter(F.array_distinct(anchored), may_fit)).otherwise(F.array())
+
+    return let(F.array_intersect(_words(text), anchors), holding)
+
+
 def _best_match(bigrams: Column, templates: Column, min_percent: int) -> Column:
     """A passage's closest template as ``(minus_dice, license, also_part_of)``, or null if none is close enough."""
 
@@ -90,8 +112,8 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, mi
     ``min_percent``, unless its wording is part of another licence that the text states. Licences are listed best
     first, and ties go by name.
 
-    Two bounds spare nearly all comparisons and lose no match. A template is skipped if its size alone rules out
-    the threshold, and a text or passage is skipped if it has none of the words that a match needs.
+    Two bounds spare nearly all comparisons and lose no match. A template or passage is skipped if its size alone
+    rules out the threshold, and a text or passage is skipped if it has none of the words that a match needs.
 
     A null or empty text, like any without a match, has no licences and a null ``license`` and ``dice``. Repeated
     rows, other columns and empty tables follow the rules of the package.
@@ -101,18 +123,18 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, mi
     compiled = _compile(docs.sparkSession, templates)
     known = _constant([template.asDict() for template in compiled], _COMPILED)
     anchors = _constant(_anchors(compiled, min_percent), "array<string>")
+    most_bigrams = max((len(template.bigrams) for template in compiled), default=0) * (200 - min_percent) // min_percent
 
     def match_of(words: Column) -> Column:
         closest = let(_bigrams(words), lambda bigrams: _best_match(bigrams, known, min_percent))
         return F.when(F.arrays_overlap(words, anchors), closest)
 
     def matches_in(text: Column) -> Column:
-        passages = F.array_distinct(F.concat(F.array(text), *[F.split(text, pattern) for pattern in _BREAKS]))
-        worth_comparing = F.when(F.arrays_overlap(_words(text), anchors), passages).otherwise(F.array())
-        matches = F.transform(worth_comparing, lambda passage: let(_words(passage), match_of))
+        passages = _hopeful_passages(text, anchors, most_bigrams)
+        matches = F.transform(passages, lambda passage: let(_words(passage), match_of))
         best_first = F.sort_array(F.array_distinct(F.array_compact(matches)))
         return let(let(best_first, _standing_alone), _best_per_license)
 
     first = F.get("licenses", 0)
-    scanned = with_fields(docs, F.struct(let(whole_text(), matches_in).alias("licenses")))
+    scanned = with_fields(docs, F.struct(let(_spelt_alike(whole_text()), matches_in).alias("licenses")))
     return scanned.withColumns({"license": first.license, "dice": first.dice})

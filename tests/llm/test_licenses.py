@@ -76,6 +76,12 @@ def test_a_callers_templates_tie_by_name_and_count_at_the_very_threshold(spark):
     assert values(scanned, "license", "dice", by=["doc_id"]) == [("A", 0.75), (None, None)]
 
 
+def test_the_largest_passage_that_can_match_does_and_so_does_a_long_repetitive_one(spark):
+    texts = ["a b c d x y", "a b c d x y z", "a " * 5_000 + "b c d"]
+    scanned = scan_licenses(documents(spark, texts), [Template("A", "a b c d")])
+    assert values(scanned, "dice", by=["doc_id"]) == [0.75, None, approx(6 / 7)]
+
+
 def test_no_templates_and_no_documents(spark):
     assert values(scan_licenses(documents(spark, ["All rights reserved."]), []), "licenses") == [[]]
     assert scan_licenses(documents(spark, [])).count() == 0
