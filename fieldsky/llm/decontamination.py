@@ -15,11 +15,11 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldsky.llm.batches import annotate
-from fieldsky.llm.expressions import whole_text
+from fieldsky.llm.expressions import array_sum, let, whole_text
 from fieldsky.llm.words import as_bytes
 from fieldsky.operators.relational import spare_name
 from fieldsky.session import written_out
@@ -126,11 +126,32 @@ class _Scanner:
         return list(zip(*map(self._scan, as_bytes(texts))))
 
 
+def _merged(runs: Column) -> Column:
+    """The runs in order, with those that overlap or touch as one.
+
+    With starts and ends sorted apart, a gap lies wherever a start comes later than the end before it.
+    """
+
+    def edges(word: str, offset: str) -> Column:
+        return F.sort_array(F.transform(runs, lambda run: F.struct(run[word].alias("word"), run[offset].alias("at"))))
+
+    def joined(both: Column) -> Column:
+        def gap_before(index: Column) -> Column:
+            return F.coalesce(F.get(both.starts, index).word > F.get(both.ends, index - 1).word + 1, F.lit(True))
+
+        starts = F.filter(both.starts, lambda _, index: gap_before(index))
+        ends = F.filter(both.ends, lambda _, index: gap_before(index + 1))
+        return F.zip_with(starts, ends, lambda start, end: F.struct(start.at, end.at, start.word, end.word))
+
+    both = F.struct(edges("first_word", "start").alias("starts"), edges("last_word", "end").alias("ends"))
+    return let(both, joined).cast(_HITS)
+
+
 def _add_hits(docs: DataFrame, scanner: _Scanner) -> DataFrame:
     hits, item_ids = spare_name(), spare_name()
     scanned = annotate(docs, scanner, f"n_words long, {hits} {_HITS}, {item_ids} array<string>")
-    merged = {"hits": F.concat("hits", hits), "item_ids": F.array_union("item_ids", item_ids)}
-    return scanned.withColumns({name: F.sort_array(values) for name, values in merged.items()}).drop(hits, item_ids)
+    merged = {"hits": _merged(F.concat("hits", hits)), "item_ids": F.sort_array(F.array_union("item_ids", item_ids))}
+    return scanned.withColumns(merged).drop(hits, item_ids)
 
 
 def find_contamination(
@@ -151,7 +172,7 @@ def find_contamination(
 
     An automaton takes some 25 bytes per byte of benchmark. A benchmark that is measured to exceed
     ``automaton_bytes`` is therefore dealt into parts of about that size, with a scan for each. The results are the
-    same, except that runs from different parts are not merged.
+    same either way.
 
     Null and wordless texts match nothing, on either side. An item with a null id hits words but is not listed.
     Repeated rows, other columns and empty tables follow the rules of the package.
@@ -168,6 +189,6 @@ def find_contamination(
         dealt = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).collect()
         docs = _add_hits(written_out(docs) if part else docs, _Scanner(list(map(tuple, dealt)), window_words))
 
-    hit_words = F.flatten(F.transform("hits", lambda run: F.sequence(run.first_word, run.last_word)))
+    n_hit = array_sum(F.transform("hits", lambda run: run.last_word - run.first_word + 1))
     enough = (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= min_hit_percent * F.col("n_words"))
-    return docs.withColumn("n_hit", F.size(F.array_distinct(hit_words)).cast("long")).withColumn("contaminated", enough)
+    return docs.withColumn("n_hit", n_hit.cast("long")).withColumn("contaminated", enough)

@@ -67,6 +67,14 @@ def test_questions_and_answers_are_mapped_back_to_the_original_text(spark):
     assert (found.n_hit, found.item_ids) == (8, ["q1"])
 
 
+def test_runs_that_overlap_nest_or_touch_are_merged_across_scans(spark):
+    items = benchmark(spark, list(enumerate(["a b c d", "b c", "d e", "f", "h i", "i j", "l"])))
+    text = "A b, c d e f g h i j k l"
+    found = find_contamination(documents(spark, [text]), items, automaton_bytes=10).first()
+    assert [text[run.start : run.end] for run in found.hits] == ["A b, c d e f", "h i j", "l"]
+    assert ([(run.first_word, run.last_word) for run in found.hits], found.n_hit) == ([(0, 5), (7, 9), (11, 11)], 10)
+
+
 def test_empty_tables_on_either_side(spark):
     assert values(find_contamination(documents(spark, ["a b"]), benchmark(spark, [])), *RESULT) == [(2, 0, [], False)]
     assert find_contamination(documents(spark, []), benchmark(spark, [(1, "a")])).count() == 0
