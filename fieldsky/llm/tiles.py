@@ -49,13 +49,14 @@ class _TileComparer:
         shingles = tile["shingles"].combine_chunks().flatten().to_numpy()
         sets, signatures = np.split(shingles, np.cumsum(sizes)[:-1]), bitmap_signatures(shingles, sizes)
         earlier_groups = [frozenset(groups) for groups in tile["earlier_groups"].to_pylist()]
+        blocks = tile["tile"][0].as_py()
         roots, n_links, opposite = ids.copy(), np.zeros(len(ids), np.int64), np.flatnonzero(facing)
 
         def similar(one: int, others: np.ndarray, overlaps: np.ndarray) -> np.ndarray:
             return others[100 * overlaps >= self.min_percent * (sizes[one] + sizes[others] - overlaps)]
 
         for one in np.flatnonzero(~facing):
-            others = opposite if len(opposite) else np.arange(one + 1, len(ids))
+            others = np.arange(one + 1, len(ids)) if blocks["low"] == blocks["high"] else opposite
             hopeful = similar(one, others, overlap_bounds(signatures, sizes, one, others))
             # Two sets that share several groups are compared in the first of them only.
             due = [other for other in hopeful.tolist() if earlier_groups[one].isdisjoint(earlier_groups[other])]

@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from fieldsky.llm import queries, queries_sql
+from fieldsky.llm import queries, queries_sql, tiles
 from fieldsky.llm.jaccard import drop_near_duplicates, jaccard_join
 from fieldsky.llm.tiles import bitmap_signatures, overlap_bounds
 from tests.builders import values
@@ -65,6 +65,14 @@ def test_every_link_is_found_once_in_small_tiles_and_without_broadcasts(spark, n
     assert values(jaccard_join(docs, block_sets=9), *RESULT) == sorted(brute_force.jaccard_rows(rows, 5, 80))
 
 
+def test_a_block_that_faces_an_empty_one_is_not_compared_with_itself_again(spark):
+    rows = [(set_id, set_id, 1, 20, [0], [*range(19), 100 + set_id]) for set_id in range(12)]
+    columns = "set_id long, clique long, copies long, n_shingles long, groups array<long>, shingles array<long>"
+    sets = spark.createDataFrame(rows, columns)
+    links = tiles.compare_in_tiles(sets, sets.drop("copies", "shingles"), 80, block_sets=1)
+    assert dict(links.groupBy("set_id").sum("n_links").collect()) == dict.fromkeys(range(12), 11)
+
+
 def test_the_query_agrees_with_all_pairs(spark, corpus_texts, tmp_path):
     rows = list(enumerate([*corpus_texts, *hard_texts(4, 85)]))
     documents_from(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
