@@ -1,11 +1,12 @@
 """An exact self-join of documents on the Jaccard similarity of their word shingles.
 
-Size bands alone would leave every two documents of a length to be compared. Three steps narrow that down, and
+Size bands alone would leave every two documents of a length to be compared. Four steps narrow that down, and
 none of them can lose a link:
 
 1. A text with too many shingles that no other text has can have no partner. That settles most of a corpus.
 2. Equal sets become one, with a count of their copies.
 3. With all shingles ordered by rarity, two linked sets share one among their first few. Sets that do form a group.
+4. In a crowd of near copies, those close to its centre are sure to link, and are not compared with one another.
 
 The groups are then compared in tiles, by bitmap signatures and exact intersection.
 """
@@ -13,6 +14,7 @@ The groups are then compared in tiles, by bitmap signatures and exact intersecti
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fieldsky.llm.cliques import find_cliques, with_clique
 from fieldsky.llm.expressions import whole_text
 from fieldsky.llm.shingles import with_shingles
 from fieldsky.llm.tiles import compare_in_tiles
@@ -70,42 +72,58 @@ def _distinct_sets(rows: DataFrame) -> DataFrame:
     )
 
 
-def _candidate_groups(sets: DataFrame, min_percent: int) -> DataFrame:
+def _postings(sets: DataFrame) -> DataFrame:
+    return sets.select("set_id", "n_shingles", F.explode("shingles").alias("shingle"))
+
+
+def _shared_shingles(sets: DataFrame) -> DataFrame:
+    """Each shingle of several sets, with their ``count`` and the first of them as its ``group``."""
+    counted = _postings(sets).groupBy("shingle").agg(F.count("*").alias("count"), F.min("set_id").alias("group"))
+    return counted.where(F.col("count") > 1)
+
+
+def _candidate_groups(sets: DataFrame, shared: DataFrame, crowded: Column, min_percent: int) -> DataFrame:
     """Each set's sorted ``groups``, such that any two linked sets have one in common.
 
     A set's first shingle shared with a partner is followed by the rest of their overlap, so only shingles with
     that many behind them count. Each names a group after the first set that holds it. Near copies thus meet in
-    one or a few groups, instead of in one for every shingle.
+    one or a few groups, instead of in one for every shingle. ``holdings`` counts the set's crowded shingles by group.
     """
-    postings = sets.select("set_id", "n_shingles", F.explode("shingles").alias("shingle"))
-    counted = postings.groupBy("shingle").agg(F.count("*").alias("count"), F.min("set_id").alias("group"))
-    shared = written_out(counted.where(F.col("count") > 1))
     commonest_first = Window.partitionBy("set_id").orderBy(F.desc("count"), F.desc("group"))
+    held = F.sum(F.when(crowded, F.col("run"))).over(Window.partitionBy("set_id", "group")).cast("int")
+    early = 100 * F.col("from_here_on") >= min_percent * F.col("n_shingles")
     return (
-        join_salted(postings, shuffled(shared), ["shingle"], "inner", F.hash("set_id"), shared.drop("group"))
+        join_salted(_postings(sets), shuffled(shared), ["shingle"], "inner", F.hash("set_id"), shared.drop("group"))
         .groupBy("set_id", "n_shingles", "count", "group")
         .agg(F.count("*").alias("run"))
         .withColumn("from_here_on", F.sum("run").over(commonest_first))
-        .where(100 * F.col("from_here_on") >= min_percent * F.col("n_shingles"))
+        .withColumn("held", held)
         .groupBy("set_id", "n_shingles")
-        .agg(F.sort_array(F.collect_set("group")).alias("groups"))
+        .agg(
+            F.sort_array(F.collect_set(F.when(early, F.col("group")))).alias("groups"),
+            F.collect_set(F.when(F.col("held") > 0, F.struct("held", F.col("group").alias("cell")))).alias("holdings"),
+        )
+        .where(F.size("groups") > 0)
     )
 
 
 def _classes(sets: DataFrame, links: DataFrame) -> DataFrame:
     """For each fingerprint the ``n_links`` of its rows, and the ``first_row`` of their component."""
-    components = connected_components(links.select(F.col("set_id").alias("a"), F.col("root").alias("b")))
-    members = written_out(
-        sets.join(components.toDF("set_id", "component"), "set_id", "left")
+    components = connected_components(links.select(F.col("clique").alias("a"), F.col("root").alias("b")))
+    cliques = written_out(
+        sets.groupBy("clique")
+        .agg(F.count("*").alias("count"), F.sum("copies").alias("rows"), F.min("first_row").alias("first_row"))
+        .join(components.toDF("clique", "component"), "clique", "left")
+        .withColumn("component", F.coalesce("component", "clique"))
+    )
+    firsts = cliques.groupBy("component").agg(F.min("first_row").alias("first_row"))
+    labelled = join_lookup(cliques.select("clique", "component", "rows"), firsts, ["component"])
+    sizes = cliques.select("clique", "count")
+    return (
+        join_salted(sets.drop("first_row"), shuffled(labelled), ["clique"], "inner", F.hash("set_id"), sizes)
         .join(links.groupBy("set_id").agg(F.sum("n_links").alias("n_links")), "set_id", "left")
-        .select(
-            *("fingerprint", "first_row"),
-            F.coalesce("component", "set_id").alias("component"),
-            (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-        )
+        .select("fingerprint", "first_row", (F.coalesce("n_links", F.lit(0)) + F.col("rows") - 1).alias("n_links"))
     )
-    firsts = members.groupBy("component").agg(F.min("first_row").alias("first_row"))
-    return join_lookup(members.drop("first_row"), firsts, ["component"]).drop("component")
 
 
 def _linked_rows(docs: DataFrame, shingle_words: int, min_percent: int, block_sets: int) -> DataFrame:
@@ -113,9 +131,13 @@ def _linked_rows(docs: DataFrame, shingle_words: int, min_percent: int, block_se
         raise ValueError("A shingle needs a word, and the similarity must be above 0 and at most 100 percent")
     rows = written_out(_screened_rows(docs, shingle_words, min_percent))
     sets = written_out(_distinct_sets(rows))
-    groups = written_out(_candidate_groups(sets, min_percent))
-    links = written_out(compare_in_tiles(sets, groups, min_percent, block_sets))
-    return join_lookup(rows.drop("shingles"), written_out(_classes(sets, links)), ["fingerprint"]).select(
+    shared, crowded = written_out(_shared_shingles(sets)), F.col("count") > block_sets
+    groups = written_out(_candidate_groups(sets, shared, crowded, min_percent))
+    cells = shared.where(crowded).groupBy(F.col("group").alias("cell")).agg(F.count("*").alias("size"))
+    cliques = written_out(find_cliques(groups, cells, min_percent))
+    links = written_out(compare_in_tiles(sets, with_clique(groups, cliques), min_percent, block_sets))
+    classes = written_out(_classes(with_clique(sets.drop("shingles"), cliques), links))
+    return join_lookup(rows.drop("shingles"), classes, ["fingerprint"]).select(
         *("row_key", "n_shingles"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         F.coalesce("first_row", "row_key").alias("first_row"),

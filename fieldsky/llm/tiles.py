@@ -14,6 +14,8 @@ from fieldsky.operators.relational import join_salted, shuffled
 from fieldsky.session import written_out
 
 _BLOCK_SHINGLES = 250_000
+# Stands for the clique of a block whose sets may belong to any. Cliques of several sets have negative ids.
+_MIXED = 0
 
 
 def bitmap_signatures(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -49,14 +51,15 @@ class _TileComparer:
         shingles = tile["shingles"].combine_chunks().flatten().to_numpy()
         sets, signatures = np.split(shingles, np.cumsum(sizes)[:-1]), bitmap_signatures(shingles, sizes)
         earlier_groups = [frozenset(groups) for groups in tile["earlier_groups"].to_pylist()]
-        blocks = tile["tile"][0].as_py()
-        roots, n_links, opposite = ids.copy(), np.zeros(len(ids), np.int64), np.flatnonzero(facing)
+        cliques, blocks = tile["clique"].to_numpy(), tile["tile"][0].as_py()
+        roots, n_links, opposite = cliques.copy(), np.zeros(len(ids), np.int64), np.flatnonzero(facing)
 
         def similar(one: int, others: np.ndarray, overlaps: np.ndarray) -> np.ndarray:
             return others[100 * overlaps >= self.min_percent * (sizes[one] + sizes[others] - overlaps)]
 
         for one in np.flatnonzero(~facing):
             others = np.arange(one + 1, len(ids)) if blocks["low"] == blocks["high"] else opposite
+            others = others[cliques[others] != cliques[one]]
             hopeful = similar(one, others, overlap_bounds(signatures, sizes, one, others))
             # Two sets that share several groups are compared in the first of them only.
             due = [other for other in hopeful.tolist() if earlier_groups[one].isdisjoint(earlier_groups[other])]
@@ -64,7 +67,7 @@ class _TileComparer:
                 n_links[linked] += copies[one]
                 n_links[one] += copies[linked].sum()
                 roots[np.isin(roots, roots[linked])] = roots[one]
-        return [values[n_links > 0] for values in (ids, roots, n_links)]
+        return [values[n_links > 0] for values in (ids, cliques, roots, n_links)]
 
 
 def _band(size: Column, min_percent: int) -> Column:
@@ -73,51 +76,68 @@ def _band(size: Column, min_percent: int) -> Column:
 
 
 def _layouts(members: DataFrame, block_sets: int) -> DataFrame:
-    """Each group of two or more sets, with their ``count`` and the number of ``blocks`` in each of its bands."""
-    fill = F.greatest(F.count("*") / block_sets, F.sum(F.least("n_shingles", F.lit(_BLOCK_SHINGLES))) / _BLOCK_SHINGLES)
+    """Each group of two or more sets, with their ``count`` and its ``shelves`` of ``(band, clique, blocks)``.
+
+    A clique that overfills a block of a band gets a shelf to itself there. All other sets share a mixed one.
+    """
+    fill = F.greatest(F.col("count") / block_sets, F.col("load") / _BLOCK_SHINGLES)
+    shelf = F.struct("band", "clique", F.ceil(fill).cast("int").alias("blocks"))
     return (
-        members.groupBy("group", "band")
-        .agg(F.count("*").alias("count"), F.ceil(fill).cast("int").alias("blocks"))
+        members.groupBy("group", "band", F.least("clique", F.lit(_MIXED)).alias("clique"))
+        .agg(F.count("*").alias("count"), F.sum(F.least("n_shingles", F.lit(_BLOCK_SHINGLES))).alias("load"))
+        .groupBy("group", "band", F.when(fill > 1, F.col("clique")).otherwise(_MIXED).alias("clique"))
+        .agg(F.sum("count").alias("count"), F.sum("load").alias("load"))
+        .select("group", "count", shelf.alias("shelf"))
         .groupBy("group")
-        .agg(
-            F.sum("count").alias("count"),
-            F.map_from_entries(F.collect_list(F.struct("band", "blocks"))).alias("blocks"),
-        )
+        .agg(F.sum("count").alias("count"), F.collect_list("shelf").alias("shelves"))
         .where(F.col("count") > 1)
     )
 
 
 def _seat_in_tiles(members: DataFrame) -> DataFrame:
-    """A row for each tile that pairs a member's block with a block of its own band or of one beside it."""
+    """A row for each tile that pairs a member's block with a block of its own band or of one beside it.
+
+    Two blocks of the same clique make no tile.
+    """
 
-    def block(band: Column, number: Column) -> Column:
-        return F.struct(band.alias("band"), number.alias("number"))
+    def block(shelf: Column, number: Column) -> Column:
+        return F.struct(shelf.band.alias("band"), shelf.clique.alias("clique"), number.alias("number"))
 
-    def blocks_of(band: Column) -> Column:
-        return F.transform(F.sequence(F.lit(0), F.col("blocks")[band] - 1), lambda number: block(band, number))
+    def blocks_of(shelf: Column) -> Column:
+        return F.transform(F.sequence(F.lit(0), shelf.blocks - 1), lambda number: block(shelf, number))
 
-    band, partner = F.col("band"), F.col("partner")
-    own = block(band, F.pmod(F.hash("set_id"), F.col("blocks")[band]))
-    nearby = F.filter(F.map_keys("blocks"), lambda other: F.abs(other - band) <= 1)
-    return members.withColumn("partner", F.explode(F.flatten(F.transform(nearby, blocks_of)))).select(
-        F.struct("group", F.least(own, partner).alias("low"), F.greatest(own, partner).alias("high")).alias("tile"),
-        (own > partner).alias("facing"),
-        *("set_id", "copies", "n_shingles", "earlier_groups", "shingles"),
+    def admits(shelf: Column) -> Column:
+        return (shelf.band == F.col("band")) & ((shelf.clique == F.col("clique")) | (shelf.clique == _MIXED))
+
+    def faces(shelf: Column) -> Column:
+        return (F.abs(shelf.band - home.band) <= 1) & ((shelf.clique != home.clique) | (shelf.clique == _MIXED))
+
+    home, partner = F.col("home"), F.col("partner")
+    own = block(home, F.pmod(F.hash("set_id"), home.blocks))
+    tile = F.struct("group", F.least(own, partner).alias("low"), F.greatest(own, partner).alias("high"))
+    return (
+        members.withColumn("home", F.array_min(F.filter("shelves", admits)))
+        .withColumn("partner", F.explode(F.flatten(F.transform(F.filter("shelves", faces), blocks_of))))
+        .select(
+            tile.alias("tile"),
+            (own > partner).alias("facing"),
+            *("set_id", "clique", "copies", "n_shingles", "earlier_groups", "shingles"),
+        )
     )
 
 
 def compare_in_tiles(sets: DataFrame, groups: DataFrame, min_percent: int, block_sets: int) -> DataFrame:
-    """Find the links within groups of sets, and return them summed up as ``(set_id, root, n_links)``.
+    """Find the links between different cliques within groups, summed up as ``(set_id, clique, root, n_links)``.
 
-    ``sets`` has ``(set_id, copies, shingles)`` and ``groups`` has ``(set_id, n_shingles, groups)``, sorted. A
-    group's size bands are cut into blocks of about ``block_sets`` sets, and a tile is two blocks, so a task stays
+    ``sets`` has ``(set_id, copies, shingles)`` and ``groups`` has ``(set_id, clique, n_shingles, groups)``, sorted.
+    A group's size bands are cut into blocks of about ``block_sets`` sets, and a tile is two blocks, so a task stays
     small however large the group. Bit counts bound each overlap before any arrays are intersected.
 
-    No pairs leave a tile. It reports, for each linked set, the copies of its partners and one ``root`` that it
-    has in common with all the sets that it reaches there.
+    No pairs leave a tile. It reports, for each linked set, the copies of its partners and one clique, the ``root``,
+    that it has in common with all the sets that it reaches there.
     """
     members = groups.select("*", F.posexplode("groups").alias("place", "group")).select(
-        *("set_id", "n_shingles", "group"),
+        *("set_id", "clique", "n_shingles", "group"),
         F.slice("groups", 1, F.col("place")).alias("earlier_groups"),
         _band(F.col("n_shingles"), min_percent).alias("band"),
     )
@@ -125,4 +145,4 @@ def compare_in_tiles(sets: DataFrame, groups: DataFrame, min_percent: int, block
     sizes = layouts.select("group", "count")
     placed = join_salted(members, layouts.drop("count"), ["group"], "inner", F.hash("set_id"), rows_per_key=sizes)
     seats = _seat_in_tiles(placed.join(shuffled(sets.select("set_id", "copies", "shingles")), "set_id"))
-    return map_groups(seats, ["tile"], _TileComparer(min_percent), "set_id long, root long, n_links long")
+    return map_groups(seats, ["tile"], _TileComparer(min_percent), "set_id long, clique long, root long, n_links long")

@@ -8,6 +8,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from fieldsky.llm import queries, queries_sql, tiles
+from fieldsky.llm.batches import map_groups
 from fieldsky.llm.jaccard import drop_near_duplicates, jaccard_join
 from fieldsky.llm.tiles import bitmap_signatures, overlap_bounds
 from tests.builders import values
@@ -73,6 +74,27 @@ def test_a_block_that_faces_an_empty_one_is_not_compared_with_itself_again(spark
     assert dict(links.groupBy("set_id").sum("n_links").collect()) == dict.fromkeys(range(12), 11)
 
 
+def test_a_crowd_of_near_copies_is_counted_exactly_and_only_its_fringe_is_compared(spark, monkeypatch):
+    dice, base, seats = random.Random(0), prose(1, 150).split(), []
+
+    def edited(edits):
+        places = dice.sample(range(len(base)), edits)
+        return " ".join(f"edit{dice.random()}" if place in places else word for place, word in enumerate(base))
+
+    def counting(rows, *rest):
+        seats.append(rows.where((rows.tile.low.clique < 0) & (rows.tile.high.clique < 0)).count())
+        seats.append(rows.where(rows.clique >= 0).select("set_id").distinct().count())
+        return map_groups(rows, *rest)
+
+    monkeypatch.setattr(tiles, "map_groups", counting)
+    crowd, fringe = [edited(1) for _ in range(400)], [edited(edits) for edits in (2, 3, 4) * 4]
+    rows = list(enumerate([*crowd, *crowd[:5], *fringe]))
+    found = jaccard_join(documents_from(spark, rows), block_sets=20)
+    assert values(found, *RESULT) == brute_force.jaccard_rows(rows, 5, 80)
+    within_the_crowd, outside_it = seats
+    assert within_the_crowd == 0 and 0 < outside_it <= len(fringe)
+
+
 def test_the_query_agrees_with_all_pairs(spark, corpus_texts, tmp_path):
     rows = list(enumerate([*corpus_texts, *hard_texts(4, 85)]))
     documents_from(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
