@@ -1,62 +1,87 @@
 """An analysis-ready archive: one reading per station and instant, with doubtful values withheld and flagged."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldsky.operators.feed import INSTANT
-from fieldsky.operators.relational import join_lookup, shuffled, stack
+from fieldsky.operators.relational import join_lookup, possible_matches, stack, tasks_for
 from fieldsky.operators.sensors import STICKY_MEASURES, stuck_sensor_runs, temperature_spikes
 from fieldsky.operators.slices import SLICE_SECONDS, slice_number
 from fieldsky.schema import MEASURES
+from fieldsky.session import checkpoint
 
 
-def _stuck_instants(observations: DataFrame) -> DataFrame:
-    """The instants inside a stuck run, with ``stuck_<measure>`` set. A run meets only the slices that it spans."""
+def _run_marks(observations: DataFrame) -> DataFrame:
+    """A row for each stuck run and slice that it spans, dated at its start and with its end in ``until_<measure>``."""
     spanned = F.sequence(*[slice_number(SLICE_SECONDS, moment=end) for end in ("run_start", "run_end")])
-    runs = stuck_sensor_runs(observations).withColumn("slice", F.explode(spanned))
-    return (
-        observations.select(*INSTANT, slice_number(SLICE_SECONDS).alias("slice"))
-        .join(shuffled(runs), ["station_id", "slice"])
-        .where(F.col("recorded_at").between(F.col("run_start"), F.col("run_end")))
-        .select(*INSTANT, *[(F.col("measure") == measure).alias(f"stuck_{measure}") for measure in STICKY_MEASURES])
+    return stuck_sensor_runs(observations).select(
+        "station_id",
+        F.col("run_start").alias("recorded_at"),
+        F.explode(spanned).alias("slice"),
+        *[F.when(F.col("measure") == name, F.col("run_end")).alias(f"until_{name}") for name in STICKY_MEASURES],
     )
 
 
+def _flag(measure: str) -> Column:
+    """The first reason to withhold a measure at an instant, as ``<measure>:<reason>``, or null."""
+    reasons = {"conflict": f"conflict_{measure}"}
+    if measure == "tar_avg":
+        reasons["spike"] = "spike"
+    if measure in STICKY_MEASURES:
+        reasons["stuck"] = f"recorded_at <= until_{measure}"
+    cases = " ".join(f"WHEN {applies} THEN '{measure}:{why}'" for why, applies in reasons.items())
+    return F.expr(f"CASE WHEN {measure} IS NULL THEN NULL {cases} END")
+
+
 def controlled_archive(observations: DataFrame) -> DataFrame:
     """Each station and instant once, with its ``n_rows``, its measures and the ``flags`` of those withheld.
 
     A measure is withheld for the first reason that applies: ``conflict`` if its values differ, ``spike``, or
-    ``stuck``. One without a value has no flag, and nothing is estimated. The findings are grouped together with
-    the readings, which saves a second shuffle of all the measures.
-    """
-    spikes = temperature_spikes(observations).select(*INSTANT, F.lit(True).alias("spike_tar_avg"))
-    findings = stack([spikes, _stuck_instants(observations)])
-    marks = findings.drop(*INSTANT).columns
-
-    def flag(measure: str) -> str:
-        reasons = {"conflict": f"min({measure}) <> max({measure})"}
-        reasons |= {why: f"bool_or({why}_{measure})" for why in ("spike", "stuck") if f"{why}_{measure}" in marks}
-        cases = " ".join(f"WHEN {applies} THEN '{measure}:{why}'" for why, applies in reasons.items())
-        return f"CASE WHEN max({measure}) IS NULL THEN NULL {cases} END"
+    ``stuck``. One without a value has no flag, and nothing is estimated.
 
-    return (
-        stack([observations.select(*INSTANT, F.lit(True).alias("observed"), *MEASURES), findings])
-        .groupBy(*INSTANT)
+    The readings are shuffled once, by station and slice, together with the findings. They are grouped only
+    afterwards: nearly every instant has one row, which grouping would just make twice as wide.
+    """
+    readings = observations.select(*INSTANT, F.lit(True).alias("observed"), *MEASURES)
+    spikes = temperature_spikes(observations).select(*INSTANT, F.lit(True).alias("spike"))
+    run_ends = [f"until_{measure}" for measure in STICKY_MEASURES]
+    instants = (
+        stack([stack([readings, spikes]).withColumn("slice", slice_number(SLICE_SECONDS)), _run_marks(observations)])
+        .repartition(tasks_for(observations), "station_id", "slice")
+        .groupBy(*INSTANT, "slice")
         .agg(
             F.count("observed").alias("n_rows"),
-            *[F.expr(f"nvl2({flag(measure)}, NULL, max({measure}))").alias(measure) for measure in MEASURES],
-            F.expr(f"array_compact(array({', '.join(map(flag, MEASURES))}))").alias("flags"),
+            *[F.max(name).alias(name) for name in (*MEASURES, "spike", *run_ends)],
+            *[(F.min(measure) != F.max(measure)).alias(f"conflict_{measure}") for measure in MEASURES],
+        )
+    )
+    so_far = Window.partitionBy("station_id", "slice").orderBy("recorded_at").rowsBetween(Window.unboundedPreceding, 0)
+    listed = F.col("flags")
+    return (
+        instants.withColumns({end: F.max(end).over(so_far) for end in run_ends})
+        .where(F.col("n_rows") > 0)
+        .withColumns({f"flag_{measure}": _flag(measure) for measure in MEASURES})
+        .select(
+            *INSTANT,
+            "n_rows",
+            *[F.expr(f"if(flag_{measure} IS NULL, {measure}, NULL)").alias(measure) for measure in MEASURES],
+            F.concat_ws(",", *[f"flag_{measure}" for measure in MEASURES]).alias("flags"),
         )
+        .withColumn("flags", F.when(listed == "", F.array()).otherwise(F.split(listed, ",")))
     )
 
 
 def withheld_values(observations: DataFrame, controlled: DataFrame) -> DataFrame:
-    """Every distinct ``value`` that the controlled archive withholds, with its ``measure`` and the ``reason``."""
-    flagged = controlled.where(F.size("flags") > 0).select(*INSTANT, "flags")
+    """Every distinct ``value`` that the controlled archive withholds, with its ``measure`` and the ``reason``.
+
+    Few instants are flagged, so the others are sifted out before the join may shuffle them.
+    """
+    flagged = checkpoint(controlled.where(F.size("flags") > 0).select(*INSTANT, "flags"))
+    suspects = possible_matches(observations.select(*INSTANT, *MEASURES), flagged, INSTANT)
     measure, reason = (F.split("flag", ":")[part] for part in range(2))
     value = F.map_from_arrays(F.lit(list(MEASURES)), F.array(*MEASURES))[measure]
     return (
-        join_lookup(observations.select(*INSTANT, *MEASURES), flagged, INSTANT, "inner")
+        join_lookup(suspects, flagged, INSTANT, "inner")
         .withColumn("flag", F.explode("flags"))
         .select(*INSTANT, measure.alias("measure"), reason.alias("reason"), value.alias("value"))
         .dropna(subset=["value"])

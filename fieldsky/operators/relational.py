@@ -1,5 +1,6 @@
 """Joins, rankings and runs that stay balanced when one key holds much of a table."""
 
+import math
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from contextlib import nullcontext
@@ -14,7 +15,10 @@ from fieldsky.session import cached
 
 BROADCAST_LIMIT_SETTING = "spark.fieldsky.broadcastLimitBytes"
 _DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
+ROWS_PER_TASK_SETTING = "spark.fieldsky.rowsPerTask"
+_DEFAULT_ROWS_PER_TASK = 500_000
 _NEVER_HOT_ROWS = 100
+_BYTES_PER_FILTER_WORD = 32
 
 
 def spare_name() -> str:
@@ -48,11 +52,14 @@ def _bytes_in(value: Column, data_type: DataType) -> Column:
     return F.lit(8)
 
 
+def _broadcast_limit(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure ``rows`` and tell whether every executor can hold a copy. This runs a job over them."""
-    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
     row_bytes = total(_bytes_in(F.col(field.name), field.dataType) for field in rows.schema) + 8
-    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= _broadcast_limit(rows)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -68,6 +75,16 @@ def shuffled(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
+def tasks_for(rows: DataFrame) -> int:
+    """How many tasks give each a bounded number of ``rows`` and keep the cores busy. This counts the rows.
+
+    Spark sizes tasks by compressed bytes, which say little about the hash tables and sorts that the rows fill.
+    """
+    spark = rows.sparkSession
+    per_task = int(spark.conf.get(ROWS_PER_TASK_SETTING, str(_DEFAULT_ROWS_PER_TASK)))
+    return max(spark.sparkContext.defaultParallelism, math.ceil(rows.count() / per_task))
+
+
 def _hot_keys(rows_per_key: DataFrame) -> DataFrame | None:
     """The keys with more than half a task's share of the rows, each with the number of its ``salts``.
 
@@ -117,6 +134,20 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     return join_salted(facts, lookup, on, how, spread_by=F.spark_partition_id())
 
 
+def possible_matches(facts: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFrame:
+    """All facts whose key is in the lookup and a few others, without shuffling them. Key types must be equal.
+
+    The keys travel as a Bloom filter, which takes a few bits for each and stays within the broadcast limit.
+    """
+    code, place, bits = F.xxhash64(*on), spare_name(), spare_name()
+    word = F.pmod(F.shiftright(code, 18), F.lit(max(1, _broadcast_limit(lookup) // _BYTES_PER_FILTER_WORD)))
+    positions = (F.shiftright(code, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12))
+    first, second, third = (F.call_function("shiftleft", F.lit(1).cast("long"), at) for at in positions)
+    mask = first.bitwiseOR(second).bitwiseOR(third)
+    words = lookup.groupBy(word.alias(place)).agg(F.bit_or(mask).alias(bits))
+    return facts.join(F.broadcast(words), (word == F.col(place)) & (mask.bitwiseAND(F.col(bits)) == mask), "left_semi")
+
+
 def first_rows(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int, rank: str = "rank"
 ) -> DataFrame:

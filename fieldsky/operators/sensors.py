@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fieldsky.functions.clock import STATION_ZONE, epoch_micros, local_date
 from fieldsky.functions.numeric import settled, total
+from fieldsky.operators.relational import tasks_for
 from fieldsky.operators.slices import SLICE_SECONDS, overlapping_slices, slice_number
 from fieldsky.operators.stations import with_interval
 from fieldsky.schema import MEASURES
@@ -92,8 +93,13 @@ def sensor_coverage(observations: DataFrame, zone: str = STATION_ZONE) -> DataFr
     ).withColumn("day_share", F.col("n_days") / F.dayofmonth(F.last_day("obs_month")))
 
 
-def _highest_per_instant(observations: DataFrame, measures: Sequence[str]) -> DataFrame:
-    return observations.groupBy("station_id", "recorded_at").agg(*[F.max(m).alias(m) for m in measures])
+def _highest_per_instant(sliced: DataFrame, measures: Sequence[str], tasks: int) -> DataFrame:
+    """One point per instant and slice, through a shuffle that also serves the windows over each slice."""
+    return (
+        sliced.repartition(tasks, "station_id", "slice")
+        .groupBy("station_id", "slice", "recorded_at")
+        .agg(*[F.max(m).alias(m) for m in measures])
+    )
 
 
 def _run_ends(instants: DataFrame, measures: Sequence[str]) -> DataFrame:
@@ -156,7 +162,8 @@ def stuck_sensor_runs(
     Nulls and gaps do not end a run, and an instant with several values counts with its highest. Runs are found
     per slice; only the two at each slice's edges are then brought together by station and joined up.
     """
-    instants = _highest_per_instant(observations, measures).withColumn("slice", slice_number(slice_seconds))
+    sliced = observations.withColumn("slice", slice_number(slice_seconds))
+    instants = _highest_per_instant(sliced, measures, tasks_for(observations))
     at_edge = F.col("opens_slice") | F.col("closes_slice")
     pieces = (
         _runs_within_slices(_run_ends(instants, measures))
@@ -189,10 +196,11 @@ def temperature_spikes(
     An instant with several temperatures counts with its highest.
     """
     reach = within_minutes * 60
-    points = _highest_per_instant(observations.where(F.col("tar_avg").isNotNull()), ["tar_avg"])
+    sliced = overlapping_slices(observations.where(F.col("tar_avg").isNotNull()), slice_seconds, reach, reach)
+    points = _highest_per_instant(sliced, ["tar_avg"], tasks_for(observations))
     in_slice = Window.partitionBy("station_id", "slice").orderBy("recorded_at")
     now, value = F.col("recorded_at"), F.col("tar_avg")
-    compared = overlapping_slices(points, slice_seconds, before=reach, after=reach).withColumns(
+    compared = points.withColumns(
         {
             "tar_before": F.lag(value).over(in_slice),
             "tar_after": F.lead(value).over(in_slice),
@@ -202,4 +210,5 @@ def temperature_spikes(
     rise, fall = settled(value - F.col("tar_before")), settled(value - F.col("tar_after"))
     jumps = ((rise > jump_c) & (fall > jump_c)) | ((rise < -jump_c) & (fall < -jump_c))
     near = F.col("longer_step") <= F.make_dt_interval(mins=F.lit(within_minutes))
-    return compared.where(F.col("at_home") & near & jumps).select("station_id", now, value, "tar_before", "tar_after")
+    at_home = F.col("slice") == slice_number(slice_seconds)
+    return compared.where(at_home & near & jumps).select("station_id", now, value, "tar_before", "tar_after")

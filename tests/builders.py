@@ -33,6 +33,15 @@ def observations(spark: SparkSession, rows: Iterable[Mapping]) -> DataFrame:
     return table(spark, schema.OBSERVATIONS, rows, station_id=1, equipment_era="Era 3")
 
 
+def steady_readings(spark: SparkSession, stations: int, each: int, hours_apart: int = 1) -> DataFrame:
+    """Evenly spaced readings from 2020 on, in one partition. Every measure goes round the values 0 to 4."""
+    return spark.range(stations * each, numPartitions=1).selectExpr(
+        f"id div {each} AS station_id",
+        f"TIMESTAMP_NTZ '2020-01-01 12:00:00' + INTERVAL {hours_apart} HOURS * (id % {each}) AS recorded_at",
+        *[f"double(id % 5) AS {measure}" for measure in schema.MEASURES],
+    )
+
+
 def days(spark: SparkSession, rows: Iterable[Mapping]) -> DataFrame:
     """Daily summary rows, by default of station 1."""
     return table(spark, DAILY, rows, station_id=1)

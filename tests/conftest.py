@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from fieldsky.operators.relational import BROADCAST_LIMIT_SETTING
+from fieldsky.operators.relational import BROADCAST_LIMIT_SETTING, ROWS_PER_TASK_SETTING
 from fieldsky.plans.lakehouse import Lakehouse
 from fieldsky.session import build_session
 from tests import hostile
@@ -65,3 +65,11 @@ def no_broadcasts(spark: SparkSession) -> Iterator[None]:
     yield
     for setting in settings:
         spark.conf.unset(setting)
+
+
+@pytest.fixture
+def rows_per_task(spark: SparkSession) -> Iterator[int]:
+    """Allow a task so few rows that a small table needs many tasks."""
+    spark.conf.set(ROWS_PER_TASK_SETTING, "200")
+    yield 200
+    spark.conf.unset(ROWS_PER_TASK_SETTING)

@@ -10,6 +10,7 @@ from unittest import mock
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fieldsky.sources.table import Manifest
 
@@ -66,6 +67,11 @@ def assert_matches_sql(actual: DataFrame | pa.Table, sql: str, folder: Path | st
     assert_same_rows(actual, run_sql(sql, folder))
 
 
+def task_sizes(rows: DataFrame) -> list[int]:
+    """How many of the rows each task gives, for the tasks that give any."""
+    return [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+
 class Interrupted(Exception):
     """Stands for a job that is killed."""
 
