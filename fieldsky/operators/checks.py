@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldsky.functions.numeric import first_match
-from fieldsky.operators.relational import join_lookup, rows_of, stack
+from fieldsky.operators.relational import join_lookup, rows_of, stack, tasks_for
 from fieldsky.session import checkpoint
 
 
@@ -69,8 +69,9 @@ class Unique:
     name = "unique"
 
     def repeats(self, rows: DataFrame) -> DataFrame:
-        """One row for each repeated value."""
-        return _counted_repeats(rows.where(F.col(self.column).isNotNull()), [*self.within, self.column])
+        """One row for each repeated value. A sound table has as many groups as rows, so tasks are sized by rows."""
+        key = [*self.within, self.column]
+        return _counted_repeats(rows.where(F.col(self.column).isNotNull()).repartition(tasks_for(rows), *key), key)
 
     def failures(self, occurrences: Column) -> Column:
         """The failures that one finding amounts to."""

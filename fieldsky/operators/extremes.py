@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fieldsky.functions.clock import STATION_ZONE, local_date, start_of_day
 from fieldsky.functions.numeric import first_match, settled
-from fieldsky.operators.relational import first_rows, join_lookup, rows_of, shuffled, stack
+from fieldsky.operators.relational import first_rows, join_lookup, rows_of, shuffled, stack, tasks_for
 from fieldsky.session import checkpoint
 
 HIGHEST, LOWEST = 1, -1
@@ -50,15 +50,18 @@ def _top_readings(observations: DataFrame, category: Category, top: int) -> Data
     return ranked.withColumns({"category": F.lit(category.name), "unit": F.lit(category.unit)})
 
 
-def _top_periods(daily: DataFrame, categories: Sequence[Category], zone: str, top: int) -> DataFrame:
-    """Days and months from a single pass over the daily summary, which may be a view over all of silver."""
+def _top_periods(daily: DataFrame, categories: Sequence[Category], zone: str, top: int, tasks: int) -> DataFrame:
+    """Days and months from a single pass over the daily summary, which may be a view over all of silver.
+
+    Days take a few bytes in the shuffle and multiply after it, so Spark must not merge the ``tasks`` by size.
+    """
     first_day = {"day": F.col("obs_date"), "month": F.trunc("obs_date", "month")}
     values = rows_of(
         {"kind": kind, "event_at": first_day[category.period], "value": F.col(category.figure)}
         for kind, category in enumerate(categories)
     )
     candidates = (
-        daily.repartition("station_id")
+        daily.repartition(tasks, "station_id")
         .select("station_id", values)
         .groupBy("station_id", "kind", "event_at")
         .agg(F.sum("value").alias("value"))
@@ -86,7 +89,8 @@ def extreme_events(
     """
     records = [_top_readings(observations, c, top) for c in categories if c.period == "reading"]
     if by_calendar := [c for c in categories if c.period != "reading"]:
-        records.append(_top_periods(daily, by_calendar, zone, top))
+        # The readings are cheaper to count than the days, and never fewer.
+        records.append(_top_periods(daily, by_calendar, zone, top, tasks_for(observations)))
     return stack(rows.select("station_id", "category", "rank", "event_at", "value", "unit") for rows in records)
 
 
