@@ -1,7 +1,7 @@
 """Summaries of the observations by hour, day, month and year.
 
-Repeated rows count, nulls are skipped, and a figure without values is null, rain included. Every
-aggregate here combines before the shuffle, so a busy station costs no more to move than a quiet one.
+Repeated rows count, nulls are skipped, and a figure without values is null, rain included. Days and
+longer periods combine before the shuffle, so a busy station costs no more to move than a quiet one.
 """
 
 from collections.abc import Sequence
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from fieldsky.functions.clock import STATION_ZONE, hour_start, local_date
 from fieldsky.functions.numeric import settled
+from fieldsky.operators.relational import tasks_for
 
 # A mean flux of 1 W/m² delivers this many MJ/m² in a day.
 MJ_PER_WATT_DAY = 0.0864
@@ -51,8 +52,17 @@ def daily_summary(observations: DataFrame, zone: str = STATION_ZONE, also: Seque
 
 
 def hourly_summary(observations: DataFrame) -> DataFrame:
-    """One row per station and UTC clock hour, which makes loggers with different intervals comparable."""
-    return observations.groupBy("station_id", hour_start("recorded_at").alias("hour_start")).agg(
+    """One row per station and UTC clock hour, which makes loggers with different intervals comparable.
+
+    There may be nearly as many hours as readings, so a task that grouped its part of the input would hold all of it.
+    Whole station-days are therefore dealt to tasks of bounded size first.
+    """
+    dealt = (
+        observations.withColumns({"hour_start": hour_start("recorded_at"), "day": F.col("recorded_at").cast("date")})
+        .repartition(tasks_for(observations), "station_id", "day")
+        .groupBy("station_id", "day", "hour_start")
+    )
+    hours = dealt.agg(
         F.min("tar_avg").alias("tar_min"),
         F.avg("tar_avg").alias("tar_avg"),
         F.max("tar_avg").alias("tar_max"),
@@ -65,6 +75,7 @@ def hourly_summary(observations: DataFrame) -> DataFrame:
         F.sum("chuva_mm").alias("chuva_mm_sum"),
         F.count("*").alias("obs_count"),
     )
+    return hours.drop("day")
 
 
 def monthly_precip(daily: DataFrame) -> DataFrame:
