@@ -3,7 +3,7 @@
 Every step works on a single row, so the whole conversion runs without a shuffle.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,6 +37,21 @@ def with_wall_time(rows: DataFrame, layout: Layout) -> DataFrame:
     return parsed.withColumn("wall_time", computed_once(wall_time)).drop("day_no", "hhmm")
 
 
+def near_years(bronze: Bronze, years: Iterable[int]) -> Bronze:
+    """The rows that can fall in these local years, told without parsing their time.
+
+    The years on either side are included, because 24:00, day 366 and clock changes can cross New Year.
+    """
+    near = sorted({year + step for year in years for step in (-1, 0, 1)})
+
+    def is_near(layout: Layout) -> Column:
+        if layout.has_timestamp:
+            return F.substring(layout.time_cells[0], 1, 4).isin([f"{year:04d}" for year in near])
+        return F.col("source_year").cast("int").isin(near)
+
+    return {layout: rows.where(is_near(layout)) for layout, rows in bronze.items()}
+
+
 def measure_texts(layout: Layout) -> dict[str, Column]:
     """The layout's cell for each measure that it has, in the order of the measures."""
     return {measure: F.col(layout.measure_cells[measure]) for measure in MEASURES if measure in layout.measure_cells}
@@ -95,14 +110,23 @@ def _timed_texts(rows: DataFrame, layout: Layout, strict: bool) -> DataFrame:
     )
 
 
+def _typed(timed: DataFrame, zone: str) -> DataFrame:
+    """The instant comes first, so that a filter on it neither works it out again nor waits for the numbers.
+
+    Parsing and range checks are kept apart by a generated column. As one step over 22 measures they are too long
+    for the JVM to compile, and would be interpreted.
+    """
+    localized = timed.withColumn("recorded_at", computed_once(to_instant("wall_time", zone)))
+    parsed = parse_numbers(localized).withColumn("equipment_era", computed_once(F.col("equipment_era")))
+    return mask_out_of_range(parsed)
+
+
 def conform(bronze: Bronze, zone: str = STATION_ZONE, strict: bool = False) -> DataFrame:
     """The bronze rows that have a time, as instants with 22 range-checked measures. Repeats all stay.
 
     A measure is null where the layout lacks it or its cell is missing, junk or out of range. With ``strict``,
     junk cells and impossible dates fail the job instead.
     """
-    parsed = (parse_numbers(_timed_texts(rows, layout, strict)) for layout, rows in bronze.items())
-    typed = stack(map(mask_out_of_range, parsed))
+    typed = stack(_typed(_timed_texts(rows, layout, strict), zone) for layout, rows in bronze.items())
     absent = dict.fromkeys(set(MEASURES) - set(typed.columns), F.lit(None).cast("double"))
-    localized = typed.withColumns({"recorded_at": to_instant("wall_time", zone), **absent})
-    return localized.select(*ROW_KEY, "recorded_at", "equipment_era", *MEASURES, "source_url")
+    return typed.withColumns(absent).select(*ROW_KEY, "recorded_at", "equipment_era", *MEASURES, "source_url")

@@ -1,5 +1,7 @@
 """Rules for logger messages that the batch and the streaming jobs share."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ from fieldsky.schema import FEED_MEASURES, MEASURES, OBSERVATION_COLUMNS
 LATE_AFTER_HOURS = 48
 INSTANT = ["station_id", "recorded_at"]
 
+YearReader = Callable[[list[int]], DataFrame]
+
 
 def message_fault() -> Column:
     """Why a message is no timely reading: ``invalid``, ``future`` or ``late``. Null if it is one."""
@@ -43,19 +47,25 @@ def feed_observations(feed: DataFrame) -> DataFrame:
     return winners.select(*OBSERVATION_COLUMNS, "received_at", "message_id")
 
 
-def uncorrected(observations: DataFrame, corrections: DataFrame, zone: str = STATION_ZONE) -> DataFrame:
+def uncorrected(
+    observations: DataFrame, corrections: DataFrame, zone: str = STATION_ZONE, read_years: YearReader | None = None
+) -> DataFrame:
     """The observations whose station and instant have no correction.
 
     If the corrections are too many to broadcast, only the observations of their local years are shuffled.
+    Finding those takes a second pass over all, unless ``read_years`` gives a part of them that holds these years.
     """
     corrected = corrections.select(*INSTANT)
     if fits_broadcast(corrected):
         return observations.join(F.broadcast(corrected), INSTANT, "left_anti")
     year = local_year("recorded_at", zone)
-    touched = year.isin([row[0] for row in corrected.select(year).distinct().collect()])
-    return stack([observations.where(~touched), observations.where(touched).join(corrected, INSTANT, "left_anti")])
+    years = [row[0] for row in corrected.select(year).distinct().collect()]
+    touched, nearby = year.isin(years), read_years(years) if read_years else observations
+    return stack([observations.where(~touched), nearby.where(touched).join(corrected, INSTANT, "left_anti")])
 
 
-def overlay(observations: DataFrame, corrections: DataFrame, zone: str = STATION_ZONE) -> DataFrame:
+def overlay(
+    observations: DataFrame, corrections: DataFrame, zone: str = STATION_ZONE, read_years: YearReader | None = None
+) -> DataFrame:
     """The observations with all rows of each corrected station and instant replaced by the correction."""
-    return stack([uncorrected(observations, corrections, zone), corrections])
+    return stack([uncorrected(observations, corrections, zone, read_years), corrections])

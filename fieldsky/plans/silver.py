@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from fieldsky.functions.clock import in_zone, local_date, local_year, timestamp_literal
 from fieldsky.operators.audit import rejected_rows
-from fieldsky.operators.conform import Bronze, conform
-from fieldsky.operators.feed import INSTANT, feed_observations, last_corrections, overlay, uncorrected
+from fieldsky.operators.conform import Bronze, conform, near_years
+from fieldsky.operators.feed import INSTANT, YearReader, feed_observations, last_corrections, overlay, uncorrected
 from fieldsky.operators.quality_control import controlled_archive, withheld_values
 from fieldsky.operators.relational import broadcast_if_small, stack
 from fieldsky.operators.summaries import daily_summary
@@ -23,6 +23,10 @@ def with_obs_year(rows: DataFrame, zone: str) -> DataFrame:
     return rows.withColumn("obs_year", local_year("recorded_at", zone))
 
 
+def _year_reader(bronze: Bronze, zone: str) -> YearReader:
+    return lambda years: conform(near_years(bronze, years), zone)
+
+
 def rebuild(lake: Lakehouse, bronze: Bronze, strict: bool = False) -> None:
     """Reload silver in full from bronze, with all merged logger messages laid over it.
 
@@ -30,14 +34,16 @@ def rebuild(lake: Lakehouse, bronze: Bronze, strict: bool = False) -> None:
     """
     rows = conform(bronze, lake.zone, strict)
     if lake.merged_feed.exists():
-        rows = overlay(rows, lake.merged_feed.read(), lake.zone)
+        rows = overlay(rows, lake.merged_feed.read(), lake.zone, _year_reader(bronze, lake.zone))
     lake.silver.overwrite(with_obs_year(rows, lake.zone))
 
 
 def sheet_rows(lake: Lakehouse, bronze: Bronze) -> DataFrame:
     """Bronze rows as they are added to silver: without the instants that a merged message has taken over."""
-    rows = with_obs_year(conform(bronze, lake.zone), lake.zone)
-    return uncorrected(rows, lake.merged_feed.read(), lake.zone) if lake.merged_feed.exists() else rows
+    rows = conform(bronze, lake.zone)
+    if lake.merged_feed.exists():
+        rows = uncorrected(rows, lake.merged_feed.read(), lake.zone, _year_reader(bronze, lake.zone))
+    return with_obs_year(rows, lake.zone)
 
 
 def quarantine(lake: Lakehouse, bronze: Bronze) -> None:
